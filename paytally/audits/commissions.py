@@ -9,6 +9,7 @@ from paytally.functions.columns import present
 from paytally.functions.money import MONEY, total
 from paytally.operators.earnings import (
     classify_commissions,
+    commission_due_dates,
     commission_eligibility,
     commission_matches,
 )
@@ -64,11 +65,7 @@ def unpaid_items(
         .groupBy("pay_date", *ACCOUNT, "type_code")
         .agg(F.count("*").alias("items"), F.sum("com_amount").alias("earned"))
     )
-    due_dates = (
-        commission_matches(schemes, scheme_calendar, gl_mapping)
-        .groupBy("partner_code")
-        .agg(F.collect_set("pay_date").alias("due_dates"))
-    )
+    due_dates = commission_due_dates(schemes, scheme_calendar, gl_mapping)
     reason = (
         F.when(F.isnull("partner_code"), "no_partner")
         .when(F.isnull("pay_date"), "no_pay_date")

@@ -15,8 +15,8 @@ from paytally.functions.windows import by_date, so_far
 
 def _stack_sides(columns: Sequence[str], **sides: DataFrame) -> DataFrame:
     """Stack two tables, marking each row's ``side``. Unlike a join, grouping matches null keys."""
-    first, second = (rows.select(*columns, F.lit(side).alias("side")) for side, rows in sides.items())
-    return first.union(second)
+    marked = (rows.select(*columns, F.lit(side).alias("side")) for side, rows in sides.items())
+    return DataFrame.union(*marked)
 
 
 def _on(side: str) -> Column:

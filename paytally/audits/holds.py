@@ -1,7 +1,9 @@
-"""Holds that release more than they withheld, or that compete for the same money."""
+"""Holds that release more or less than they withheld, or that compete for the same money."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,28 @@ def excess_releases(holds: DataFrame, releases: DataFrame, ledger_lines: DataFra
     return owners.join(exceeded, "hold_id")
 
 
+def ended_with_money(
+    holds: DataFrame, releases: DataFrame, ledger_lines: DataFrame, as_of: date
+) -> DataFrame:
+    """The component holds that ended before ``as_of`` with money that no release will pay out.
+
+    Nothing frees withheld money when a hold ends. Releases entered for later dates count too.
+    """
+    ended = (
+        holds_of_kind(holds, codes.ONE_COMPONENT)
+        .withColumn("ended", last_active_day())
+        .filter(F.col("ended") < as_of)
+        .selectExpr("id AS hold_id", "partner_code", "type_code", "ended")
+    )
+    sums = (
+        hold_activity(ledger_lines, releases)
+        .groupBy("hold_id")
+        .agg(total("withheld").alias("withheld"), total("released").alias("released"))
+        .withColumn("still_held", (F.col("withheld") - F.col("released")).cast(MONEY))
+    )
+    return ended.join(sums.filter("still_held > 0"), "hold_id")
+
+
 def competing_holds(holds: DataFrame) -> DataFrame:
     """The pairs of a partner's holds that are in force on the same money on the same day.
 

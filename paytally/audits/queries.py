@@ -137,6 +137,11 @@ def statement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.statement_faults(inputs.statement_history, inputs.cutoff_calendar)
 
 
+def missed_debt_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers made in one channel while the partner was in debt in another."""
+    return statements.transfers_despite_debt(Inputs.from_folder(spark, data_dir).statement_history)
+
+
 def over_released_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component holds that at some date had more money released than withheld."""
     inputs = Inputs.from_folder(spark, data_dir)
@@ -144,6 +149,13 @@ def over_released_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     return holds.excess_releases(inputs.holds, inputs.releases, postings)
 
 
+def forgotten_holds(spark: SparkSession, data_dir: str, as_of: date = defaults.CUTOFF) -> DataFrame:
+    """The component holds that have ended while money they withheld is still unreleased."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    postings = inputs.matching("ledger_lines", "data_type", codes.HOLD_COMP)
+    return holds.ended_with_money(inputs.holds, inputs.releases, postings, as_of)
+
+
 def overlapping_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of holds that bite on the same money at the same time, with the days they share."""
     return holds.competing_holds(Inputs.from_folder(spark, data_dir).holds)

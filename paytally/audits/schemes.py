@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions.columns import present
 from paytally.operators.cutoffs import closing_dates
-from paytally.operators.earnings import commission_matches
+from paytally.operators.earnings import commission_due_dates
 from paytally.operators.graph import connected_components
 from paytally.operators.joins import skew_join
 from paytally.sources.scratch import materialize
@@ -17,16 +17,13 @@ def calendar_conflicts(
     calendar: DataFrame, schemes: DataFrame, scheme_calendar: DataFrame, gl_mapping: DataFrame
 ) -> DataFrame:
     """The days on which a partner that earns commission closes or is due, but not both."""
-
-    def days_of(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("partner_code").agg(F.collect_set("pay_date").alias(name))
-
-    due = days_of(commission_matches(schemes, scheme_calendar, gl_mapping), "due")
-    closes = F.coalesce("closes", F.array())
-    either = F.concat(F.array_except("due", closes), F.array_except(closes, "due"))
-    is_due = F.array_contains("due", F.col("cutoff_date"))
+    closings = closing_dates(calendar).groupBy("partner_code")
+    closes = F.coalesce("closing_days", F.array())
+    either = F.concat(F.array_except("due_dates", closes), F.array_except(closes, "due_dates"))
+    is_due = F.array_contains("due_dates", F.col("cutoff_date"))
     return (
-        due.join(days_of(closing_dates(calendar), "closes"), "partner_code", "left")
+        commission_due_dates(schemes, scheme_calendar, gl_mapping)
+        .join(closings.agg(F.collect_set("pay_date").alias("closing_days")), "partner_code", "left")
         .withColumn("cutoff_date", F.explode(either))
         .withColumn("problem", F.when(is_due, "due_not_closing").otherwise("closes_not_due"))
         .select("partner_code", "cutoff_date", "problem")

@@ -271,7 +271,8 @@ SELECT *, (SELECT min(n.pay_date) FROM periods n
            WHERE n.partner_code = p.partner_code AND n.pay_date > p.idle_cutoff) AS next_statement
 FROM periods p
 WHERE idle_cutoff IS NOT NULL AND (unpaid_balance <> 0 OR held_balance <> 0)
-  AND NOT EXISTS (FROM periods n WHERE n.partner_code = p.partner_code AND n.pay_date = p.idle_cutoff)
+  AND NOT EXISTS (FROM periods n
+                  WHERE n.partner_code = p.partner_code AND n.pay_date = p.idle_cutoff)
 """
 
 STATEMENT_AUDIT = f"""
@@ -289,6 +290,18 @@ FROM judged GROUP BY partner_code, pay_date, closes
 HAVING wrong_transfers > 0 OR off_calendar OR multiplies_next
 """
 
+MISSED_DEBT_OFFSETS = f"""
+WITH accounts AS (
+    SELECT partner_code, channel, pay_date, coalesce(max(ending_balance), 0) AS balance,
+           max(payment_bank_transfer) AS transfer
+    FROM {HISTORY} WHERE partner_code IS NOT NULL AND channel IS NOT NULL AND pay_date IS NOT NULL
+    GROUP BY ALL
+)
+SELECT partner_code, pay_date, {money_sum("transfer", "balance >= 0")} AS transferred,
+       {money_sum("balance", "balance < 0")} AS debt, least(transferred, -debt) AS recoverable
+FROM accounts GROUP BY partner_code, pay_date HAVING transferred > 0 AND debt < 0
+"""
+
 OVER_RELEASED_HOLDS = f"""
 WITH activity (hold_id, dated, withheld, released) AS (
     SELECT ref_id, pay_date, -amount, 0 FROM ledger_lines WHERE data_type = 'HOLD_COMP'
@@ -308,6 +321,19 @@ WHERE holding_type = '02' AND agent_code IS NULL
 GROUP BY ALL HAVING peak_excess > 0
 """
 
+FORGOTTEN_HOLDS = f"""
+WITH sums AS (
+    SELECT id AS hold_id, partner_code, type_code, coalesce(release_date - 1, end_date) AS ended,
+           (SELECT {money_sum("-amount")} FROM ledger_lines
+            WHERE data_type = 'HOLD_COMP' AND ref_id = h.id AND pay_date IS NOT NULL) AS withheld,
+           (SELECT {money_sum("amount")} FROM releases
+            WHERE hold_ref_id = h.id AND cutoff_date IS NOT NULL) AS released
+    FROM {HOLDS} h WHERE holding_type = '02' AND agent_code IS NULL
+)
+SELECT *, (withheld - released)::DECIMAL(18, 2) AS still_held
+FROM sums WHERE ended < '{defaults.CUTOFF}' AND withheld > released
+"""
+
 OVERLAPPING_HOLDS = f"""
 WITH spans AS (
     SELECT *, coalesce(release_date - 1, end_date) AS last_day FROM {HOLDS}

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.columns import present
-from paytally.functions.money import add_up, or_zero, positive_part, total
+from paytally.functions.money import MONEY, add_up, or_zero, positive_part, total
 from paytally.functions.windows import before
 from paytally.operators.cutoffs import closing_dates
 from paytally.operators.opening import closing_figures
+from paytally.sources.schemas import ACCOUNT
 
 _PERIOD = ["partner_code", "pay_date"]
 
@@ -66,3 +67,21 @@ def statement_faults(history: DataFrame, calendar: DataFrame) -> DataFrame:
         .drop("closes")
         .filter("wrong_transfers > 0 OR off_calendar OR multiplies_next")
     )
+
+
+def transfers_despite_debt(history: DataFrame) -> DataFrame:
+    """The periods in which a partner was paid in one channel while it owed money in another.
+
+    ``recoverable`` is what setting the two off against each other would have brought in.
+    """
+    balance, in_debt = F.col("balance_forward"), F.col("balance_forward") < 0
+    return (
+        closing_figures(history, ACCOUNT)
+        .groupBy(_PERIOD)
+        .agg(
+            total(-F.col("paid"), ~in_debt).alias("transferred"),
+            total(balance, in_debt).alias("debt"),
+        )
+        .withColumn("recoverable", F.least("transferred", -F.col("debt")).cast(MONEY))
+        .filter("recoverable > 0")
+    )

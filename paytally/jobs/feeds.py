@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytally.errors import MissingData
 from paytally.functions.columns import on_dates
 from paytally.functions.money import RAW_TOTAL, total
 from paytally.operators.cutoffs import run_dates
@@ -41,7 +42,7 @@ def with_loaded_feeds(inputs: Inputs, books: Books) -> Inputs:
     """The inputs, with the four feeds taken from the books."""
     edition = books.edition()
     if missing := sorted(set(LOADED) - set(edition.tables)):
-        raise LookupError(f"not loaded into {books.root}: {', '.join(missing)}")
+        raise MissingData(f"not loaded into {books.root}: {', '.join(missing)}")
     return inputs.replace(
         **{feed: books.read(table, edition=edition) for feed, table in LOADED.items()}
     )
@@ -52,7 +53,8 @@ def control_totals(books: Books) -> DataFrame:
     edition = books.edition()
     parts = []
     for feed, column in FEED_DATES.items():
-        shared = (f"'{feed}' AS feed", f"{column} AS settlement_date", f"{FEED_VALUES[feed]} AS value")
+        value = FEED_VALUES[feed]
+        shared = (f"'{feed}' AS feed", f"{column} AS settlement_date", f"{value} AS value")
         for table, status in ((LOADED[feed], "'loaded' AS status"), (QUARANTINED[feed], "status")):
             parts.append(books.read(table, edition=edition).selectExpr(*shared, status))
     return (

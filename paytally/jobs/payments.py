@@ -51,7 +51,9 @@ def post_payments(statements: DataFrame, partners: DataFrame, cutoff: date, book
     due = partner_transfers(statements.filter(F.col("pay_date") == cutoff), partners)
     transfers = materialize(due)
     payments = number_rows(transfers.filter("registered"), "payment_no", "partner_code")
-    control = payments.agg(F.count("*").alias("payment_count"), total("amount").alias("batch_total"))
+    control = payments.agg(
+        F.count("*").alias("payment_count"), total("amount").alias("batch_total")
+    )
     tables = {
         PAYMENTS: payments.withColumn("batch_total", control.select("batch_total").scalar()),
         PAYMENT_CONTROLS: control,

@@ -13,18 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytally import defaults
 from paytally.audits.comparisons import owed_after_restatement, run_control_totals
+from paytally.functions.stamps import BATCH_USER
 from paytally.jobs import documents, feeds, payments, upkeep, validation
 from paytally.jobs.settle import post_ledger, post_settlement, post_settlement_in_steps
 from paytally.operators.cutoffs import due_partners, run_dates
 from paytally.operators.scope import partner_list
-from paytally.plans.run import BATCH_USER, Run
+from paytally.operators.statements import statement_figures
+from paytally.plans.run import Run
 from paytally.plans.settlement import preview_statements
 from paytally.rules import CORRECTED_RULES, CURRENT_RULES, Rules
 from paytally.sources.books import Books
 from paytally.sources.inputs import Inputs, require_schema
-from paytally.sources.schemas import FEED_DATES, INPUTS, LEDGER, RESERVED_COLUMNS, STATEMENTS
+from paytally.sources.schemas import FEED_DATES, INPUTS, LEDGER, STATEMENTS
 from paytally.sources.scratch import output_folder
 
+# What stored and newly made ledger lines have in common.
+_POSTED_COLUMNS = (
+    "pay_date",
+    "cutoff_date",
+    "calculate_date",
+    "partner_code",
+    "channel",
+    "channel_name",
+    "agent_code",
+    "type_code",
+    "bonus_code",
+    "amount",
+    "data_type",
+    "ref_id",
+    "created_by",
+)
+
 
 class RehearsedStop(Exception):
     """Stops a job on purpose, to prove that it can be started again."""
@@ -34,12 +53,6 @@ def _open(spark: SparkSession, data_dir: str, books_dir: str | None) -> tuple[In
     return Inputs.from_folder(spark, data_dir), Books(spark, output_folder(spark, books_dir))
 
 
-def _figures(statements: DataFrame, rules: Rules) -> DataFrame:
-    """Statements without their audit columns and those that the rules never fill."""
-    unused = () if rules.partner_holds else ("hold_payment_m", "release_payment")
-    return statements.drop("cutoff_date", "created_by", "created_date", *RESERVED_COLUMNS, *unused)
-
-
 def settle_period(
     spark: SparkSession,
     data_dir: str,
@@ -52,7 +65,7 @@ def settle_period(
     """Settle one cutoff, write its ledger and statements, and return the statements."""
     inputs, books = _open(spark, data_dir, books_dir)
     post_settlement(inputs, Run((cutoff,), partner_list(partners), user, rules), books)
-    return _figures(books.read(STATEMENTS, [cutoff]), rules)
+    return statement_figures(books.read(STATEMENTS, [cutoff]), rules)
 
 
 def settle_period_corrected(
@@ -75,7 +88,7 @@ def settle_listed_partners(
     user: str = BATCH_USER,
     books_dir: str | None = None,
 ) -> DataFrame:
-    """Settle one cutoff for a comma-separated list of partners, and leave all others as they are."""
+    """Settle one cutoff for a comma-separated list of partners, touching nobody else's rows."""
     return settle_period(spark, data_dir, cutoff, partners, user, CURRENT_RULES, books_dir)
 
 
@@ -86,7 +99,7 @@ def settle_period_ledger(
     user: str = BATCH_USER,
     books_dir: str | None = None,
 ) -> DataFrame:
-    """Write and return one cutoff's classified, taxed ledger lines, without drawing up statements."""
+    """Write and return one cutoff's classified, taxed ledger lines, without its statements."""
     inputs, books = _open(spark, data_dir, books_dir)
     post_ledger(inputs, Run((cutoff,), user=user), books)
     never_set = ("id", "agent_code", "contract_type", "percentage", "policy_no")
@@ -122,21 +135,21 @@ def rerun_period(
     inputs, books = _open(spark, data_dir, books_dir)
     upkeep.take_over(inputs, books, LEDGER, STATEMENTS)
     post_settlement(inputs, Run((cutoff,), user=user), books)
-    return books.read(LEDGER).select(
-        "pay_date",
-        "cutoff_date",
-        "calculate_date",
-        "partner_code",
-        "channel",
-        "channel_name",
-        "agent_code",
-        "type_code",
-        "bonus_code",
-        "amount",
-        "data_type",
-        "ref_id",
-        "created_by",
-    )
+    return books.read(LEDGER).select(*_POSTED_COLUMNS)
+
+
+def replace_period(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = defaults.CUTOFF,
+    user: str = BATCH_USER,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild the cutoff's lines of the partners that close then, and return the whole ledger."""
+    inputs, books = _open(spark, data_dir, books_dir)
+    upkeep.take_over(inputs, books, LEDGER)
+    post_ledger(inputs, Run((cutoff,), due_partners(inputs.cutoff_calendar, cutoff), user), books)
+    return books.read(LEDGER).select(*_POSTED_COLUMNS)
 
 
 def settle_range(
@@ -147,11 +160,11 @@ def settle_range(
     rules: Rules = CURRENT_RULES,
     books_dir: str | None = None,
 ) -> DataFrame:
-    """Backfill every cutoff from ``start`` on in one job, each opening from the one before."""
+    """Backfill every cutoff from a start date on in one job, each opening from the one before."""
     inputs, books = _open(spark, data_dir, books_dir)
     run = Run(run_dates(inputs.cutoff_calendar, start), user=user, rules=rules)
     post_settlement(inputs, run, books)
-    return _figures(books.read(STATEMENTS, run.dates), rules)
+    return statement_figures(books.read(STATEMENTS, run.dates), rules)
 
 
 def settle_range_corrected(
@@ -198,16 +211,17 @@ def restate_transfers(
     user: str = BATCH_USER,
     books_dir: str | None = None,
 ) -> DataFrame:
-    """Recalculate all periods from ``start`` on, and say what is owed beyond the stored transfers."""
+    """Recalculate a closed period and all later ones, and say what is owed beyond what was paid."""
     inputs, books = _open(spark, data_dir, books_dir)
     upkeep.take_over(inputs, books, STATEMENTS)
     run = Run(run_dates(inputs.cutoff_calendar, start), user=user)
     post_settlement(inputs, run, books)
-    return owed_after_restatement(books.read(STATEMENTS, run.dates), inputs.statement_history, start)
+    restated = books.read(STATEMENTS, run.dates)
+    return owed_after_restatement(restated, inputs.statement_history, start)
 
 
 def load_feeds(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
-    """Load the four money feeds by settlement date, quarantine the rest, and give control totals."""
+    """Load the money feeds by settlement date, quarantine the rest, and give control totals."""
     inputs, books = _open(spark, data_dir, books_dir)
     for feed in FEED_DATES:
         require_schema(spark, data_dir, feed)
@@ -216,7 +230,7 @@ def load_feeds(spark: SparkSession, data_dir: str, books_dir: str | None = None)
 
 
 def validate_inputs(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
-    """Count repeated keys and unknown references in the inputs, and write out the offending rows."""
+    """Count repeated keys and unknown references in the inputs, and write the offending rows."""
     return validation.check_inputs(*_open(spark, data_dir, books_dir))
 
 
@@ -243,13 +257,13 @@ def statement_balances(
     spark: SparkSession, data_dir: str, books_dir: str | None = None
 ) -> DataFrame:
     """Draw up and write the statements of the stored ledger, opening from the stored history."""
-    return _figures(upkeep.rebuild_statements(*_open(spark, data_dir, books_dir)), CURRENT_RULES)
+    return statement_figures(upkeep.rebuild_statements(*_open(spark, data_dir, books_dir)))
 
 
 def bank_transfer_batch(
     spark: SparkSession, data_dir: str, cutoff: date = defaults.CUTOFF, books_dir: str | None = None
 ) -> DataFrame:
-    """Write one cutoff's numbered payments, one for each registered partner, with a control total."""
+    """Write one cutoff's numbered payments, one per registered partner, with a control total."""
     inputs, books = _open(spark, data_dir, books_dir)
     validation.require_unique_keys(inputs)
     statements = preview_statements(inputs, Run((cutoff,)))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytally.errors import ForeignProgress
 from paytally.jobs.validation import require_unique_keys
 from paytally.operators.scope import outside_scope
 from paytally.plans.run import Run
@@ -30,7 +31,7 @@ def post_settlement(inputs: Inputs, run: Run, books: Books) -> None:
     with books.publication() as publication:
         statements = settle(inputs, run, _ledger_writer(publication, run)).statements
         replace_period(publication, STATEMENTS, statements, run)
-    log.info("%s settled %d cutoffs into %s", run.user, len(run.dates), books.root)
+    log.info("%s settled %s into %s", run.user, ", ".join(map(str, run.dates)), books.root)
 
 
 def post_settlement_in_steps(
@@ -48,10 +49,12 @@ def post_settlement_in_steps(
     """
     require_unique_keys(inputs)
     run = _with_fixed_scope(run)
-    finished = books.edition().bookmarks.get(job)
-    for position, day in enumerate(run.dates):
-        if finished and day <= date.fromisoformat(finished):
-            continue
+    recorded = books.edition().bookmarks.get(job, _progress(run, 0))
+    finished = len(recorded["finished"])
+    if recorded != _progress(run, finished):
+        raise ForeignProgress(f"job {job!r} was started with other dates, partners or rules")
+
+    for position, day in enumerate(run.dates[finished:], start=finished):
         step = replace(run, dates=(day,))
         stored = inputs.statement_history.filter(F.col("pay_date") < run.dates[0])
         with books.publication() as publication:
@@ -61,12 +64,12 @@ def post_settlement_in_steps(
             if after_ledger:
                 after_ledger(day)
             replace_period(publication, STATEMENTS, statements, step)
-            publication.bookmarks[job] = day.isoformat()
+            publication.bookmarks[job] = _progress(run, position + 1)
         log.info("%s settled %s into %s", run.user, day, books.root)
 
 
 def post_ledger(inputs: Inputs, run: Run, books: Books) -> None:
-    """Replace only the run's earnings, component holds and releases, for a review before closing."""
+    """Replace the run's ledger lines, stopping short of statements and whole-payment holds."""
     require_unique_keys(inputs)
     run = _with_fixed_scope(run)
     with books.publication() as publication:
@@ -80,10 +83,12 @@ def replace_period(publication: Publication, table: Table, rows: DataFrame, run:
 
 
 def _clear_period(publication: Publication, table: Table, run: Run) -> None:
-    earlier = None if run.partners is None else publication.read(table, run.dates)
+    if run.partners is None or not publication.has_rows(table, run.dates):
+        publication.clear(table, run.dates)
+        return
+    others = outside_scope(publication.read(table, run.dates), run.partners)
     publication.clear(table, run.dates)
-    if earlier is not None and earlier.inputFiles():
-        publication.add(table, outside_scope(earlier, run.partners), regroup=False)
+    publication.add(table, others, regroup=False)
 
 
 def _ledger_writer(publication: Publication, run: Run) -> Keep:
@@ -96,6 +101,17 @@ def _ledger_writer(publication: Publication, run: Run) -> Keep:
     return partial(publication.add, LEDGER, regroup=len(run.dates) > 1)
 
 
+def _progress(run: Run, finished: int) -> dict[str, object]:
+    """A note of the run's terms and its first periods, by which a restart knows it is the same."""
+    listed = sorted(run.partners) if isinstance(run.partners, frozenset) else None
+    return {
+        "rules": asdict(run.rules),
+        "everyone": run.partners is None,
+        "listed": listed,
+        "finished": [day.isoformat() for day in run.dates[:finished]],
+    }
+
+
 def _with_fixed_scope(run: Run) -> Run:
     """Compute a table of partners once, so that every step of the run sees the same ones."""
     if isinstance(run.partners, DataFrame):

@@ -1,7 +1,9 @@
 """What the batch jobs return with their default arguments, in DuckDB SQL."""
 
+from datetime import date
+
 from paytally import defaults
-from paytally.operators.sql import PARTNER_LEDGER, RUN_DATES, enriched, money_sum
+from paytally.operators.sql import PARTNER_LEDGER, RUN_DATES, due_partners, enriched, money_sum
 from paytally.plans.sql import (
     chained_statements,
     corrected_statements,
@@ -10,7 +12,7 @@ from paytally.plans.sql import (
     one_date,
     statements,
 )
-from paytally.sources.sql import CLOSINGS, HISTORY, LEDGER_LINES, PARTNERS
+from paytally.sources.sql import HISTORY, LEDGER_LINES, PARTNERS
 
 PERIOD_LEDGER = f"""
 SELECT pay_date, cutoff_date, calculate_date, partner_code, channel, channel_name, partner_name,
@@ -32,7 +34,7 @@ STORED_LEDGER_STATEMENTS = statements(PARTNER_LEDGER)
 _LISTED = f"SELECT trim(unnest(string_split('{defaults.PARTNER_LIST}', ',')), ' ')"
 LISTED_PARTNER_STATEMENTS = statements(ledger(one_date(defaults.CUTOFF), _LISTED))
 
-_DUE = f"SELECT partner_code FROM {CLOSINGS} WHERE cutoff_date = '{defaults.MID_MONTH_CUTOFF}'"
+_DUE = due_partners(defaults.MID_MONTH_CUTOFF)
 STATEMENTS_AFTER_DUE_PARTNERS = f"""
 SELECT *, false AS is_new FROM {HISTORY}
 WHERE (pay_date = '{defaults.MID_MONTH_CUTOFF}' AND partner_code IN ({_DUE})) IS NOT TRUE
@@ -42,15 +44,22 @@ SELECT pay_date, partner_code, channel, taxable_income_y, tax_y, ending_balance,
 FROM ({statements(ledger(one_date(defaults.MID_MONTH_CUTOFF), _DUE))})
 """
 
-LEDGER_AFTER_RERUN = f"""
-SELECT pay_date, cutoff_date, calculate_date, partner_code, channel, channel_name, agent_code,
-       type_code, bonus_code, amount, data_type, ref_id, created_by
-FROM (
-    SELECT * FROM {LEDGER_LINES} WHERE pay_date IS DISTINCT FROM DATE '{defaults.REOPENED_CUTOFF}'
-    UNION ALL BY NAME
-    SELECT *, 'batch' AS created_by FROM ({ledger(one_date(defaults.REOPENED_CUTOFF))})
-)
-"""
+
+def _ledger_after(cutoff: date, partners: str | None = None) -> str:
+    listed = f"partner_code IN ({partners})" if partners else "true"
+    return f"""
+    SELECT pay_date, cutoff_date, calculate_date, partner_code, channel, channel_name, agent_code,
+           type_code, bonus_code, amount, data_type, ref_id, created_by
+    FROM (
+        SELECT * FROM {LEDGER_LINES} WHERE (pay_date = '{cutoff}' AND {listed}) IS NOT TRUE
+        UNION ALL BY NAME
+        SELECT *, 'batch' AS created_by FROM ({ledger(one_date(cutoff), partners)})
+    )
+    """
+
+
+LEDGER_AFTER_RERUN = _ledger_after(defaults.REOPENED_CUTOFF)
+LEDGER_AFTER_DUE_PARTNERS = _ledger_after(defaults.CUTOFF, due_partners(defaults.CUTOFF))
 
 RUN_CONTROL_TOTALS = f"""
 SELECT l.*, count(s.pay_date) AS statement_count,
@@ -153,7 +162,8 @@ WHERE amount > 0
 
 STATEMENT_DOCUMENTS = f"""
 SELECT partner_code, pay_date, p.partner_name, count(*) AS line_count,
-       {money_sum("amount", "amount > 0")} AS credits, {money_sum("amount", "amount < 0")} AS debits,
+       {money_sum("amount", "amount > 0")} AS credits,
+       {money_sum("amount", "amount < 0")} AS debits,
        list(struct_pack(id, channel, data_type, type_code, amount) ORDER BY id) AS lines
 FROM {LEDGER_LINES} LEFT JOIN {PARTNERS} p USING (partner_code)
 WHERE partner_code IS NOT NULL AND pay_date IS NOT NULL AND type_code IS NOT NULL

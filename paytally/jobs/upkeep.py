@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from paytally.functions.stamps import BATCH_USER, audit_columns, utc_now
 from paytally.jobs.validation import require_unique_keys
 from paytally.operators.ledger import enrich_lines, from_stored_lines, line_tax, partner_ledger
 from paytally.operators.opening import opening_state
@@ -15,7 +16,7 @@ from paytally.sources.schemas import LEDGER, STATEMENTS, Table
 
 
 def take_over(inputs: Inputs, books: Books, *tables: Table) -> None:
-    """Start the ledger or the statements as a copy of the stored ones, unless the books have them."""
+    """Copy the stored ledger or statements into the books, unless they already have the table."""
     stored = {
         LEDGER: lambda: from_stored_lines(inputs.ledger_lines),
         STATEMENTS: lambda: inputs.statement_history,
@@ -38,13 +39,15 @@ def complete_ledger(inputs: Inputs, books: Books) -> DataFrame:
         return publication.add(LEDGER, line_tax(lines))
 
 
-def rebuild_statements(inputs: Inputs, books: Books) -> DataFrame:
+def rebuild_statements(inputs: Inputs, books: Books, user: str = BATCH_USER) -> DataFrame:
     """Replace all statements by ones drawn up from the stored ledger lines.
 
     Every period opens from the stored history, so an error in one does not spread to the next.
     """
+    require_unique_keys(inputs)
     totals = period_totals(bucket_lines(partner_ledger(inputs.ledger_lines, inputs.gl_mapping)))
     opened = opening_state(totals, inputs.statement_history, inputs.cutoff_calendar)
+    closed = close_statements(opened, inputs.partners).withColumns(audit_columns(user, utc_now()))
     with books.publication() as publication:
         publication.clear(STATEMENTS)
-        return publication.add(STATEMENTS, close_statements(opened, inputs.partners))
+        return publication.add(STATEMENTS, closed)

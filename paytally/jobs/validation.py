@@ -6,15 +6,15 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytally.errors import RepeatedKeys
 from paytally.functions.money import or_zero
-from paytally.operators.joins import skew_join
+from paytally.operators.joins import filter_by_key, skew_join
 from paytally.sources.books import Books
 from paytally.sources.inputs import Inputs
 from paytally.sources.schemas import Table, typed
-from paytally.sources.scratch import materialize
 
 INPUT_PROBLEMS = Table(
     "input_problems", typed("string", "table_name", "check_name", "row_json"), "table_name"
@@ -22,81 +22,81 @@ INPUT_PROBLEMS = Table(
 _LABELS = ["table_name", "check_name"]
 
 
-class RepeatedKeys(ValueError):
-    """A lookup table holds a key twice, which would double every ledger line that uses it."""
-
-
 @dataclass(frozen=True)
-class Check:
-    """A demand that ``columns`` be unique or, given ``refers_to``, name a row of another table."""
+class UniqueKey:
+    """No two rows of the table may agree in the columns, nulls being equal."""
 
     table: str
     columns: tuple[str, ...]
-    name: str = "repeated_key"
-    refers_to: tuple[str, str] | None = None
     blocking: bool = False
+    name: str = "repeated_key"
+
+    def bad_keys(self, inputs: Inputs) -> DataFrame:
+        """Each repeated key once."""
+        return inputs[self.table].groupBy(*self.columns).count().filter("count > 1")
 
-    def labels(self) -> list[Column]:
-        """The columns that tell this check's findings from those of others."""
-        return [F.lit(self.table).alias("table_name"), F.lit(self.name).alias("check_name")]
+    def bad_rows(self, inputs: Inputs) -> DataFrame:
+        """Every row with a repeated key."""
+        return filter_by_key(inputs[self.table], self.bad_keys(inputs), self.columns, "left_semi")
 
-    def key(self) -> Column:
-        """The checked values as one array, in which null equals null."""
-        values = ", ".join(f"CAST({column} AS string)" for column in self.columns)
-        return F.expr(f"array({values}) AS key")
 
-    def bad_keys(self, inputs: Inputs) -> DataFrame:
-        """Each failing key once. Rows are counted before the shuffle, however many share a key."""
-        counts = inputs[self.table].groupBy(*self.columns).count()
-        if self.refers_to is None:
-            failing = counts.filter("count > 1")
-        else:
-            table, column = self.refers_to
-            known = inputs[table].select(column).toDF(*self.columns)
-            failing = counts.join(known, list(self.columns), "left_anti")
-        return failing.select(*self.labels(), self.key())
+@dataclass(frozen=True)
+class ForeignKey:
+    """The column must name a row of the ``target`` table by its ``target_column``."""
+
+    name: str
+    table: str
+    column: str
+    target: str
+    target_column: str
+    blocking: bool = False
+
+    def bad_rows(self, inputs: Inputs) -> DataFrame:
+        """Every row whose reference is null or unknown."""
+        known = inputs[self.target].selectExpr(f"{self.target_column} AS {self.column}")
+        return skew_join(inputs[self.table], known, [self.column], "left_anti")
 
 
 CHECKS = (
-    Check("partners", ("partner_code",), blocking=True),
-    Check("gl_mapping", ("type_code", "channel"), blocking=True),
-    Check("schemes", ("code", "channel", "partner_code")),
-    Check("scheme_calendar", ("cnb_code", "channel", "partner_code", "cutoff_date")),
-    Check("cutoff_calendar", ("partner_code", "cutoff_type", "cutoff_date")),
-    Check("statement_history", ("partner_code", "channel", "pay_date")),
+    UniqueKey("partners", ("partner_code",), blocking=True),
+    UniqueKey("gl_mapping", ("type_code", "channel"), blocking=True),
+    UniqueKey("schemes", ("code", "channel", "partner_code")),
+    UniqueKey("scheme_calendar", ("cnb_code", "channel", "partner_code", "cutoff_date")),
+    UniqueKey("cutoff_calendar", ("partner_code", "cutoff_type", "cutoff_date")),
+    UniqueKey("statement_history", ("partner_code", "channel", "pay_date")),
     *(
-        Check(table, ("partner_code",), "unknown_partner", ("partners", "partner_code"))
+        ForeignKey("unknown_partner", table, "partner_code", "partners", "partner_code")
         for table in ("bonus_results", "commissions", "adjustments", "holds", "releases")
     ),
-    Check("releases", ("hold_ref_id",), "unknown_hold", ("holds", "id")),
+    ForeignKey("unknown_hold", "releases", "hold_ref_id", "holds", "id"),
 )
 
 
+def _labels(check: UniqueKey | ForeignKey) -> list[str]:
+    return [f"'{check.table}' AS table_name", f"'{check.name}' AS check_name"]
+
+
 def _stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, frames)
 
 
 def require_unique_keys(inputs: Inputs) -> None:
     """Stop if a partner, or a pay type in a channel, is defined more than once."""
-    repeated = _stack(check.bad_keys(inputs) for check in CHECKS if check.blocking).first()
+    repeated = _stack(
+        check.bad_keys(inputs).selectExpr(*_labels(check), "to_json(struct(*)) AS key")
+        for check in CHECKS
+        if check.blocking
+    ).first()
     if repeated:
-        raise RepeatedKeys(f"{repeated.table_name} has several rows for {repeated.key}")
+        raise RepeatedKeys(f"{repeated.table_name} has a repeated key: {repeated.key}")
 
 
 def offending_rows(inputs: Inputs) -> DataFrame:
-    """Every row that fails a check, as JSON, with the names of its table and of the check.
-
-    The failing keys are found first. They are usually few enough to be broadcast, and then the
-    rows themselves are never shuffled.
-    """
-    bad_keys = materialize(_stack(check.bad_keys(inputs) for check in CHECKS))
-
-    def failing(check: Check) -> DataFrame:
-        rows = inputs[check.table].select(*check.labels(), check.key(), F.struct("*").alias("row"))
-        found = skew_join(rows, bad_keys, [*_LABELS, "key"], "left_semi")
-        return found.select(*_LABELS, F.to_json("row").alias("row_json"))
-
-    return _stack(map(failing, CHECKS))
+    """Every row that fails a check, as JSON, with the names of its table and of the check."""
+    return _stack(
+        check.bad_rows(inputs).selectExpr(*_labels(check), "to_json(struct(*)) AS row_json")
+        for check in CHECKS
+    )
 
 
 def check_inputs(inputs: Inputs, books: Books) -> DataFrame:
@@ -105,8 +105,8 @@ def check_inputs(inputs: Inputs, books: Books) -> DataFrame:
         publication.clear(INPUT_PROBLEMS)
         problems = publication.add(INPUT_PROBLEMS, offending_rows(inputs))
     sizes = _stack(
-        inputs[check.table].agg(
-            *check.labels(), F.count("*").alias("total_rows"), F.lit(check.blocking).alias("stops")
+        inputs.raw(check.table).selectExpr(
+            *_labels(check), "count(*) AS total_rows", f"{check.blocking} AS stops"
         )
         for check in CHECKS
     )

@@ -15,58 +15,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.columns import month_number, present
-from paytally.functions.money import MONEY, PERCENT, total
-from paytally.models.linear import DECIMALS
+from paytally.functions.money import MONEY, PERCENT, RAW_TOTAL, total
 from paytally.operators.joins import skew_join
 from paytally.sources.scratch import materialize
 
-# A policy that is this many months old is safe; still later lapses are counted in that month.
-_HORIZON_MONTHS = 24
-# A partner's own record weighs as much as the general one once this many lapses were expected.
-_CREDIBILITY = 5.0
+# First-year commission is at risk for this many months. A later lapse counts in the last of them.
+_HORIZON_MONTHS = 12
+# A partner's or an age's own record weighs as much as the general one once this many lapses were
+# to be expected of it.
+_CREDIBILITY = 3.0
 
 
 def first_year_policies(commissions: DataFrame, month: date) -> DataFrame:
-    """Each policy's first-year commission before ``month``, and its ``age`` in months.
+    """Each policy's first-year commission before ``month``, and its ``age`` in months at risk.
 
-    The age stops at the policy's lapse, which is when its first negative item was earned.
+    The risk ends when the policy has ``lapsed``, with its first negative item, or ``renewed``.
     """
     amount, earned_in = F.col("com_amount"), month_number("cutoff_date")
-    began, lapse = F.min(earned_in), F.min(F.when(amount < 0, earned_in))
-    age = F.coalesce(lapse, month_number(F.lit(month)) - 1) - began
+    first_year = F.col("component_year") == 1
+    lapse = F.min(F.when(first_year & (amount < 0), earned_in))
+    renewal = F.min(F.when(~first_year, earned_in))
+    age = F.coalesce(lapse, renewal, month_number(F.lit(month)) - 1) - F.min(earned_in)
     return (
         commissions.filter(present("partner_code", "policy_no"))
-        .filter((F.col("component_year") == 1) & (F.col("cutoff_date") < month))
+        .filter((F.col("component_year") >= 1) & (F.col("cutoff_date") < month))
         .groupBy("partner_code", "policy_no")
         .agg(
             F.least(age, F.lit(_HORIZON_MONTHS)).alias("age"),
             lapse.isNotNull().alias("lapsed"),
-            total(amount, amount > 0).alias("earned"),
-            total(-amount, amount < 0).alias("taken_back"),
+            renewal.isNotNull().alias("renewed"),
+            total(amount, first_year & (amount > 0)).alias("earned"),
+            total(-amount, first_year & (amount < 0)).alias("taken_back"),
         )
         .filter("earned > 0")
     )
 
 
 def _life_table(policies: DataFrame) -> tuple[list[float], float]:
-    """The cumulative lapse rate through each age, and the share of its commission a lapse costs."""
+    """The cumulative lapse rate through each age, and the share of its commission a lapse costs.
+
+    An age that few policies have reached leans on the rate over all ages.
+    """
     lapsed = F.col("lapsed")
     cohorts = (
         policies.groupBy("age")
         .agg(
             F.count("*").alias("policies"),
             F.count_if(lapsed).alias("lapses"),
-            total("earned", lapsed).alias("at_stake"),
-            total(F.least("taken_back", "earned")).alias("lost"),
+            total("earned", lapsed, RAW_TOTAL).alias("at_stake"),
+            total(F.least("taken_back", "earned"), dtype=RAW_TOTAL).alias("lost"),
         )
         .collect()
     )
-    rates = [0.0] * (_HORIZON_MONTHS + 1)
-    for cohort in cohorts:
-        reached = sum(other.policies for other in cohorts if other.age >= cohort.age)
-        rates[cohort.age] = cohort.lapses / reached
-    at_stake = sum(cohort.at_stake for cohort in cohorts)
-    severity = sum(cohort.lost for cohort in cohorts) / at_stake if at_stake else 1
+    lapses = {cohort.age: cohort.lapses for cohort in cohorts}
+    if not any(lapses.values()):
+        return [0.0] * (_HORIZON_MONTHS + 1), 0.0
+    reached = [
+        sum(cohort.policies for cohort in cohorts if cohort.age >= age)
+        for age in range(_HORIZON_MONTHS + 1)
+    ]
+    overall = sum(lapses.values()) / sum(reached)
+    rates = (
+        (lapses.get(age, 0) + _CREDIBILITY) / (count + _CREDIBILITY / overall)
+        for age, count in enumerate(reached)
+    )
+    severity = sum(cohort.lost for cohort in cohorts) / sum(cohort.at_stake for cohort in cohorts)
     return list(accumulate(rates)), float(severity)
 
 
@@ -83,7 +96,7 @@ def clawback_estimates(commissions: DataFrame, month: date) -> DataFrame:
         ((F.count_if("lapsed") + _CREDIBILITY) / (expected_lapses + _CREDIBILITY)).alias("record")
     )
     ahead = (cumulative[-1] - behind) * F.col("record")
-    risk = F.round(F.when(F.col("lapsed"), 0).otherwise(1 - F.exp(-ahead)), DECIMALS)
+    risk = F.when(F.expr("lapsed OR renewed"), 0).otherwise(1 - F.exp(-ahead))
     return skew_join(policies, records, ["partner_code"]).select(
         *policies.columns,
         risk.alias("lapse_risk"),

@@ -59,7 +59,7 @@ def _fit_log_odds(examples: DataFrame) -> Column:
 
 
 def debt_risks(history: DataFrame, month: date) -> DataFrame:
-    """Each account's ``risk`` of debt in ``month`` and, if known by now, whether it was ``in_debt``.
+    """Each account's ``risk`` of debt in ``month`` and, if known, whether it was ``in_debt``.
 
     Statements dated in or after that month have no influence on the risk.
     """

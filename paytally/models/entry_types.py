@@ -31,7 +31,9 @@ def _with_features(entries: DataFrame) -> DataFrame:
             F.concat_ws(":", F.lit("#size"), sign, F.floor(F.log2(F.abs("amount") + 1))),
         ),
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_WIDTH, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_HASH_WIDTH, binary=True
+    )
     return hashing.transform(entries.select("id", "type_code", terms.alias("terms")))
 
 

@@ -66,7 +66,8 @@ def commission_forecasts(commissions: DataFrame, partners: DataFrame, month: dat
 
     Items payable in or after ``month`` have no influence on the forecast.
     """
-    examples = materialize(_examples(commissions, month).join(partners, "partner_code", "left_semi"))
+    registered = _examples(commissions, month).join(partners, "partner_code", "left_semi")
+    examples = materialize(registered)
     weights = fit_least_absolute(examples.filter("origin > 0"), "actual", _START, _TOLERANCE)
     forecast = F.round(weighted_sum(weights), 2).alias("forecast")
     return examples.filter("origin = 0").select("partner_code", "last_month", "actual", forecast)

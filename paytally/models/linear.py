@@ -15,7 +15,8 @@ DECIMALS = 6
 
 def weighted_sum(weights: Mapping[str, float]) -> Column:
     """The sum of the named columns, each times its weight."""
-    return F.expr(" + ".join(f"{weight:.{DECIMALS}f}D * {name}" for name, weight in weights.items()))
+    terms = (f"{weight:.{DECIMALS}f}D * {name}" for name, weight in weights.items())
+    return F.expr(" + ".join(terms))
 
 
 def standard_scores(rows: DataFrame, names: Sequence[str]) -> list[Column]:

@@ -30,7 +30,8 @@ def suggest_adjustment_type(
     spark: SparkSession, data_dir: str, learn_before: date = defaults.YEAR_START
 ) -> DataFrame:
     """Suggest a pay type for manual entries, since an entry without one never gets paid."""
-    return entry_types.type_suggestions(Inputs.from_folder(spark, data_dir).adjustments, learn_before)
+    inputs = Inputs.from_folder(spark, data_dir)
+    return entry_types.type_suggestions(inputs.adjustments, learn_before)
 
 
 def partner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,10 @@ def suspicious_partner_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank partners by unusual manual income, releases and clawbacks, for review before payment."""
     inputs = Inputs.from_folder(spark, data_dir)
     mix = suspicion.money_mix(
-        inputs.commissions, inputs.adjustments, inputs.holds, inputs.releases, inputs.statement_history
+        inputs.commissions,
+        inputs.adjustments,
+        inputs.holds,
+        inputs.releases,
+        inputs.statement_history,
     )
     return suspicion.rank_for_review(mix)

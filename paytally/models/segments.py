@@ -35,8 +35,9 @@ def partner_profiles(commissions: DataFrame, partners: DataFrame) -> DataFrame:
 def segment_partners(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add a k-means ``segment`` over the standardised profile; 0 has the smallest volume."""
     profiles = materialize(profiles)
-    count = profiles.count()
-    if not count:
+    profile = F.struct(*_FEATURES)
+    count, varied = profiles.agg(F.count("*"), F.min(profile) < F.max(profile)).first()
+    if not varied:
         return profiles.withColumn("segment", F.lit(0))
     scaled = array_to_vector(F.array(*standard_scores(profiles, _FEATURES)))
     points = profiles.withColumn("features", scaled)

@@ -1,7 +1,7 @@
 """Rank partners by how unusual the make-up of their money is.
 
-Each signal is an amount, compared with what a partner of that size would usually have. The amount
-of a typical partner is added to both sides first, so that one odd entry of a tiny partner does not
+Each signal is an amount, set against the commission that the partner earns. The amounts of an
+average partner are added to both sides first, so that one odd entry of a tiny partner does not
 outrank a pattern at a large one. Only an excess counts as suspicious.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.audits.statements import transfer_excess
@@ -59,13 +59,12 @@ def money_mix(
 def rank_for_review(mix: DataFrame) -> DataFrame:
     """Add each partner's ``score``, its strongest signal, and its ``review_rank`` from 1."""
     mix = materialize(mix)
-    size = (F.col("commission") + F.col("manual_income") + F.col("released")).alias("size")
-    typical = mix.select(size, *SIGNALS).agg(*(F.avg(name).alias(name) for name in ("size", *SIGNALS)))
-    means = {name: float(value or 1) for name, value in typical.first().asDict().items()}
-    excesses = {
-        f"{name}_excess": F.log1p(F.col(name) / means[name]) - F.log1p(size / means["size"])
-        for name in SIGNALS
-    }
+    typical = mix.agg(*(F.avg(name).alias(name) for name in ("commission", *SIGNALS))).first()
+
+    def relative(name: str) -> Column:
+        return F.log1p(F.col(name) / float(typical[name] or 1))
+
+    excesses = {f"{name}_excess": relative(name) - relative("commission") for name in SIGNALS}
     compared = mix.withColumns(excesses)
     alarms = [F.greatest(score, F.lit(0)) for score in standard_scores(compared, list(excesses))]
     score = F.round(F.sqrt(sum(alarm**2 for alarm in alarms)), DECIMALS)

@@ -18,8 +18,10 @@ def closing_dates(calendar: DataFrame) -> DataFrame:
     return calendar.filter(closes).selectExpr("partner_code", "cutoff_date AS pay_date")
 
 
-def run_dates(calendar: DataFrame, start: date | None = None) -> tuple[date, ...]:
-    """The days on which any partner closes, in order.
+def run_dates(
+    calendar: DataFrame, start: date | None = None, end: date | None = None
+) -> tuple[date, ...]:
+    """The days on which any partner closes, in order, from ``start`` through ``end``.
 
     Their number depends on the span of the calendar, not on the amount of data. Having them as
     constants lets every scan skip the partitions of other dates.
@@ -27,6 +29,8 @@ def run_dates(calendar: DataFrame, start: date | None = None) -> tuple[date, ...
     days = closing_dates(calendar).select("pay_date")
     if start is not None:
         days = days.filter(F.col("pay_date") >= start)
+    if end is not None:
+        days = days.filter(F.col("pay_date") <= end)
     return tuple(sorted(row.pay_date for row in days.distinct().collect()))
 
 

@@ -45,13 +45,19 @@ def bonus_lines(bonus_results: DataFrame, schemes: DataFrame) -> DataFrame:
     )
 
 
-def _commission_types(gl_mapping: DataFrame) -> DataFrame:
-    """The pay types that make a scheme a commission scheme. Here the group's case matters."""
+def _commission_schemes(schemes: DataFrame, gl_mapping: DataFrame, own_channel: bool) -> DataFrame:
+    """Partner schemes whose pay type maps to commission: in their own ``channel``, or in any.
+
+    Unlike on the statement, the group must be written in upper case here.
+    """
     mapped = gl_mapping.filter(F.col("type_group") == codes.COMMISSION)
-    return mapped.selectExpr("type_code AS bonus_type", "channel")
+    types = mapped.selectExpr("type_code AS bonus_type", "channel")
+    if own_channel:
+        return skew_join(partner_schemes(schemes), types, ["bonus_type", "channel"])
+    return skew_join(partner_schemes(schemes).drop("channel"), types, ["bonus_type"])
 
 
-def _due_dates(scheme_calendar: DataFrame) -> DataFrame:
+def _calendar_rows(scheme_calendar: DataFrame) -> DataFrame:
     dated = scheme_calendar.filter(present("cutoff_date"))
     return dated.selectExpr("cnb_code AS code", *ACCOUNT, "cutoff_date AS pay_date")
 
@@ -65,10 +71,26 @@ def commission_matches(
     it names, and it is the calendar row's channel that must map to commission. The calendar is
     counted before the join, so a code that many partners share does not pair them all.
     """
-    due = _due_dates(scheme_calendar).groupBy("code", "channel", "pay_date")
-    signed = partner_schemes(schemes).drop("channel")
-    mapped = skew_join(signed, _commission_types(gl_mapping), ["bonus_type"])
-    return skew_join(mapped, due.agg(F.count("*").alias("match_count")), ["code", "channel"])
+    due = _calendar_rows(scheme_calendar).groupBy("code", "channel", "pay_date")
+    signed = _commission_schemes(schemes, gl_mapping, own_channel=False)
+    return skew_join(signed, due.agg(F.count("*").alias("match_count")), ["code", "channel"])
+
+
+def commission_due_dates(
+    schemes: DataFrame, scheme_calendar: DataFrame, gl_mapping: DataFrame
+) -> DataFrame:
+    """One row for each partner with any :func:`commission_matches`, with their ``due_dates``.
+
+    Where the number of matches does not matter, sets of days are far less to shuffle.
+    """
+    due = _calendar_rows(scheme_calendar).groupBy("code", "channel")
+    signed = _commission_schemes(schemes, gl_mapping, own_channel=False)
+    return (
+        skew_join(signed, due.agg(F.collect_set("pay_date").alias("days")), ["code", "channel"])
+        .select("partner_code", F.explode("days").alias("pay_date"))
+        .groupBy("partner_code")
+        .agg(F.collect_set("pay_date").alias("due_dates"))
+    )
 
 
 def commission_eligibility(
@@ -89,12 +111,10 @@ def commission_eligibility(
             .agg(F.sum("match_count").alias("match_count"))
         )
     one_name = F.max("channel_name").alias("channel_name")
-    mapped = skew_join(
-        partner_schemes(schemes), _commission_types(gl_mapping), ["bonus_type", "channel"]
-    )
+    mapped = _commission_schemes(schemes, gl_mapping, own_channel=True)
     signed = mapped.groupBy("code", *ACCOUNT).agg(one_name)
     return (
-        skew_join(_due_dates(scheme_calendar), signed, ["code", *ACCOUNT])
+        skew_join(_calendar_rows(scheme_calendar), signed, ["code", *ACCOUNT])
         .groupBy("pay_date", *ACCOUNT)
         .agg(one_name, F.lit(1).cast("bigint").alias("match_count"))
     )

@@ -43,7 +43,7 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node (``source``), the ``target`` with the lowest hash among it and its neighbours."""
+    """Each ``source`` node's ``target``: the lowest by hash among it and its neighbours."""
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name"))
         for end in ("node", "neighbour")

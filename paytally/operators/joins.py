@@ -1,4 +1,10 @@
-"""A join for keys that may hold a large share of all rows."""
+"""Joins for keys that may hold a large share of all rows.
+
+Adaptive execution splits an oversized partition only if both sides are shuffled for the join alone.
+It gives up when one side was just aggregated by the key, or when the next step groups by it. These
+joins also match on a hash of the key, which gives them a partitioning that no neighbouring step
+shares. A side that proves small enough is still broadcast instead.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys in ``rows`` are split over many tasks.
-
-    Adaptive execution splits an oversized partition only if both sides are shuffled for the join
-    alone. It gives up when ``other`` was just aggregated by the key, or when the next step groups
-    by it. Joining on a hash of the key as well gives the join a partitioning that no neighbouring
-    step shares. A side that proves small enough is still broadcast instead.
-    """
+def skew_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join whose hot keys in ``rows`` are split over many tasks. Null matches nothing."""
     digest = F.xxhash64(*on)
     rows, other = rows.withColumn("key_hash", digest), other.withColumn("key_hash", digest)
     return rows.join(other, ["key_hash", *on], how).drop("key_hash")
 
 
+def filter_by_key(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` :func:`skew_join` in which null equals null."""
+    key = F.struct(*on).alias("whole_key")
+    found = skew_join(rows.select("*", key), other.select(key), ["whole_key"], how)
+    return found.drop("whole_key")
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add a column that says whether ``other`` has the row's key. No row is repeated or lost."""
     keys = other.select(*on).distinct().withColumn(name, F.lit(True))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,16 @@ def _total_before(part: str, totals: Mapping[int, object], dtype: str) -> Column
     return F.expr(f"CAST(array({starts}) AS array<{dtype}>)[{part}]")
 
 
+def _range_number(key: str, cuts: Sequence[float], first: int = 0) -> str:
+    """SQL for how many of the sorted cuts the key has reached, as a binary search."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    below = _range_number(key, cuts[:middle], first)
+    above = _range_number(key, cuts[middle + 1 :], first + middle + 1)
+    return f"if({key} < {cuts[middle]}D, {below}, {above})"
+
+
 def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number the rows from 1, without gaps, in the given order.
 
@@ -47,10 +56,8 @@ def running_total(rows: DataFrame, name: str, value: Column, key: str, dtype: st
     summed by itself, starting from the total of those before it.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.approxQuantile(key, [step / parts for step in range(1, parts + 1)], 0.25 / parts)
-    splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol=key, outputCol="part").transform(rows)
-    ranged = ranged.withColumn("part", F.col("part").cast("int"))
+    cuts = rows.approxQuantile(key, [step / parts for step in range(parts)], 0.25 / parts)
+    ranged = rows.withColumn("part", F.expr(_range_number(key, sorted(set(cuts)))))
     totals = dict(ranged.groupBy("part").agg(F.sum(value)).collect())
     within = F.sum(value).over(so_far(Window.partitionBy("part").orderBy(key)))
     running = (_total_before("part", totals, dtype) + within).cast(dtype)

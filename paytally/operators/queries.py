@@ -6,15 +6,30 @@ They show where a figure on a statement comes from. Steps that follow the feeds
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from paytally import defaults
 from paytally.functions import codes
+from paytally.functions.classes import TAX_FREE_BUCKETS
 from paytally.functions.columns import present
-from paytally.operators import balances, cutoffs, earnings, holds, ledger, opening, statements
+from paytally.operators import (
+    balances,
+    cutoffs,
+    earnings,
+    holds,
+    ledger,
+    opening,
+    scope,
+    statements,
+)
 from paytally.rules import CORRECTED_RULES, CURRENT_RULES, Rules
 from paytally.sources.inputs import Inputs
 from paytally.sources.schemas import ACCOUNT, ENTRY_DETAILS
 
+_STATEMENT = ("pay_date", *ACCOUNT, "channel_name")
+
 
 def _eligibility(inputs: Inputs, rules: Rules) -> DataFrame:
     return earnings.commission_eligibility(
@@ -37,15 +52,37 @@ def _hold_movements(inputs: Inputs, periods: DataFrame) -> DataFrame:
     return holds.hold_movements(held.unionByName(released, allowMissingColumns=True))
 
 
+def _on_run_dates(inputs: Inputs, accounts: DataFrame) -> DataFrame:
+    return cutoffs.on_each_date(accounts.distinct(), cutoffs.run_dates(inputs.cutoff_calendar))
+
+
 def _openings(inputs: Inputs, accounts: DataFrame, rules: Rules) -> DataFrame:
-    dates = cutoffs.run_dates(inputs.cutoff_calendar)
-    periods = cutoffs.on_each_date(accounts.select(rules.account).distinct(), dates)
+    periods = _on_run_dates(inputs, accounts.select(rules.account))
     opened = opening.opening_state(periods, inputs.statement_history, inputs.cutoff_calendar, rules)
     return opened.filter(present("prior_date")).select(
         "pay_date", *rules.account, "prior_date", "prior_rows", *opening.OPENING_FIGURES
     )
 
 
+def _carried_forward(inputs: Inputs, totals: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
+    opened = opening.opening_state(totals, inputs.statement_history, inputs.cutoff_calendar, rules)
+    return statements.carry_forward(opened, rules)
+
+
+def _with_income(inputs: Inputs) -> DataFrame:
+    totals = statements.period_totals(_bucketed(inputs))
+    return statements.net_income(_carried_forward(inputs, totals))
+
+
+def apply_scope(
+    spark: SparkSession, data_dir: str, cutoff: date = defaults.MID_MONTH_CUTOFF
+) -> DataFrame:
+    """All stored statements of the partners that close on the cutoff, whom its run concerns."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    due = cutoffs.due_partners(inputs.cutoff_calendar, cutoff)
+    return scope.apply_scope(inputs.statement_history, due).select(inputs.statement_history.columns)
+
+
 def bonus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bonus results of partner schemes as ledger lines, rounded to whole units."""
     inputs = Inputs.from_folder(spark, data_dir)
@@ -57,6 +94,11 @@ def commission_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return _eligibility(Inputs.from_folder(spark, data_dir), CURRENT_RULES)
 
 
+def classify_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every commission item with its class: single premium, first year, renewal or none."""
+    return earnings.classify_commissions(Inputs.from_folder(spark, data_dir).commissions)
+
+
 def commission_lines(spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES) -> DataFrame:
     """The commission items of eligible partners, classified and totalled into ledger lines."""
     inputs = Inputs.from_folder(spark, data_dir)
@@ -97,6 +139,11 @@ def active_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     return active.selectExpr("id AS hold_id", "pay_date", *ACCOUNT, *terms)
 
 
+def hold_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each partner earned of each pay type in each period, which percentage holds apply to."""
+    return _hold_base(Inputs.from_folder(spark, data_dir))
+
+
 def component_hold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each component hold withholds on every settlement date while it is in force."""
     inputs = Inputs.from_folder(spark, data_dir)
@@ -110,6 +157,31 @@ def release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return holds.release_lines(inputs.releases, inputs.holds)
 
 
+def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner name and general-ledger class that each stored line gets."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    lines = ledger.from_stored_lines(inputs.ledger_lines)
+    return ledger.enrich_lines(lines, inputs.partners, inputs.gl_mapping).select(
+        "id", *ACCOUNT, "partner_name", "type_code", "type_name", "type_group", "tax_nontax"
+    )
+
+
+def line_tax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate and the tax of each of the partners' own stored lines."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    return ledger.partner_ledger(inputs.ledger_lines, inputs.gl_mapping).select(
+        "id", "pay_date", "partner_code", "amount", "tax_nontax", "tax_rate", "tax_amount"
+    )
+
+
+def previous_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's last own cutoff before every settlement date."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    periods = _on_run_dates(inputs, inputs.cutoff_calendar.select("partner_code"))
+    dated = cutoffs.previous_cutoff(periods, inputs.cutoff_calendar).filter(present("prior_date"))
+    return dated.selectExpr("pay_date", "partner_code", "prior_date AS previous_cutoff")
+
+
 def opening_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's previous cutoff, and the figures it opens with, on every settlement date."""
     inputs = Inputs.from_folder(spark, data_dir)
@@ -123,11 +195,43 @@ def opening_state_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return _openings(inputs, inputs.statement_history, CORRECTED_RULES).drop("prior_rows")
 
 
+def bucket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement column that each stored line feeds, to trace a figure back to its lines."""
+    bucketed = _bucketed(Inputs.from_folder(spark, data_dir))
+    return bucketed.select("id", *_STATEMENT, "bucket", "amount")
+
+
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger spread over the statement's income and deduction columns."""
     return statements.period_totals(_bucketed(Inputs.from_folder(spark, data_dir)))
 
 
+def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each statement of the stored ledger takes over, and its income so far in the year."""
+    carried = ("balance_forward", "paid", "hold_payment_y", "taxable_income_m", "taxable_income_y")
+    return _with_income(Inputs.from_folder(spark, data_dir)).select(*_STATEMENT, *carried)
+
+
+def net_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the net income of each statement of the stored ledger is made up."""
+    parts = ("taxable_income_m", "tax_m", "income_after_tax", *TAX_FREE_BUCKETS, "net_income")
+    return _with_income(Inputs.from_folder(spark, data_dir)).select(*_STATEMENT, *parts)
+
+
+def ending_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ending balance of each statement of the stored ledger is made up."""
+    balanced = statements.ending_balance(_with_income(Inputs.from_folder(spark, data_dir)))
+    parts = ("balance_forward", "paid", "debt_clearance", "net_income", "ending_balance")
+    return balanced.select(*_STATEMENT, *parts)
+
+
+def payout_and_debt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each balance of the stored ledger splits into held money, a transfer and a debt."""
+    balanced = statements.ending_balance(_with_income(Inputs.from_folder(spark, data_dir)))
+    parts = ("ending_balance", "hold_payment_y", "payment_bank_transfer", "debt_m")
+    return statements.payout_and_debt(balanced).select(*_STATEMENT, *parts)
+
+
 def partner_hold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each whole-payment hold withholds of its account's taxable income in every period."""
     inputs = Inputs.from_folder(spark, data_dir)
@@ -136,6 +240,16 @@ def partner_hold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.drop("cutoff_date", "calculate_date", "channel_name", "partner_name")
 
 
+def roll_holds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's last stored held balance, moved on by the period's holds and releases."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    totals = statements.period_totals(_bucketed(inputs), CORRECTED_RULES)
+    moved = totals.join(_hold_movements(inputs, totals), ["pay_date", *ACCOUNT], "left")
+    return holds.roll_holds(_carried_forward(inputs, moved, CORRECTED_RULES)).select(
+        "pay_date", *ACCOUNT, "hold_payment_m", "release_payment", "hold_payment_y"
+    )
+
+
 def partner_hold_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running balance of whole-payment holds less their releases, for each account."""
     inputs = Inputs.from_folder(spark, data_dir)

@@ -1,5 +1,8 @@
 """The settlement's steps in DuckDB SQL. The functions take the SQL of the rows to work on."""
 
+from datetime import date
+
+from paytally import defaults
 from paytally.sources.sql import (
     ADJUSTMENTS,
     BONUS_RESULTS,
@@ -21,8 +24,17 @@ def money_sum(amount: str, where: str = "true") -> str:
     return f"coalesce(sum({amount}) FILTER ({where}), 0)::DECIMAL(18, 2)"
 
 
+def due_partners(cutoff: date) -> str:
+    """The partners that close on a day."""
+    return f"SELECT partner_code FROM {CLOSINGS} WHERE cutoff_date = '{cutoff}'"
+
+
 RUN_DATES = f"SELECT DISTINCT cutoff_date AS pay_date FROM {CLOSINGS}"
 
+DUE_PARTNER_HISTORY = f"""
+SELECT * FROM {HISTORY} WHERE partner_code IN ({due_partners(defaults.MID_MONTH_CUTOFF)})
+"""
+
 BONUS_LINES = f"""
 SELECT r.calculate_date AS pay_date, r.cutoff_date, r.calculate_date, r.partner_code, r.channel,
        s.channel_name, s.bonus_type AS type_code, s.code AS bonus_code,
@@ -177,6 +189,28 @@ def enriched(lines: str) -> str:
 
 PARTNER_LEDGER = enriched(f"SELECT * FROM {LEDGER_LINES} WHERE agent_code IS NULL")
 
+ENRICHED_LINES = f"""
+SELECT id, partner_code, channel, partner_name, type_code, type_name, type_group, tax_nontax
+FROM ({enriched(LEDGER_LINES)})
+"""
+
+LINE_TAX = f"""
+SELECT id, pay_date, partner_code, amount, tax_nontax, tax_rate, tax_amount FROM ({PARTNER_LEDGER})
+"""
+
+BUCKETED_LINES = f"""
+SELECT id, pay_date, partner_code, channel, channel_name, CASE
+    WHEN tax_nontax = 'Taxable' AND class IN (
+        'BONUS', 'ALLOWANCE', 'COMMISSION', 'CONTEST', 'UPFRONT_FEE', 'OTHER_INCOME',
+        'OTHER_DEDUCTION') THEN replace(lower(class), 'other_', 'other_taxable_')
+    WHEN tax_nontax = 'NonTaxable' AND class IN (
+        'DEBT_CLEARANCE', 'WOFF', 'WON', 'OTHER_INCOME',
+        'OTHER_DEDUCTION') THEN replace(lower(class), 'other_', 'other_non_taxable_')
+END AS bucket, amount
+FROM (SELECT *, upper(type_group) AS class FROM ({PARTNER_LEDGER}))
+WHERE pay_date IS NOT NULL AND type_code IS NOT NULL
+"""
+
 
 def _bucket(group: str, flag: str) -> str:
     feeds = f"upper(type_group) = '{group}' AND tax_nontax = '{flag}'"
@@ -234,29 +268,89 @@ coalesce(max(h.ending_balance), 0) AS balance_forward,
 coalesce(max(h.hold_payment_y), 0) AS hold_payment_y
 """
 
-OPENING_STATE = f"""
-SELECT p.pay_date, p.partner_code, p.previous_cutoff, count(h.pay_date) AS prior_rows,
-       {_OPENING_FIGURES},
-       coalesce(max(h.taxable_income_y) FILTER (month(p.pay_date) <> 1), 0) AS prior_income_y
-FROM ({PREVIOUS_CUTOFFS}) p
-LEFT JOIN {HISTORY} h ON h.partner_code = p.partner_code AND h.pay_date = p.previous_cutoff
-GROUP BY ALL
-"""
 
-CORRECTED_OPENING_STATE = f"""
-WITH latest AS (
-    SELECT d.pay_date, h.partner_code, h.channel, max(h.pay_date) AS prior_date
-    FROM ({RUN_DATES}) d JOIN {HISTORY} h ON h.pay_date < d.pay_date
+def opening_state(dates: str) -> str:
+    """What each partner opens with on the dates, from its previous cutoff."""
+    return f"""
+    SELECT p.pay_date, p.partner_code, p.previous_cutoff, count(h.pay_date) AS prior_rows,
+           {_OPENING_FIGURES},
+           coalesce(max(h.taxable_income_y) FILTER (month(p.pay_date) <> 1), 0) AS prior_income_y
+    FROM ({previous_cutoffs(dates)}) p
+    LEFT JOIN {HISTORY} h ON h.partner_code = p.partner_code AND h.pay_date = p.previous_cutoff
+    GROUP BY ALL
+    """
+
+
+def corrected_opening_state(dates: str) -> str:
+    """What each account opens with on the dates, from its latest earlier statement."""
+    return f"""
+    WITH latest AS (
+        SELECT d.pay_date, h.partner_code, h.channel, max(h.pay_date) AS prior_date
+        FROM ({dates}) d JOIN {HISTORY} h ON h.pay_date < d.pay_date
+        GROUP BY ALL
+    )
+    SELECT p.pay_date, p.partner_code, p.channel, p.prior_date, {_OPENING_FIGURES},
+           coalesce(max(h.taxable_income_y) FILTER (year(h.pay_date) = year(p.pay_date)), 0)
+               AS prior_income_y
+    FROM latest p
+    JOIN {HISTORY} h
+      ON h.partner_code = p.partner_code AND h.channel = p.channel AND h.pay_date = p.prior_date
     GROUP BY ALL
+    """
+
+
+OPENING_STATE = opening_state(RUN_DATES)
+CORRECTED_OPENING_STATE = corrected_opening_state(RUN_DATES)
+
+_LEDGER_DATES = "SELECT DISTINCT pay_date FROM ledger_lines"
+
+
+def _statement_steps(**figures: str) -> str:
+    columns = (f"({figure})::DECIMAL(18, 2) AS {name}" for name, figure in figures.items())
+    return f"""
+    SELECT pay_date, partner_code, channel, channel_name, {", ".join(columns)}
+    FROM (
+        SELECT t.*, greatest(prior_rows, 1) AS times, coalesce(balance_forward, 0) AS brought,
+               coalesce(paid, 0) AS paid_out, coalesce(hold_payment_y, 0) AS held,
+               coalesce(prior_income_y, 0) AS prior_income
+        FROM ({PERIOD_TOTALS}) t
+        LEFT JOIN ({opening_state(_LEDGER_DATES)}) USING (pay_date, partner_code)
+    )
+    """
+
+
+_BALANCE = f"brought + paid_out + times * ({NET_INCOME} + coalesce(debt_clearance, 0))"
+
+CARRIED_FIGURES = _statement_steps(
+    balance_forward="brought",
+    paid="paid_out",
+    hold_payment_y="held",
+    taxable_income_m="times * taxable_income_m",
+    taxable_income_y="prior_income + times * taxable_income_m",
+)
+NET_INCOMES = _statement_steps(
+    taxable_income_m="times * taxable_income_m",
+    tax_m="0",
+    income_after_tax="times * taxable_income_m",
+    other_non_taxable_income="times * other_non_taxable_income",
+    other_non_taxable_deduction="times * other_non_taxable_deduction",
+    woff="times * woff",
+    won="times * won",
+    net_income=f"times * {NET_INCOME}",
+)
+ENDING_BALANCES = _statement_steps(
+    balance_forward="brought",
+    paid="paid_out",
+    debt_clearance="times * debt_clearance",
+    net_income=f"times * {NET_INCOME}",
+    ending_balance=_BALANCE,
+)
+PAYOUTS_AND_DEBTS = _statement_steps(
+    ending_balance=_BALANCE,
+    hold_payment_y="held",
+    payment_bank_transfer=f"greatest({_BALANCE} - held, 0)",
+    debt_m=f"least({_BALANCE}, 0)",
 )
-SELECT p.pay_date, p.partner_code, p.channel, p.prior_date, {_OPENING_FIGURES},
-       coalesce(max(h.taxable_income_y) FILTER (year(h.pay_date) = year(p.pay_date)), 0)
-           AS prior_income_y
-FROM latest p
-JOIN {HISTORY} h
-  ON h.partner_code = p.partner_code AND h.channel = p.channel AND h.pay_date = p.prior_date
-GROUP BY ALL
-"""
 
 
 def partner_hold_lines(totals: str) -> str:
@@ -293,6 +387,15 @@ def hold_movements(totals: str) -> str:
 
 PARTNER_HOLD_LINES = partner_hold_lines(PERIOD_TOTALS)
 
+ROLLED_HOLDS = f"""
+SELECT pay_date, partner_code, channel, hold_payment_m, release_payment,
+       (coalesce(o.hold_payment_y, 0) + coalesce(hold_payment_m - release_payment, 0))
+           ::DECIMAL(18, 2) AS hold_payment_y
+FROM (SELECT DISTINCT pay_date, partner_code, channel FROM ({PERIOD_TOTALS}))
+LEFT JOIN ({hold_movements(PERIOD_TOTALS)}) USING (pay_date, partner_code, channel)
+LEFT JOIN ({corrected_opening_state(_LEDGER_DATES)}) o USING (pay_date, partner_code, channel)
+"""
+
 PARTNER_HOLD_BALANCES = f"""
 SELECT *, (sum(hold_payment_m - release_payment)
            OVER (PARTITION BY partner_code, channel ORDER BY pay_date))::DECIMAL(18, 2)

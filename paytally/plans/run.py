@@ -3,21 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytally.functions.stamps import BATCH_USER, audit_columns, utc_now
 from paytally.operators.scope import Scope
 from paytally.rules import CURRENT_RULES, Rules
 
-BATCH_USER = "batch"
-
-
-def utc_now() -> datetime:
-    """The time in UTC without a zone, as audit columns hold it."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
-
 
 @dataclass(frozen=True)
 class Run:
@@ -44,12 +38,9 @@ class Run:
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows as made by this run."""
-        return rows.withColumns({"created_by": F.lit(self.user), "created_date": self._time()})
+        return rows.withColumns(audit_columns(self.user, self.started))
 
     def made(self) -> Column:
         """Whether a row bears this run's stamp."""
-        same_user = F.col("created_by").eqNullSafe(self.user)
-        return same_user & F.col("created_date").eqNullSafe(self._time())
-
-    def _time(self) -> Column:
-        return F.lit(self.started.isoformat()).cast("timestamp_ntz")
+        stamp = audit_columns(self.user, self.started)
+        return F.struct(*stamp) == F.struct(*stamp.values())

@@ -112,7 +112,7 @@ def close_statements(
 ) -> DataFrame:
     """Finish period totals that have their opening figures, down to the transfer and the debt."""
     return (
-        ledger.name_partners(opened, partners)
+        opened.join(partners, "partner_code", "left")
         .transform(statements.carry_forward, rules)
         .transform(statements.net_income)
         .transform(statements.ending_balance)

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
+from paytally import defaults
 from paytally.functions.classes import BUCKETS
 from paytally.operators import sql as steps
 from paytally.sources.sql import HISTORY, PARTNERS
@@ -51,7 +52,8 @@ def _handed_on(statements: str, account: str) -> str:
 
 
 def _statement(times: str, new_year: str, with_holds: bool) -> str:
-    """The columns of a statement, from period totals ``t`` and what the one before hands on, ``o``."""
+    """The columns of a statement, from period totals ``t`` and opening figures ``o``."""
+    income = f"{times} * t.taxable_income_m"
     net = f"{times} * {steps.NET_INCOME}"
     cleared = f"{times} * coalesce(t.debt_clearance, 0)"
     ending = f"coalesce(o.balance, 0) - coalesce(o.transfer, 0) + {cleared} + {net}"
@@ -62,10 +64,10 @@ def _statement(times: str, new_year: str, with_holds: bool) -> str:
         "balance_forward": "coalesce(o.balance, 0)",
         "paid": "-coalesce(o.transfer, 0)",
         **{name: f"{times} * t.{name}" for name in _SUMS},
-        "taxable_income_y": f"if({new_year}, 0, coalesce(o.income, 0)) + {times} * t.taxable_income_m",
+        "taxable_income_y": f"if({new_year}, 0, coalesce(o.income, 0)) + {income}",
         "tax_m": "0",
         "tax_y": "0",
-        "income_after_tax": f"{times} * t.taxable_income_m",
+        "income_after_tax": income,
         "net_income": net,
         "ending_balance": ending,
         **{name: f"t.{name}" for name in ("hold_payment_m", "release_payment") if with_holds},
@@ -74,7 +76,8 @@ def _statement(times: str, new_year: str, with_holds: bool) -> str:
         "debt_m": f"least({ending}, 0)",
     }
     columns = (f"({figure})::DECIMAL(18, 2) AS {name}" for name, figure in figures.items())
-    return f"t.pay_date, t.partner_code, t.channel, t.channel_name, t.partner_name, {', '.join(columns)}"
+    keys = "t.pay_date, t.partner_code, t.channel, t.channel_name, t.partner_name"
+    return ", ".join([keys, *columns])
 
 
 _CURRENT = _statement("coalesce(o.copies, 1)", "month(t.pay_date) = 1", with_holds=False)
@@ -128,8 +131,8 @@ def corrected_statements(dates: str, start: date) -> str:
         {steps.period_totals(ledger(dates, corrected=True), "max(channel_name)")}
     ), totals AS MATERIALIZED (
         SELECT *, CASE WHEN partner_code IS NOT NULL AND channel IS NOT NULL
-                       THEN lag(pay_date) OVER (PARTITION BY partner_code, channel ORDER BY pay_date)
-                  END AS prior_date
+            THEN lag(pay_date) OVER (PARTITION BY partner_code, channel ORDER BY pay_date)
+        END AS prior_date
         FROM sums
         LEFT JOIN {PARTNERS} USING (partner_code)
         LEFT JOIN ({steps.hold_movements("FROM sums")}) USING (partner_code, channel, pay_date)
@@ -150,3 +153,12 @@ def corrected_statements(dates: str, start: date) -> str:
     )
     SELECT * FROM chain
     """
+
+
+PERIOD_STATEMENTS = statements(ledger(one_date(defaults.CUTOFF)))
+
+ASSEMBLED_LEDGER = f"""
+SELECT pay_date, cutoff_date, calculate_date, partner_code, channel, type_code, bonus_code, amount,
+       data_type, ref_id
+FROM ({ledger(steps.RUN_DATES)})
+"""

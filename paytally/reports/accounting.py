@@ -71,6 +71,8 @@ def monetary_unit_sample(ledger_lines: DataFrame, interval: int = SAMPLING_INTER
     Lines are laid end to end in order of id, by absolute amount. A line's chance is thus in
     proportion to its money, and the same ledger always gives the same sample.
     """
+    if interval <= 0:
+        raise ValueError("the sampling interval must be positive")
     lines = ledger_lines.filter("amount <> 0").select("id", "partner_code", "pay_date", "amount")
     size, reached = F.abs("amount"), F.col("running_total")
 

@@ -11,6 +11,8 @@ from paytally.operators.earnings import classify_commissions
 
 # 2**14 registers give a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
+# The tasks' sketches of one group are first merged in this many lanes, rather than all in one task.
+_MERGE_LANES = 64
 # A quantile is off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -31,11 +33,12 @@ def _distinct_count(sketches: str) -> Column:
 def distinct_counts(commissions: DataFrame) -> DataFrame:
     """About how many policies and partners earn commission: by channel, by month, and overall.
 
-    Items go into one sketch for their channel and month; the subtotals merge those sketches.
+    Items go only into the sketches of their channel and month; the subtotals merge those sketches.
     """
     sketches = (
         commissions.filter(present("channel", "pay_date"))
-        .groupBy("channel", F.trunc("pay_date", "month").alias("pay_month"))
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("channel", F.trunc("pay_date", "month").alias("pay_month"), "lane")
         .agg(
             F.count("*").alias("items"),
             F.hll_sketch_agg("policy_no", _DISTINCT_PRECISION).alias("policies"),

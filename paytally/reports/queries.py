@@ -58,7 +58,9 @@ def debt_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.spells_in_debt(Inputs.from_folder(spark, data_dir).statement_history)
 
 
-def held_money_aging(spark: SparkSession, data_dir: str, as_of: date = defaults.CUTOFF) -> DataFrame:
+def held_money_aging(
+    spark: SparkSession, data_dir: str, as_of: date = defaults.CUTOFF
+) -> DataFrame:
     """The component money still withheld from each partner, by how long it has been held."""
     inputs = Inputs.from_folder(spark, data_dir)
     postings = inputs.matching("ledger_lines", "data_type", codes.HOLD_COMP)

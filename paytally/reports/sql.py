@@ -7,7 +7,8 @@ from paytally.sources.sql import COMMISSIONS, HISTORY, HOLDS, LEDGER_LINES, PART
 GL_POSTING_TOTALS = f"""
 SELECT (4 - bit_count(grouping(pay_date, channel, type_group, type_code)))::INTEGER AS depth,
        pay_date, channel, type_group, type_code, count(*) AS line_count,
-       {money_sum("amount", "amount > 0")} AS credits, {money_sum("amount", "amount < 0")} AS debits,
+       {money_sum("amount", "amount > 0")} AS credits,
+       {money_sum("amount", "amount < 0")} AS debits,
        {money_sum("tax_amount")} AS tax_amount
 FROM (SELECT * REPLACE (upper(type_group) AS type_group) FROM ({PARTNER_LEDGER}))
 GROUP BY ROLLUP (pay_date, channel, type_group, type_code)

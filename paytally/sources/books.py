@@ -1,6 +1,6 @@
 """The books: a folder of partitioned Parquet tables that change together or not at all.
 
-A ledger must never be seen without its statements, and Parquet has no transactions. So jobs only
+A run's ledger and statements must appear together, and Parquet has no transactions. So jobs only
 ever write new folders, and then publish one small index that says which folders now count::
 
     <root>/ledger/write=<id>/pay_date=2025-03-31/part-*.parquet
@@ -17,13 +17,16 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from paytally.errors import ConcurrentChange
 from paytally.sources.files import Files
 from paytally.sources.schemas import Table, conform, ddl
 
@@ -33,28 +36,36 @@ PartitionValue = date | int | str | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class ConcurrentChange(RuntimeError):
-    """Another job published first. Nothing was changed, and the job can be run again."""
-
-
 @dataclass
 class Edition:
     """One state of the books.
 
     Attributes:
         tables: For each table and partition folder, the writes that hold its rows.
-        bookmarks: How far each restartable job has come.
+        bookmarks: How far each restartable job has come, in values that JSON can hold.
     """
 
     number: int = 0
     tables: dict[str, dict[str, list[str]]] = field(default_factory=dict)
-    bookmarks: dict[str, str] = field(default_factory=dict)
+    bookmarks: dict[str, Any] = field(default_factory=dict)
 
 
 def _partition_folder(table: Table, value: PartitionValue) -> str:
     return f"{table.partition}={_NULL_PARTITION if value is None else value}"
 
 
+def _edition_file(number: int) -> str:
+    return f"{number:010}.json"
+
+
+def _merge(base: dict, draft: dict, latest: dict) -> dict:
+    """Enter what a draft changed into the latest entries, unless those were changed as well."""
+    changes = {name: entry for name, entry in draft.items() if entry != base.get(name)}
+    if clashes := [name for name in changes if latest.get(name) != base.get(name)]:
+        raise ConcurrentChange(f"another job changed {', '.join(clashes)} while this one ran")
+    return {**latest, **changes}
+
+
 class Books:
     """The published tables under one root folder."""
 
@@ -66,10 +77,23 @@ class Books:
 
     def edition(self, number: int | None = None) -> Edition:
         """The latest edition, or an earlier one by its number."""
-        names = self.files.names(self._editions) if number is None else [f"{number:010}.json"]
-        if not names:
+        latest = f"{self._editions}/*.json"
+        name = self.files.last_match(latest) if number is None else _edition_file(number)
+        if name is None:
             return Edition()
-        return Edition(**json.loads(self.files.read_text(f"{self._editions}/{names[-1]}")))
+        return Edition(**json.loads(self.files.read_text(f"{self._editions}/{name}")))
+
+    def superseded(self) -> list[str]:
+        """The writes that the latest edition does not use, such as replaced or failed ones.
+
+        While no job runs, an operator may archive or delete them, giving up earlier editions.
+        """
+        unused = []
+        for name, index in sorted(self.edition().tables.items()):
+            used = {write for writes in index.values() for write in writes}
+            writes = self.files.names(f"{self.root}/{name}")
+            unused += [f"{self.root}/{name}/{write}" for write in writes if write not in used]
+        return unused
 
     def read(
         self,
@@ -89,15 +113,24 @@ class Books:
 
     @contextmanager
     def publication(self) -> Iterator[Publication]:
-        """Collect changes, and publish them as one edition if the block ends without an error."""
-        draft = self.edition()
-        draft.number += 1
+        """Collect changes, and publish them as one edition if the block ends without an error.
+
+        Other jobs may publish in the meantime, as long as they keep to other tables.
+        """
+        base = self.edition()
+        draft = deepcopy(base)
         yield Publication(self, draft)
-        try:
-            name = f"{draft.number:010}.json"
-            self.files.create_text(self._editions, name, json.dumps(asdict(draft)))
-        except FileExistsError as error:
-            raise ConcurrentChange(f"{self.root} changed while this job ran") from error
+        while True:
+            latest = self.edition()
+            edition = Edition(
+                latest.number + 1,
+                _merge(base.tables, draft.tables, latest.tables),
+                _merge(base.bookmarks, draft.bookmarks, latest.bookmarks),
+            )
+            with suppress(FileExistsError):
+                text = json.dumps(asdict(edition))
+                self.files.create_text(self._editions, _edition_file(edition.number), text)
+                return
 
 
 class Publication:
@@ -108,7 +141,7 @@ class Publication:
         self._draft = draft
 
     @property
-    def bookmarks(self) -> dict[str, str]:
+    def bookmarks(self) -> dict[str, Any]:
         """Progress notes, which are published together with the rows they speak of."""
         return self._draft.bookmarks
 
@@ -116,6 +149,11 @@ class Publication:
         """A table with the changes made so far. Later changes don't affect it."""
         return self._books.read(table, partitions, self._draft)
 
+    def has_rows(self, table: Table, partitions: Iterable[PartitionValue]) -> bool:
+        """Whether the table has any rows in the partitions."""
+        index = self._draft.tables.get(table.name, {})
+        return any(_partition_folder(table, value) in index for value in partitions)
+
     def clear(self, table: Table, partitions: Iterable[PartitionValue] | None = None) -> None:
         """Take some partitions out of a table, or all of them. Their files stay."""
         index = self._draft.tables.setdefault(table.name, {})

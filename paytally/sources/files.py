@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Files:
     """The Hadoop file system that holds ``root``, with the session's credentials."""
@@ -20,7 +22,16 @@ class Files:
         if not self._system.exists(path):
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last name, in sorted order, of the files that match a pattern."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
+    def is_file(self, path: str) -> bool:
+        """Whether the path names a plain file."""
+        return self._system.isFile(self._path(path))
 
     def read_text(self, file: str) -> str:
         """The content of a small text file."""

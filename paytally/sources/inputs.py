@@ -7,13 +7,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paytally.errors import SchemaMismatch
+from paytally.sources.files import Files
 from paytally.sources.schemas import INPUTS, ddl
 
 
-class SchemaMismatch(ValueError):
-    """A table's files lack a column or hold it as another type."""
-
-
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps a table, be it one Parquet file or a folder of them."""
     return f"{folder}/{name}.parquet"
@@ -47,8 +45,11 @@ def read_stream(
 ) -> DataFrame:
     """An input table as a stream of its files, taking up to ``batch_bytes`` of them at a time."""
     reader = spark.readStream.schema(ddl(INPUTS[name])).option("maxBytesPerTrigger", batch_bytes)
-    # A plain path would have to be a folder; as a pattern it may also be a single file.
-    return clean(reader.parquet(table_path(folder, f"{{{name}}}")), name)
+    path = table_path(folder, name)
+    if Files(spark, folder).is_file(path):
+        # A stream reads a folder or a pattern, so a single file is named by a pattern.
+        path = table_path(folder, f"{{{name}}}")
+    return clean(reader.parquet(path), name)
 
 
 class Inputs:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.functions.columns import present
+from paytally.functions.columns import on_dates, present
 from paytally.functions.money import MONEY, total
-from paytally.operators.earnings import classify_commissions
-from paytally.operators.joins import flag_matches
+from paytally.operators.earnings import classify_commissions, commission_due_dates
 from paytally.sources.books import Publication
 from paytally.sources.schemas import ACCOUNT, COMMISSION_ITEM, INPUTS, Table, typed
-from paytally.streaming.runner import Stream, upsert
+from paytally.streaming.runner import Stream, cached, distinct_values, upsert
 
 COMMISSION_TOTALS = Table(
     "commission_totals",
@@ -43,7 +42,9 @@ LATE_COMMISSIONS = Table(
 )
 
 
-def payable_totals(commissions: DataFrame, eligibility: DataFrame) -> Stream:
+def payable_totals(
+    commissions: DataFrame, schemes: DataFrame, scheme_calendar: DataFrame, gl_mapping: DataFrame
+) -> Stream:
     """Keep the total of each pay date, account and class, and whether its partner is eligible."""
     key = ["pay_date", *ACCOUNT, "type_code"]
     totals = (
@@ -52,10 +53,14 @@ def payable_totals(commissions: DataFrame, eligibility: DataFrame) -> Stream:
         .agg(F.count("*").alias("item_count"), total("com_amount").alias("amount"))
         .withColumn("month", F.trunc("pay_date", "month"))
     )
+    eligible = F.coalesce(F.array_contains("due_dates", F.col("pay_date")), F.lit(False))
 
-    def apply(publication: Publication, changed: DataFrame) -> None:
-        judged = flag_matches(changed, eligibility, ["pay_date", "partner_code"], "eligible")
-        upsert(publication, COMMISSION_TOTALS, judged, key)
+    def apply(publication: Publication, batch: DataFrame) -> None:
+        with cached(batch) as changed:
+            in_batch = on_dates("cutoff_date", distinct_values(changed, "pay_date"))
+            due = commission_due_dates(schemes, scheme_calendar.filter(in_batch), gl_mapping)
+            judged = changed.join(due, "partner_code", "left").withColumn("eligible", eligible)
+            upsert(publication, COMMISSION_TOTALS, judged, key, changed)
 
     return Stream(COMMISSION_TOTALS, totals, "update", apply)
 
@@ -79,13 +84,14 @@ def first_deliveries(commissions: DataFrame) -> Stream:
     passed = new_items.union(commissions.filter(~identified).select(*COMMISSION_ITEM))
 
     def apply(publication: Publication, items: DataFrame) -> None:
-        publication.add(DISTINCT_COMMISSIONS, items.withColumn("month", F.trunc("pay_date", "month")))
+        by_month = items.withColumn("month", F.trunc("pay_date", "month"))
+        publication.add(DISTINCT_COMMISSIONS, by_month)
 
     return Stream(DISTINCT_COMMISSIONS, passed, "update", apply)
 
 
 def late_arrivals(commissions: DataFrame) -> Stream:
-    """Keep, for every seven days in a row and each channel, the items recorded after their pay date.
+    """Count the items recorded after their pay date, for each channel and seven days in a row.
 
     The state has one row for each day and channel. Weeks are summed from those days, so an item is
     counted once instead of once for each of its seven weeks.

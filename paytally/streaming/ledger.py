@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.money import MONEY, total
+from paytally.functions.stamps import BATCH_USER, audit_columns, utc_now
 from paytally.functions.windows import by_date
 from paytally.operators.balances import account_periods, run_balances
 from paytally.operators.earnings import adjustment_lines
@@ -17,10 +18,9 @@ from paytally.operators.ledger import (
     without_agents,
 )
 from paytally.operators.statements import bucket_lines
-from paytally.plans.run import BATCH_USER, Run
 from paytally.sources.books import Publication
 from paytally.sources.schemas import ACCOUNT, LEDGER, Table, typed
-from paytally.streaming.runner import Stream, upsert
+from paytally.streaming.runner import Stream, cached, upsert
 
 # Apart from the settled ledger, because a settlement posts the same entries itself.
 ADJUSTMENT_LEDGER = Table("adjustment_ledger", LEDGER.columns, "pay_date")
@@ -51,7 +51,7 @@ def adjustment_postings(
 
     def apply(publication: Publication, lines: DataFrame) -> None:
         taxed = line_tax(enrich_lines(assemble_ledger(lines), partners, gl_mapping))
-        publication.add(ADJUSTMENT_LEDGER, Run((), user=user).stamp(taxed))
+        publication.add(ADJUSTMENT_LEDGER, taxed.withColumns(audit_columns(user, utc_now())))
 
     return Stream(ADJUSTMENT_LEDGER, adjustment_lines(without_agents(adjustments)), "append", apply)
 
@@ -76,13 +76,16 @@ def running_balances(ledger_lines: DataFrame, gl_mapping: DataFrame) -> Stream:
     The state is one sum for each account and period. A batch replays only the accounts it changes.
     """
     periods = account_periods(bucket_lines(partner_ledger(ledger_lines, gl_mapping)))
+    shard = F.pmod(F.xxhash64(*ACCOUNT), _SHARDS)
+    placed = periods.drop("taxable_income_m").withColumns(
+        {"month": F.trunc("pay_date", "month"), "shard": shard}
+    )
 
-    def apply(publication: Publication, changed: DataFrame) -> None:
-        by_month = changed.withColumn("month", F.trunc("pay_date", "month"))
-        upsert(publication, ACCOUNT_MOVEMENTS, by_month, [*ACCOUNT, "pay_date"])
-        affected = publication.read(ACCOUNT_MOVEMENTS).join(changed, list(ACCOUNT), "left_semi")
-        standing = account_standing(affected)
-        sharded = standing.withColumn("shard", F.pmod(F.xxhash64(*ACCOUNT), _SHARDS))
-        upsert(publication, ACCOUNT_BALANCES, sharded, ACCOUNT)
+    def apply(publication: Publication, batch: DataFrame) -> None:
+        with cached(batch) as changed:
+            upsert(publication, ACCOUNT_MOVEMENTS, changed, [*ACCOUNT, "pay_date"], changed)
+            affected = publication.read(ACCOUNT_MOVEMENTS).join(changed, list(ACCOUNT), "left_semi")
+            standing = account_standing(affected).withColumn("shard", shard)
+            upsert(publication, ACCOUNT_BALANCES, standing, ACCOUNT, changed)
 
-    return Stream(ACCOUNT_BALANCES, periods.drop("taxable_income_m"), "update", apply)
+    return Stream(ACCOUNT_BALANCES, placed, "update", apply)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.jobs.validation import require_unique_keys
-from paytally.operators.earnings import commission_matches
 from paytally.sources.books import Books
 from paytally.sources.inputs import Inputs, read_stream
 from paytally.sources.scratch import output_folder
@@ -26,8 +25,10 @@ def stream_commission_totals(
 ) -> DataFrame:
     """Keep each partner's payable commission up to date as items arrive, however late."""
     inputs = Inputs.from_folder(spark, data_dir)
-    eligibility = commission_matches(inputs.schemes, inputs.scheme_calendar, inputs.gl_mapping)
-    stream = commissions.payable_totals(read_stream(spark, data_dir, "commissions"), eligibility)
+    items = read_stream(spark, data_dir, "commissions")
+    stream = commissions.payable_totals(
+        items, inputs.schemes, inputs.scheme_calendar, inputs.gl_mapping
+    )
     return _catch_up(spark, stream, books_dir).drop("month")
 
 
@@ -85,4 +86,4 @@ def stream_release_matching(
     stream = releases.release_matches(
         read_stream(spark, data_dir, "releases"), read_stream(spark, data_dir, "holds")
     )
-    return _catch_up(spark, stream, books_dir).drop("month")
+    return _catch_up(spark, stream, books_dir)

@@ -1,4 +1,9 @@
-"""Match releases to their holds while both are still arriving."""
+"""Match releases to their holds while both are still arriving.
+
+A join of the two streams would keep every release in its state for ever, and all releases of one
+hold in a single task. Here the state is one row for each hold. Releases that are still without
+theirs wait in the table's 'unmatched' partition, and are looked at again with every batch.
+"""
 
 from __future__ import annotations
 
@@ -8,34 +13,28 @@ from pyspark.sql import functions as F
 from paytally.functions import codes
 from paytally.functions.columns import present
 from paytally.functions.money import MONEY
+from paytally.operators.joins import skew_join
 from paytally.sources.books import Publication
 from paytally.sources.schemas import Table, typed
-from paytally.streaming.runner import Stream, upsert
+from paytally.streaming.runner import Stream, cached
+
+UNMATCHED = "unmatched"
 
+_RELEASE = {
+    **typed("bigint", "release_id", "hold_ref_id"),
+    "cutoff_date": "date",
+    "partner_code": "string",
+    "amount": MONEY,
+}
 RELEASE_MATCHES = Table(
     "release_matches",
-    {
-        **typed("bigint", "release_id", "hold_ref_id"),
-        "cutoff_date": "date",
-        "partner_code": "string",
-        "amount": MONEY,
-        **typed("string", "type_code", "status"),
-        "same_partner": "boolean",
-        "month": "date",
-    },
-    "month",
+    {**_RELEASE, **typed("string", "type_code", "status"), "same_partner": "boolean"},
+    "status",
 )
 
-# Adaptive execution cannot split a join of two streams, so the releases of one hold are spread
-# over this many keys. It is part of the saved state, and must not change for a running stream.
-_SALTS = 16
-
 
 def release_matches(releases: DataFrame, holds: DataFrame) -> Stream:
-    """Keep one row for each release: 'unmatched' at first, and completed when its hold is there."""
-    arrived = releases.selectExpr(
-        "id AS release_id", "hold_ref_id", "cutoff_date", "partner_code", "amount"
-    )
+    """Keep one row for each release, and complete it as soon as its hold is there."""
     kind = F.col("holding_type")
     status = (
         F.when(present("agent_code"), "agent")
@@ -43,24 +42,30 @@ def release_matches(releases: DataFrame, holds: DataFrame) -> Stream:
         .when(kind == codes.WHOLE_PAYMENT, "partner")
         .otherwise("unknown_kind")
     )
-    known = holds.select(
-        F.col("id").alias("hold_ref_id"),
-        F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"),
-        F.col("partner_code").alias("held_from"),
-        "type_code",
-        status.alias("status"),
+    terms = F.struct("partner_code", "type_code", status.alias("status"))
+    # A release touches the state of its hold, so the batch that brings it also brings the hold.
+    concerned = (
+        holds.select(F.col("id").alias("hold_ref_id"), terms.alias("hold"))
+        .unionByName(releases.select("hold_ref_id"), allowMissingColumns=True)
+        .groupBy("hold_ref_id")
+        .agg(F.max("hold").alias("hold"))
     )
-    salted = arrived.withColumn("salt", F.pmod(F.hash("release_id"), _SALTS))
-    matched = salted.join(known, ["hold_ref_id", "salt"]).drop("salt")
+    arrived = releases.withColumnRenamed("id", "release_id").select(*_RELEASE)
+    events = arrived.unionByName(concerned, allowMissingColumns=True)
+    return Stream(RELEASE_MATCHES, events, "update", _match)
 
-    def apply(publication: Publication, events: DataFrame) -> None:
-        completed = events.filter(present("status"))
-        waiting = events.join(completed, "release_id", "left_anti").fillna({"status": "unmatched"})
-        same_partner = F.coalesce(F.col("held_from") == F.col("partner_code"), F.lit(False))
-        changes = completed.unionByName(waiting).withColumns(
-            {"same_partner": same_partner, "month": F.trunc("cutoff_date", "month")}
-        )
-        upsert(publication, RELEASE_MATCHES, changes, ["release_id"])
 
-    events = matched.unionByName(arrived, allowMissingColumns=True)
-    return Stream(RELEASE_MATCHES, events, "append", apply)
+def _match(publication: Publication, batch: DataFrame) -> None:
+    waiting = publication.read(RELEASE_MATCHES, [UNMATCHED]).select(*_RELEASE)
+    same_partner = F.col("hold.partner_code") == F.col("partner_code")
+    with cached(batch) as events:
+        open_releases = waiting.union(events.filter(present("release_id")).select(*_RELEASE))
+        known = events.filter(present("hold")).select("hold_ref_id", "hold")
+        matches = skew_join(open_releases, known, ["hold_ref_id"], "left").select(
+            *_RELEASE,
+            "hold.type_code",
+            F.coalesce("hold.status", F.lit(UNMATCHED)).alias("status"),
+            F.coalesce(same_partner, F.lit(False)).alias("same_partner"),
+        )
+        publication.clear(RELEASE_MATCHES, [UNMATCHED])
+        publication.add(RELEASE_MATCHES, matches)

@@ -5,16 +5,26 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paytally.errors import ForeignProgress
+from paytally.operators.joins import filter_by_key
 from paytally.sources.books import Books, Publication
 from paytally.sources.schemas import Table, conform
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires, so it is kept on disk rather than on the executors' heaps. Only each batch's
+# changes are saved, and no write pays for a read just to keep a row count.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -25,7 +35,7 @@ class Stream:
         table: The table that the stream keeps. It also names the stream's checkpoint.
         rows: The streaming DataFrame.
         mode: Its output mode.
-        apply: Enters one batch into a publication.
+        apply: Enters one batch into a publication. To read it more than once, use :func:`cached`.
     """
 
     table: Table
@@ -46,7 +56,7 @@ class Stream:
             .foreachBatch(lambda batch, number: self._publish(books.root, batch, number))
             .trigger(**trigger)
         )
-        with _state_on_disk(books.spark):
+        with _state_settings(books.spark):
             return writer.start()
 
     def catch_up(self, books: Books) -> DataFrame:
@@ -57,48 +67,63 @@ class Stream:
     def _publish(self, root: str, batch: DataFrame, number: int) -> None:
         """Publish a batch together with its number, by which a repeat after a crash is known."""
         books = Books(batch.sparkSession, root)
-        published = int(books.edition().bookmarks.get(self.table.name, -1))
+        published = books.edition().bookmarks.get(self.table.name, -1)
         if number == published:
             # The rows are in the books, but Spark saves its state only for a batch that is read.
             batch.write.format("noop").mode("append").save()
             return
         if number != published + 1:
-            raise RuntimeError(f"the checkpoint of {self.table.name} does not belong to {root}")
-        batch.persist()
+            raise ForeignProgress(f"the checkpoint of {self.table.name} does not belong to {root}")
+        with books.publication() as publication:
+            self.apply(publication, batch)
+            publication.bookmarks[self.table.name] = number
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just for a stream that starts now."""
+    with _STARTING:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
         try:
-            with books.publication() as publication:
-                self.apply(publication, batch)
-                publication.bookmarks[self.table.name] = str(number)
+            yield
         finally:
-            batch.unpersist()
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a stream that starts now keep its state in RocksDB, unless a store has been chosen.
-
-    The state never expires, so it must not have to fit on the executors' heaps.
-    """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block. If an executor is lost, its share is computed again."""
+    rows.persist()
     try:
-        yield
+        yield rows
     finally:
-        spark.conf.unset(_STATE_STORE)
+        rows.unpersist()
+
+
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The values of a column that has few by nature, such as a date."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
 
 
-def upsert(publication: Publication, table: Table, changes: DataFrame, key: Sequence[str]) -> None:
+def upsert(
+    publication: Publication,
+    table: Table,
+    changes: DataFrame,
+    key: Sequence[str],
+    changed_keys: DataFrame,
+) -> None:
     """Put rows in place of those with the same key, rewriting only the partitions they fall in.
 
-    Null equals null in a key, and a key must always fall in the same partition.
+    ``changed_keys`` has the key and the partition of every change, and should be cheap to read, so
+    that the changes themselves are computed only once. Null equals null in a key.
     """
-    changes = conform(changes, table.columns)
-    touched = [value for (value,) in changes.select(table.partition).distinct().collect()]
-    earlier = publication.read(table, touched)
-    if earlier.inputFiles():
-        same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in key))
-        changes = changes.union(earlier.alias("old").join(changes.alias("new"), same_key, "anti"))
+    touched = distinct_values(changed_keys, table.partition)
+    rows = conform(changes, table.columns)
+    if publication.has_rows(table, touched):
+        earlier = publication.read(table, touched)
+        rows = rows.unionByName(filter_by_key(earlier, changed_keys, key, "left_anti"))
     publication.clear(table, touched)
-    publication.add(table, changes)
+    publication.add(table, rows)
