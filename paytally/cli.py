@@ -70,7 +70,7 @@ def _backfill(options: Namespace) -> None:
     """Settle every cutoff from a date on, each opening from the one before."""
     inputs, books = _open_for_settlement(options)
     dates = run_dates(inputs.cutoff_calendar, options.start, options.end)
-    run = Run(dates, _scope(options), options.user, options.rules)
+    run = Run(dates, _scope(options), options.user, options.rules, start=options.start)
     if options.job:
         post_settlement_in_steps(inputs, run, books, options.job)
     else:

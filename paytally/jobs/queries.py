@@ -162,7 +162,7 @@ def settle_range(
 ) -> DataFrame:
     """Backfill every cutoff from a start date on in one job, each opening from the one before."""
     inputs, books = _open(spark, data_dir, books_dir)
-    run = Run(run_dates(inputs.cutoff_calendar, start), user=user, rules=rules)
+    run = Run(run_dates(inputs.cutoff_calendar, start), user=user, rules=rules, start=start)
     post_settlement(inputs, run, books)
     return statement_figures(books.read(STATEMENTS, run.dates), rules)
 
@@ -191,7 +191,7 @@ def resume_settlement(
     totals of both published tables, which must equal those of an undisturbed run.
     """
     inputs, books = _open(spark, data_dir, books_dir)
-    run = Run(run_dates(inputs.cutoff_calendar, start), user=user)
+    run = Run(run_dates(inputs.cutoff_calendar, start), user=user, start=start)
     job = f"backfill from {start}"
 
     def stop_in_second_period(day: date) -> None:
@@ -214,7 +214,7 @@ def restate_transfers(
     """Recalculate a closed period and all later ones, and say what is owed beyond what was paid."""
     inputs, books = _open(spark, data_dir, books_dir)
     upkeep.take_over(inputs, books, STATEMENTS)
-    run = Run(run_dates(inputs.cutoff_calendar, start), user=user)
+    run = Run(run_dates(inputs.cutoff_calendar, start), user=user, start=start)
     post_settlement(inputs, run, books)
     restated = books.read(STATEMENTS, run.dates)
     return owed_after_restatement(restated, inputs.statement_history, start)

@@ -9,7 +9,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paytally.errors import ForeignProgress
 from paytally.jobs.validation import require_unique_keys
@@ -54,9 +53,9 @@ def post_settlement_in_steps(
     if recorded != _progress(run, finished):
         raise ForeignProgress(f"job {job!r} was started with other dates, partners or rules")
 
+    stored = run.history_before(inputs.statement_history)
     for position, day in enumerate(run.dates[finished:], start=finished):
         step = replace(run, dates=(day,))
-        stored = inputs.statement_history.filter(F.col("pay_date") < run.dates[0])
         with books.publication() as publication:
             own = publication.read(STATEMENTS, run.dates[:position]).select(stored.columns)
             so_far = inputs.replace(statement_history=stored.union(own))

@@ -18,29 +18,36 @@ class Run:
     """The parameters of a settlement.
 
     Attributes:
-        dates: The cutoffs to settle, in ascending order. Stored statements count only if they are
-            older than the first, so the dates should not skip any cutoff.
+        dates: The cutoffs to settle, in ascending order and without skipping any.
         partners: Whom to settle; None for everyone.
         user: Recorded as ``created_by`` on every row that the run makes.
         rules: The business rules to follow.
-        started: Recorded as ``created_date``. One value for the run keeps retried tasks alike.
+        time: Recorded as ``created_date``. One value for the run keeps retried tasks alike.
+        start: The day from which the run stands in for the stored statements, if that is before
+            its first cutoff.
     """
 
     dates: tuple[date, ...]
     partners: Scope = None
     user: str = BATCH_USER
     rules: Rules = CURRENT_RULES
-    started: datetime = field(default_factory=utc_now)
+    time: datetime = field(default_factory=utc_now)
+    start: date | None = None
 
     def __post_init__(self) -> None:
         if list(self.dates) != sorted(set(self.dates)):
             raise ValueError("the dates of a run must be distinct and in ascending order")
 
+    def history_before(self, history: DataFrame) -> DataFrame:
+        """The stored statements that the run may open from."""
+        bounds = [day for day in (self.start, *self.dates) if day]
+        return history.filter(F.col("pay_date") < min(bounds)) if bounds else history
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows as made by this run."""
-        return rows.withColumns(audit_columns(self.user, self.started))
+        return rows.withColumns(audit_columns(self.user, self.time))
 
     def made(self) -> Column:
         """Whether a row bears this run's stamp."""
-        stamp = audit_columns(self.user, self.started)
+        stamp = audit_columns(self.user, self.time)
         return F.struct(*stamp) == F.struct(*stamp.values())

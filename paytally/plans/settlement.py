@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paytally.functions.columns import on_dates
 from paytally.operators import earnings, holds, ledger, statements
@@ -62,7 +61,8 @@ def settle_range(
     inputs: Inputs, start: date, rules: Rules = CURRENT_RULES, keep: Keep = _unchanged
 ) -> Settlement:
     """Settle every partner on each day, from ``start`` on, on which any partner closes."""
-    return settle(inputs, Run(run_dates(inputs.cutoff_calendar, start), rules=rules), keep)
+    run = Run(run_dates(inputs.cutoff_calendar, start), rules=rules, start=start)
+    return settle(inputs, run, keep)
 
 
 def preview_lines(inputs: Inputs, run: Run) -> DataFrame:
@@ -89,8 +89,8 @@ def narrow(inputs: Inputs, run: Run) -> Inputs:
         rows = inputs.raw(name)
         if name in _SETTLEMENT_DATES:
             rows = rows.filter(on_dates(_SETTLEMENT_DATES[name], run.dates))
-        if name == "statement_history" and run.dates:
-            rows = rows.filter(F.col("pay_date") < run.dates[0])
+        if name == "statement_history":
+            rows = run.history_before(rows)
         return rows if name in _SHARED_TABLES else apply_scope(rows, run.partners)
 
     return Inputs(open_table)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,9 +23,26 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("paytally").config(map={**SETTINGS, **(settings or {})})
+def build_session(master: str | None = None, own: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session with :data:`SETTINGS` and the caller's ``own``.
+
+    Without ``master``, the one given to spark-submit applies.
+    """
+    builder = SparkSession.builder.appName("paytally").config(map={**SETTINGS, **(own or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a block."""
+    earlier = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -34,7 +34,8 @@ def require_schema(spark: SparkSession, folder: str, name: str) -> None:
     problems = [
         f"{column} should be {dtype} but is {found.get(column, 'missing')}"
         for column, dtype in INPUTS[name].items()
-        if found.get(column) != dtype
+        # Writers differ in whether they mark a timestamp as zoneless, and both kinds read alike.
+        if found.get(column) not in (dtype, dtype.removesuffix("_ntz"))
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")

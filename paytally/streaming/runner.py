@@ -7,16 +7,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from paytally.errors import ForeignProgress
 from paytally.operators.joins import filter_by_key
+from paytally.session import settings
 from paytally.sources.books import Books, Publication
 from paytally.sources.schemas import Table, conform
 
 # State never expires, so it is kept on disk rather than on the executors' heaps. Only each batch's
-# changes are saved, and no write pays for a read just to keep a row count.
+# changes are saved, and no write pays for a read just to keep a row count. Where the session has
+# one of these set, its own value counts.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,46 +55,36 @@ class Stream:
         writer = (
             self.rows.writeStream.outputMode(self.mode)
             .option("checkpointLocation", f"{books.root}/checkpoints/{self.table.name}")
-            .foreachBatch(lambda batch, number: self._publish(books.root, batch, number))
+            .foreachBatch(lambda batch, number: self._publish(books, batch, number))
             .trigger(**trigger)
         )
-        with _state_settings(books.spark):
-            return writer.start()
+        with _STARTING:
+            state = {key: books.spark.conf.get(key, ours) for key, ours in _STATE_SETTINGS.items()}
+            with settings(books.spark, state):
+                return writer.start()
 
     def catch_up(self, books: Books) -> DataFrame:
         """Take in everything that has arrived, and return the table as it then stands."""
         self.start(books).awaitTermination()
         return books.read(self.table)
 
-    def _publish(self, root: str, batch: DataFrame, number: int) -> None:
+    def _publish(self, books: Books, batch: DataFrame, number: int) -> None:
         """Publish a batch together with its number, by which a repeat after a crash is known."""
-        books = Books(batch.sparkSession, root)
         published = books.edition().bookmarks.get(self.table.name, -1)
         if number == published:
             # The rows are in the books, but Spark saves its state only for a batch that is read.
             batch.write.format("noop").mode("append").save()
             return
         if number != published + 1:
-            raise ForeignProgress(f"the checkpoint of {self.table.name} does not belong to {root}")
-        with books.publication() as publication:
+            raise ForeignProgress(f"the {self.table.name} checkpoint does not belong to the books")
+        # Spark turns adaptive execution off for a stateful stream. The batch is planned by now, and
+        # what is done with it needs hot keys split and files sized like any other job.
+        adaptive = settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, books.publication() as publication:
             self.apply(publication, batch)
             publication.bookmarks[self.table.name] = number
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just for a stream that starts now."""
-    with _STARTING:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a block. If an executor is lost, its share is computed again."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from io import StringIO
@@ -134,19 +134,3 @@ def assert_distributed(result: DataFrame) -> None:
     plan = plan_of(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
     assert not re.search(r"(Window|Sort) .*\n.*Exchange SinglePartition", plan)
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for a block."""
-    earlier = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from paytally.functions.money import MONEY
 from paytally.operators.graph import connected_components
 from paytally.operators.ordering import lower_median, number_rows, running_total
-from tests.support import frame, settings, values
+from paytally.session import settings
+from tests.support import frame, values
 
 EDGE = {"node": "string", "neighbour": "string"}
 

@@ -52,7 +52,7 @@ def authors(books, table):
 
 def test_running_twice_equals_running_once(spark, used_books):
     inputs = inputs_of(spark, **TABLES)
-    run = Run((CUTOFF,), user="clerk", started=datetime(2025, 3, 30, 3, 30))
+    run = Run((CUTOFF,), user="clerk", time=datetime(2025, 3, 30, 3, 30))
     post_settlement(inputs, run, used_books)
     once = contents(used_books)
     post_settlement(inputs, run, used_books)

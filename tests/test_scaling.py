@@ -11,8 +11,9 @@ from paytally.audits.holds import competing_holds
 from paytally.jobs.feeds import store_feeds, with_loaded_feeds
 from paytally.operators import earnings, holds, ledger
 from paytally.operators.joins import filter_by_key, flag_matches, skew_join
+from paytally.session import settings
 from paytally.sources.schemas import INPUTS, conform
-from tests.support import assert_distributed, final_plan, plan_of, settings, values
+from tests.support import assert_distributed, final_plan, plan_of, values
 from tests.worked_example import CUTOFF, PREVIOUS_CUTOFF
 
 ROWS = 60_000

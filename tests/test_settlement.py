@@ -186,6 +186,21 @@ def test_a_second_january_cutoff_restarts_the_year_again(spark, rules, income):
     assert [row.taxable_income_y for row in rows] == [7, 100, income]
 
 
+def test_a_backfill_ignores_stored_statements_from_its_start_on(spark):
+    stored = {"2025-02-28": -10, "2025-03-01": -20, "2025-03-31": -30}
+    inputs = inputs_of(
+        spark,
+        cutoff_calendar=[closing(CUTOFF)],
+        adjustments=numbered([entry("BON", 100)]),
+        statement_history=[
+            {**ACCOUNT, "pay_date": day, "ending_balance": debt} for day, debt in stored.items()
+        ],
+    )
+    rules = Rules(carry_idle_periods=True)
+    statements = settle_range(inputs, date(2025, 3, 1), rules).statements
+    assert values(statements, "balance_forward") == [-10]
+
+
 def test_partner_holds_cannot_be_kept_across_channels():
     with pytest.raises(ValueError, match="carry_by_channel"):
         Rules(partner_holds=True)

@@ -98,6 +98,12 @@ def test_a_running_stream_takes_in_a_feed_that_is_partitioned_by_date(spark, tmp
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_batch_is_entered_with_adaptive_execution(spark, tmp_path):
+    items = [item(1, policy_no=f"L{number}") for number in range(200)]
+    written = queries.stream_distinct_commissions(spark, deliver(tmp_path, commissions=items))
+    assert len(written.inputFiles()) == 1, "without it, every state partition writes its own file"
+
+
 def test_a_stream_that_has_lost_its_checkpoint_does_not_start_over(spark, tmp_path, books):
     rows = read_stream(spark, deliver(tmp_path, commissions=[item(1)]), "commissions")
     stream = replace(commissions.first_deliveries(rows), apply=pytest.fail)
