@@ -49,14 +49,16 @@ def non_final_payments(
     """
     signed = partner_schemes(schemes).withColumnRenamed("code", "result_code")
     copies = signed.groupBy(*RESULT_KEY).agg(F.count("*").alias("lines"))
-    final_days = scheme_calendar.filter(F.upper("result_type") == codes.FINAL_RESULT)
-    paid = flag_matches(
-        skew_join(bonus_results.filter(present("calculate_date")), copies, RESULT_KEY),
-        final_days.withColumnRenamed("cnb_code", "result_code"),
-        ["result_code", "cutoff_date"],
-        "final_day",
+    final_days = (
+        scheme_calendar.filter(F.upper("result_type") == codes.FINAL_RESULT)
+        .groupBy(F.col("cnb_code").alias("result_code"))
+        .agg(F.collect_set("cutoff_date").alias("final_days"))
     )
-    final = F.col("final_day") & (F.col("cutoff_date") == F.col("calculate_date"))
+    terms = skew_join(copies, final_days, ["result_code"], "left")
+    paid = skew_join(bonus_results.filter(present("calculate_date")), terms, RESULT_KEY)
+    ended = F.col("cutoff_date")
+    is_final = (ended == F.col("calculate_date")) & F.array_contains("final_days", ended)
+    final = F.coalesce(is_final, F.lit(False))
     amount = bonus_amount() * F.col("lines")
     return (
         paid.groupBy("partner_code", F.col("result_code").alias("bonus_code"), "cutoff_date")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.columns import present
-from paytally.operators.cutoffs import closing_dates
+from paytally.operators.cutoffs import closing_days
 from paytally.operators.earnings import commission_due_dates
 from paytally.operators.graph import connected_components
 from paytally.operators.joins import skew_join
@@ -17,13 +17,12 @@ def calendar_conflicts(
     calendar: DataFrame, schemes: DataFrame, scheme_calendar: DataFrame, gl_mapping: DataFrame
 ) -> DataFrame:
     """The days on which a partner that earns commission closes or is due, but not both."""
-    closings = closing_dates(calendar).groupBy("partner_code")
     closes = F.coalesce("closing_days", F.array())
     either = F.concat(F.array_except("due_dates", closes), F.array_except(closes, "due_dates"))
     is_due = F.array_contains("due_dates", F.col("cutoff_date"))
     return (
         commission_due_dates(schemes, scheme_calendar, gl_mapping)
-        .join(closings.agg(F.collect_set("pay_date").alias("closing_days")), "partner_code", "left")
+        .join(closing_days(calendar), "partner_code", "left")
         .withColumn("cutoff_date", F.explode(either))
         .withColumn("problem", F.when(is_due, "due_not_closing").otherwise("closes_not_due"))
         .select("partner_code", "cutoff_date", "problem")
@@ -48,7 +47,7 @@ def linked_partners(schemes: DataFrame, scheme_calendar: DataFrame) -> DataFrame
         .filter("users > 1")
     )
     links = skew_join(uses, shared, ["code"]).selectExpr("partner_code AS node", "neighbour")
-    members = connected_components(links).withColumnRenamed("node", "partner_code")
+    members = materialize(connected_components(links)).withColumnRenamed("node", "partner_code")
     groups = members.groupBy("component").agg(
         F.min("partner_code").alias("first_member"), F.count("*").alias("member_count")
     )

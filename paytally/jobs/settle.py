@@ -55,7 +55,7 @@ def post_settlement_in_steps(
 
     stored = run.history_before(inputs.statement_history)
     for position, day in enumerate(run.dates[finished:], start=finished):
-        step = replace(run, dates=(day,))
+        step = replace(run, dates=(day,), start=day)
         with books.publication() as publication:
             own = publication.read(STATEMENTS, run.dates[:position]).select(stored.columns)
             so_far = inputs.replace(statement_history=stored.union(own))

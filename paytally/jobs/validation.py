@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from paytally.errors import RepeatedKeys
 from paytally.functions.money import or_zero
-from paytally.operators.joins import filter_by_key, skew_join
+from paytally.operators.joins import filter_by_key
 from paytally.sources.books import Books
 from paytally.sources.inputs import Inputs
-from paytally.sources.schemas import Table, typed
+from paytally.sources.schemas import FEED_DATES, Table, typed
+from paytally.sources.scratch import materialize
 
 INPUT_PROBLEMS = Table(
     "input_problems", typed("string", "table_name", "check_name", "row_json"), "table_name"
@@ -28,52 +29,63 @@ class UniqueKey:
 
     table: str
     columns: tuple[str, ...]
-    blocking: bool = False
     name: str = "repeated_key"
 
-    def bad_keys(self, inputs: Inputs) -> DataFrame:
-        """Each repeated key once."""
+    def repeats(self, inputs: Inputs) -> DataFrame:
+        """Each repeated key once, with its ``count``."""
         return inputs[self.table].groupBy(*self.columns).count().filter("count > 1")
 
-    def bad_rows(self, inputs: Inputs) -> DataFrame:
-        """Every row with a repeated key."""
-        return filter_by_key(inputs[self.table], self.bad_keys(inputs), self.columns, "left_semi")
+    def bad_rows(self, inputs: Inputs) -> dict[str, DataFrame]:
+        """Every row with a repeated key, under the name of its table."""
+        rows = filter_by_key(inputs[self.table], self.repeats(inputs), self.columns, "left_semi")
+        return {self.table: rows}
 
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """The column must name a row of the ``target`` table by its ``target_column``."""
+    """In each of the tables, the column must name a row of ``target`` by its ``target_column``."""
 
     name: str
-    table: str
+    tables: tuple[str, ...]
     column: str
     target: str
     target_column: str
-    blocking: bool = False
-
-    def bad_rows(self, inputs: Inputs) -> DataFrame:
-        """Every row whose reference is null or unknown."""
-        known = inputs[self.target].selectExpr(f"{self.target_column} AS {self.column}")
-        return skew_join(inputs[self.table], known, [self.column], "left_anti")
-
 
+    def bad_rows(self, inputs: Inputs) -> dict[str, DataFrame]:
+        """Every row whose value is null or unknown, under the name of its table.
+
+        The bad values are found first. They are far fewer than the good ones, so they can usually
+        be broadcast, and then the rows themselves are never shuffled.
+        """
+        key = [self.column]
+        used = _stack(inputs[table].select(key) for table in self.tables).distinct()
+        known = inputs[self.target].select(self.target_column).toDF(*key)
+        unknown = materialize(used.join(known, key, "left_anti"))
+        return {
+            table: filter_by_key(inputs[table], unknown, key, "left_semi") for table in self.tables
+        }
+
+
+# Every ledger line is looked up in these tables, so no run starts while their keys repeat.
+BLOCKING_CHECKS = (
+    UniqueKey("partners", ("partner_code",)),
+    UniqueKey("gl_mapping", ("type_code", "channel")),
+)
 CHECKS = (
-    UniqueKey("partners", ("partner_code",), blocking=True),
-    UniqueKey("gl_mapping", ("type_code", "channel"), blocking=True),
+    *BLOCKING_CHECKS,
     UniqueKey("schemes", ("code", "channel", "partner_code")),
     UniqueKey("scheme_calendar", ("cnb_code", "channel", "partner_code", "cutoff_date")),
     UniqueKey("cutoff_calendar", ("partner_code", "cutoff_type", "cutoff_date")),
     UniqueKey("statement_history", ("partner_code", "channel", "pay_date")),
-    *(
-        ForeignKey("unknown_partner", table, "partner_code", "partners", "partner_code")
-        for table in ("bonus_results", "commissions", "adjustments", "holds", "releases")
+    ForeignKey(
+        "unknown_partner", (*FEED_DATES, "holds"), "partner_code", "partners", "partner_code"
     ),
-    ForeignKey("unknown_hold", "releases", "hold_ref_id", "holds", "id"),
+    ForeignKey("unknown_hold", ("releases",), "hold_ref_id", "holds", "id"),
 )
 
 
-def _labels(check: UniqueKey | ForeignKey) -> list[str]:
-    return [f"'{check.table}' AS table_name", f"'{check.name}' AS check_name"]
+def _labels(table: str, check: UniqueKey | ForeignKey) -> list[str]:
+    return [f"'{table}' AS table_name", f"'{check.name}' AS check_name"]
 
 
 def _stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -83,37 +95,28 @@ def _stack(frames: Iterable[DataFrame]) -> DataFrame:
 def require_unique_keys(inputs: Inputs) -> None:
     """Stop if a partner, or a pay type in a channel, is defined more than once."""
     repeated = _stack(
-        check.bad_keys(inputs).selectExpr(*_labels(check), "to_json(struct(*)) AS key")
-        for check in CHECKS
-        if check.blocking
+        check.repeats(inputs).selectExpr(*_labels(check.table, check), "to_json(struct(*)) AS key")
+        for check in BLOCKING_CHECKS
     ).first()
     if repeated:
         raise RepeatedKeys(f"{repeated.table_name} has a repeated key: {repeated.key}")
 
 
-def offending_rows(inputs: Inputs) -> DataFrame:
-    """Every row that fails a check, as JSON, with the names of its table and of the check."""
-    return _stack(
-        check.bad_rows(inputs).selectExpr(*_labels(check), "to_json(struct(*)) AS row_json")
-        for check in CHECKS
-    )
-
-
 def check_inputs(inputs: Inputs, books: Books) -> DataFrame:
-    """Write the offending rows to the books, and return their number for every check."""
+    """Write every offending row to the books as JSON, and return their number for each check."""
+    offenders, sizes = [], []
+    for check in CHECKS:
+        for table, rows in check.bad_rows(inputs).items():
+            labels, stops = _labels(table, check), f"{check in BLOCKING_CHECKS} AS stops"
+            offenders.append(rows.selectExpr(*labels, "to_json(struct(*)) AS row_json"))
+            sizes.append(inputs.raw(table).selectExpr(*labels, "count(*) AS total_rows", stops))
     with books.publication() as publication:
         publication.clear(INPUT_PROBLEMS)
-        problems = publication.add(INPUT_PROBLEMS, offending_rows(inputs))
-    sizes = _stack(
-        inputs.raw(check.table).selectExpr(
-            *_labels(check), "count(*) AS total_rows", f"{check.blocking} AS stops"
-        )
-        for check in CHECKS
-    )
+        problems = publication.add(INPUT_PROBLEMS, _stack(offenders))
+
     bad_rows = or_zero("count")
-    return sizes.join(problems.groupBy(_LABELS).count(), _LABELS, "left").select(
-        *_LABELS,
-        bad_rows.alias("bad_rows"),
-        "total_rows",
-        (F.col("stops") & (bad_rows > 0)).alias("blocking"),
+    counted = _stack(sizes).join(problems.groupBy(_LABELS).count(), _LABELS, "left")
+    blocking = F.col("stops") & (bad_rows > 0)
+    return counted.select(
+        *_LABELS, bad_rows.alias("bad_rows"), "total_rows", blocking.alias("blocking")
     )

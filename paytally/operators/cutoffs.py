@@ -45,17 +45,17 @@ def on_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     return rows.withColumn("pay_date", F.explode(date_array(dates)))
 
 
-def latest_date_before(periods: DataFrame, dated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``prior_date``: the key's last ``pay_date`` in ``dated`` before the period's own.
+def closing_days(calendar: DataFrame) -> DataFrame:
+    """One row for each partner, with the set of its ``closing_days``.
 
-    However many rows a key has in ``dated``, they shrink to its set of days before the shuffle.
+    However many calendar rows a partner has, they shrink to that set before the shuffle.
     """
-    days = dated.filter(present(*keys)).groupBy(*keys).agg(F.collect_set("pay_date").alias("days"))
-    earlier = F.filter("days", lambda day: day < F.col("pay_date"))
-    joined = periods.join(days, list(keys), "left")
-    return joined.withColumn("prior_date", F.array_max(earlier)).drop("days")
+    own = closing_dates(calendar).filter(present("partner_code"))
+    return own.groupBy("partner_code").agg(F.collect_set("pay_date").alias("closing_days"))
 
 
 def previous_cutoff(periods: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add ``prior_date``: the partner's last closing date before the period's ``pay_date``."""
-    return latest_date_before(periods, closing_dates(calendar), ["partner_code"])
+    earlier = F.filter("closing_days", lambda day: day < F.col("pay_date"))
+    joined = periods.join(closing_days(calendar), "partner_code", "left")
+    return joined.withColumn("prior_date", F.array_max(earlier)).drop("closing_days")

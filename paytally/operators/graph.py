@@ -1,8 +1,8 @@
 """Connected components, by random contraction.
 
-In every pass each node merges into the neighbour with the lowest hash, which removes a constant
-share of the nodes on average, whatever the shape of the graph. A chain of any length is thus done
-after logarithmically many passes over ever fewer edges (Bögeholz, Brand and Todor, "In-database
+In every pass each node merges into a nearby node of low hash, which removes a constant share of the
+nodes on average, whatever the shape of the graph. A chain of any length is thus done after
+logarithmically many passes over ever fewer edges (after Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020).
 """
 
@@ -43,14 +43,19 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``source`` node's ``target``: the lowest by hash among it and its neighbours."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name"))
-        for end in ("node", "neighbour")
-    ]
-    source = F.explode(F.array("node", "neighbour")).alias("source")
-    offers = edges.select(source, F.least(*ends).alias("offer"))
-    return materialize(offers.groupBy("source").agg(F.min("offer")["name"].alias("target")))
+    """Each ``source`` node's ``target``: its lowest neighbour by hash, or that one's, if lower.
+
+    Looking two steps ahead makes a hub and all its leaves agree in a single pass.
+    """
+    ends = ("node", "neighbour")
+    both_ways = F.array(
+        *(F.struct(F.col(a).alias("source"), F.col(b).alias("via")) for a, b in (ends, ends[::-1]))
+    )
+    offer = F.struct(F.xxhash64(F.lit(seed), "via").alias("lot"), "via")
+    lowest = edges.select(F.inline(both_ways)).groupBy("source").agg(F.min(offer).alias("near"))
+    onward = lowest.selectExpr("source AS via", "near AS far")
+    reach = skew_join(lowest.select("source", "near", "near.via"), onward, ["via"])
+    return materialize(reach.select("source", F.least("near", "far")["via"].alias("target")))
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

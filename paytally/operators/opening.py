@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.columns import present
 from paytally.functions.money import or_zero
-from paytally.operators.cutoffs import latest_date_before, previous_cutoff
+from paytally.operators.cutoffs import previous_cutoff
 from paytally.rules import CURRENT_RULES, Rules
 
 OPENING_FIGURES = ("balance_forward", "paid", "hold_payment_y", "prior_income_y")
@@ -33,6 +33,12 @@ def closing_figures(history: DataFrame, account: Sequence[str]) -> DataFrame:
     )
 
 
+def latest_statements(history: DataFrame, account: Sequence[str]) -> DataFrame:
+    """The statements of each account's last date. Tasks drop older ones before the shuffle."""
+    age = F.rank().over(Window.partitionBy(*account).orderBy(F.desc("pay_date")))
+    return history.filter(present(*account)).withColumn("age", age).filter("age = 1").drop("age")
+
+
 def starts_new_year(rules: Rules) -> Column:
     """Whether year-to-date income restarts between ``prior_date`` and ``pay_date``."""
     if rules.reset_on_year_change:
@@ -51,12 +57,24 @@ def opening_state(
     ``periods`` has an account and a ``pay_date`` in each row. With ``carry_idle_periods`` the
     calendar plays no part and may be None.
     """
+    closed = closing_figures(history, rules.account).withColumnRenamed("pay_date", "prior_date")
     if rules.carry_idle_periods:
-        dated = latest_date_before(periods, history, rules.account)
+        opened = _join_latest_earlier(periods, closed, rules.account)
     else:
         dated = previous_cutoff(periods, calendar)
-    closed = closing_figures(history, rules.account).withColumnRenamed("pay_date", "prior_date")
+        opened = dated.join(closed, [*rules.account, "prior_date"], "left")
     figures = {name: or_zero(name) for name in ("prior_rows", *OPENING_FIGURES)}
     income = F.when(starts_new_year(rules), 0).otherwise(figures["prior_income_y"])
-    opened = dated.join(closed, [*rules.account, "prior_date"], "left")
     return opened.withColumns({**figures, "prior_income_y": income})
+
+
+def _join_latest_earlier(periods: DataFrame, closed: DataFrame, account: list[str]) -> DataFrame:
+    """An as-of join. An account has at most one closing a day, so all of them fit in one array."""
+    closing = F.struct("prior_date", "prior_rows", *OPENING_FIGURES)
+    closings = closed.groupBy(account).agg(F.collect_list(closing).alias("closings"))
+    earlier = F.filter("closings", lambda one: one["prior_date"] < F.col("pay_date"))
+    return (
+        periods.join(closings, account, "left")
+        .withColumn("latest", F.array_max(earlier))
+        .selectExpr(*periods.columns, "latest.*")
+    )

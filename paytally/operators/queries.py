@@ -27,6 +27,7 @@ from paytally.operators import (
 from paytally.rules import CORRECTED_RULES, CURRENT_RULES, Rules
 from paytally.sources.inputs import Inputs
 from paytally.sources.schemas import ACCOUNT, ENTRY_DETAILS
+from paytally.sources.scratch import materialize
 
 _STATEMENT = ("pay_date", *ACCOUNT, "channel_name")
 
@@ -260,7 +261,7 @@ def partner_hold_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def payout_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's balance over all periods, with debt and held money ahead of any transfer."""
     inputs = Inputs.from_folder(spark, data_dir)
-    periods = balances.account_periods(_bucketed(inputs))
+    periods = materialize(balances.account_periods(_bucketed(inputs)))
     return balances.payout_chain(periods, _hold_movements(inputs, periods))
 
 

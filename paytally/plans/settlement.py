@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from paytally.functions.columns import on_dates
 from paytally.operators import earnings, holds, ledger, statements
 from paytally.operators.cutoffs import run_dates
-from paytally.operators.opening import opening_state
+from paytally.operators.opening import latest_statements, opening_state
 from paytally.operators.replay import replay_openings
 from paytally.operators.scope import apply_scope
 from paytally.plans.run import Run
@@ -159,8 +159,11 @@ def _settle_lines(inputs: Inputs, run: Run, lines: DataFrame, keep: Keep) -> Set
         lines = lines.unionByName(held)
         totals = totals.join(holds.hold_movements(held), ["pay_date", *ACCOUNT], "left")
 
-    calendar = None if run.rules.carry_idle_periods else inputs.cutoff_calendar
-    opened = opening_state(totals, inputs.statement_history, calendar, run.rules)
+    if run.rules.carry_idle_periods:
+        history, calendar = latest_statements(inputs.statement_history, run.rules.account), None
+    else:
+        history, calendar = inputs.statement_history, inputs.cutoff_calendar
+    opened = opening_state(totals, history, calendar, run.rules)
     if len(run.dates) > 1:
         opened = replay_openings(opened, run.rules)
     return Settlement(lines, run.stamp(close_statements(opened, inputs.partners, run.rules)))

@@ -51,7 +51,8 @@ class Files:
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{folder}/{name}")
+            problem = FileExistsError if self._system.exists(target) else OSError
+            raise problem(f"could not create {folder}/{name}")
 
     def temporary_folder(self, parent: str) -> str:
         """Make a new folder under ``parent`` that lasts until the application ends."""

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paytally.errors import SchemaMismatch
 from paytally.sources.files import Files
 from paytally.sources.schemas import INPUTS, ddl
 
+MAX_BROADCAST_MAPPINGS = 50_000
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps a table, be it one Parquet file or a folder of them."""
@@ -57,7 +60,6 @@ class Inputs:
     """The input tables as attributes. Each is opened on first use, so unused ones may be absent."""
 
     partners: DataFrame
-    gl_mapping: DataFrame
     schemes: DataFrame
     scheme_calendar: DataFrame
     cutoff_calendar: DataFrame
@@ -71,6 +73,7 @@ class Inputs:
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self._open_table = cache(open_table)
+        self._cleaned: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
@@ -99,12 +102,23 @@ class Inputs:
         rows = self.raw(name)
         return clean(rows.filter(rows[column].isin(*values)), name)
 
+    @cached_property
+    def gl_mapping(self) -> DataFrame:
+        """The general-ledger mapping, marked for broadcast if a count shows it to be small.
+
+        Whole ledgers are joined to it on a handful of keys. That is too costly to leave to Spark's
+        size estimate, which some sources cannot give.
+        """
+        sample = self.raw("gl_mapping").select().take(MAX_BROADCAST_MAPPINGS + 1)
+        mapping = self["gl_mapping"]
+        return F.broadcast(mapping) if len(sample) <= MAX_BROADCAST_MAPPINGS else mapping
+
     def __getitem__(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._cleaned:
+            self._cleaned[name] = clean(self.raw(name), name)
+        return self._cleaned[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUTS:
             raise AttributeError(name)
-        table = clean(self.raw(name), name)
-        setattr(self, name, table)
-        return table
+        return self[name]

@@ -70,12 +70,14 @@ def first_deliveries(commissions: DataFrame) -> Stream:
 
     Rows without a policy cannot be told from separate items, so they all pass. The others are
     aggregated rather than put through ``dropDuplicates``, which would send every copy of an item
-    to one task. An item is new as long as all its copies bear the time of a single batch.
+    to one task. An item is new in the batch that first sees it.
     """
     identified = present("policy_no")
+    # In a stream this is the recorded time of the batch, and stays the same if that is repeated.
+    batch_time = F.current_timestamp()
     new_items = (
         commissions.filter(identified)
-        .withColumn("batch_time", F.current_timestamp())
+        .withColumn("batch_time", batch_time)
         .groupBy(*COMMISSION_ITEM)
         .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
         .filter("first_seen = last_seen")

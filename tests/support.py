@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally import Inputs
-from paytally.sources.schemas import INPUTS, Columns
+from paytally.sources.schemas import INPUTS, Columns, ddl
 
 Rows = Iterable[Mapping[str, object]]
 
@@ -52,14 +52,18 @@ def to_arrow(columns: Columns, rows: Rows) -> pa.Table:
     )
 
 
+def _create(spark: SparkSession, columns: Columns, rows: Rows) -> DataFrame:
+    return spark.createDataFrame(to_arrow(columns, rows), ddl(columns))
+
+
 def frame(spark: SparkSession, columns: Columns, *rows: tuple) -> DataFrame:
     """A DataFrame from tuples."""
-    return spark.createDataFrame(to_arrow(columns, (dict(zip(columns, row)) for row in rows)))
+    return _create(spark, columns, (dict(zip(columns, row)) for row in rows))
 
 
 def inputs_of(spark: SparkSession, **tables: Rows) -> Inputs:
     """Inputs that hold the given rows. The other tables are empty."""
-    return Inputs(lambda name: spark.createDataFrame(to_arrow(INPUTS[name], tables.get(name, []))))
+    return Inputs(lambda name: _create(spark, INPUTS[name], tables.get(name, [])))
 
 
 def deliver(folder: Path, **tables: Rows) -> str:

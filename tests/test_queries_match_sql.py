@@ -110,7 +110,7 @@ def results(request, spark, data_dir):
     """Run the selected queries ahead, side by side: on tiny tables each keeps one core busy."""
     tests = [test for test in request.session.items if "results" in test.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
     pool.shutdown(cancel_futures=True)
 

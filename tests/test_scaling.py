@@ -12,12 +12,15 @@ from paytally.jobs.feeds import store_feeds, with_loaded_feeds
 from paytally.operators import earnings, holds, ledger
 from paytally.operators.joins import filter_by_key, flag_matches, skew_join
 from paytally.session import settings
+from paytally.sources.inputs import MAX_BROADCAST_MAPPINGS
 from paytally.sources.schemas import INPUTS, conform
-from tests.support import assert_distributed, final_plan, plan_of, values
+from tests.support import assert_distributed, final_plan, inputs_of, plan_of, values
 from tests.worked_example import CUTOFF, PREVIOUS_CUTOFF
 
 ROWS = 60_000
 HOT_PARTNER = "if(id % 3 = 0, 'hot', string(id))"
+MAPPED = {"type_code": "string(id)", "channel": "string(id % 6)"}
+MAPPING_KEY = "key_hash, (type_code, channel|bonus_type, channel|bonus_type)"
 
 
 def generated(spark, table, size=ROWS, **columns):
@@ -107,13 +110,24 @@ def test_one_partners_holds_are_paired_only_where_they_overlap(spark):
 
 
 @pytest.mark.parametrize("rules", [CURRENT_RULES, CORRECTED_RULES])
-def test_no_step_of_a_backfill_funnels_rows_through_one_task(spark, small_dir, rules):
+def test_a_backfill_has_no_single_task_and_broadcasts_only_the_mapping(spark, small_dir, rules):
     run = Run((PREVIOUS_CUTOFF, CUTOFF), rules=rules)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         result = settle(Inputs.from_folder(spark, small_dir), run)
         for output in (result.ledger, result.statements):
             assert_distributed(output)
-            assert not re.search("SinglePartition|Broadcast", plan_of(output))
+            plan = plan_of(output)
+            assert "SinglePartition" not in plan
+            for keys in re.findall(r"BroadcastHashJoin \[(.*?)]", plan):
+                assert re.fullmatch(MAPPING_KEY, re.sub(r"#\w+", "", keys))
+
+
+def test_the_mapping_is_broadcast_only_up_to_its_bound(spark, small_executors):
+    lines = ledger.assemble_ledger(generated(spark, "ledger_lines", **MAPPED))
+    for extra, join in [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")]:
+        mapping = generated(spark, "gl_mapping", MAX_BROADCAST_MAPPINGS + extra, **MAPPED)
+        inputs = inputs_of(spark).replace(gl_mapping=mapping)
+        assert join in plan_of(ledger.classify_lines(lines, inputs.gl_mapping))
 
 
 def test_the_date_and_the_partner_list_reach_the_scans(spark, small_dir):
