@@ -11,6 +11,7 @@ from datetime import date
 from typing import get_type_hints
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from paytally.catalog import QUERIES, Query, purpose
@@ -20,7 +21,7 @@ from paytally.functions.stamps import BATCH_USER
 from paytally.jobs.feeds import with_loaded_feeds
 from paytally.jobs.payments import PAYMENT_CONTROLS, post_payments
 from paytally.jobs.settle import post_settlement, post_settlement_in_steps
-from paytally.jobs.upkeep import take_over
+from paytally.jobs.upkeep import export, take_over
 from paytally.jobs.validation import require_unique_keys
 from paytally.operators.cutoffs import due_partners, run_dates
 from paytally.operators.scope import Scope, partner_list, partner_scope
@@ -39,26 +40,31 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("paytally").setLevel(logging.INFO)
+    borrowed = SparkSession.getActiveSession()
+    spark = borrowed or build_session()
     try:
-        options.command(options)
+        options.command(spark, options)
     except (PaytallyError, AnalysisException, ValueError) as error:
         print(f"paytally: {error}", file=sys.stderr)
         return 1
+    finally:
+        if not borrowed:
+            spark.stop()
     return 0
 
 
-def _take_over(options: Namespace) -> None:
+def _take_over(spark: SparkSession, options: Namespace) -> None:
     """Start the books with the ledger lines and statements of an earlier system."""
-    take_over(*_open(options), LEDGER, STATEMENTS)
+    take_over(*_open(spark, options), LEDGER, STATEMENTS)
 
 
-def _settle(options: Namespace) -> None:
+def _settle(spark: SparkSession, options: Namespace) -> None:
     """Settle one cutoff, opening from the statements in the books."""
-    inputs, books = _open_for_settlement(options)
+    inputs, books = _open_for_settlement(spark, options)
     scheduled = run_dates(inputs.cutoff_calendar, options.cutoff, options.cutoff)
     if not scheduled and not options.off_calendar:
         raise MissingData(f"no partner closes on {options.cutoff}; see --off-calendar")
-    scope = _scope(options)
+    scope = _scope(spark, options)
     if options.due:
         scope = due_partners(inputs.cutoff_calendar, options.cutoff)
     run = Run((options.cutoff,), scope, options.user, options.rules)
@@ -66,11 +72,11 @@ def _settle(options: Namespace) -> None:
     _show_totals(books, run)
 
 
-def _backfill(options: Namespace) -> None:
+def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Settle every cutoff from a date on, each opening from the one before."""
-    inputs, books = _open_for_settlement(options)
+    inputs, books = _open_for_settlement(spark, options)
     dates = run_dates(inputs.cutoff_calendar, options.start, options.end)
-    run = Run(dates, _scope(options), options.user, options.rules, start=options.start)
+    run = Run(dates, _scope(spark, options), options.user, options.rules, start=options.start)
     if options.job:
         post_settlement_in_steps(inputs, run, books, options.job)
     else:
@@ -78,9 +84,9 @@ def _backfill(options: Namespace) -> None:
     _show_totals(books, run)
 
 
-def _pay(options: Namespace) -> None:
+def _pay(spark: SparkSession, options: Namespace) -> None:
     """Make the batch of bank transfers for a cutoff that has been settled."""
-    inputs, books = _open(options)
+    inputs, books = _open(spark, options)
     require_unique_keys(inputs)
     statements = books.read(STATEMENTS, [options.cutoff])
     if statements.isEmpty():
@@ -89,39 +95,43 @@ def _pay(options: Namespace) -> None:
     books.read(PAYMENT_CONTROLS, [options.cutoff]).show()
 
 
-def _superseded(options: Namespace) -> None:
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write the ledger and the statements as plain input tables, for controls and other tools."""
+    export(Books(spark, options.books_dir), options.out)
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> None:
     """List the folders that the books no longer use. Nothing is deleted."""
-    for folder in Books(build_session(), options.books_dir).superseded():
+    for folder in Books(spark, options.books_dir).superseded():
         print(folder)
 
 
-def _query(options: Namespace) -> None:
+def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query: a job, a step, a control, a report, a stream or a model."""
     query = QUERIES[options.name]
     arguments = {name: getattr(options, name) for name in _own_parameters(query)}
-    result = query(build_session(), options.data_dir, **arguments)
+    result = query(spark, options.data_dir, **arguments)
     if options.out:
         result.write.parquet(options.out)
     else:
         result.show(truncate=False)
 
 
-def _open(options: Namespace) -> tuple[Inputs, Books]:
-    spark = build_session()
+def _open(spark: SparkSession, options: Namespace) -> tuple[Inputs, Books]:
     return Inputs.from_folder(spark, options.data_dir), Books(spark, options.books_dir)
 
 
-def _open_for_settlement(options: Namespace) -> tuple[Inputs, Books]:
-    inputs, books = _open(options)
+def _open_for_settlement(spark: SparkSession, options: Namespace) -> tuple[Inputs, Books]:
+    inputs, books = _open(spark, options)
     if options.loaded_feeds:
         inputs = with_loaded_feeds(inputs, books)
     take_over(inputs, books, STATEMENTS)
     return inputs.replace(statement_history=books.read(STATEMENTS)), books
 
 
-def _scope(options: Namespace) -> Scope:
+def _scope(spark: SparkSession, options: Namespace) -> Scope:
     if options.partners_file:
-        return partner_scope(build_session().read.text(options.partners_file), "value")
+        return partner_scope(spark.read.text(options.partners_file), "value")
     return partner_list(options.partners)
 
 
@@ -163,7 +173,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="paytally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
+    def command(name: str, action: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
         own = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         own.set_defaults(command=action)
         return own
@@ -187,6 +197,11 @@ def _parser() -> ArgumentParser:
     _add_run_options(backfill, offer_due=False)
 
     on_books(command("pay", _pay)).add_argument("--cutoff", required=True, type=_day)
+
+    copy = command("export", _export)
+    copy.add_argument("--books-dir", required=True)
+    copy.add_argument("--out", required=True, help="folder that does not hold these tables yet")
+
     command("superseded", _superseded).add_argument("--books-dir", required=True)
     _add_queries(command("query", _query))
     return parser

@@ -1,8 +1,9 @@
-"""Jobs on ledger lines and statements that an earlier system has stored."""
+"""Jobs on whole tables: take them over from an earlier system, complete them, hand them on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paytally.functions.stamps import BATCH_USER, audit_columns, utc_now
 from paytally.jobs.validation import require_unique_keys
@@ -12,7 +13,7 @@ from paytally.operators.statements import bucket_lines, period_totals
 from paytally.plans.settlement import close_statements
 from paytally.sources.books import Books
 from paytally.sources.inputs import Inputs
-from paytally.sources.schemas import LEDGER, STATEMENTS, Table
+from paytally.sources.schemas import INPUTS, LEDGER, STATEMENTS, Table, conform
 
 
 def take_over(inputs: Inputs, books: Books, *tables: Table) -> None:
@@ -27,6 +28,27 @@ def take_over(inputs: Inputs, books: Books, *tables: Table) -> None:
             publication.add_all({table: stored[table]() for table in missing})
 
 
+def export(books: Books, folder: str) -> None:
+    """Write the latest ledger and statements as plain ``ledger_lines`` and ``statement_history``.
+
+    That is the form in which controls, reports and other tools read them. Lines without an id get
+    one that is unique within this export. Existing tables in the folder are never replaced.
+    """
+    edition = books.edition()
+    ledger = books.read(LEDGER, edition=edition)
+    last_id = ledger.agg(F.max("id")).first()[0] or 0
+    as_stored = {
+        "id": F.coalesce("id", F.monotonically_increasing_id() + (last_id + 1)),
+        "tax_rate": F.col("tax_rate") * 100,
+    }
+    tables = {
+        "ledger_lines": ledger.withColumns(as_stored),
+        "statement_history": books.read(STATEMENTS, edition=edition),
+    }
+    for name, rows in tables.items():
+        conform(rows, INPUTS[name]).write.parquet(f"{folder}/{name}.parquet")
+
+
 def complete_ledger(inputs: Inputs, books: Books) -> DataFrame:
     """Update every line in the books with its partner's name, its class and its tax.
 

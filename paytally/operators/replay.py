@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from paytally.functions.columns import present
 from paytally.functions.money import MONEY, add_up
-from paytally.functions.windows import before, by_date, so_far
+from paytally.functions.windows import before, so_far
 from paytally.operators.balances import run_balances
 from paytally.operators.holds import newly_held
 from paytally.operators.opening import starts_new_year
 from paytally.operators.statements import movement, times_counted
 from paytally.rules import Rules
 
+# No two statements of an account tie in this order, so all windows see them in the same sequence.
+_ORDER = ("pay_date", "channel", "channel_name")
+
 
 def replay_openings(opened: DataFrame, rules: Rules) -> DataFrame:
     """Replace the opening figures of each row whose prior statement is among the rows themselves.
@@ -27,94 +30,92 @@ def replay_openings(opened: DataFrame, rules: Rules) -> DataFrame:
     ``opened`` holds the totals of successive periods, opened from the history before the first.
     """
     closed = _close_periods(_link_periods(opened, rules), rules)
+    handed_on = F.struct("ending_balance", "payment_bank_transfer", "held_so_far", "income_so_far")
     prior = F.col("prior")
-    income = F.when(starts_new_year(rules), 0).otherwise(prior["income_so_far"])
     figures = {
         "balance_forward": prior["ending_balance"],
         "paid": -prior["payment_bank_transfer"],
         "hold_payment_y": prior["held_so_far"],
-        "prior_income_y": income,
+        "prior_income_y": F.when(starts_new_year(rules), 0).otherwise(prior["income_so_far"]),
     }
-    handed_on = F.struct("ending_balance", "payment_bank_transfer", "held_so_far", "income_so_far")
     reopened = {
         name: F.when(F.col("linked"), figure).otherwise(F.col(name)).cast(MONEY)
         for name, figure in figures.items()
     }
     return (
-        closed.withColumn("prior", _last_carried(handed_on, rules))
+        closed.withColumn("prior", _last_carried(handed_on, _chain(rules)))
         .withColumns(reopened)
         .selectExpr(*opened.columns)
     )
 
 
-def _in_order(rules: Rules, *within: str) -> WindowSpec:
-    """An account's rows by date. The carried row of a date comes last, after those it sums up."""
-    return Window.partitionBy(*rules.account, *within).orderBy("pay_date", "carried")
+def _account(rules: Rules, *within: str) -> WindowSpec:
+    return Window.partitionBy(*rules.account, *within).orderBy(*_ORDER)
 
 
-def _last_carried(value: Column, rules: Rules) -> Column:
-    carried_value = F.when(F.col("carried"), value)
-    return F.last(carried_value, ignorenulls=True).over(before(_in_order(rules)))
+def _chain(rules: Rules) -> WindowSpec:
+    return Window.partitionBy(*rules.account, "chain").orderBy("year", *_ORDER)
+
+
+def _last_carried(value: Column, window: WindowSpec) -> Column:
+    return F.last(F.when(F.col("carried"), value), ignorenulls=True).over(before(window))
 
 
 def _link_periods(opened: DataFrame, rules: Rules) -> DataFrame:
     """Mark the rows that are ``carried`` forward, and those that are ``linked`` to such a row.
 
     A date is carried if a later period opens from it, which one off the partner's calendar never
-    is. If it has several statements, one of them stands for all, with the greatest of each figure.
+    is. If it has several statements, the last stands for all, with the greatest of each figure.
     """
-    periods = by_date(*rules.account)
-    same_date = periods.rangeBetween(Window.currentRow, Window.currentRow)
-    all_dates = periods.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pay_date = F.col("pay_date")
-    is_opened_from = present(*rules.account)
-    if not rules.carry_idle_periods:
-        is_opened_from &= F.array_contains(F.collect_set("prior_date").over(all_dates), pay_date)
-    marked = opened.withColumns(
-        {
-            "carried": is_opened_from & ~F.lead(pay_date).over(periods).eqNullSafe(pay_date),
-            "statement_count": F.count("*").over(same_date),
-            "top_movement": F.max(movement()).over(same_date),
-            "top_income": F.max("taxable_income_m").over(same_date),
-        }
-    ).withColumn("link", _last_carried(F.struct("pay_date", "statement_count"), rules))
-
-    link_date, prior_date = F.col("link.pay_date"), F.col("prior_date")
+    account = _account(rules)
+    same_date = Window.partitionBy(*rules.account, "pay_date")
+    pay_date, prior_date = F.col("pay_date"), F.col("prior_date")
+    link_date = F.col("link.pay_date")
+    carried = present(*rules.account) & ~F.lead(pay_date).over(account).eqNullSafe(pay_date)
     linked = link_date.isNotNull()
     if not rules.carry_idle_periods:
+        all_rows = account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        carried &= F.array_contains(F.collect_set(prior_date).over(all_rows), pay_date)
         linked &= link_date.eqNullSafe(prior_date)
-    prior_rows = F.when(linked, F.col("link.statement_count")).otherwise(F.col("prior_rows"))
-    return marked.withColumns(
-        {
-            "linked": linked,
-            "prior_date": F.when(linked, link_date).otherwise(prior_date),
-            "prior_rows": prior_rows,
-        }
+
+    of_the_date = {
+        "statement_count": F.count("*").over(same_date),
+        "top_movement": F.max(movement()).over(same_date),
+        "top_income": F.max("taxable_income_m").over(same_date),
+    }
+    from_the_link = {
+        "linked": linked,
+        "prior_date": F.when(linked, link_date).otherwise(prior_date),
+        "prior_rows": F.when(linked, F.col("link.statement_count")).otherwise(F.col("prior_rows")),
+    }
+    return (
+        opened.withColumn("carried", carried)
+        .withColumns(of_the_date)
+        .withColumn("link", _last_carried(F.struct("pay_date", "statement_count"), account))
+        .withColumns(from_the_link)
     )
 
 
 def _close_periods(linked: DataFrame, rules: Rules) -> DataFrame:
     """Give each carried row the balance, transfer, held money and income that it hands on."""
     carried, starts_chain = F.col("carried"), ~F.col("linked")
-    starts_year = starts_chain | (carried & starts_new_year(rules))
+    starts_year = carried & starts_new_year(rules)
     times = times_counted(rules)
 
     def step(opening: Column, change: Column) -> Column:
         brought = F.when(starts_chain, opening).otherwise(0)
-        return brought + F.when(carried, change).otherwise(0).cast(MONEY)
+        return (brought + F.when(carried, change).otherwise(0)).cast(MONEY)
 
     held = step(F.col("hold_payment_y"), newly_held() if rules.partner_holds else F.lit(0))
     income = step(F.col("prior_income_y"), F.col("top_income") * times)
     moved = step(add_up("balance_forward", "paid"), F.col("top_movement") * times)
-    chained = linked.withColumns(
-        {
-            "chain": F.count_if(starts_chain).over(so_far(_in_order(rules))),
-            "year": F.count_if(starts_year).over(so_far(_in_order(rules))),
-        }
-    ).withColumns(
-        {
-            "income_so_far": F.sum(income).over(so_far(_in_order(rules, "year"))),
-            "held_so_far": F.sum(held).over(so_far(_in_order(rules, "chain"))),
-        }
+    numbers = {
+        "chain": F.count_if(starts_chain).over(so_far(_account(rules))),
+        "year": F.count_if(starts_year).over(so_far(_account(rules))),
+    }
+    running = (
+        linked.withColumns(numbers)
+        .withColumn("income_so_far", F.sum(income).over(so_far(_account(rules, "chain", "year"))))
+        .withColumn("held_so_far", F.sum(held).over(so_far(_chain(rules))))
     )
-    return run_balances(chained, _in_order(rules, "chain"), moved, F.col("held_so_far"))
+    return run_balances(running, _chain(rules), moved, F.col("held_so_far"))

@@ -18,10 +18,9 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without hidden ones; none if it does not exist."""
-        path = self._path(folder)
-        if not self._system.exists(path):
+        if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(path))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def last_match(self, pattern: str) -> str | None:
@@ -29,6 +28,10 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at the path."""
+        return self._system.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         """Whether the path names a plain file."""
         return self._system.isFile(self._path(path))

@@ -15,9 +15,13 @@ from paytally.sources.schemas import INPUTS, ddl
 MAX_BROADCAST_MAPPINGS = 50_000
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a data folder keeps a table, be it one Parquet file or a folder of them."""
-    return f"{folder}/{name}.parquet"
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a data folder keeps a table, be it one Parquet file or a folder of them.
+
+    Of several folders separated by commas, the first that has the table counts.
+    """
+    *preferred, last = (f"{one}/{name}.parquet" for one in str(folder).split(","))
+    return next((path for path in preferred if Files(spark, path).exists(path)), last)
 
 
 def clean(rows: DataFrame, name: str) -> DataFrame:
@@ -33,7 +37,7 @@ def clean(rows: DataFrame, name: str) -> DataFrame:
 
 def require_schema(spark: SparkSession, folder: str, name: str) -> None:
     """Stop unless the files hold the table's columns. A missing one would be read as all null."""
-    found = dict(spark.read.parquet(table_path(folder, name), mergeSchema=True).dtypes)
+    found = dict(spark.read.parquet(table_path(spark, folder, name), mergeSchema=True).dtypes)
     problems = [
         f"{column} should be {dtype} but is {found.get(column, 'missing')}"
         for column, dtype in INPUTS[name].items()
@@ -49,10 +53,10 @@ def read_stream(
 ) -> DataFrame:
     """An input table as a stream of its files, taking up to ``batch_bytes`` of them at a time."""
     reader = spark.readStream.schema(ddl(INPUTS[name])).option("maxBytesPerTrigger", batch_bytes)
-    path = table_path(folder, name)
-    if Files(spark, folder).is_file(path):
+    path = table_path(spark, folder, name)
+    if Files(spark, path).is_file(path):
         # A stream reads a folder or a pattern, so a single file is named by a pattern.
-        path = table_path(folder, f"{{{name}}}")
+        path = path.removesuffix("parquet") + "{parquet}"
     return clean(reader.parquet(path), name)
 
 
@@ -78,9 +82,11 @@ class Inputs:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
         """Tables stored as ``<folder>/<name>.parquet``."""
-        return cls(
-            lambda name: spark.read.schema(ddl(INPUTS[name])).parquet(table_path(folder, name))
-        )
+
+        def open_table(name: str) -> DataFrame:
+            return spark.read.schema(ddl(INPUTS[name])).parquet(table_path(spark, folder, name))
+
+        return cls(open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Inputs:

@@ -17,7 +17,7 @@ def data_dir(tmp_path):
 
 
 @pytest.fixture
-def run(data_dir, books):
+def run(spark, data_dir, books):
     return lambda line: main([*line.split(), "--data-dir", data_dir, "--books-dir", books.root])
 
 
@@ -45,6 +45,22 @@ def test_a_backfill_with_chosen_corrections_for_partners_in_a_file(run, books, t
     assert "HOLD_PARTNER" in values(books.read(LEDGER), "data_type")
 
 
+def test_reports_run_on_an_export_of_what_was_settled(spark, run, data_dir, books, tmp_path):
+    assert run("settle --cutoff 2025-03-31") == 0
+    export = ["export", "--books-dir", books.root, "--out", str(tmp_path / "export")]
+    assert main(export) == 0
+    assert main(export) == 1
+
+    both = f"{tmp_path / 'export'},{data_dir}"
+    (ids,) = values(QUERIES["statement_documents"](spark, both), "lines.id")
+    assert len(set(ids)) == 11
+    assert values(QUERIES["line_tax"](spark, both), "tax_rate", "tax_amount") == values(
+        books.read(LEDGER), "tax_rate", "tax_amount"
+    )
+    assert QUERIES["rerun_differences"](spark, both).isEmpty()
+    assert QUERIES["posting_reconciliation"](spark, both).isEmpty()
+
+
 def test_an_unsettled_cutoff_cannot_be_paid(run, capsys):
     assert run("pay --cutoff 2025-03-31") == 1
     assert "no statements for 2025-03-31" in capsys.readouterr().err
