@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from numbers import Number
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,18 +20,16 @@ def list_items(text: Column | str) -> Column:
     return F.array_remove(F.transform(F.split(text, ","), lambda piece: F.trim(piece)), "")
 
 
-def _date_literals(dates: Sequence[date]) -> str:
-    return ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-
-
-def date_array(dates: Sequence[date]) -> Column:
-    """The dates as one constant array."""
-    return F.expr(f"CAST(array({_date_literals(dates)}) AS array<date>)")
+def constant_array(values: Iterable[date | Number], dtype: str) -> Column:
+    """Dates or numbers as one typed array. Unlike ``lit``, it takes one call however many."""
+    texts = ", ".join(f"'{value}'" for value in values)
+    return F.expr(f"CAST(array({texts}) AS array<{dtype}>)")
 
 
 def on_dates(column: str, dates: Sequence[date]) -> Column:
     """True where the column holds one of the dates, in a form that prunes partitions."""
-    return F.expr(f"{column} IN ({_date_literals(dates)})") if dates else F.lit(False)
+    days = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    return F.expr(f"{column} IN ({days})") if dates else F.lit(False)
 
 
 def month_number(day: Column | str) -> Column:

@@ -68,6 +68,9 @@ def commission_forecasts(commissions: DataFrame, partners: DataFrame, month: dat
     """
     registered = _examples(commissions, month).join(partners, "partner_code", "left_semi")
     examples = materialize(registered)
-    weights = fit_least_absolute(examples.filter("origin > 0"), "actual", _START, _TOLERANCE)
+    # Chance errors grow with the root of the volume. Unscaled, one giant would set the weights.
+    importance = 1 / F.sqrt(1 + F.col("mean_items"))
+    past = examples.filter("origin > 0").withColumn("importance", importance)
+    weights = fit_least_absolute(past, "actual", _START, _TOLERANCE)
     forecast = F.round(weighted_sum(weights), 2).alias("forecast")
     return examples.filter("origin = 0").select("partner_code", "last_month", "actual", forecast)

@@ -32,7 +32,7 @@ def standard_scores(rows: DataFrame, names: Sequence[str]) -> list[Column]:
 def fit_least_absolute(
     examples: DataFrame, label: str, start: Mapping[str, float], tolerance: float, passes: int = 3
 ) -> dict[str, float]:
-    """Improve the weights in ``start`` towards the least total absolute error.
+    """Improve the weights in ``start`` towards the least absolute error, times ``importance``.
 
     Each pass is one aggregation: least squares in which an example counts inversely to its last
     error, taken as no less than ``tolerance``. What the examples don't determine stays as it was.
@@ -41,7 +41,7 @@ def fit_least_absolute(
     for _ in range(passes):
         judged = examples.withColumn("error", F.col(label) - weighted_sum(weights))
         moments = (
-            f"sum({row} * {column} / greatest(abs(error), {tolerance}D))"
+            f"sum(importance * {row} * {column} / greatest(abs(error), {tolerance}D))"
             for row in weights
             for column in (*weights, "error")
         )

@@ -15,6 +15,7 @@ SEGMENTS = 5
 
 _FEATURES = ("log_items", "single_share", "renewal_share", "negative_share")
 _PARTNERS_PER_TASK = 250_000
+_MIN_TASKS = 8
 
 
 def partner_profiles(commissions: DataFrame, partners: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def segment_partners(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame
     points = profiles.withColumn("features", scaled)
 
     # The first centres are drawn by position, so the layout must depend on nothing but the data.
-    tasks = 1 + count // _PARTNERS_PER_TASK
+    tasks = max(_MIN_TASKS, count // _PARTNERS_PER_TASK)
     laid_out = points.repartition(tasks, "partner_code").sortWithinPartitions("partner_code")
     model = KMeans(k=segments, seed=0, tol=0.01).fit(laid_out)
 

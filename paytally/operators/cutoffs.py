@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions import codes
-from paytally.functions.columns import date_array, present
+from paytally.functions.columns import constant_array, present
 
 
 def closing_dates(calendar: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def due_partners(calendar: DataFrame, cutoff: date) -> DataFrame:
 
 def on_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Repeat every row with each of the dates as its ``pay_date``."""
-    return rows.withColumn("pay_date", F.explode(date_array(dates)))
+    return rows.withColumn("pay_date", F.explode(constant_array(dates, "date")))
 
 
 def closing_days(calendar: DataFrame) -> DataFrame:

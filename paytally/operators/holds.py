@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions import codes
-from paytally.functions.columns import date_array, present
+from paytally.functions.columns import constant_array, present
 from paytally.functions.money import MONEY, cents, fraction, or_zero, percent_of, total
 from paytally.operators.joins import skew_join
 from paytally.operators.ledger import dated_on, origin, without_agents
@@ -33,7 +33,7 @@ def is_active(day: Column) -> Column:
 
 def active_holds(holds: DataFrame, kinds: Sequence[str], dates: Sequence[date]) -> DataFrame:
     """Each hold of the given kinds, once for every date (``pay_date``) on which it is in force."""
-    active_dates = F.explode(F.filter(date_array(dates), is_active))
+    active_dates = F.explode(F.filter(constant_array(dates, "date"), is_active))
     return holds_of_kind(holds, *kinds).withColumn("pay_date", active_dates)
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytally.functions.columns import constant_array
 from paytally.functions.windows import so_far
 from paytally.operators.joins import skew_join
 from paytally.sources.scratch import materialize
@@ -16,21 +18,22 @@ from paytally.sources.scratch import materialize
 _SKETCH_ACCURACY = 10_000
 
 
-def _total_before(part: str, totals: Mapping[int, object], dtype: str) -> Column:
+def _total_before(part: str, totals: Mapping[int, int | Decimal], dtype: str) -> Column:
     """What the parts before a row's own add up to, given the total of each numbered part."""
     sizes = (totals.get(number) or 0 for number in range(max(totals, default=0)))
-    starts = ", ".join(f"'{start}'" for start in accumulate(sizes, initial=0))
-    return F.expr(f"CAST(array({starts}) AS array<{dtype}>)[{part}]")
+    return constant_array(accumulate(sizes, initial=0), dtype)[F.col(part)]
 
 
-def _range_number(key: str, cuts: Sequence[float], first: int = 0) -> str:
-    """SQL for how many of the sorted cuts the key has reached, as a binary search."""
-    if not cuts:
-        return str(first)
-    middle = len(cuts) // 2
-    below = _range_number(key, cuts[:middle], first)
-    above = _range_number(key, cuts[middle + 1 :], first + middle + 1)
-    return f"if({key} < {cuts[middle]}D, {below}, {above})"
+def _range_number(key: str, cuts: Sequence[float]) -> Column:
+    """How many of the sorted cuts the key has reached, by binary search."""
+    bounds = constant_array(cuts, "double")
+    strides = (2**power for power in reversed(range(len(cuts).bit_length())))
+
+    def advance(reached: Column, stride: Column) -> Column:
+        further = reached + stride
+        return F.when(F.col(key) >= F.get(bounds, further - 1), further).otherwise(reached)
+
+    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
 
 
 def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
@@ -57,7 +60,7 @@ def running_total(rows: DataFrame, name: str, value: Column, key: str, dtype: st
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.approxQuantile(key, [step / parts for step in range(parts)], 0.25 / parts)
-    ranged = rows.withColumn("part", F.expr(_range_number(key, sorted(set(cuts)))))
+    ranged = rows.withColumn("part", _range_number(key, sorted(set(cuts))))
     totals = dict(ranged.groupBy("part").agg(F.sum(value)).collect())
     within = F.sum(value).over(so_far(Window.partitionBy("part").orderBy(key)))
     running = (_total_before("part", totals, dtype) + within).cast(dtype)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions import codes
-from paytally.functions.columns import date_array, present
+from paytally.functions.columns import constant_array, present
 from paytally.functions.money import total
 from paytally.operators.earnings import classify_commissions
 from paytally.operators.joins import skew_join
@@ -31,7 +31,7 @@ def accruals(commissions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         classify_commissions(commissions.filter(is_open(F.col("cutoff_date"))))
         .groupBy("cutoff_date", "pay_date", "channel", "type_code")
         .agg(F.count("*").alias("items"), F.sum("com_amount").alias("earned"))
-        .withColumn("month_end", F.explode(F.filter(date_array(month_ends), is_open)))
+        .withColumn("month_end", F.explode(F.filter(constant_array(month_ends, "date"), is_open)))
         .groupBy("month_end", "channel", "type_code")
         .agg(
             F.sum("items").alias("item_count"),

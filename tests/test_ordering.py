@@ -47,6 +47,13 @@ def test_running_totals_are_exact(spark, many_tasks, ids):
     assert values(result, "id", "total") == list(zip(ids, accumulate(amounts)))
 
 
+def test_a_running_total_is_spread_over_many_tasks_even_if_ids_cluster(spark, many_tasks):
+    ids = spark.range(13_000).union(spark.range(10**15, 10**15 + 1))
+    result = running_total(ids, "total", F.lit(1), "id", "bigint")
+    per_task = result.groupBy(F.spark_partition_id()).agg(F.count("total").alias("rows"))
+    assert max(values(per_task, "rows")) < 5_000
+
+
 def test_medians_are_exact(spark, many_tasks):
     dice = random.Random(2)
     groups = {
