@@ -9,6 +9,7 @@ from paytally.functions.columns import present
 from paytally.functions.money import MONEY, add_up, or_zero, positive_part, total
 from paytally.functions.windows import before
 from paytally.operators.cutoffs import closing_dates
+from paytally.operators.joins import never_broadcast
 from paytally.operators.opening import closing_figures
 from paytally.sources.schemas import ACCOUNT
 
@@ -17,7 +18,7 @@ _PERIOD = ["partner_code", "pay_date"]
 
 def _closings(calendar: DataFrame) -> DataFrame:
     days = closing_dates(calendar).filter(present("partner_code")).distinct()
-    return days.withColumn("closes", F.lit(True))
+    return never_broadcast(days.withColumn("closes", F.lit(True)))
 
 
 def dropped_balances(history: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions import codes
 from paytally.functions.columns import constant_array, present
+from paytally.session import shuffle_partitions
 
 
 def closing_dates(calendar: DataFrame) -> DataFrame:
@@ -40,9 +41,11 @@ def due_partners(calendar: DataFrame, cutoff: date) -> DataFrame:
     return due.select("partner_code").distinct()
 
 
-def on_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Repeat every row with each of the dates as its ``pay_date``."""
-    return rows.withColumn("pay_date", F.explode(constant_array(dates, "date")))
+def on_each_date(keys: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Each distinct row of ``keys``, once with each of the dates as its ``pay_date``."""
+    # Adaptive execution would size the tasks by the few keys, not by the many rows made of them.
+    spread = keys.distinct().repartition(shuffle_partitions(keys.sparkSession), *keys.columns)
+    return spread.withColumn("pay_date", F.explode(constant_array(dates, "date")))
 
 
 def closing_days(calendar: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from paytally.functions import codes
 from paytally.functions.classes import commission_class
 from paytally.functions.columns import present
 from paytally.functions.money import MONEY, cents, whole_units
-from paytally.operators.joins import skew_join
+from paytally.operators.joins import never_broadcast, skew_join
 from paytally.operators.ledger import dated_on, origin
 from paytally.rules import CURRENT_RULES, Rules
 from paytally.sources.schemas import ACCOUNT, ENTRY_DETAILS
@@ -71,9 +71,10 @@ def commission_matches(
     it names, and it is the calendar row's channel that must map to commission. The calendar is
     counted before the join, so a code that many partners share does not pair them all.
     """
-    due = _calendar_rows(scheme_calendar).groupBy("code", "channel", "pay_date")
+    days = _calendar_rows(scheme_calendar).groupBy("code", "channel", "pay_date")
+    due = never_broadcast(days.agg(F.count("*").alias("match_count")))
     signed = _commission_schemes(schemes, gl_mapping, own_channel=False)
-    return skew_join(signed, due.agg(F.count("*").alias("match_count")), ["code", "channel"])
+    return skew_join(signed, due, ["code", "channel"])
 
 
 def commission_due_dates(
@@ -114,7 +115,7 @@ def commission_eligibility(
     mapped = _commission_schemes(schemes, gl_mapping, own_channel=True)
     signed = mapped.groupBy("code", *ACCOUNT).agg(one_name)
     return (
-        skew_join(_calendar_rows(scheme_calendar), signed, ["code", *ACCOUNT])
+        skew_join(never_broadcast(_calendar_rows(scheme_calendar)), signed, ["code", *ACCOUNT])
         .groupBy("pay_date", *ACCOUNT)
         .agg(one_name, F.lit(1).cast("bigint").alias("match_count"))
     )

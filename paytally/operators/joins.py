@@ -34,3 +34,12 @@ def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], name: str
     """Add a column that says whether ``other`` has the row's key. No row is repeated or lost."""
     keys = other.select(*on).distinct().withColumn(name, F.lit(True))
     return skew_join(rows, keys, on, "left").withColumn(name, F.isnotnull(name))
+
+
+def never_broadcast(calendar_rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle these rows.
+
+    Spark judges a table by the size of its files. A calendar takes about a byte a row there, so it
+    would pass for small with many millions of rows.
+    """
+    return calendar_rows.hint("merge")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paytally.functions.columns import constant_array
 from paytally.functions.windows import so_far
 from paytally.operators.joins import skew_join
+from paytally.session import shuffle_partitions
 from paytally.sources.scratch import materialize
 
 # A quantile sketch of this accuracy errs by at most one ten-thousandth of the ranks.
@@ -58,7 +59,7 @@ def running_total(rows: DataFrame, name: str, value: Column, key: str, dtype: st
     Quantiles of the key cut the table into one range for each shuffle partition. Each range is
     summed by itself, starting from the total of those before it.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(rows.sparkSession)
     cuts = rows.approxQuantile(key, [step / parts for step in range(parts)], 0.25 / parts)
     ranged = rows.withColumn("part", _range_number(key, sorted(set(cuts))))
     totals = dict(ranged.groupBy("part").agg(F.sum(value)).collect())

@@ -54,7 +54,7 @@ def _hold_movements(inputs: Inputs, periods: DataFrame) -> DataFrame:
 
 
 def _on_run_dates(inputs: Inputs, accounts: DataFrame) -> DataFrame:
-    return cutoffs.on_each_date(accounts.distinct(), cutoffs.run_dates(inputs.cutoff_calendar))
+    return cutoffs.on_each_date(accounts, cutoffs.run_dates(inputs.cutoff_calendar))
 
 
 def _openings(inputs: Inputs, accounts: DataFrame, rules: Rules) -> DataFrame:

@@ -34,6 +34,11 @@ def build_session(master: str | None = None, own: Mapping[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a block."""

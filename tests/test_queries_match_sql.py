@@ -105,21 +105,25 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def check(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert_distributed(result)
+    assert_matches_sql(result, data_dir, SQL[name])
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """Run the selected queries ahead, side by side: on tiny tables each keeps one core busy."""
-    tests = [test for test in request.session.items if "results" in test.fixturenames]
+def checks(request, spark, data_dir):
+    """Run the selected checks side by side, since on tiny tables each keeps only one core busy."""
+    tests = [test for test in request.session.items if "checks" in test.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    yield {name: pool.submit(check, spark, data_dir, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_result_and_plan(results, data_dir, name):
-    result = results[name].result()
-    assert_distributed(result)
-    assert_matches_sql(result, data_dir, SQL[name])
+def test_result_and_plan(checks, name):
+    checks[name].result()
 
 
 def test_the_messy_tables_give_every_query_something_to_find(messy_dir):

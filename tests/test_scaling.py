@@ -130,6 +130,13 @@ def test_the_mapping_is_broadcast_only_up_to_its_bound(spark, small_executors):
         assert join in plan_of(ledger.classify_lines(lines, inputs.gl_mapping))
 
 
+@pytest.mark.parametrize("rules", [CURRENT_RULES, CORRECTED_RULES])
+def test_a_calendar_is_not_broadcast_for_its_small_files(spark, small_dir, rules):
+    inputs = Inputs.from_folder(spark, small_dir)
+    tables = (inputs.schemes, inputs.scheme_calendar, inputs.gl_mapping)
+    assert "SortMergeJoin" in plan_of(earnings.commission_eligibility(*tables, rules))
+
+
 def test_the_date_and_the_partner_list_reach_the_scans(spark, small_dir):
     run = Run((CUTOFF,), partner_list("P1,P2"))
     lines = settle(Inputs.from_folder(spark, small_dir), run).ledger
