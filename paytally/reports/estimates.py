@@ -45,10 +45,19 @@ def distinct_counts(commissions: DataFrame) -> DataFrame:
             F.hll_sketch_agg("partner_code", _DISTINCT_PRECISION).alias("partners"),
         )
     )
-    return sketches.cube("channel", "pay_month").agg(
-        F.sum("items").alias("item_count"),
-        _distinct_count("policies").alias("policy_count"),
-        _distinct_count("partners").alias("partner_count"),
+    # A cube of no rows has no overall row, so one without items is added, and kept only there.
+    nothing = commissions.sparkSession.sql("SELECT 0L AS items")
+    return (
+        sketches.unionByName(nothing, allowMissingColumns=True)
+        .cube("channel", "pay_month")
+        .agg(
+            F.sum("items").alias("item_count"),
+            _distinct_count("policies").alias("policy_count"),
+            _distinct_count("partners").alias("partner_count"),
+            (F.grouping("channel") + F.grouping("pay_month") == 2).alias("overall"),
+        )
+        .filter("item_count > 0 OR overall")
+        .drop("overall")
     )
 
 

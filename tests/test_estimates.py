@@ -40,6 +40,11 @@ def test_distinct_counts_ignore_repeats_and_order(spark):
     assert set(values(once, "partner_count")) == {0}
 
 
+def test_an_empty_feed_has_an_overall_row_of_zeros(spark):
+    counts = estimates.distinct_counts(inputs_of(spark).commissions)
+    assert values(counts) == [(None, None, 0, 0, 0)]
+
+
 def test_quantiles_are_real_amounts_close_to_their_rank(items):
     groups = {}
     classified = classify_commissions(items).dropna(subset="com_amount")
