@@ -83,13 +83,15 @@ class Encoder:
     def transfer(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """A chunk's matrix, up to a constant, and how far each state at its end overhangs the cut."""
         data, start, end = np.frombuffer(chunk.window, np.uint8), chunk.start, chunk.end
-        # Between its first and last break, the chunk adds the same weight to every path.
+        if start == end:
+            return np.zeros((1, 1)), np.zeros(1, int)
+        # Between its first and last break, the chunk adds the same weight to every path. A single
+        # byte that is in no piece can stand in for that stretch.
         inner = start + np.flatnonzero(self._lattice.breaks(data)[start:end])
         if len(inner):
-            data, end = np.delete(data, slice(inner[0], inner[-1])), end - (inner[-1] - inner[0])
+            data = np.concatenate([data[: inner[0]], np.uint8([0xFF]), data[inner[-1] :]])
+            end += len(data) - len(chunk.window)
         entries, exits = self._states(data, start), self._states(data, end)
-        if start == end:
-            return np.zeros((1, 1)), exits.ends - end
 
         rests, bounds = raw_bytes(pa.array([data[first:end].tobytes() for first in entries.ends]))
         best, last, _ = self._lattice.forward(rests, bounds, entries.pieces)

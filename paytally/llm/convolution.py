@@ -29,13 +29,12 @@ class Design:
     """The shape of a network, and how it is trained."""
 
     hash_bits: int = 22
-    dimensions: int = 16
+    dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 600
+    steps: int = 200
     batch_size: int = 32
     learning_rate: float = 0.1
-    dropout: float = 0.0
     seed: int = 0
 
 
@@ -104,9 +103,6 @@ def train(negative: Sequence[bytes], positive: Sequence[bytes], design: Design)
     squares = [np.full_like(values, 1e-3) for values in (*dense, network.embeddings)]
     for _ in range(design.steps):
         batch = [texts[i] for texts in classes for i in random.integers(len(texts), size=half)]
-        if design.dropout:
-            kept = random.random(len(network.embeddings)) >= design.dropout
-            batch = [rows * kept[rows] for rows in batch]
         peaks, rows = map(np.array, zip(*map(network.pool, batch)))
         hidden = np.maximum(peaks + network.filter_biases, 0)
         errors = (sigmoid(hidden @ network.weights + network.bias) - targets) / len(batch)

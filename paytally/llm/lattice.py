@@ -24,7 +24,7 @@ SPACE_MARK = "▁"
 NO_PIECE = -1
 # What SentencePiece takes off the lowest score for a character that it doesn't know.
 _UNKNOWN_PENALTY = 10.0
-_MAX_REMEMBERED_PAIRS = 2**19
+_REMEMBERED_PAIRS = 2_097_143
 # A model is a protocol buffer, in which later fields override earlier ones. These set its
 # normaliser's ``add_dummy_prefix`` and ``remove_extra_whitespaces`` to false.
 _KEEP_SPACES = b"\x1a\x04" b"\x18\x00" b"\x20\x00"
@@ -42,20 +42,30 @@ class Steps:
         return Steps(self.starts[chosen], self.ends[chosen], self.pieces[chosen])
 
 
-class _Neighbours(dict):
-    """Whether BPE leaves two pieces as they are, by ``(first + 1) * size + second``."""
+class _Neighbours:
+    """Says whether BPE leaves two pieces as they are. Recent answers are kept in a hash table."""
 
     def __init__(self, model: bytes, spellings: list[str]) -> None:
         self._model = SentencePieceProcessor(model_proto=model + _KEEP_SPACES)
-        self._spellings = spellings
-
-    def __missing__(self, key: int) -> bool:
-        first, second = divmod(key, len(self._spellings))
-        pieces = [piece for piece in (first - 1, second) if piece >= 0 and self._spellings[piece]]
-        if len(self) >= _MAX_REMEMBERED_PAIRS:
-            self.clear()
-        self[key] = self._model.encode("".join(self._spellings[p] for p in pieces)) == pieces
-        return self[key]
+        # Pieces without a spelling never merge. The last entries are those of ``NO_PIECE``.
+        self._spellings = [*spellings, ""]
+        self._alone = [[piece] if spelling else [] for piece, spelling in enumerate(self._spellings)]
+        self._answers = np.full(_REMEMBERED_PAIRS, -1)
+
+    def allowed(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        keys = (previous + 1) * len(self._spellings) + pieces
+        slots = keys % _REMEMBERED_PAIRS
+        answers = self._answers[slots]
+        if len(missing := np.flatnonzero(answers >> 1 != keys)):
+            new, places = np.unique(keys[missing], return_inverse=True)
+            answers[missing] = self._answers[slots[missing]] = (new << 1 | self._ask(new))[places]
+        return answers & 1
+
+    def _ask(self, keys: np.ndarray) -> list[bool]:
+        spelled, alone = self._spellings, self._alone
+        pairs = list(zip((keys // len(spelled) - 1).tolist(), (keys % len(spelled)).tolist()))
+        encoded = self._model.encode([spelled[a] + spelled[b] for a, b in pairs], num_threads=1)
+        return [ids == alone[a] + alone[b] for ids, (a, b) in zip(encoded, pairs)]
 
 
 class Lattice:
@@ -94,7 +104,7 @@ class Lattice:
         """For each position up to the end, whether no piece of the model can reach across it."""
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         breaks = np.ones(len(data) + 1, bool)
-        breaks[1:-1] = ~self._inside_pieces.take(pairs)
+        breaks[1:-1] = ~self._inside_pieces.ravel()[pairs]
         return breaks
 
     def steps(self, data: np.ndarray, bounds: np.ndarray) -> Steps:
@@ -118,9 +128,7 @@ class Lattice:
         """What each piece weighs after the previous one."""
         if self._neighbours is None:
             return self._scores[pieces]
-        places, pairs = pd.factorize((previous + 1) * len(self._scores) + pieces)
-        allowed = np.fromiter(map(self._neighbours.__getitem__, pairs.tolist()), bool, len(pairs))
-        return np.where(allowed[places], self._scores[pieces], -np.inf)
+        return np.where(self._neighbours.allowed(previous, pieces), self._scores[pieces], -np.inf)
 
     def forward(
         self, data: np.ndarray, bounds: np.ndarray, previous: np.ndarray | int = NO_PIECE

@@ -28,7 +28,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_BYTES = 32 * 2**10
 
 # Larger than usual, because each slice looks through all the words that its task has solved.
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 6 * 2**20
 
 
 def load_model(path: str | None = None) -> bytes:

@@ -2,7 +2,11 @@
 
 One Zstandard dictionary is built from good texts and one from bad ones. The difference of a text's
 two compressed sizes, as a share of their sum, becomes a probability through a logistic curve. The
-curve is fitted on texts that the dictionaries were not built from.
+curve is fitted on texts that the dictionaries were not built from. It allows for how well the text
+compresses at all, since one that repeats itself leaves the dictionaries little to differ on.
+
+A text is compressed in short blocks. Otherwise its own beginning would soon take the place of the
+dictionary, and the difference would fade with its length.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from paytally.llm.training import SampleBound, labelled_sample, sigmoid
 SAMPLE_BOUND = SampleBound(texts=4000, total_bytes=16 * 2**20)
 DICTIONARY_BYTES = 64 * 2**10
 COMPRESSION_LEVEL = 3
+BLOCK_BYTES = 256
 MIN_QUALITY = 0.3
 
 
@@ -33,8 +38,8 @@ class QualityModel:
     bad_dictionary: bytes
     good_dictionary: bytes
     level: int = COMPRESSION_LEVEL
-    slope: float = 0.0
-    intercept: float = 0.0
+    # The weights of the difference and of the compression ratio in the log odds, and their base.
+    curve: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     @classmethod
     def fit(
@@ -51,8 +56,9 @@ class QualityModel:
         """
         dictionaries = [_dictionary(texts[::2], dictionary_bytes) for texts in (bad, good)]
         raw = cls(*dictionaries, level)
-        slope, intercept = _fit_curve(*(raw.advantages(t[1::2] or t) for t in (bad, good)))
-        return cls(*dictionaries, level, slope, intercept + math.log(good_share / (1 - good_share)))
+        curve = _fit_curve(*(raw.measure(texts[1::2] or texts) for texts in (bad, good)))
+        curve[-1] += math.log(good_share / (1 - good_share))
+        return cls(*dictionaries, level, tuple(curve.tolist()))
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -66,15 +72,20 @@ class QualityModel:
             for content in (self.bad_dictionary, self.good_dictionary)
         ]
 
-    def advantages(self, texts: list[bytes]) -> np.ndarray:
-        """From -1 to 1, how much better the good dictionary compresses each text."""
-        bad, good = (np.array([len(c.compress(text)) for text in texts]) for c in self._compressors)
-        return (bad - good) / (bad + good)
+    def measure(self, texts: list[bytes]) -> np.ndarray:
+        """For each text: its normalised difference, its log compression ratio and a constant 1."""
+        measures = np.ones((len(texts), 3))
+        for row, text in zip(measures, texts):
+            size = max(len(text), 1)
+            blocks = [text[start : start + BLOCK_BYTES] for start in range(0, size, BLOCK_BYTES)]
+            bad, good = (sum(map(len, map(each.compress, blocks))) for each in self._compressors)
+            row[:2] = (bad - good) / (bad + good), math.log((bad + good) / (2 * size))
+        return measures
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The column of scores for a column of texts."""
         contents = texts.cast(pa.binary()).fill_null(b"").tolist()
-        scores = sigmoid(self.slope * self.advantages(contents) + self.intercept)
+        scores = sigmoid((self.measure(contents) * self.curve).sum(axis=1))
         return [np.where([bool(content.strip()) for content in contents], scores, 0.0)]
 
 
@@ -123,25 +134,24 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
         return b"\n".join(texts)[-size:]
 
 
-def _fit_curve(bad: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of the log odds if both classes were equally common.
+def _fit_curve(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """The weights of the measures in the log odds, if both classes were equally common.
 
     This is Platt's scaling: the targets stop short of 0 and 1, so the fit is finite even when the
     classes don't overlap.
     """
+    inputs, curve = np.concatenate([bad, good]), np.zeros(3)
     if not (len(bad) and len(good)):
-        return 0.0, 0.0
-    inputs = np.column_stack([np.concatenate([bad, good]), np.ones(len(bad) + len(good))])
+        return curve
     targets = np.repeat([1 / (len(bad) + 2), 1 - 1 / (len(good) + 2)], [len(bad), len(good)])
 
     def loss(curve: np.ndarray) -> float:
         logits = inputs @ curve
         return np.sum(np.logaddexp(0, logits) - targets * logits)
 
-    curve = np.zeros(2)
     for _ in range(50):
         fitted = sigmoid(inputs @ curve)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + 1e-9 * np.eye(2)
+        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + 1e-9 * np.eye(3)
         step = np.linalg.solve(curvature, inputs.T @ (targets - fitted))
         curve = min((curve + step * share for share in (0, 1, 0.5, 0.1, 0.01)), key=loss)
-    return float(curve[0]), float(curve[1]) - math.log(len(good) / len(bad))
+    return curve - [0, 0, math.log(len(good) / len(bad))]
