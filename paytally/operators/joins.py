@@ -18,9 +18,11 @@ def skew_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An equi-join whose hot keys in ``rows`` are split over many tasks. Null matches nothing."""
-    digest = F.xxhash64(*on)
-    rows, other = rows.withColumn("key_hash", digest), other.withColumn("key_hash", digest)
-    return rows.join(other, ["key_hash", *on], how).drop("key_hash")
+    name, digest = "key_hash", F.xxhash64(*on)
+    while name in (column.lower() for column in rows.columns):
+        name += "_"
+    rows, other = rows.withColumn(name, digest), other.withColumn(name, digest)
+    return rows.join(other, [name, *on], how).drop(name)
 
 
 def filter_by_key(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
