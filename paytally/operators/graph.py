@@ -8,6 +8,8 @@ connected component analysis", 2020).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,23 +17,24 @@ from paytally.operators.joins import skew_join
 from paytally.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_edges: int = 0
+) -> DataFrame:
     """Label each ``node`` that has an edge with a ``component``, which is one of its nodes.
 
     ``edges`` has the columns ``node`` and ``neighbour``. Direction doesn't matter, and edges from a
-    node to itself are ignored.
+    node to itself are ignored. Once no more than ``finish_edges`` are left, ``finish`` labels their
+    nodes in place of the last passes, which cost several jobs each however small they are.
     """
     edges = _distinct_edges(edges)
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
+    while edges.count() > finish_edges:
         merge = _choose_merges(edges, seed=len(merges))
         merges.append(merge)
         edges = _distinct_edges(_follow(_follow(edges, "node", merge), "neighbour", merge))
-    if not merges:
-        return edges.selectExpr("node", "node AS component")
 
     # Going backwards, each join is only as large as the pass it belongs to.
-    labels = merges.pop()
+    labels = (finish(edges) if finish else edges).toDF("source", "target")
     for merge in reversed(merges):
         labels = _follow(merge, "target", labels)
     return labels.selectExpr("source AS node", "target AS component")
