@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from paytally.llm.batches import annotate, sql_type
+from paytally.llm.components import connect
 from paytally.llm.shingles import PROFILE, Shingling, answer
-from paytally.operators.graph import connected_components
 from paytally.operators.joins import skew_join
 from paytally.session import settings
 from paytally.sources.scratch import materialize
@@ -38,6 +38,8 @@ THRESHOLD = 0.8
 FRAGMENTS = 8
 BLOCK_BYTES = 8 * 2**20
 TILE_DOCUMENTS = 1024
+# A set first tries this many of its likeliest partners in a tile, and the rest only if still apart.
+FIRST_PARTNERS = 4
 
 
 class JaccardJoin:
@@ -83,19 +85,19 @@ class JaccardJoin:
         Near copies have quadratically many links. :meth:`components` does without most of them.
         """
         apart = self._members.selectExpr("id AS node", "id AS component").limit(0)
-        pairs = self._leader_pairs().union(self._open_pairs(apart, only_best=False))
+        pairs = self._leader_pairs().union(self._open_pairs(apart, None).drop("more"))
         return self._links(pairs.distinct())
 
     def components(self) -> DataFrame:
         """:meth:`members` with ``component_id``: the smallest id that links lead to, or its own."""
-        components = _connect(self._links(self._leader_pairs()))
+        components = connect(self._links(self._leader_pairs()))
         # The first pass joins up near copies that miss their leader, so the second needn't pair them.
-        for only_best in (True, False):
-            pairs = self._open_pairs(components, only_best)
-            if pairs.isEmpty():
+        for partners in (FIRST_PARTNERS, None):
+            pairs = self._open_pairs(components, partners)
+            if not pairs.isEmpty() and not (links := self._links(pairs)).isEmpty():
+                components = connect(links.select("left_id", "right_id").union(components))
+            if pairs.filter("more").isEmpty():
                 break
-            if not (links := self._links(pairs)).isEmpty():
-                components = _connect(links.select("left_id", "right_id").union(components))
 
         smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
         labels = skew_join(components, smallest, ["component"]).select("node", "smallest")
@@ -123,8 +125,8 @@ class JaccardJoin:
 
     def _find_followers(self) -> DataFrame:
         """Each set's leaders. Of two linked sets, one leads the other or both follow the same one."""
-        distinct = self._members.filter("id = representative").select("id")
-        sets = self._linkable.select("id", "size", "typicality", "prefix").join(distinct, "id", "left_semi")
+        first = F.min(F.struct("id", "size", "typicality", "prefix")).alias("first")
+        sets = self._linkable.groupBy("digest").agg(first).select("first.*")
         postings = sets.select("id", "size", "typicality", F.explode("prefix").alias("ngram"))
         leaders = (
             postings.groupBy("ngram")
@@ -137,13 +139,14 @@ class JaccardJoin:
 
     def _leader_pairs(self) -> DataFrame:
         fitting = self._shingling.reaches(F.least("size", "leader_size"), F.expr("size + leader_size"))
-        return _ordered(self._followers.filter(fitting), "leader", "id")
+        return self._followers.filter(fitting).select(*_in_order("leader", "id"))
 
-    def _open_pairs(self, components: DataFrame, only_best: bool) -> DataFrame:
+    def _open_pairs(self, components: DataFrame, partners: int | None) -> DataFrame:
         """Possible links among the followers of one leader that would join two components.
 
         At least one end of such a link is *loose*, that is, outside the leader's component. So a
         tile has a block of loose followers on its asking side and a block of all on the other.
+        ``more`` says that a set had further candidates beyond its ``partners``.
         """
         placed = _place(_place(self._followers, "id", components, "component"), "leader", components, "home")
         placed = materialize(placed.selectExpr("leader", "id", "size", "component", "component <> home AS loose"))
@@ -179,10 +182,11 @@ class JaccardJoin:
         shingling, id_type = self._shingling, sql_type(placed, "id")
 
         def search(column: pa.Array) -> list[list]:
-            return [[shingling.candidates(tile.as_py(), only_best) for tile in column]]
+            return [[shingling.candidates(tile.as_py(), partners) for tile in column]]
 
-        found = annotate(tiles, ["tile"], search, f"tile array<struct<one: {id_type}, other: {id_type}>>")
-        return _ordered(found.select(F.inline("tile")), "one", "other")
+        pair = f"struct<one: {id_type}, other: {id_type}, more: boolean>"
+        found = annotate(tiles, ["tile"], search, f"tile array<{pair}>").select(F.inline("tile"))
+        return materialize(found.groupBy(*_in_order("one", "other")).agg(F.max("more").alias("more")))
 
 
 def drop_near_duplicates(
@@ -228,15 +232,11 @@ def _members(profiles: DataFrame) -> DataFrame:
     sets = profiles.select("id", "size", "digest")
     first = sets.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     members = skew_join(sets, first.filter("copies > 1"), ["digest"], "left")
-    return materialize(members.select("id", "size", F.coalesce("first", "id").alias("representative")))
+    return members.select("id", "size", F.coalesce("first", "id").alias("representative"))
 
 
-def _ordered(pairs: DataFrame, *ends: str) -> DataFrame:
-    return materialize(pairs.select(F.least(*ends), F.greatest(*ends)).toDF("left_id", "right_id").distinct())
-
-
-def _connect(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links.selectExpr("left_id AS node", "right_id AS neighbour")))
+def _in_order(*ends: str) -> tuple[Column, Column]:
+    return F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id")
 
 
 def _place(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:

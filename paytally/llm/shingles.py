@@ -110,10 +110,11 @@ class Shingling:
             "segments": np.split(shared.view(np.int64), _cut(shared, self.fragments)[1:-1]),
         }
 
-    def candidates(self, tile: list[dict], only_best: bool) -> list[tuple]:
+    def candidates(self, tile: list[dict], partners: int | None) -> list[tuple]:
         """The pairs of a tile's two sides, from different components, that signatures can't rule out.
 
-        With ``only_best``, each document on the asking side names just its likeliest partner.
+        Each document on the asking side names its likeliest ``partners``, or all, and whether it has
+        more than those.
         """
         column = {name: np.array([doc[name] for doc in tile]) for name in tile[0] if name != "signature"}
         ids, sizes, private = column["id"], column["size"], column["private"]
@@ -131,11 +132,11 @@ class Shingling:
                 both = sizes[one] + sizes[others]
                 overlap = (both - private[one] - private[others] - flipped) // 2
                 open_ = self.reaches(overlap, both) & (column["component"][others] != column["component"][one])
-                if only_best:
-                    open_ &= np.arange(len(others)) == np.where(open_, overlap / both, 0).argmax()
-                else:
+                if partners is None:
                     open_ &= ~column["loose"][others] | (ids[one] < ids[others])
-                pairs += [(tile[one]["id"], tile[other]["id"]) for other in others[open_]]
+                found = others[open_][np.argsort(-(overlap / both)[open_], kind="stable")]
+                more = len(found[:partners]) < len(found)
+                pairs += [(tile[one]["id"], tile[other]["id"], more) for other in found[:partners]]
         return pairs
 
 
