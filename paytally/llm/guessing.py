@@ -17,7 +17,7 @@ COMMON_WORDS = """
     password admin secret test changeme example default root user guest token key pass login welcome
     none null true false required optional string value your my here new old the change me dummy
     sample placeholder redacted hidden empty todo api letmein iloveyou master hello love dragon monkey
-    football baseball sunshine princess shadow summer winter spring autumn
+    qwerty football baseball sunshine princess shadow summer winter spring autumn
 """.split()
 
 # A US keyboard, without and with the shift key. Each row starts half a key right of the one above.

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +59,6 @@ class QualityModel:
         curve[-1] += math.log(good_share / (1 - good_share))
         return cls(*dictionaries, level, tuple(curve.tolist()))
 
-    @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         return [
             zstandard.ZstdCompressor(
@@ -74,11 +72,11 @@ class QualityModel:
 
     def measure(self, texts: list[bytes]) -> np.ndarray:
         """For each text: its normalised difference, its log compression ratio and a constant 1."""
-        measures = np.ones((len(texts), 3))
+        measures, compressors = np.ones((len(texts), 3)), self._compressors()
         for row, text in zip(measures, texts):
             size = max(len(text), 1)
             blocks = [text[start : start + BLOCK_BYTES] for start in range(0, size, BLOCK_BYTES)]
-            bad, good = (sum(map(len, map(each.compress, blocks))) for each in self._compressors)
+            bad, good = (sum(map(len, map(each.compress, blocks))) for each in compressors)
             row[:2] = (bad - good) / (bad + good), math.log((bad + good) / (2 * size))
         return measures
 

@@ -123,3 +123,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         "secrets",
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        benchmark_contamination,
+        nearest_neighbours,
+        toxicity_scores,
+        quality_scores,
+        near_duplicate_groups,
+        document_languages,
+        chat_perspectives,
+        documents_without_boilerplate,
+        document_tokens,
+        document_secrets,
+    )
+}
