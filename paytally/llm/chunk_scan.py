@@ -19,7 +19,9 @@ from paytally.llm.arrays import packed, raw_bytes, strings
 from paytally.llm.batches import slices
 from paytally.llm.lattice import NO_PIECE, SPACE_MARK, Lattice, Steps
 
-_MAX_REMEMBERED_WORDS = 2**19
+# The words that a task meets first are kept solved. The most frequent ones are among them.
+_REMEMBERED_WORDS = 2**17
+_REMEMBERED_BYTES = 2**22
 _LATTICE_BYTES = 2**16
 
 
@@ -36,9 +38,6 @@ class Encoder:
 
     def __init__(self, model: bytes) -> None:
         self._model = model
-        self._forget()
-
-    def _forget(self) -> None:
         self._words, self._paths = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     @cached_property
@@ -60,13 +59,11 @@ class Encoder:
         breaks = self._lattice.breaks(data)
         breaks[bounds] = True
         cuts = np.flatnonzero(breaks)
-        if len(self._words) > _MAX_REMEMBERED_WORDS or self._words.nbytes > 2**24:
-            self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, packed(data, cuts)]).dictionary_encode()
+        known = np.count_nonzero(raw_bytes(self._words[:_REMEMBERED_WORDS])[1][1:] < _REMEMBERED_BYTES)
+        coded = pa.concat_arrays([self._words[:known], packed(data, cuts)]).dictionary_encode()
         self._words, new = coded.dictionary, coded.dictionary[known:]
         solved = [self._lattice.best_paths(new[cut]) for cut in slices(new, _LATTICE_BYTES)]
-        self._paths = pa.concat_arrays([self._paths, *solved])
+        self._paths = pa.concat_arrays([self._paths[:known], *solved])
         paths = self._paths.take(coded.indices[known:])
         return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, bounds)), paths.values)
 

@@ -28,7 +28,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_BYTES = 32 * 2**10
 
 # Larger than usual, because each slice looks through all the words that its task has solved.
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 3 * 2**19
 
 
 def load_model(path: str | None = None) -> bytes:
@@ -37,36 +37,48 @@ def load_model(path: str | None = None) -> bytes:
 
 
 def encode(
-    docs: DataFrame, model: bytes, chunk_bytes: int = CHUNK_BYTES, text_column: str = "text"
+    docs: DataFrame,
+    model: bytes,
+    verify: bool = False,
+    chunk_bytes: int = CHUNK_BYTES,
+    text_column: str = "text",
 ) -> DataFrame:
-    """Add the ``token_ids`` of each whole text, without marks for its beginning and end.
+    """Add the ``token_ids`` of each whole text, without marks for its ends, and their ``n_tokens``.
 
-    A null text has null ids and an empty one has none. The chunk size decides only how the work is
-    spread, except that a unigram model may choose otherwise among equally good encodings. Copies of
-    a giant text are encoded once.
+    With ``verify``, the ids are decoded on the spot, and ``round_trip`` says whether that gives
+    exactly the text. A null text has null ids, which count as 0, and an empty one has none. The
+    chunk size decides only how the work is spread, except that a unigram model may choose otherwise
+    among equally good encodings. Copies of a giant text are encoded once.
     """
-    encoder = Encoder(model)
+    encoder, decoder = Encoder(model), _Decoder(model)
     text = F.col(text_column).cast("string")
     is_giant = F.coalesce(F.octet_length(text) > chunk_bytes, F.lit(False))
 
-    def whole(texts: pa.Array) -> list[pa.Array]:
+    def comes_back(texts: pa.Array, ids: pa.Array) -> list[list[bool]]:
+        return [[(back or "") == text for back, text in zip(*decoder(ids), strings(texts))]]
+
+    def whole(texts: pa.Array) -> list:
         paths = encoder.trace(pa.array(encoder.normalize(texts), pa.binary()))
-        return [pa.ListArray.from_arrays(paths.offsets, paths.values, mask=texts.is_null())]
+        ids = pa.ListArray.from_arrays(paths.offsets, paths.values, mask=texts.is_null())
+        return [ids, *comes_back(texts, ids)] if verify else [ids]
 
-    short = annotate(docs.filter(~is_giant), [text_column], whole, "token_ids array<int>", _SLICE_BYTES)
+    added = "token_ids array<int>, round_trip boolean" if verify else "token_ids array<int>"
+    short = annotate(docs.filter(~is_giant), [text_column], whole, added, _SLICE_BYTES)
     digest = unused_name(docs, "digest")
     giants = docs.filter(is_giant).withColumn(digest, F.unhex(F.sha2(text, 256)))
     scanned = _scan(giants.select(digest, text).toDF("digest", "text"), encoder, chunk_bytes)
     long = skew_join(giants.drop("token_ids"), scanned.toDF(digest, "token_ids"), [digest])
+    if verify:
+        long = annotate(long, [text_column, "token_ids"], comes_back, "round_trip boolean")
     encoded = short.unionByName(long.drop(digest))
 
     processor = SentencePieceProcessor(model_proto=model)
-    if processor.is_byte(processor.piece_to_id("<0x00>")):
-        return encoded
-    # A model without pieces for bytes has one unknown piece for a whole run of unknown characters.
-    unknown = processor.unk_id()
-    repeats = lambda id_, place: (id_ == unknown) & F.get("token_ids", place - 1).eqNullSafe(unknown)
-    return encoded.withColumn("token_ids", F.filter("token_ids", lambda id_, at: ~repeats(id_, at)))
+    ids, unknown = F.col("token_ids"), processor.unk_id()
+    if not processor.is_byte(processor.piece_to_id("<0x00>")):
+        # Without pieces for bytes, one unknown piece stands for a whole run of unknown characters.
+        once = F.filter(ids, lambda id_, at: (id_ != unknown) | ~F.get(ids, at - 1).eqNullSafe(id_))
+        encoded = encoded.withColumn("token_ids", once)
+    return encoded.withColumn("n_tokens", F.coalesce(F.array_size(ids), F.lit(0)).cast("long"))
 
 
 def decode(
@@ -81,18 +93,6 @@ def decode(
     return annotate(rows, [ids_column], _Decoder(model), f"`{text_column}` string")
 
 
-def encode_and_verify(docs: DataFrame, model: bytes, text_column: str = "text") -> DataFrame:
-    """:func:`encode`, adding ``n_tokens`` and ``round_trip``: whether the ids decode to the text.
-
-    A null text has 0 tokens and comes back as null.
-    """
-    decoded = unused_name(docs, "decoded")
-    both = decode(encode(docs, model, text_column=text_column), model, text_column=decoded)
-    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
-    round_trip = F.col(decoded).eqNullSafe(F.col(text_column))
-    return both.withColumns({"n_tokens": n_tokens, "round_trip": round_trip}).drop(decoded)
-
-
 def _scan(texts: DataFrame, encoder: Encoder, chunk_bytes: int) -> DataFrame:
     """The ``token_ids`` of each distinct ``digest`` and ``text``, by way of its chunks."""
 

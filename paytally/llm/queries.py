@@ -102,7 +102,8 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to exactly its text."""
-    return pieces.encode_and_verify(_texts(spark, data_dir), pieces.load_model(model_path)).drop("text")
+    model = pieces.load_model(model_path)
+    return pieces.encode(_texts(spark, data_dir), model, verify=True).drop("text")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from paytally.llm.chunk_scan import Encoder, best_states, max_plus
-from paytally.llm.pieces import decode, encode, encode_and_verify, load_model
+from paytally.llm.pieces import decode, encode, load_model
 from tests.llm.corpus import assert_kept, column, documents, prose, table
 
 UNBROKEN = ["a" * 1501, "=" * 700, " " * 500, "ACGT" * 200, "ininterer" * 90, "─" * 300]
@@ -84,7 +84,7 @@ def test_a_unigram_model_gets_its_most_likely_encoding(spark):
 
 def test_the_round_trip_is_verified_for_a_text_of_any_length(spark, model, library):
     texts = [prose(0, 150_000), "a▁b", None]
-    rows = sorted(encode_and_verify(documents(spark, texts, "decoded"), model).collect())
+    rows = sorted(encode(documents(spark, texts, "decoded", "round_trip"), model, verify=True).collect())
     assert rows[0].token_ids == library.encode(texts[0])
     assert [(row.n_tokens > 0, row.round_trip) for row in rows] == [(1, 1), (1, 0), (0, 1)]
     assert_kept(rows, "decoded")
@@ -95,4 +95,4 @@ def test_odd_ids_and_empty_tables(spark, model, library):
     lists = [[library.bos_id(), word, library.eos_id()], [word, -1, None, 10**6], [half_a_character], []]
     rows = table(spark, "doc_id long, token_ids array<int>", enumerate(lists))
     assert column(decode(rows, model), "decoded") == ["word", "word" + " ⁇ " * 3, "�", ""]
-    assert encode_and_verify(documents(spark, []), model).collect() == []
+    assert encode(documents(spark, []), model, verify=True).collect() == []
