@@ -13,7 +13,7 @@ from paytally.llm.batches import unused_name
 from paytally.llm.boilerplate import remove_boilerplate
 from paytally.llm.decontamination import decontaminate
 from paytally.llm.jaccard import drop_near_duplicates
-from paytally.llm.pieces import encode_and_verify, load_model
+from paytally.llm.pieces import encode, load_model
 from paytally.llm.quality import fit_quality, keep_good
 from paytally.llm.queries import read_table
 from paytally.sources.scratch import materialize
@@ -47,7 +47,7 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, and say whether they decode to it exactly."""
-    return encode_and_verify(docs, load_model()).drop("text")
+    return encode(docs, load_model(), verify=True).drop("text")
 
 
 STAGES = [
