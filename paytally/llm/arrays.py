@@ -51,7 +51,8 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings. Null is empty, and broken UTF-8 is replaced."""
-    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).fill_null(b"").tolist()]
+    contents = texts.cast(pa.binary()).fill_null(b"").tolist()
+    return [content.decode(errors="replace") for content in contents]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ _BATCH_BYTES = 4 * 2**20
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send texts to Python a few megabytes at a time, unless the session says otherwise."""
+    """Have Spark send texts to Python a few megabytes at a time, unless the session has a limit."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
@@ -98,7 +98,8 @@ def summed(tables: Iterator[pa.Table], max_rows: int = 2**20) -> Iterator[pa.Rec
 
     def total(parts: list[pa.Table]) -> list[pa.RecordBatch]:
         keys = [name for name in parts[0].column_names if name != "count"]
-        sums = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+        groups = pa.concat_tables(parts).group_by(keys, use_threads=False)
+        sums = groups.aggregate([("count", "sum")])
         return sums.rename_columns({"count_sum": "count"}).to_batches(2**16)
 
     held, rows = [], 0

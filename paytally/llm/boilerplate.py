@@ -33,7 +33,7 @@ def remove_boilerplate(
     text_column: str = "text",
     count_column: str = "n_removed",
 ) -> DataFrame:
-    """Drop the lines that are on more than ``max_ratio`` of their site's pages, and on ``min_pages``.
+    """Drop each line that is on over ``max_ratio`` of its site's pages, and on ``min_pages``.
 
     Replaces the text by its other lines, in order, and adds the number of lines removed. Lines end
     at a line feed, and compare without the spaces, tabs and carriage returns around them. A line
@@ -56,7 +56,9 @@ def remove_boilerplate(
         )
     )
     counted = pages.select("site", "lines")
-    common = _common_lines(counted.distinct() if count_copies_once else counted, max_ratio, min_pages)
+    common = _common_lines(
+        counted.distinct() if count_copies_once else counted, max_ratio, min_pages
+    )
 
     key, removed = unused_name(docs, "page"), unused_name(docs, "removed")
     each_line = pages.select("page", "site", F.posexplode("lines").alias("position", "line"))
@@ -90,7 +92,8 @@ def _common_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFra
         .filter(F.col("count") >= min_pages)
     )
     ratios = skew_join(counts, totals, ["site"])
-    return materialize(ratios.filter(F.col("count") / F.col("total") > max_ratio).select("site", "line"))
+    common = ratios.filter(F.col("count") / F.col("total") > max_ratio)
+    return materialize(common.select("site", "line"))
 
 
 def _without(lines: Column, positions: Column) -> Column:
@@ -98,7 +101,8 @@ def _without(lines: Column, positions: Column) -> Column:
 
     def stretches(all_lines: Column) -> Column:
         before, after = F.array_prepend(positions, -1), F.array_append(positions, F.size(all_lines))
-        return F.flatten(F.zip_with(before, after, lambda a, b: F.slice(all_lines, a + 2, b - a - 1)))
+        between = F.zip_with(before, after, lambda a, b: F.slice(all_lines, a + 2, b - a - 1))
+        return F.flatten(between)
 
     # Passing the lines through a function of their own has the text split only once.
     return F.array_join(F.transform(F.array(lines), stretches)[0], "\n")

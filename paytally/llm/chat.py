@@ -67,7 +67,8 @@ def rotate_perspectives(
     perspective = F.explode(speakers).alias("perspective")
     # Someone who is silent in one part of a long conversation still hears it.
     participants = long.select("conversation", perspective).distinct()
-    views = short.select("*", perspective).unionByName(skew_join(long, participants, ["conversation"]))
+    long_views = skew_join(long, participants, ["conversation"])
+    views = short.select("*", perspective).unionByName(long_views)
 
     return (
         views.withColumn("messages", F.transform("turns", _message))
@@ -97,7 +98,9 @@ def _message(turn: Column) -> Column:
 
 def _render(message: Column) -> Column:
     header = F.concat_ws(" name=", message["role"], message["name"])
-    return F.concat(F.lit(TURN_START), header, F.lit("\n"), message["content"], F.lit(f"{TURN_END}\n"))
+    return F.concat(
+        F.lit(TURN_START), header, F.lit("\n"), message["content"], F.lit(f"{TURN_END}\n")
+    )
 
 
 def _loss_spans(messages: Column, rendered: Column) -> Column:
@@ -111,7 +114,8 @@ def _loss_spans(messages: Column, rendered: Column) -> Column:
         span = F.struct((length - 1 - turn["trained"]).alias("start"), (length - 1).alias("end"))
         spans = F.when(F.isnull(turn["trained"]), done["spans"])
         return F.struct(
-            length.alias("length"), spans.otherwise(F.array_append(done["spans"], span)).alias("spans")
+            length.alias("length"),
+            spans.otherwise(F.array_append(done["spans"], span)).alias("spans"),
         )
 
     nothing = F.struct(F.lit(0), F.array()).cast(

@@ -26,7 +26,7 @@ _LATTICE_BYTES = 2**16
 
 
 class Chunk(NamedTuple):
-    """The bytes from ``start`` up to ``end`` of a window, whose margins show the pieces at the cuts."""
+    """The bytes from ``start`` up to ``end`` of a window, whose margins show the cut pieces."""
 
     window: bytes
     start: int
@@ -59,16 +59,18 @@ class Encoder:
         breaks = self._lattice.breaks(data)
         breaks[bounds] = True
         cuts = np.flatnonzero(breaks)
-        known = np.count_nonzero(raw_bytes(self._words[:_REMEMBERED_WORDS])[1][1:] < _REMEMBERED_BYTES)
+        _, word_bounds = raw_bytes(self._words[:_REMEMBERED_WORDS])
+        known = np.count_nonzero(word_bounds[1:] < _REMEMBERED_BYTES)
         coded = pa.concat_arrays([self._words[:known], packed(data, cuts)]).dictionary_encode()
         self._words, new = coded.dictionary, coded.dictionary[known:]
         solved = [self._lattice.best_paths(new[cut]) for cut in slices(new, _LATTICE_BYTES)]
         self._paths = pa.concat_arrays([self._paths[:known], *solved])
         paths = self._paths.take(coded.indices[known:])
-        return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, bounds)), paths.values)
+        first_words = np.searchsorted(cuts, bounds)
+        return pa.ListArray.from_arrays(paths.offsets.take(first_words), paths.values)
 
     def split(self, text: bytes, chunk_bytes: int) -> Iterator[Chunk]:
-        """Cut a normalised text into equal chunks of at most about ``chunk_bytes``, wherever that is."""
+        """Cut a normalised text into equal chunks of at most about ``chunk_bytes``, at any byte."""
         # Wide enough for any piece at a cut, and for a character that the window itself cuts.
         margin = self._lattice.longest_piece + 4
         count = max(min(-(-len(text) // chunk_bytes), len(text) // (2 * margin)), 1)
@@ -78,7 +80,7 @@ class Encoder:
             yield Chunk(text[left : end + margin], start - left, end - left)
 
     def transfer(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-        """A chunk's matrix, up to a constant, and how far each state at its end overhangs the cut."""
+        """A chunk's matrix, up to a constant, and how far each final state overhangs the cut."""
         data, start, end = np.frombuffer(chunk.window, np.uint8), chunk.start, chunk.end
         if start == end:
             return np.zeros((1, 1)), np.zeros(1, int)

@@ -26,7 +26,7 @@ def connect(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame
 
 
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hang each root below the lowest root next to it and flatten the trees, until no edge joins two."""
+    """Hang each root below its lowest neighbour and flatten the trees, until no edge joins two."""
     if not (held := list(batches)):
         return
     coded = pa.concat_arrays([batch[end] for end in (0, 1) for batch in held]).dictionary_encode()

@@ -118,7 +118,8 @@ def train(negative: Sequence[bytes], positive: Sequence[bytes], design: Design)
 
         gradients = (at_filters, at_peaks.sum(axis=0), errors @ hidden, errors.sum(), at_embeddings)
         parts = [slice(None)] * len(dense) + [touched]
-        for values, seen, part, gradient in zip((*dense, network.embeddings), squares, parts, gradients):
+        parameters = (*dense, network.embeddings)
+        for values, seen, part, gradient in zip(parameters, squares, parts, gradients):
             seen[part] += gradient**2
             values[part] -= design.learning_rate * gradient / np.sqrt(seen[part])
     return network
@@ -126,16 +127,20 @@ def train(negative: Sequence[bytes], positive: Sequence[bytes], design: Design)
 
 def _hash_words(texts: pa.Array, design: Design) -> list[np.ndarray]:
     """For each text, the buckets of its words: one row for each kind of stem."""
-    words = Words.split(pa.array([text.lower() for text in strings(texts)], pa.string()), ALPHANUMERIC)
+    lowered = pa.array([text.lower() for text in strings(texts)], pa.string())
+    words = Words.split(lowered, ALPHANUMERIC)
     hashes = np.array([mix(words.hashes(stem) + kind) for kind, stem in enumerate(_STEMS)])
     buckets = (hashes >> (64 - design.hash_bits)).astype(np.int32)
     return np.split(buckets, words.bounds[1:-1], axis=1)
 
 
 def _initial(
-    negative: list[np.ndarray], positive: list[np.ndarray], design: Design, random: np.random.Generator
+    negative: list[np.ndarray],
+    positive: list[np.ndarray],
+    design: Design,
+    random: np.random.Generator,
 ) -> Network:
-    """Random weights, except that the first dimension says how surely a bucket marks positive texts.
+    """Random weights, but the first dimension says how surely a bucket marks positive texts.
 
     Max pooling trains only the words that win it. Without this start, the few telling words of a
     long text would seldom do so.

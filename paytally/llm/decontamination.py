@@ -71,7 +71,8 @@ def decontaminate(
     if remove not in ("documents", "spans"):
         raise ValueError(f"can remove 'documents' or 'spans', not {remove!r}")
     names = [unused_name(docs, name) for name in _FINDINGS]
-    found, spans = _scan(docs, benchmark, window, text_column, max_broadcast_bytes, names), names[-1]
+    spans = names[-1]
+    found = _scan(docs, benchmark, window, text_column, max_broadcast_bytes, names)
     if remove == "documents":
         return found.filter(F.size(spans) == 0).drop(*names)
     rest = unused_name(found, "rest")
@@ -89,7 +90,7 @@ def _scan(
 ) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
-    items = benchmark.select("item_id", F.col("text").cast("string")).filter("text <> ''").distinct()
+    items = benchmark.selectExpr("item_id", "string(text) AS text").filter("text <> ''").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     count = math.ceil(size / max_broadcast_bytes)
     ids = f"array<{sql_type(items, 'item_id')}>"
@@ -189,7 +190,9 @@ class WindowSet:
         hit, item_ids = self._match(words)
         if earlier is not None:
             offset = np.repeat(words.bounds[:-1], earlier.value_lengths().fill_null(0))
-            hit |= covered(len(hit), *(offset + end.to_numpy() for end in earlier.flatten().flatten()))
+            runs = earlier.flatten()
+            starts, ends = (offset + runs.field(name).to_numpy() for name in ("start", "end"))
+            hit |= covered(len(hit), starts, ends)
         text, first, last = _runs(words, hit)
         n_hit = np.bincount(text, last + 1 - first, len(texts)).astype(np.int64)
 
@@ -213,7 +216,8 @@ class WindowSet:
             starts, found = windows.candidates(word_hashes)
             text = words.text_of(starts)
             real = starts + windows.length <= words.bounds[text + 1]
-            real &= _same_words(words, starts, self.words, windows.first_words[found], windows.length)
+            theirs = windows.first_words[found]
+            real &= _same_words(words, starts, self.words, theirs, windows.length)
             hit |= covered(len(hit), starts[real], starts[real] + windows.length)
             text, found = np.divmod(np.unique(text[real] << 32 | found[real]), 2**32)
             low = windows.item_bounds[found]

@@ -16,8 +16,8 @@ from typing import NamedTuple
 COMMON_WORDS = """
     password admin secret test changeme example default root user guest token key pass login welcome
     none null true false required optional string value your my here new old the change me dummy
-    sample placeholder redacted hidden empty todo api letmein iloveyou master hello love dragon monkey
-    qwerty football baseball sunshine princess shadow summer winter spring autumn
+    sample placeholder redacted hidden empty todo api letmein iloveyou master hello love dragon
+    monkey qwerty football baseball sunshine princess shadow summer winter spring autumn
 """.split()
 
 # A US keyboard, without and with the shift key. Each row starts half a key right of the one above.
@@ -39,7 +39,7 @@ _ORDERS = ((_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR), (_YEAR, _MONTH, _DAY))
 # Each way to write a date, with the number of dates that can be written so.
 _DATES = [
     (re.compile(_YEAR), 200),
-    (re.compile("|".join("".join(order).replace("(?:19|20)", "") for order in _ORDERS)), 3 * 36_600),
+    (re.compile("|".join(map("".join, _ORDERS)).replace(_YEAR, "[0-9][0-9]")), 3 * 36_600),
     (re.compile("|".join("".join(order) for order in _ORDERS)), 3 * 73_200),
     (re.compile("|".join("[-/._]".join(order) for order in _ORDERS)), 12 * 73_200),
 ]
@@ -86,7 +86,8 @@ class Guesser:
             earlier, running = running, {}
             for run, (first_bits, onward_bits) in run_costs(value, at).items():
                 total, start = earlier.get(run, (inf, at))
-                running[run] = total, start = min((total + onward_bits, start), (opened + first_bits, at))
+                total, start = min((total + onward_bits, start), (opened + first_bits, at))
+                running[run] = total, start
                 offer(run[0], start, at + 1, total)
 
         segments, end = [], len(value)

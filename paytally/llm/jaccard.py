@@ -1,15 +1,15 @@
 """The Jaccard join of word n-gram sets, by vertical partitioning (after Rong and others, 2017).
 
 All n-grams are in one global order, that of their 64-bit hashes. The order is cut into fragments,
-and every set into one segment for each. A pair's overlap is counted in each fragment separately, and
-the partial overlaps are summed. Nothing is sampled or estimated.
+and every set into one segment for each. A pair's overlap is counted in each fragment separately,
+and the partial overlaps are summed. Nothing is sampled or estimated.
 
 Filters that lose no link keep the pairs few, and no step handles a whole group of copies:
 
 1. Equal sets collapse into one, whose smallest id is their *representative*.
 2. Frequencies are counted range by range of the same order. A set with too many n-grams of its own
    has no link and drops out, as most do.
-3. Linked sets share one of their rarest n-grams. The most typical set that has it is their *leader*.
+3. Linked sets share one of their rarest n-grams. The most typical set with it is their *leader*.
 4. Each set is first compared with its leaders alone. That settles a group of near copies in linear
    time, however large it is.
 5. Sets that are still apart from a leader meet the rest of its followers in tiles of bounded size,
@@ -43,15 +43,15 @@ FIRST_PARTNERS = 4
 
 
 class JaccardJoin:
-    """The links among some documents: the pairs whose sets have a similarity of ``threshold`` or more.
+    """The links among documents: the pairs whose sets have a similarity of ``threshold`` or more.
 
     Words are separated by ASCII white space and have A to Z in lower case. A document's set holds
     the distinct runs of ``n`` words of its whole text, or all words as one if there are fewer. A
     null or blank text has an empty set, which is linked with nothing, not even with another.
 
     Rows without an id take no part. Rows with the same id are one document, with the greatest of
-    their texts. Other columns are ignored, and an empty table gives empty results. Creating the join
-    reads the documents and stores their profiles in the shared folder.
+    their texts. Other columns are ignored, and an empty table gives empty results. Creating the
+    join reads the documents and stores their profiles in the shared folder.
     """
 
     def __init__(
@@ -76,11 +76,11 @@ class JaccardJoin:
         self._followers = self._find_followers()
 
     def members(self) -> DataFrame:
-        """Each document's id, ``n_shingles``, and the ``representative_id`` of those with its set."""
+        """Each document's id, its ``n_shingles``, and the ``representative_id`` of its set."""
         return self._members.toDF(self._id_column, "n_shingles", "representative_id")
 
     def pairs(self) -> DataFrame:
-        """Every link between representatives: ``left_id`` < ``right_id``, ``overlap``, ``similarity``.
+        """The links of representatives: ``left_id`` < ``right_id``, ``overlap``, ``similarity``.
 
         Near copies have quadratically many links. :meth:`components` does without most of them.
         """
@@ -91,7 +91,7 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """:meth:`members` with ``component_id``: the smallest id that links lead to, or its own."""
         components = connect(self._links(self._leader_pairs()))
-        # The first pass joins up near copies that miss their leader, so the second needn't pair them.
+        # The first pass joins up near copies that miss their leader, and the second skips them.
         for partners in (FIRST_PARTNERS, None):
             pairs = self._open_pairs(components, partners)
             if not pairs.isEmpty() and not (links := self._links(pairs)).isEmpty():
@@ -101,44 +101,52 @@ class JaccardJoin:
 
         smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
         labels = skew_join(components, smallest, ["component"]).select("node", "smallest")
-        labelled = skew_join(self._members, labels.toDF("representative", "smallest"), ["representative"], "left")
-        result = labelled.select("id", "size", F.coalesce("smallest", "representative"), "representative")
+        labels = labels.withColumnRenamed("node", "representative")
+        labelled = skew_join(self._members, labels, ["representative"], "left")
+        component = F.coalesce("smallest", "representative")
+        result = labelled.select("id", "size", component, "representative")
         return result.toDF(self._id_column, "n_shingles", "component_id", "representative_id")
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Count the pairs' overlaps fragment by fragment, sum them, and keep the linked pairs."""
-        ends = pairs.select("left_id", "right_id", F.explode(F.array("left_id", "right_id")).alias("id"))
+        ends = pairs.selectExpr("left_id", "right_id", "explode(array(left_id, right_id)) AS id")
         segments = skew_join(ends, self._linkable.select("id", "size", "segments"), ["id"]).select(
             "left_id", "right_id", "size", F.posexplode("segments").alias("fragment", "segment")
         )
         both = F.collect_list("segment")
         partial = segments.groupBy("fragment", "left_id", "right_id").agg(
-            F.size(F.array_intersect(both[0], both[1])).alias("overlap"), F.sum("size").alias("sizes")
+            F.size(F.array_intersect(both[0], both[1])).alias("overlap"),
+            F.sum("size").alias("sizes"),
         )
         overlap, sizes = F.col("overlap"), F.col("sizes")
         return materialize(
             partial.groupBy("left_id", "right_id", "sizes")
             .agg(F.sum("overlap").alias("overlap"))
             .filter(self._shingling.reaches(overlap, sizes))
-            .select("left_id", "right_id", overlap, (overlap / (sizes - overlap)).alias("similarity"))
+            .withColumn("similarity", overlap / (sizes - overlap))
+            .drop("sizes")
         )
 
     def _find_followers(self) -> DataFrame:
-        """Each set's leaders. Of two linked sets, one leads the other or both follow the same one."""
+        """Each set's leaders. Of two linked sets, one leads the other or they share a leader."""
         first = F.min(F.struct("id", "size", "typicality", "prefix")).alias("first")
         sets = self._linkable.groupBy("digest").agg(first).select("first.*")
         postings = sets.select("id", "size", "typicality", F.explode("prefix").alias("ngram"))
         leaders = (
             postings.groupBy("ngram")
-            .agg(F.max(F.struct("typicality", "id", "size")).alias("top"), F.count("*").alias("sets"))
+            .agg(
+                F.max(F.struct("typicality", "id", "size")).alias("top"), F.count("*").alias("sets")
+            )
             .filter("sets > 1")
             .selectExpr("ngram", "top.id AS leader", "top.size AS leader_size")
         )
-        followers = skew_join(postings.drop("typicality"), leaders, ["ngram"]).filter("id <> leader")
+        led = skew_join(postings.drop("typicality"), leaders, ["ngram"])
+        followers = led.filter("id <> leader")
         return materialize(followers.drop("ngram").distinct())
 
     def _leader_pairs(self) -> DataFrame:
-        fitting = self._shingling.reaches(F.least("size", "leader_size"), F.expr("size + leader_size"))
+        smaller, both = F.least("size", "leader_size"), F.expr("size + leader_size")
+        fitting = self._shingling.reaches(smaller, both)
         return self._followers.filter(fitting).select(*_in_order("leader", "id"))
 
     def _open_pairs(self, components: DataFrame, partners: int | None) -> DataFrame:
@@ -148,8 +156,9 @@ class JaccardJoin:
         tile has a block of loose followers on its asking side and a block of all on the other.
         ``more`` says that a set had further candidates beyond its ``partners``.
         """
-        placed = _place(_place(self._followers, "id", components, "component"), "leader", components, "home")
-        placed = materialize(placed.selectExpr("leader", "id", "size", "component", "component <> home AS loose"))
+        placed = _place(self._followers.drop("leader_size"), "id", components, "component")
+        placed = _place(placed, "leader", components, "home")
+        placed = materialize(placed.withColumn("loose", F.expr("component <> home")).drop("home"))
 
         def blocks(count: Column) -> Column:
             return F.ceil(count / self._tile_documents)
@@ -158,13 +167,21 @@ class JaccardJoin:
             placed.groupBy("leader")
             .agg(F.count("*").alias("all"), F.count_if("loose").alias("asking"))
             .filter("all > 1 AND asking > 0")
-            .select("leader", blocks(F.col("asking")).alias("rows"), blocks(F.col("all")).alias("columns"))
+            .select(
+                "leader",
+                blocks(F.col("asking")).alias("rows"),
+                blocks(F.col("all")).alias("columns"),
+            )
         )
 
         def spots(own: str, every: str, asks: bool) -> Column:
             def spot(number: Column) -> Column:
                 where = {own: F.pmod(F.xxhash64("id"), F.col(own)), every: number}
-                return F.struct(where["rows"].alias("row"), where["columns"].alias("column"), F.lit(asks).alias("asks"))
+                return F.struct(
+                    where["rows"].alias("row"),
+                    where["columns"].alias("column"),
+                    F.lit(asks).alias("asks"),
+                )
 
             return F.transform(F.sequence(F.lit(0).cast("long"), F.col(every) - 1), spot)
 
@@ -186,7 +203,9 @@ class JaccardJoin:
 
         pair = f"struct<one: {id_type}, other: {id_type}, more: boolean>"
         found = annotate(tiles, ["tile"], search, f"tile array<{pair}>").select(F.inline("tile"))
-        return materialize(found.groupBy(*_in_order("one", "other")).agg(F.max("more").alias("more")))
+        return materialize(
+            found.groupBy(*_in_order("one", "other")).agg(F.max("more").alias("more"))
+        )
 
 
 def drop_near_duplicates(
@@ -201,7 +220,8 @@ def drop_near_duplicates(
     Documents without words and rows without an id all stay. Of rows with one id, one stays.
     """
     join = JaccardJoin(docs.select(id_column, text_column).toDF("doc_id", "text"), n, threshold)
-    surplus = join.components().filter("doc_id <> component_id").select(F.col("doc_id").alias(id_column))
+    later_ones = join.components().filter("doc_id <> component_id")
+    surplus = later_ones.select(F.col("doc_id").alias(id_column))
     named = docs.filter(F.isnotnull(id_column)).join(materialize(surplus), id_column, "left_anti")
     return docs.filter(F.isnull(id_column)).unionByName(named.dropDuplicates([id_column]))
 
@@ -214,9 +234,11 @@ def _profile(texts: DataFrame, shingling: Shingling, block_bytes: int) -> DataFr
     """
     size = texts.agg(F.sum(F.octet_length("text")) + F.count("*")).first()[0] or 1
     count = math.ceil(size / block_bytes)
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count))).repartition(count, "block")
+    number = F.pmod(F.xxhash64("id"), F.lit(count))
+    dealt = texts.withColumn("block", number).repartition(count, "block")
     tallies = dealt.groupBy("block").applyInArrow(
-        lambda block: shingling.tally(block, count), "range long, block long, keys binary, counts binary"
+        lambda block: shingling.tally(block, count),
+        "range long, block long, keys binary, counts binary",
     )
     answers = tallies.groupBy("range").applyInArrow(answer, "range long, block long, levels binary")
     profiles = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
@@ -224,7 +246,8 @@ def _profile(texts: DataFrame, shingling: Shingling, block_bytes: int) -> DataFr
         from_arrow_schema(PROFILE).add("id", texts.schema["id"].dataType),
     )
     # These are by far the largest shuffles of the join, and nothing reads them again.
-    with settings(texts.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+    with settings(texts.sparkSession, cleanup):
         return materialize(profiles)
 
 

@@ -88,7 +88,8 @@ def learn_profiles(
     limit_batches(docs.sparkSession)
     known = docs.select(F.col(language_column).cast("string"), F.col(text_column).cast("string"))
     counts = known.toDF("language", "text").dropna().mapInArrow(
-        lambda batches: summed(_counts_by_language(batches)), "language string, ngram long, count long"
+        lambda batches: summed(_counts_by_language(batches)),
+        "language string, ngram long, count long",
     )
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "ngram"))
     profiles = (
@@ -109,10 +110,11 @@ def learn_profiles(
 def identify_language(
     docs: DataFrame, profiles: LanguageProfiles, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``lang_pred``, the nearest language, and ``score``: 1 less its share of the worst distance.
+    """Add the nearest language, ``lang_pred``, and ``score``: 1 less its relative distance.
 
     Texts of any length are counted whole. Of equally near languages, the alphabetically first wins.
-    A text that is null or has no letter is ``und`` with score 0, as are all if no language is known.
+    A text that is null or has no letter is ``und`` with score 0, as are all if no language is
+    known.
     """
     return annotate(docs, [text_column], profiles, "lang_pred string, score double")
 

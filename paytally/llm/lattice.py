@@ -49,7 +49,7 @@ class _Neighbours:
         self._model = SentencePieceProcessor(model_proto=model + _KEEP_SPACES)
         # Pieces without a spelling never merge. The last entries are those of ``NO_PIECE``.
         self._spellings = [*spellings, ""]
-        self._alone = [[piece] if spelling else [] for piece, spelling in enumerate(self._spellings)]
+        self._alone = [[piece] if text else [] for piece, text in enumerate(self._spellings)]
         self._answers = np.full(_REMEMBERED_PAIRS, -1)
 
     def allowed(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
@@ -77,7 +77,9 @@ class Lattice:
         kinds = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
         special = np.any([is_kind(ids) for is_kind in kinds], axis=0)
         names = processor.id_to_piece(ids)
-        spellings = ["" if odd else name.replace(SPACE_MARK, " ") for name, odd in zip(names, special)]
+        spellings = [
+            "" if odd else name.replace(SPACE_MARK, " ") for name, odd in zip(names, special)
+        ]
         self._scores = np.array(processor.get_score(ids))
         self._scores[special] = self._scores[~special].min() - _UNKNOWN_PENALTY
         self._is_character = np.array([len(spelling) == 1 for spelling in spellings])
@@ -108,7 +110,7 @@ class Lattice:
         return breaks
 
     def steps(self, data: np.ndarray, bounds: np.ndarray) -> Steps:
-        """Every occurrence of a piece in the texts, and a step for each byte of unknown characters."""
+        """Every occurrence of a piece in the texts, and each byte of an unknown character."""
         limits = np.repeat(bounds[1:], np.diff(bounds))
         starts = ends = np.arange(len(data))
         nodes, found = np.zeros(len(data), int), [(starts[:0],) * 3]

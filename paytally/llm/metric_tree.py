@@ -34,7 +34,7 @@ def bulk_load(vectors: np.ndarray, page_size: int) -> pa.Table:
         return np.sqrt(_squared_lengths(points[rows] - point))
 
     def divide(rows: np.ndarray, size: int) -> list[np.ndarray]:
-        """Halve the rows between two distant ones of them, until no part is larger than ``size``."""
+        """Halve the rows between two distant ones, until no part is larger than ``size``."""
         if len(rows) <= size:
             return [rows]
         from_one = distances(rows, points[rows[distances(rows, points[rows[0]]).argmax()]])
@@ -77,8 +77,10 @@ class MetricTree:
         self._longest_squared = _squared_lengths(vectors).max()
         self.products_computed = 0
 
-    def search(self, query: np.ndarray, k: int, excluded: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best entries and their scores, leaving out those whose tie rank is ``excluded``.
+    def search(
+        self, query: np.ndarray, k: int, excluded: int = -1
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best entries and their scores, without those of the ``excluded`` tie rank.
 
         Pages are read in order of the least distance that anything in them can have, until that
         exceeds the distance of the k-th best so far. Each step takes twice as many pages as the
@@ -108,12 +110,14 @@ class MetricTree:
             distances = np.sqrt(np.maximum(base - 2.0 * scores, 0))
             least = distances - self._radii[entries]
             near = least <= reach
-            pushed = (values[routes & near].tolist() for values in (least, self._children[entries], distances))
+            items = (least, self._children[entries], distances)
+            pushed = (values[routes & near].tolist() for values in items)
             for item in zip(*pushed):
                 heapq.heappush(queue, item)
 
             found = ~routes & near & (self._tie_ranks[entries] != excluded)
-            best, best_scores = np.append(best, entries[found]), np.append(best_scores, scores[found])
+            best = np.append(best, entries[found])
+            best_scores = np.append(best_scores, scores[found])
             order = np.lexsort((self._tie_ranks[best], -best_scores))[:k]
             best, best_scores = best[order], best_scores[order]
             if len(best) == k:

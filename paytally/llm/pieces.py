@@ -109,7 +109,8 @@ def _scan(texts: DataFrame, encoder: Encoder, chunk_bytes: int) -> DataFrame:
     def trace(stretches: pa.Array) -> list[pa.Array]:
         return [encoder.trace(stretches)]
 
-    cut = annotate(texts, ["text"], split, "text array<struct<window: binary, start: int, end: int>>")
+    chunk = "struct<window: binary, start: int, end: int>"
+    cut = annotate(texts, ["text"], split, f"text array<{chunk}>")
     chunks = cut.select("digest", F.posexplode("text").alias("number", "chunk"))
     chunks = chunks.select("digest", "number", "chunk.*").dropDuplicates(["digest", "number"])
     added = "matrix array<array<double>>, overhangs array<int>"
@@ -143,7 +144,7 @@ class _Decoder:
 
     @cached_property
     def _surfaces(self) -> tuple[pa.Array, int, str]:
-        """The bytes that each id stands for, the unknown id, and what the model puts before a text."""
+        """The bytes of each id, the unknown id, and what the model puts before a text."""
         processor = SentencePieceProcessor(model_proto=self._model)
 
         def surface(piece: int) -> bytes:
@@ -160,7 +161,9 @@ class _Decoder:
     def __call__(self, lists: pa.Array) -> list[list[str | None]]:
         surfaces, unknown, prefix = self._surfaces
         ids = lists.flatten().fill_null(unknown).to_numpy()
-        data, bounds = raw_bytes(surfaces.take(np.where((0 <= ids) & (ids < len(surfaces)), ids, unknown)))
+        valid = (0 <= ids) & (ids < len(surfaces))
+        data, bounds = raw_bytes(surfaces.take(np.where(valid, ids, unknown)))
         texts = packed(data, bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
         present = lists.is_valid().tolist()
-        return [[t.removeprefix(prefix) if kept else None for t, kept in zip(strings(texts), present)]]
+        decoded = (text.removeprefix(prefix) for text in strings(texts))
+        return [[text if kept else None for text, kept in zip(decoded, present)]]

@@ -95,10 +95,10 @@ def fit_quality(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> QualityModel:
-    """Fit on a sample, within ``bound``, of the documents that ``labels`` marks good (1) or bad (0).
+    """Fit on a sample, within ``bound``, of the documents labelled good (1) or bad (0).
 
-    Null ids, texts and labels are ignored, and copies of a text count once. Without examples of both
-    classes, every text scores the smoothed share of good labels: a half if there are none.
+    Null ids, texts and labels are ignored, and copies of a text count once. Without examples of
+    both classes, every text scores the smoothed share of good labels: a half if there are none.
     """
     bad, good = labelled_sample(docs, labels, label_column, bound, id_column, text_column)
     label = F.col(label_column).cast("int")
@@ -121,7 +121,8 @@ def keep_good(
 ) -> DataFrame:
     """The rows, unchanged, whose :func:`score_quality` is ``min_score`` or more."""
     score = unused_name(docs, "score")
-    return score_quality(docs, model, text_column, score).filter(F.col(score) >= min_score).drop(score)
+    scored = score_quality(docs, model, text_column, score)
+    return scored.filter(F.col(score) >= min_score).drop(score)
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:

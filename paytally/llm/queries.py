@@ -36,7 +36,7 @@ def _held_out(folds: int, fold: int) -> Column:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat ten words of a benchmark item, where, and which items."""
+    """Where each document repeats ten words of a benchmark item, and of which items."""
     benchmark = read_table(spark, data_dir, "benchmark")
     found = decontamination.find_contamination(_texts(spark, data_dir), benchmark)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
@@ -53,7 +53,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vector whose id is divisible by 100, the ten others with the highest inner product."""
+    """The ten highest inner products of each vector whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", search.quantize("embedding").alias("embedding"))
     return search.top_k(search.build_index(vectors), vectors.filter("vec_id % 100 = 0"))
@@ -63,14 +63,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, judged by the default threshold and by that of its language."""
     docs, held_out = _texts(spark, data_dir, "lang"), _held_out(3, 1)
     labels = read_table(spark, data_dir, "labels").filter(~held_out)
-    scored = materialize(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).drop("text"))
+    network = toxicity.fit_toxicity(docs, labels)
+    scored = materialize(toxicity.score_toxicity(docs, network).drop("text"))
     flagged = toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(scored, labels))
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
     return flagged.select("doc_id", held_out, "score", predicted, "threshold", "flagged")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each document is of good quality, and whether that is enough to keep it."""
+    """The probability that each document is good, and whether that is enough to keep it."""
     docs, held_out = _texts(spark, data_dir), _held_out(5, 0)
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").filter(~held_out))
     predicted = (F.col("score") >= quality.MIN_QUALITY).cast("int").alias("predicted")
@@ -78,24 +79,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, linking documents that share nine tenths of their three-word shingles."""
+    """Each document's group, linking those that share nine tenths of their three-word shingles."""
     return jaccard.JaccardJoin(_texts(spark, data_dir), n=3, threshold=0.9).components()
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by profiles learned from two thirds of the documents."""
     docs, held_out = _texts(spark, data_dir, "lang"), _held_out(3, 1)
-    found = language.identify_language(docs.drop("lang"), language.learn_profiles(docs.filter(~held_out)))
+    profiles = language.learn_profiles(docs.filter(~held_out))
+    found = language.identify_language(docs.drop("lang"), profiles)
     return found.select("doc_id", held_out, "lang_pred", "score")
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation as training text with a loss mask, once with every speaker as the assistant."""
+    """Each conversation as training text with a loss mask, once with each speaker as assistant."""
     return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are on more than a hundredth of its source's documents."""
+    """Each document without the lines that are on over a hundredth of its source's documents."""
     cleaned = boilerplate.remove_boilerplate(read_table(spark, data_dir, "documents"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -107,7 +109,7 @@ def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None =
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: those of fixed formats, and other values that are hard to guess."""
+    """The secrets in each document: fixed formats, and other values that are hard to guess."""
     docs = _texts(spark, data_dir)
 
     def of_kinds(*kinds: str) -> Column:

@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, in a forest of M-trees.
 
 Rows are dealt by hash into trees of bounded size, so that even a vector that fills a third of the
-table is spread evenly. Queries go to the trees in bounded blocks. Nothing is broadcast or collected,
-and each tree passes on only ``k`` rows for a query.
+table is spread evenly. Queries go to the trees in bounded blocks. Nothing is broadcast or
+collected, and each tree passes on only ``k`` rows for a query.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ def quantize(vector: Column | str, scale: int = 1024) -> Column:
 
     A vector with a null or non-finite component becomes null.
     """
-    return F.when(_is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+    return F.when(_is_finite(vector), scaled)
 
 
 def build_index(
@@ -54,7 +55,8 @@ def build_index(
         block = block.sort_by("id")
         entries = bulk_load(_matrix(block["vector"]), page_size)
         chosen, entries = block.take(entries["row"]), entries.drop_columns("row")
-        return pa.table(chosen.columns + entries.columns, chosen.column_names + entries.column_names)
+        names = chosen.column_names + entries.column_names
+        return pa.table(chosen.columns + entries.columns, names)
 
     dealt = usable.withColumn("tree", _deal(usable, tree_rows)[0]).repartition("tree").distinct()
     schema = f"{dealt.schema.toDDL()}, page long, child long, radius double, parent_distance double"
@@ -94,7 +96,8 @@ def top_k(
     schema = f"query_id {sql_type(asked, 'id')}, id {sql_type(index, 'id')}"
     trees = index.withColumn("block", each(blocks - 1)).groupBy("tree", "block")
     batches = asked.withColumns({"block": block, "tree": each(last_tree)}).groupBy("tree", "block")
-    found = trees.cogroup(batches).applyInArrow(search, f"{schema}, score {'long' if whole else 'double'}")
+    schema += ", score long" if whole else ", score double"
+    found = trees.cogroup(batches).applyInArrow(search, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = found.select("query_id", rank.alias("rank"), "id", "score").filter(F.col("rank") <= k)
     return ranked.withColumnRenamed("id", id_column)

@@ -66,8 +66,8 @@ class Shingling:
     def tally(self, block: pa.Table, ranges: int) -> pa.Table:
         """How many of a block's documents have each n-gram, in one row for each range of the order.
 
-        Within a range, 32 bits name an n-gram. A clash can only make it seem more common than it is,
-        which costs a little work but no link.
+        Within a range, 32 bits name an n-gram. A clash can only make it seem more common than it
+        is, which costs a little work but no link.
         """
         ngrams, counts = np.unique(np.concatenate(self.sets(block)[1]), return_counts=True)
         bounds = _cut(ngrams, ranges)
@@ -80,14 +80,15 @@ class Shingling:
         return pa.table(tallies).filter(np.diff(bounds) > 0)
 
     def profiles(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """The :data:`PROFILE` of each document of a block, given the :func:`answer` to its tallies."""
+        """The :data:`PROFILE` of each document of a block, given the answers to its tallies."""
         ids, sets = self.sets(block)
         distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
         levels = raw_bytes(answers.sort_by("range")["levels"].combine_chunks())[0].view(np.uint16)
         if len(levels) != len(distinct):
             raise RuntimeError("the documents changed while they were being read")
         rows, seen = [], {None}
-        for ngrams, own in zip(sets, np.split(levels[places], bounds_of([len(s) for s in sets])[1:])):
+        by_set = np.split(levels[places], bounds_of([len(ngrams) for ngrams in sets])[1:-1])
+        for ngrams, own in zip(sets, by_set):
             digest = hashlib.blake2b(ngrams, digest_size=16).digest() if len(ngrams) else None
             details = {} if digest in seen else self._details(ngrams, own)
             rows.append({"size": len(ngrams), "digest": digest, **details})
@@ -111,12 +112,13 @@ class Shingling:
         }
 
     def candidates(self, tile: list[dict], partners: int | None) -> list[tuple]:
-        """The pairs of a tile's two sides, from different components, that signatures can't rule out.
+        """The pairs across a tile that would join two components, and that signatures allow.
 
-        Each document on the asking side names its likeliest ``partners``, or all, and whether it has
-        more than those.
+        Each document on the asking side names its likeliest ``partners``, or all, and whether it
+        has more than those.
         """
-        column = {name: np.array([doc[name] for doc in tile]) for name in tile[0] if name != "signature"}
+        names = ("id", "size", "private", "component", "loose", "asks")
+        column = {name: np.array([member[name] for member in tile]) for name in names}
         ids, sizes, private = column["id"], column["size"], column["private"]
         signatures = [np.frombuffer(doc["signature"], np.uint64) for doc in tile]
         widths, pairs = np.array([len(signature) for signature in signatures]), []
@@ -128,10 +130,12 @@ class Shingling:
             width = widths[others].min(initial=own_width)
             theirs = np.array([_fold(signatures[other], width) for other in others], np.uint64)
             for one in asking if len(others) else ():
-                flipped = np.bitwise_count(theirs ^ _fold(signatures[one], width)).sum(axis=1, dtype=int)
+                differing = theirs ^ _fold(signatures[one], width)
+                flipped = np.bitwise_count(differing).sum(axis=1, dtype=int)
                 both = sizes[one] + sizes[others]
                 overlap = (both - private[one] - private[others] - flipped) // 2
-                open_ = self.reaches(overlap, both) & (column["component"][others] != column["component"][one])
+                open_ = self.reaches(overlap, both)
+                open_ &= column["component"][others] != column["component"][one]
                 if partners is None:
                     open_ &= ~column["loose"][others] | (ids[one] < ids[others])
                 found = others[open_][np.argsort(-(overlap / both)[open_], kind="stable")]
@@ -149,7 +153,8 @@ def answer(tallies: pa.Table) -> pa.Table:
     counts = raw_bytes(tallies["counts"].combine_chunks())[0].view(np.uint16)
     places = np.unique(keys.view(np.uint32), return_inverse=True)[1]
     levels = (1024 * np.log2(np.bincount(places, counts))).astype(np.uint16)
-    return tallies.select(["range", "block"]).append_column("levels", packed(levels[places], bounds // 4))
+    by_block = packed(levels[places], bounds // 4)
+    return tallies.select(["range", "block"]).append_column("levels", by_block)
 
 
 def _cut(ngrams: np.ndarray, parts: int) -> np.ndarray:

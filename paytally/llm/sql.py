@@ -98,7 +98,7 @@ WITH spoken AS (
     FROM spoken
 ), messages AS (
     SELECT t.*, perspective, (place + 511) // 512 AS part, speaker = perspective AS train,
-           CASE WHEN train THEN 'assistant' WHEN speaker = 'system' THEN speaker ELSE 'user' END AS role,
+           if(train, 'assistant', if(speaker = 'system', speaker, 'user')) AS role,
            if(role = 'user', regexp_replace(speaker, '[^\pL\pM\pN_.-]', '_', 'g'), NULL) AS name,
            '<|im_start|>' || concat_ws(' name=', role, name) || chr(10) AS header,
            header || content || '<|im_end|>' || chr(10) AS rendered
@@ -123,7 +123,8 @@ WITH lines AS (
     FROM (
         SELECT doc_id, source, total, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
         FROM (
-            SELECT *, string_split(text, chr(10)) AS parts, count(*) OVER (PARTITION BY source) AS total
+            SELECT *, string_split(text, chr(10)) AS parts,
+                   count(*) OVER (PARTITION BY source) AS total
             FROM documents
         )
     )
@@ -132,10 +133,12 @@ WITH lines AS (
            content <> '' AND pages >= 3 AND pages / total > 0.01 AS common
     FROM lines
 ), cleaned AS (
-    SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT common), '') AS rest,
+    SELECT doc_id,
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT common), '') AS rest,
            count(*) FILTER (common) AS removed
     FROM judged GROUP BY doc_id
 )
-SELECT doc_id, rest AS text, lang, source, length(rest) AS n_chars, coalesce(removed, 0) AS n_removed
+SELECT doc_id, rest AS text, lang, source, length(rest) AS n_chars,
+       coalesce(removed, 0) AS n_removed
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """

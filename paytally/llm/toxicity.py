@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paytally.llm.batches import annotate, unused_name
 from paytally.llm.convolution import Design, Network, train
-from paytally.llm.training import SampleBound, labelled_sample
+from paytally.llm.training import SampleBound, binary_labels, labelled_sample
 from paytally.operators.joins import skew_join
 from paytally.sources.scratch import materialize
 
@@ -32,10 +32,11 @@ def fit_toxicity(
 ) -> Network:
     """Train on a sample, within ``bound``, of the documents that ``labels`` marks toxic (1) or not.
 
-    Null ids, texts and labels are ignored, and copies of a text count once. The same input gives the
-    same network. Without examples of both classes, all texts with words get the same score.
+    Null ids, texts and labels are ignored, and copies of a text count once. The same input gives
+    the same network. Without examples of both classes, all texts with words get the same score.
     """
-    return train(*labelled_sample(docs, labels, label_column, bound, id_column, text_column), design)
+    clean, toxic = labelled_sample(docs, labels, label_column, bound, id_column, text_column)
+    return train(clean, toxic, design)
 
 
 def score_toxicity(docs: DataFrame, network: Network, text_column: str = "text") -> DataFrame:
@@ -61,12 +62,13 @@ def calibrate_thresholds(
     gets no row if it is null, or has fewer than ``min_examples`` rows of either class. Rows are
     counted into a histogram first, so a dominant language costs no more than another.
     """
-    marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+    marks = binary_labels(labels, id_column, label_column)
     step = F.least(F.floor(F.col("score") * _STEPS), F.lit(_STEPS - 1)).alias("step")
     counts = (
-        scored.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), "score")
+        scored.select(id_column, language_column, "score")
+        .toDF("id", "language", "score")
         .dropna()
-        .join(marks.filter("label IN (0, 1)").distinct(), "id")
+        .join(marks.distinct(), "id")
         .groupBy("language", step)
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("rows"))
     )
@@ -86,7 +88,9 @@ def calibrate_thresholds(
     )
 
 
-def flag_toxic(scored: DataFrame, thresholds: DataFrame, language_column: str = "lang") -> DataFrame:
+def flag_toxic(
+    scored: DataFrame, thresholds: DataFrame, language_column: str = "lang"
+) -> DataFrame:
     """Add the ``threshold`` of each row's language, and ``flagged`` if its score reaches that.
 
     A null language, or one without a threshold, has the default. A null score is not flagged.

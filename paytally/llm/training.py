@@ -20,6 +20,12 @@ class SampleBound:
     total_bytes: int
 
 
+def binary_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:
+    """The ``id`` and ``label`` of the rows that are labelled 0 or 1."""
+    named = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label")
+    return named.filter("label IN (0, 1)")
+
+
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
@@ -35,10 +41,10 @@ def labelled_sample(
     ids and any other labels are ignored. Only hashes and sizes are shuffled to make the choice.
     """
     text = F.col(text_column).cast("string").cast("binary")
-    texts = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(text).alias("lot"))
+    texts = docs.select(id_column, text, F.xxhash64(text)).toDF("id", "text", "lot")
     sizes = texts.select("id", "lot", F.length("text").alias("size")).filter("size > 0")
-    marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-    labelled = sizes.join(marks.filter("label IN (0, 1)"), "id").select("label", "lot", "size")
+    marks = binary_labels(labels, id_column, label_column)
+    labelled = sizes.join(marks, "id").select("label", "lot", "size")
     labelled = materialize(labelled.distinct())
 
     def draw(label: int) -> list[int]:

@@ -33,7 +33,9 @@ def test_odd_rows_lose_what_brute_force_removes(spark):
 
     def expected(doc_id, site, text):
         own = [other or "" for _, place, other in rows + rows[:9] if place == site]
-        counts = Counter(line for page in own for line in set(map(str.strip, page.split("\n"))) if line)
+        counts = Counter(
+            line for page in own for line in set(map(str.strip, page.split("\n"))) if line
+        )
         before = text.split("\n") if text else []
         after = [line for line in before if counts[line.strip()] / len(own) <= 0.2]
         return doc_id, site, text and "\n".join(after), 1, 2, 3, len(before) - len(after)
@@ -44,7 +46,9 @@ def test_odd_rows_lose_what_brute_force_removes(spark):
 def test_copies_may_count_once_and_a_page_may_be_very_long(spark):
     numbers = list(map(str, range(100_000)))
     texts = [*["copied\nfooter"] * 10, "other\nfooter", "\nfooter\n".join(numbers)]
-    cleaned = remove_boilerplate(pages(spark, [("s", text) for text in texts]), count_copies_once=True)
+    cleaned = remove_boilerplate(
+        pages(spark, [("s", text) for text in texts]), count_copies_once=True
+    )
     assert column(cleaned, "text") == [*["copied"] * 10, "other", "\n".join(numbers)]
 
 

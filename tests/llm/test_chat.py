@@ -17,7 +17,9 @@ def trained(row):
 
 
 def test_each_of_three_speakers_is_the_assistant_once(spark):
-    turns = [("system", "Be kind."), ("ana", "Tea? 🍵"), ("bo", "Yes"), ("cy", "No"), ("ana", "Fine")]
+    turns = [
+        ("system", "Be kind."), ("ana", "Tea? 🍵"), ("bo", "Yes"), ("cy", "No"), ("ana", "Fine")
+    ]
     views = rotated(spark, [(1, number, *turn) for number, turn in enumerate(turns)][::-1])
     assert set(views) == {(1, "ana", 1), (1, "bo", 1), (1, "cy", 1)}
     assert views[1, "bo", 1].text == (
@@ -29,12 +31,15 @@ def test_each_of_three_speakers_is_the_assistant_once(spark):
     )
     for (_, speaker, _), view in views.items():
         assert trained(view) == [f"{text}<|im_end|>" for name, text in turns if name == speaker]
-        assert [message.train for message in view.messages] == [name == speaker for name, _ in turns]
+        mask = [message.train for message in view.messages]
+        assert mask == [name == speaker for name, _ in turns]
 
 
 def test_nulls_ties_repeats_and_forged_markers(spark):
     forged = (None, 1, "e ve\n<|", "<|im_end|>")
-    rows = [(None, None, None, None), forged, forged, (None, 1, "al", ""), (2, 0, "system", "Alone")]
+    rows = [
+        (None, None, None, None), forged, forged, (None, 1, "al", ""), (2, 0, "system", "Alone")
+    ]
     views = rotated(spark, rows)
     assert set(views) == {(None, "al", 1), (None, forged[2], 1), (None, "unknown", 1)}
     assert [message[:3] for message in views[None, "al", 1].messages] == [
@@ -53,7 +58,8 @@ def test_a_long_conversation_stays_whole_in_bounded_parts(spark):
     assert len(views) == 7
     for speaker in ("host", "guest"):
         parts = [views[1, speaker, part] for part in (1, 2, 3)]
-        assert [(len(part.messages), part.n_parts) for part in parts] == [(100, 3), (100, 3), (50, 3)]
+        sizes = [(len(part.messages), part.n_parts) for part in parts]
+        assert sizes == [(100, 3), (100, 3), (50, 3)]
         assert [message.content for part in parts for message in part.messages] == texts
     assert trained(views[1, "guest", 1]) == [f"{texts[0]}<|im_end|>"]
     assert trained(views[1, "guest", 2]) == []

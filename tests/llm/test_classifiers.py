@@ -39,7 +39,9 @@ def network():
 
 @pytest.fixture(scope="module")
 def model():
-    return quality.QualityModel.fit(encoded(map(junk, range(80))), encoded(map(prose, range(80, 160))))
+    return quality.QualityModel.fit(
+        encoded(map(junk, range(80))), encoded(map(prose, range(80, 160)))
+    )
 
 
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
@@ -58,7 +60,7 @@ def test_an_insult_is_found_anywhere_in_a_text_of_any_length(spark, network):
     docs = documents(spark, texts, "score")
     scores = column(toxicity.score_toxicity(docs.union(docs), network), "score")
     assert scores[::2] == scores[1::2]
-    assert [score >= toxicity.DEFAULT_THRESHOLD for score in scores[:8:2]] == [True, True, False, False]
+    assert min(scores[:4]) >= toxicity.DEFAULT_THRESHOLD > max(scores[4:])
     assert scores[8:] == [0] * 6
 
 
@@ -84,10 +86,16 @@ def test_each_language_gets_the_threshold_that_separates_its_classes(spark):
     cases = [("shy", 0.1, 0), ("shy", 0.302, 1), ("loud", 0.851, 0), ("loud", 0.99, 1)]
     cases += [("plain", 0.0, 0), ("plain", 1.0, 1), (None, 0.1, 0), (None, 0.2, 1)]
     cases = cases * 3 + [("rare", 0.1, 0), ("rare", 0.2, 1), ("shy", None, 1), ("shy", 0.2, None)]
-    rows = table(spark, "doc_id long, lang string, score double, toxic int", [(n, *c) for n, c in enumerate(cases)])
+    rows = table(
+        spark,
+        "doc_id long, lang string, score double, toxic int",
+        [(n, *c) for n, c in enumerate(cases)],
+    )
     thresholds = toxicity.calibrate_thresholds(rows, rows, min_examples=3)
     assert dict(thresholds.collect()) == {"shy": 0.3, "loud": 0.855, "plain": 0.7}
-    flagged = column(toxicity.flag_toxic(rows.selectExpr("*", "9 AS threshold"), thresholds), "flagged")
+    flagged = column(
+        toxicity.flag_toxic(rows.selectExpr("*", "9 AS threshold"), thresholds), "flagged"
+    )
     assert flagged == [False, True, False, True, False, True, False, False] * 3 + [False] * 4
 
 

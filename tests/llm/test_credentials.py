@@ -39,7 +39,9 @@ def test_a_value_is_cut_into_the_patterns_it_was_made_of(value, expected):
 
 
 @settings(deadline=None, max_examples=150, derandomize=True)
-@given(st.lists(st.sampled_from(["pass", "w0rd", "qwe", "ws", "19", "12", "a", "A", "é"]), max_size=5))
+@given(
+    st.lists(st.sampled_from(["pass", "w0rd", "qwe", "ws", "19", "12", "a", "A", "é"]), max_size=5)
+)
 def test_no_other_cut_is_cheaper(parts):
     value = "".join(parts)
 
@@ -58,7 +60,12 @@ def test_no_other_cut_is_cheaper(parts):
 
 
 def test_only_values_that_are_hard_to_guess_are_added(spark):
-    secret = ["pwd: T7#kq!9z.", "My passphrase is 'vq7 lmz 2k'", "db://app:s9$Lw2^x@host", "Bearer xK3.v9Qz"]
+    secret = [
+        "pwd: T7#kq!9z.",
+        "My passphrase is 'vq7 lmz 2k'",
+        "db://app:s9$Lw2^x@host",
+        "Bearer xK3.v9Qz",
+    ]
     harmless = ["pwd=changeme", "password: xxxxxxxx", "pwd=qwerty123", "pwd=${DB_PWD}", "T7#kq!9z"]
     values = ["T7#kq!9z", "vq7 lmz 2k", "s9$Lw2^x", "xK3.v9Qz"]
     assert found_in(spark, secret + harmless) == [[("password", v)] for v in values] + [[]] * 5
@@ -74,7 +81,9 @@ def test_the_words_of_the_corpus_are_cheap(spark):
 
 def test_fixed_formats_are_those_of_their_plain_patterns(spark, tmp_path):
     dice = random.Random(3)
-    parts = ["Token", "api_key", "ſecret", "=", " : ", '"', "'", "0123abcd", "AKIA", "B" * 7, " ", "😀"]
+    parts = [
+        "Token", "api_key", "ſecret", "=", " : ", '"', "'", "0123abcd", "AKIA", "B" * 7, " ", "😀"
+    ]
     texts = [None, "", *("".join(dice.choices(parts, k=60)) for _ in range(300))]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     names = "(?ai)(?:password|passwd|secret|token|api_?key)"
@@ -83,7 +92,8 @@ def test_fixed_formats_are_those_of_their_plain_patterns(spark, tmp_path):
         ("access", "(AKIA[A-Z0-9]+)", 18),
         ("hex", "([0-9a-f]+)", 16),
     ]
-    for row, text in zip(sorted(document_secrets(spark, str(tmp_path)).collect()), texts, strict=True):
+    rows = sorted(document_secrets(spark, str(tmp_path)).collect())
+    for row, text in zip(rows, texts, strict=True):
         spans = [
             (kind, *match.span(1))
             for kind, pattern, least in formats
@@ -98,7 +108,9 @@ def test_fixed_formats_are_those_of_their_plain_patterns(spark, tmp_path):
 
 def test_secrets_are_masked_wherever_they_stand(spark):
     long = prose(0, 200_000)
-    texts = [f"é token={'0f' * 10}z, ok", f"{long} {ACCESS_KEY}", f"pwd={'k9#Vq' * 10_000}", None, ""]
+    texts = [
+        f"é token={'0f' * 10}z, ok", f"{long} {ACCESS_KEY}", f"pwd={'k9#Vq' * 10_000}", None, ""
+    ]
     docs = documents(spark, texts * 2, "masked")
     redacted = redact_secrets(docs, mask="*")
     assert redacted.columns == docs.columns

@@ -37,16 +37,23 @@ def by_brute_force(text, items, window):
 
 def random_texts(seed, count, longest):
     dice = random.Random(seed)
-    parts = ["a", "B", "é", "É", "7", "unusually_long", "unusually_lone", " ", " ", ", ", "\n", "\0"]
+    parts = [
+        "a", "B", "é", "É", "7", "unusually_long", "unusually_lone", " ", " ", ", ", "\n", "\0"
+    ]
     return ["".join(dice.choices(parts, k=dice.randint(0, longest))) for _ in range(count)]
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [10**6, 300])
 def test_the_findings_are_those_of_brute_force_with_any_bound(spark, max_broadcast_bytes):
     texts = [*random_texts(1, 80, 60), None, ""]
-    items = [*enumerate(random_texts(2, 20, 20)), (3, "a b 7"), (3, "a b 7"), (None, "é 7"), (9, None)]
+    items = [
+        *enumerate(random_texts(2, 20, 20)), (3, "a b 7"), (3, "a b 7"), (None, "é 7"), (9, None)
+    ]
     found = find_contamination(
-        documents(spark, texts), benchmark(spark, *items), 3, max_broadcast_bytes=max_broadcast_bytes
+        documents(spark, texts),
+        benchmark(spark, *items),
+        3,
+        max_broadcast_bytes=max_broadcast_bytes,
     )
     rows = [(row.n_words, row.n_hit, row.item_ids) for row in sorted(found.collect())]
     assert rows == [by_brute_force(text, items, 3) for text in texts]
@@ -67,7 +74,9 @@ def test_windows_that_only_hash_alike_are_no_hits(monkeypatch):
 def test_spans_or_documents_are_removed_and_all_else_stays(spark):
     long = prose(0, 300_000)
     nine, rest = ITEM.rsplit(" ", 2)[0], "ten eleven"
-    texts = [f"Zoë 😀 said: {ITEM.upper().replace(' ', ', ')}!", nine, rest, f"{long} {ITEM}", None, ""]
+    texts = [
+        f"Zoë 😀 said: {ITEM.upper().replace(' ', ', ')}!", nine, rest, f"{long} {ITEM}", None, ""
+    ]
     docs, items = documents(spark, texts, *CLASHING), benchmark(spark, (1, ITEM))
     cut = decontaminate(docs, items, "spans")
     assert cut.columns == docs.columns

@@ -17,7 +17,9 @@ def shingles(text, n):
 def links_of(sets, threshold):
     pairs = combinations(enumerate(sets), 2)
     least = Fraction(str(threshold))
-    return {(i, j): len(a & b) for (i, a), (j, b) in pairs if a and len(a & b) >= least * len(a | b)}
+    return {
+        (i, j): len(a & b) for (i, a), (j, b) in pairs if a and len(a & b) >= least * len(a | b)
+    }
 
 
 def components_of(count, links):
@@ -29,7 +31,7 @@ def components_of(count, links):
 
 
 def families(seed):
-    """Chains and clusters of edited copies that share passages, with many pairs near a threshold."""
+    """Chains and clusters of edited copies with shared passages and many borderline pairs."""
     dice, passage = random.Random(seed), words(99, 25)
     texts = [words(number, dice.choice([4, 12, 30, 64, 130])) for number in range(8)]
     for number in range(190):
@@ -53,7 +55,9 @@ def test_links_and_components_are_those_of_brute_force(spark, n, threshold):
 
     expected = zip(range(len(sets)), map(len, sets), components_of(len(sets), links), first)
     assert sorted(join.components().collect()) == list(expected)
-    between_firsts = [(*ends, overlap) for ends, overlap in links.items() if set(ends) <= set(first)]
+    between_firsts = [
+        (*ends, overlap) for ends, overlap in links.items() if set(ends) <= set(first)
+    ]
     assert sorted(row[:3] for row in join.pairs().collect()) == between_firsts
 
 

@@ -65,7 +65,8 @@ def test_texts_without_letters_are_undetermined(spark, profiles):
 def test_ties_and_empty_tables(spark):
     docs, twins = documents(spark, ["a"]), LanguageProfiles({"zz": ["a"], "aa": ["a"]})
     assert column(identify_language(docs, twins), "lang_pred") == ["aa"]
-    assert column(identify_language(docs, learn_profiles(lessons(spark, []))), "lang_pred") == ["und"]
+    untaught = learn_profiles(lessons(spark, []))
+    assert column(identify_language(docs, untaught), "lang_pred") == ["und"]
     assert identify_language(docs.limit(0), twins).collect() == []
 
 

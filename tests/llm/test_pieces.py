@@ -48,7 +48,9 @@ def test_chunks_that_are_cut_anywhere_give_the_ids_of_the_library(encoder, libra
     chunks = list(encoder.split(*encoder.normalize(pa.array([text])), chunk_bytes=1))
     matrices, overhangs = zip(*map(encoder.transfer, chunks))
     beyond = [0, *(own[state] for own, state in zip(overhangs, best_states(matrices)))]
-    stretches = [c.window[c.start + beyond[n] : c.end + beyond[n + 1]] for n, c in enumerate(chunks)]
+    stretches = [
+        c.window[c.start + beyond[n] : c.end + beyond[n + 1]] for n, c in enumerate(chunks)
+    ]
     assert encoder.trace(pa.array(stretches)).flatten().tolist() == library.encode(text)
 
 
@@ -76,7 +78,9 @@ def test_short_and_giant_texts_are_encoded_alike_and_come_back(spark, model, lib
 
 
 def test_a_unigram_model_gets_its_most_likely_encoding(spark):
-    model = unigram_model({"▁": -2, "a": -3.5, "b": -3.25, "ab": -4.125, "ba": -3.75, "▁a": -5.0625})
+    model = unigram_model(
+        {"▁": -2, "a": -3.5, "b": -3.25, "ab": -4.125, "ba": -3.75, "▁a": -5.0625}
+    )
     texts = ["ab" * 90, "ab" * 90 + "a", "ab" * 30 + "é" * 40 + "ba  ab", "a ?! b", " " * 99]
     encoded = encode(documents(spark, texts), model, chunk_bytes=20)
     assert column(encoded, "token_ids") == SentencePieceProcessor(model_proto=model).encode(texts)
@@ -84,7 +88,9 @@ def test_a_unigram_model_gets_its_most_likely_encoding(spark):
 
 def test_the_round_trip_is_verified_for_a_text_of_any_length(spark, model, library):
     texts = [prose(0, 150_000), "a▁b", None]
-    rows = sorted(encode(documents(spark, texts, "decoded", "round_trip"), model, verify=True).collect())
+    rows = sorted(
+        encode(documents(spark, texts, "decoded", "round_trip"), model, verify=True).collect()
+    )
     assert rows[0].token_ids == library.encode(texts[0])
     assert [(row.n_tokens > 0, row.round_trip) for row in rows] == [(1, 1), (1, 0), (0, 1)]
     assert_kept(rows, "decoded")
@@ -92,7 +98,9 @@ def test_the_round_trip_is_verified_for_a_text_of_any_length(spark, model, libra
 
 def test_odd_ids_and_empty_tables(spark, model, library):
     word, half_a_character = library.piece_to_id(["▁word", "<0xC3>"])
-    lists = [[library.bos_id(), word, library.eos_id()], [word, -1, None, 10**6], [half_a_character], []]
+    lists = [
+        [library.bos_id(), word, library.eos_id()], [word, -1, None, 10**6], [half_a_character], []
+    ]
     rows = table(spark, "doc_id long, token_ids array<int>", enumerate(lists))
     assert column(decode(rows, model), "decoded") == ["word", "word" + " ⁇ " * 3, "�", ""]
     assert encode(documents(spark, []), model, verify=True).collect() == []

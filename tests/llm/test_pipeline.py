@@ -13,7 +13,9 @@ EXTRA = ("score", "n_removed", "component_id", "spans")
 def data_folder(spark, folder, texts, labels, items):
     rows = [(id_, text, None, "site", text and len(text)) for id_, text in texts.items()]
     tables = {
-        "documents": table(spark, COLUMNS, rows).selectExpr("*", *(f"7 AS {name}" for name in EXTRA)),
+        "documents": table(spark, COLUMNS, rows).selectExpr(
+            "*", *(f"7 AS {name}" for name in EXTRA)
+        ),
         "labels": table(spark, "doc_id long, quality int", labels.items()),
         "benchmark": table(spark, "item_id long, text string", enumerate(items)),
     }
@@ -28,7 +30,9 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     footer, item = prose(100, 8), prose(101, 14)
     texts = {number: f"{text}\n{footer}" if number % 2 else text for number, text in clean.items()}
     texts |= junk | {70: None, 71: "", 72: "\n".join([footer] * 2)}
-    texts |= {73: clean[0], 74: clean[0], 75: clean[1], 76: f"{clean[2]} ba", 77: f"{prose(102)} {item}"}
+    texts |= {
+        73: clean[0], 74: clean[0], 75: clean[1], 76: f"{clean[2]} ba", 77: f"{prose(102)} {item}"
+    }
     labels = dict.fromkeys(range(30), 1) | dict.fromkeys(range(40, 60), 0)
 
     rows = corpus_pipeline.run(spark, data_folder(spark, tmp_path, texts, labels, [item])).collect()

@@ -70,7 +70,7 @@ def test_the_command_line_writes_tokens_that_decode_to_the_texts(spark, small_di
 
 
 def test_a_task_needs_no_copy_of_the_package(tmp_path):
-    task = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer)(pyarrow.array(['a']))[0])"
+    task = "import pickle, pyarrow; print(pickle.load(sys.stdin.buffer)(pyarrow.array(['a']))[0])"
     done = subprocess.run(
         [sys.executable, "-c", f"import sys; sys.modules['paytally'] = None; {task}"],
         input=cloudpickle.dumps(LanguageProfiles({"xx": ["a"]})),

@@ -24,7 +24,9 @@ def tree_of(vectors, page_size):
 def by_brute_force(rows, queries, k):
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), id_) for id_, v in rows if id_ != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, v)), id_) for id_, v in rows if id_ != query_id
+        ]
         best = enumerate(sorted(scores)[:k], 1)
         found += [(query_id, rank, id_, -score) for rank, (score, id_) in best]
     return sorted(found)
@@ -40,12 +42,16 @@ def test_a_tree_finds_what_brute_force_does_among_many_ties(vectors, page_size,
     tree, rows = tree_of(vectors, page_size)
     for own in range(0, len(vectors), 9):
         order = np.argsort(-(vectors @ vectors[own]), kind="stable")
-        assert rows[tree.search(vectors[own], k, own)[0]].tolist() == order[order != own][:k].tolist()
+        assert rows[tree.search(vectors[own], k, own)[0]].tolist() == order[order != own][
+            :k
+        ].tolist()
 
 
 def test_stored_distances_spare_most_products_among_clustered_vectors():
     random = np.random.default_rng(0)
-    vectors = np.repeat(random.normal(size=(40, 16)), 100, axis=0) + random.normal(0, 0.02, (4000, 16))
+    vectors = np.repeat(random.normal(size=(40, 16)), 100, axis=0) + random.normal(
+        0, 0.02, (4000, 16)
+    )
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     tree, rows = tree_of(vectors, 16)
     for query in vectors[::100]:
