@@ -36,7 +36,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share four fifths of their five-word shingles."""
+    """Keep one of each group of documents that share four fifths of their five-word shingles."""
     return drop_near_duplicates(docs)
 
 
