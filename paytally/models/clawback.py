@@ -14,6 +14,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytally.functions import codes
+from paytally.functions.classes import commission_class
 from paytally.functions.columns import month_number, present
 from paytally.functions.money import MONEY, PERCENT, RAW_TOTAL, total
 from paytally.operators.joins import skew_join
@@ -24,30 +26,51 @@ _HORIZON_MONTHS = 12
 # A partner's or an age's own record weighs as much as the general one once this many lapses were
 # to be expected of it.
 _CREDIBILITY = 3.0
+# The records end with the month that this share of the policies' last items has reached. A few
+# mistyped dates then cannot make every policy look old.
+_RECORDED_SHARE = 0.999
 
 
-def first_year_policies(commissions: DataFrame, month: date) -> DataFrame:
-    """Each policy's first-year commission before ``month``, and its ``age`` in months at risk.
+def first_year_policies(commissions: DataFrame, before: date | None = None) -> DataFrame:
+    """Each policy with first-year commission, and its ``age`` in months at risk.
 
-    The risk ends when the policy has ``lapsed``, with its first negative item, or ``renewed``.
+    Single premiums are a class of their own, which no hold on first-year commission touches. The
+    risk ends when the policy has ``lapsed``, with its first negative item, or ``renewed``. All
+    items count, unless a backtest asks for only those earned ``before`` the first of some month.
     """
-    amount, earned_in = F.col("com_amount"), month_number("cutoff_date")
-    first_year = F.col("component_year") == 1
-    lapse = F.min(F.when(first_year & (amount < 0), earned_in))
-    renewal = F.min(F.when(~first_year, earned_in))
-    age = F.coalesce(lapse, renewal, month_number(F.lit(month)) - 1) - F.min(earned_in)
-    return (
-        commissions.filter(present("partner_code", "policy_no"))
-        .filter((F.col("component_year") >= 1) & (F.col("cutoff_date") < month))
+    amount, earned_on = F.col("com_amount"), F.coalesce("cutoff_date", "pay_date")
+    earned_in = month_number(earned_on)
+    first_year = commission_class() == codes.FIRST_YEAR_COMMISSION
+    instalment = commission_class().isin(codes.FIRST_YEAR_COMMISSION, codes.RENEWAL_COMMISSION)
+    items = commissions.filter(present("policy_no") & instalment)
+    policies = materialize(
+        (items.filter(earned_on < before) if before else items)
         .groupBy("partner_code", "policy_no")
         .agg(
-            F.least(age, F.lit(_HORIZON_MONTHS)).alias("age"),
-            lapse.isNotNull().alias("lapsed"),
-            renewal.isNotNull().alias("renewed"),
+            F.bool_or(first_year).alias("has_first_year"),
+            F.min(earned_in).alias("first_month"),
+            F.max(earned_in).alias("last_month"),
+            F.min(F.when(first_year & (amount < 0), earned_in)).alias("lapse"),
+            F.min(F.when(~first_year, earned_in)).alias("renewal"),
+            F.bool_or(~first_year).alias("renewed"),
             total(amount, first_year & (amount > 0)).alias("earned"),
             total(-amount, first_year & (amount < 0)).alias("taken_back"),
         )
-        .filter("earned > 0")
+        .filter("has_first_year")
+    )
+    if before:
+        now = month_number(F.lit(before)) - 1
+    else:
+        now = F.lit(policies.agg(F.ceil(F.percentile("last_month", _RECORDED_SHARE))).first()[0])
+    age = F.greatest(F.coalesce("lapse", "renewal", now) - F.col("first_month"), F.lit(0))
+    return policies.select(
+        "partner_code",
+        "policy_no",
+        F.least(age, F.lit(_HORIZON_MONTHS)).alias("age"),
+        (F.col("taken_back") > 0).alias("lapsed"),
+        "renewed",
+        "earned",
+        "taken_back",
     )
 
 
@@ -83,21 +106,24 @@ def _life_table(policies: DataFrame) -> tuple[list[float], float]:
     return list(accumulate(rates)), float(severity)
 
 
-def clawback_estimates(commissions: DataFrame, month: date) -> DataFrame:
+def clawback_estimates(commissions: DataFrame, month: date | None = None) -> DataFrame:
     """For each policy, what is still to be expected back of the commission it has earned so far.
 
-    ``hold_percent`` is the hold that would cover it. Only items earned before ``month`` are used.
+    ``hold_percent`` is the hold that would cover it. For a backtest, ``month`` is the first whose
+    items are not yet known.
     """
-    policies = materialize(first_year_policies(commissions, month.replace(day=1)))
-    cumulative, severity = _life_table(policies)
+    policies = first_year_policies(commissions, month and month.replace(day=1))
+    # A policy that was only ever debited began before the records did, so its age says nothing.
+    observed = policies.filter("earned > 0")
+    cumulative, severity = _life_table(observed)
     behind = F.lit(cumulative)[F.col("age")]
     expected_lapses = F.sum(behind.cast("decimal(18,12)"))
-    records = policies.groupBy("partner_code").agg(
+    records = observed.groupBy("partner_code").agg(
         ((F.count_if("lapsed") + _CREDIBILITY) / (expected_lapses + _CREDIBILITY)).alias("record")
     )
-    ahead = (cumulative[-1] - behind) * F.col("record")
+    ahead = (cumulative[-1] - behind) * F.coalesce("record", F.lit(1))
     risk = F.when(F.expr("lapsed OR renewed"), 0).otherwise(1 - F.exp(-ahead))
-    return skew_join(policies, records, ["partner_code"]).select(
+    return skew_join(policies, records, ["partner_code"], "left").select(
         *policies.columns,
         risk.alias("lapse_risk"),
         (risk * severity * F.col("earned")).cast(MONEY).alias("expected_clawback"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from paytally.models.linear import DECIMALS
 
 # Words are hashed, so the model has this many weights for each pay type, whatever the vocabulary.
 _HASH_WIDTH = 2**14
+# Types are typed by hand, so there may be any number. Only this many of the commonest are learned.
+MAX_TYPES = 500
 # Letters of any script, with their combining accents.
 _WORD = r"[\p{L}\p{M}]+"
 
@@ -37,17 +39,21 @@ def _with_features(entries: DataFrame) -> DataFrame:
     return hashing.transform(entries.select("id", "type_code", terms.alias("terms")))
 
 
-def type_suggestions(adjustments: DataFrame, learn_before: date) -> DataFrame:
+def type_suggestions(
+    adjustments: DataFrame, learn_before: date, max_types: int = MAX_TYPES
+) -> DataFrame:
     """Learn from the typed entries of earlier cutoffs, and suggest a type for every other entry."""
     teaches = present("type_code", "cutoff_date") & (F.col("cutoff_date") < learn_before)
     examples, others = adjustments.filter(teaches), adjustments.filter(~teaches)
-    indexer = StringIndexer(inputCol="type_code", outputCol="label").fit(examples)
-    if not indexer.labels:
+    commonest = examples.groupBy("type_code").count().sort(F.desc("count"), "type_code")
+    types = [row.type_code for row in commonest.take(max_types)]
+    if not types:
         nothing = ("CAST(NULL AS string) AS suggested_type", "0D AS confidence")
         return others.selectExpr("id", "type_code", *nothing)
 
+    indexer = StringIndexerModel.from_labels(types, "type_code", "label", handleInvalid="skip")
     model = NaiveBayes(smoothing=0.01).fit(indexer.transform(_with_features(examples)))
-    naming = IndexToString(inputCol="prediction", outputCol="suggested_type", labels=indexer.labels)
+    naming = IndexToString(inputCol="prediction", outputCol="suggested_type", labels=types)
     confidence = F.round(F.array_max(vector_to_array("probability")), DECIMALS)
     return naming.transform(model.transform(_with_features(others))).select(
         "id", "type_code", "suggested_type", confidence.alias("confidence")

@@ -2,15 +2,15 @@
 
 Much commission recurs: what monthly premiums paid last month, and what quarterly ones paid three
 months ago, is likely to be paid again. The rest is new business, for which the recent level and
-volume stand in. One regression over all partners weighs these, replaying recent months as if each
-were the one to forecast. It minimises the absolute error, so single large items don't sway it.
+volume stand in. One regression over all partners weighs these, replaying every earlier month as if
+it were the one to forecast. It minimises the absolute error, so single large items don't sway it.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions import codes
@@ -19,23 +19,21 @@ from paytally.functions.money import total
 from paytally.models.linear import fit_least_absolute, weighted_sum
 from paytally.sources.scratch import materialize
 
-_LOOKBACK_MONTHS = 6
-_REPLAYED_MONTHS = 6
+LEVEL_MONTHS = 6
+
 # Before any fitting, the forecast is the recent monthly mean.
 _START = {"monthly_due": 0.0, "quarterly_due": 0.0, "mean_amount": 1.0, "mean_items": 0.0}
 # Errors below this amount count alike.
 _TOLERANCE = 50.0
 
 
-def _examples(commissions: DataFrame, month: date) -> DataFrame:
+def training_examples(commissions: DataFrame, month: date, level_months: int) -> DataFrame:
     """For each partner and month, ``origin`` months before the target: its past and its outcome."""
     amount, frequency = F.col("com_amount"), F.col("frequency")
     age = month_number(F.lit(month)) - month_number("pay_date")
-    # Still older months only tell that the partner was active, so they can share one row.
-    oldest = F.lit(_LOOKBACK_MONTHS + _REPLAYED_MONTHS + 1)
     months = (
         commissions.filter(present("partner_code") & (age >= 0))
-        .groupBy("partner_code", F.least(age, oldest).alias("age"))
+        .groupBy("partner_code", age.alias("age"))
         .agg(
             total(amount).alias("amount"),
             total(amount, (amount > 0) & (frequency == codes.MONTHLY_PREMIUM)).alias("monthly"),
@@ -44,30 +42,36 @@ def _examples(commissions: DataFrame, month: date) -> DataFrame:
         )
     )
     lag = F.col("age") - F.col("origin")
-    recent = lag.between(1, _LOOKBACK_MONTHS)
+    recent = lag.between(1, level_months)
+    # A month bears on itself and the few after it, and shows that the partner needs a forecast.
+    later = F.sequence(F.greatest(F.col("age") - max(level_months, 3), F.lit(0)), "age")
+    known_months = F.least(F.col("oldest") - F.col("origin"), F.lit(level_months))
     return (
-        months.withColumn("origin", F.explode(F.sequence(F.lit(0), F.lit(_REPLAYED_MONTHS))))
-        .groupBy("partner_code", "origin")
+        months.withColumn("oldest", F.max("age").over(Window.partitionBy("partner_code")))
+        .withColumn("origin", F.explode(F.array_union(later, F.array(F.lit(0)))))
+        .filter("origin < oldest")
+        .groupBy("partner_code", "oldest", "origin")
         .agg(
             total("amount", lag == 1).alias("last_month"),
             total("amount", lag == 0).alias("actual"),
             total("monthly", lag == 1, "double").alias("monthly_due"),
             total("quarterly", lag == 3, "double").alias("quarterly_due"),
-            (total("amount", recent, "double") / _LOOKBACK_MONTHS).alias("mean_amount"),
-            (total("items", recent, "double") / _LOOKBACK_MONTHS).alias("mean_items"),
-            (F.max(lag) > 0).alias("has_past"),
+            (total("amount", recent, "double") / known_months).alias("mean_amount"),
+            (total("items", recent, "double") / known_months).alias("mean_items"),
         )
-        .filter("has_past")
     )
 
 
-def commission_forecasts(commissions: DataFrame, partners: DataFrame, month: date) -> DataFrame:
+def commission_forecasts(
+    commissions: DataFrame, partners: DataFrame, month: date, level_months: int = LEVEL_MONTHS
+) -> DataFrame:
     """The ``forecast`` for each registered partner with earlier items, beside the ``actual``.
 
-    Items payable in or after ``month`` have no influence on the forecast.
+    All months before ``month`` train the model, and no later item has any influence on it. A
+    partner's level at any time is its mean over the ``level_months`` before, or as many as it has.
     """
-    registered = _examples(commissions, month).join(partners, "partner_code", "left_semi")
-    examples = materialize(registered)
+    examples = training_examples(commissions, month, level_months)
+    examples = materialize(examples.join(partners, "partner_code", "left_semi"))
     # Chance errors grow with the root of the volume. Unscaled, one giant would set the weights.
     importance = 1 / F.sqrt(1 + F.col("mean_items"))
     past = examples.filter("origin > 0").withColumn("importance", importance)

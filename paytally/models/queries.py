@@ -12,11 +12,14 @@ from paytally.sources.inputs import Inputs
 
 
 def forecast_commission(
-    spark: SparkSession, data_dir: str, month: date = defaults.CURRENT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    month: date = defaults.CURRENT_MONTH,
+    level_months: int = forecast.LEVEL_MONTHS,
 ) -> DataFrame:
     """Forecast each partner's commission for the month, to plan the cash for its settlement."""
     inputs = Inputs.from_folder(spark, data_dir)
-    return forecast.commission_forecasts(inputs.commissions, inputs.partners, month)
+    return forecast.commission_forecasts(inputs.commissions, inputs.partners, month, level_months)
 
 
 def predict_debt(
@@ -41,10 +44,11 @@ def partner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_commission_clawback(
-    spark: SparkSession, data_dir: str, month: date = defaults.CURRENT_MONTH
+    spark: SparkSession, data_dir: str, backtest_from: date | None = None
 ) -> DataFrame:
     """Estimate how much first-year commission of each policy will be taken back, to size holds."""
-    return clawback.clawback_estimates(Inputs.from_folder(spark, data_dir).commissions, month)
+    items = Inputs.from_folder(spark, data_dir).commissions
+    return clawback.clawback_estimates(items, backtest_from)
 
 
 def suspicious_partner_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions import codes
-from paytally.models.linear import standard_scores
+from paytally.models.linear import DECIMALS, standard_scores
 from paytally.sources.scratch import materialize
 
 SEGMENTS = 5
 
 _FEATURES = ("log_items", "single_share", "renewal_share", "negative_share")
-_PARTNERS_PER_TASK = 250_000
-_MIN_TASKS = 8
+_MAX_PASSES = 30
+# The centres have settled when none moves by this many standard deviations.
+_TOLERANCE = 0.01
 
 
 def partner_profiles(commissions: DataFrame, partners: DataFrame) -> DataFrame:
@@ -34,21 +35,31 @@ def partner_profiles(commissions: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def segment_partners(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add a k-means ``segment`` over the standardised profile; 0 has the smallest volume."""
+    """Add a k-means ``segment`` over the standardised profile; 0 has the smallest volume.
+
+    The first centres are the distinct profiles whose partners have the lowest hashes, so the result
+    doesn't depend on how the rows are laid out.
+    """
     profiles = materialize(profiles)
-    profile = F.struct(*_FEATURES)
-    count, varied = profiles.agg(F.count("*"), F.min(profile) < F.max(profile)).first()
-    if not varied:
-        return profiles.withColumn("segment", F.lit(0))
-    scaled = array_to_vector(F.array(*standard_scores(profiles, _FEATURES)))
-    points = profiles.withColumn("features", scaled)
-
-    # The first centres are drawn by position, so the layout must depend on nothing but the data.
-    tasks = max(_MIN_TASKS, count // _PARTNERS_PER_TASK)
-    laid_out = points.repartition(tasks, "partner_code").sortWithinPartitions("partner_code")
-    model = KMeans(k=segments, seed=0, tol=0.01).fit(laid_out)
-
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    segment = numbers[F.col("prediction")].alias("segment")
-    return model.transform(points).select(*profiles.columns, segment)
+    points = profiles.withColumn("point", F.array(*standard_scores(profiles, _FEATURES)))
+    drawn = points.groupBy("point").agg(F.min(F.xxhash64("partner_code")).alias("lot")).sort("lot")
+    centres = sorted(row.point for row in drawn.take(segments))
+    axes = (F.col("point")[axis] for axis in range(len(_FEATURES)))
+    mean = F.array(*(F.round(F.avg(value), DECIMALS) for value in axes))
+    for _ in range(_MAX_PASSES):
+        moved = dict(points.groupBy(_nearest(centres)).agg(mean).collect())
+        settled = all(math.dist(centres[n], centre) < _TOLERANCE for n, centre in moved.items())
+        centres = sorted(moved.values())
+        if settled:
+            break
+    return points.select(*profiles.columns, _nearest(centres))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The number of the centre nearest to the ``point``."""
+
+    def distance(centre: list[float]) -> str:
+        return " + ".join(f"pow(point[{axis}] - ({at}D), 2)" for axis, at in enumerate(centre))
+
+    distances = f"CAST(array({', '.join(map(distance, centres))}) AS array<double>)"
+    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1) AS segment")

@@ -51,6 +51,15 @@ def test_the_forecast_ignores_the_future(sample):
     assert bag(with_future) == bag(without)
 
 
+def test_the_oldest_month_takes_part_in_training_the_forecast(sample):
+    oldest = F.trunc("pay_date", "month") == date(2023, 11, 1)
+    whole, without = (
+        forecast.commission_forecasts(rows, sample.partners, MARCH).filter("last_month > 0")
+        for rows in (sample.commissions, sample.commissions.filter(~oldest))
+    )
+    assert max(values(whole, "forecast")) != max(values(without, "forecast"))
+
+
 def test_forecast_rows_on_messy_tables(spark, messy_dir):
     result = queries.forecast_commission(spark, messy_dir)
     assert np.isfinite(values(result, "forecast")).all()
@@ -110,6 +119,8 @@ def test_unusual_notes_get_a_suggestion_from_their_whole_text(spark):
     assert [row.suggested_type for row in result[:2]] == ["OND", "ONI"]
     assert [row.confidence for row in result[2:]] == [0.5, 0.5]
 
+    commonest_only = entry_types.type_suggestions(entries, NEW_YEAR, max_types=1)
+    assert set(values(commonest_only, "suggested_type")) == {"OND"}
     untaught = entry_types.type_suggestions(entries, date(2020, 1, 1))
     assert values(untaught, "suggested_type") == [None] * len(rows)
 
@@ -141,16 +152,31 @@ def test_partners_that_are_all_alike_share_one_segment(spark):
     ]
 
 
-def test_clawback_estimates_come_true(spark, data_root):
+@pytest.mark.parametrize("month", [date(2024, 7, 1), date(2024, 10, 1)])
+def test_clawback_estimates_come_true(spark, data_root, month):
     items = Inputs.from_folder(spark, str(data_root / "sf0.1")).commissions
     key = ["partner_code", "policy_no"]
-    later = clawback.first_year_policies(items, date(2025, 5, 1))
-    estimates = clawback.clawback_estimates(items, date(2024, 10, 1)).filter("NOT lapsed")
-    table = estimates.join(later.selectExpr(*key, "lapsed AS lost"), key).toPandas()
-    # Lapses are mostly chance: even each partner's rate known in hindsight reaches only 0.72.
-    assert area_under_curve(table.lapse_risk, table.lost) > 0.69
+    later = clawback.first_year_policies(items).selectExpr(*key, "lapsed AS lost")
+    known = clawback.clawback_estimates(items, month).join(later, key).toPandas()
+    table = known[~known.lapsed]
+    # The naive estimate gives every policy the share of all money taken back so far, which ranks
+    # them by chance. Lapses are mostly chance, so no model can rank them very well.
+    naive = float(table.earned.sum() * known.taken_back.sum() / known.earned.sum())
     taken_back = float(table.earned[table.lost].sum())
-    assert float(table.expected_clawback.sum()) == pytest.approx(taken_back, rel=0.1)
+    expected = float(table.expected_clawback.sum())
+    assert area_under_curve(table.lapse_risk, table.lost) > 0.69
+    assert abs(expected - taken_back) < abs(naive - taken_back)
+    assert expected == pytest.approx(taken_back, rel=0.1)
+
+
+def test_every_policy_with_first_year_commission_gets_an_estimate(spark, medium_dir, messy_dir):
+    expected = """
+        SELECT DISTINCT nullif(partner_code, '') AS partner_code, policy_no FROM commissions
+        WHERE policy_no <> '' AND component_year = 1 AND frequency IS DISTINCT FROM '00'
+    """
+    for folder in (medium_dir, messy_dir):
+        estimates = queries.predict_commission_clawback(spark, folder).dropna(subset="hold_percent")
+        assert_matches_sql(estimates.select("partner_code", "policy_no"), folder, expected)
 
 
 def test_clawback_by_hand(spark):
