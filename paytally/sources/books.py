@@ -107,7 +107,7 @@ class Books:
         base = f"{self.root}/{table.name}"
         paths = [f"{base}/{write}/{folder}" for folder in wanted for write in index.get(folder, [])]
         if not paths:
-            return conform(self.spark.range(0).drop("id"), table.columns)
+            return conform(self.spark.range(0).drop("id").limit(0), table.columns)
         reader = self.spark.read.schema(ddl(table.columns)).option("basePath", base)
         return reader.parquet(*paths).selectExpr(*table.columns)
 

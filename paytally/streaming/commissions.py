@@ -10,9 +10,10 @@ from paytally.functions.money import MONEY, total
 from paytally.operators.earnings import classify_commissions, commission_due_dates
 from paytally.sources.books import Publication
 from paytally.sources.schemas import ACCOUNT, COMMISSION_ITEM, INPUTS, Table, typed
-from paytally.streaming.runner import Stream, cached, distinct_values, upsert
+from paytally.streaming.keyed import KeyedTable
+from paytally.streaming.runner import Stream, cached, distinct_values
 
-COMMISSION_TOTALS = Table(
+COMMISSION_TOTALS = KeyedTable(
     "commission_totals",
     {
         "pay_date": "date",
@@ -23,6 +24,7 @@ COMMISSION_TOTALS = Table(
         "month": "date",
     },
     "month",
+    key=("pay_date", *ACCOUNT, "type_code"),
 )
 DISTINCT_COMMISSIONS = Table(
     "distinct_commissions",
@@ -46,10 +48,9 @@ def payable_totals(
     commissions: DataFrame, schemes: DataFrame, scheme_calendar: DataFrame, gl_mapping: DataFrame
 ) -> Stream:
     """Keep the total of each pay date, account and class, and whether its partner is eligible."""
-    key = ["pay_date", *ACCOUNT, "type_code"]
     totals = (
         classify_commissions(commissions.filter(present("partner_code", "pay_date")))
-        .groupBy(key)
+        .groupBy(*COMMISSION_TOTALS.key)
         .agg(F.count("*").alias("item_count"), total("com_amount").alias("amount"))
         .withColumn("month", F.trunc("pay_date", "month"))
     )
@@ -60,7 +61,7 @@ def payable_totals(
             in_batch = on_dates("cutoff_date", distinct_values(changed, "pay_date"))
             due = commission_due_dates(schemes, scheme_calendar.filter(in_batch), gl_mapping)
             judged = changed.join(due, "partner_code", "left").withColumn("eligible", eligible)
-            upsert(publication, COMMISSION_TOTALS, judged, key, changed)
+            COMMISSION_TOTALS.upsert(publication, judged)
 
     return Stream(COMMISSION_TOTALS, totals, "update", apply)
 

@@ -17,19 +17,23 @@ from paytally.operators.ledger import (
     partner_ledger,
     without_agents,
 )
+from paytally.operators.scope import apply_scope
 from paytally.operators.statements import bucket_lines
 from paytally.sources.books import Publication
 from paytally.sources.schemas import ACCOUNT, LEDGER, Table, typed
-from paytally.streaming.runner import Stream, cached, upsert
+from paytally.streaming.keyed import KeyedTable
+from paytally.streaming.runner import Stream, cached
 
 # Apart from the settled ledger, because a settlement posts the same entries itself.
 ADJUSTMENT_LEDGER = Table("adjustment_ledger", LEDGER.columns, "pay_date")
-ACCOUNT_MOVEMENTS = Table(
+ACCOUNT_MOVEMENTS = KeyedTable(
     "account_movements",
     {**typed("string", *ACCOUNT), "pay_date": "date", "movement": MONEY, "month": "date"},
     "month",
+    key=(*ACCOUNT, "pay_date"),
+    clustered=True,
 )
-ACCOUNT_BALANCES = Table(
+ACCOUNT_BALANCES = KeyedTable(
     "account_balances",
     {
         **typed("string", *ACCOUNT),
@@ -39,9 +43,11 @@ ACCOUNT_BALANCES = Table(
         "shard": "int",
     },
     "shard",
+    key=ACCOUNT,
 )
-# Part of the table's layout: changing it would move accounts to other partitions.
 _SHARDS = 16
+# The partners of a batch are handed to the scan of the movements if there are at most this many.
+_MAX_PUSHED_PARTNERS = 1000
 
 
 def adjustment_postings(
@@ -83,9 +89,12 @@ def running_balances(ledger_lines: DataFrame, gl_mapping: DataFrame) -> Stream:
 
     def apply(publication: Publication, batch: DataFrame) -> None:
         with cached(batch) as changed:
-            upsert(publication, ACCOUNT_MOVEMENTS, changed, [*ACCOUNT, "pay_date"], changed)
-            affected = publication.read(ACCOUNT_MOVEMENTS).join(changed, list(ACCOUNT), "left_semi")
-            standing = account_standing(affected).withColumn("shard", shard)
-            upsert(publication, ACCOUNT_BALANCES, standing, ACCOUNT, changed)
+            ACCOUNT_MOVEMENTS.upsert(publication, changed)
+            movements = ACCOUNT_MOVEMENTS.current(publication)
+            partners = changed.select("partner_code").distinct().take(_MAX_PUSHED_PARTNERS + 1)
+            if len(partners) <= _MAX_PUSHED_PARTNERS:
+                movements = apply_scope(movements, frozenset(code for (code,) in partners))
+            standing = account_standing(movements.join(changed, list(ACCOUNT), "left_semi"))
+            ACCOUNT_BALANCES.upsert(publication, standing.withColumn("shard", shard))
 
     return Stream(ACCOUNT_BALANCES, placed, "update", apply)

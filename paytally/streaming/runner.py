@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from paytally.errors import ForeignProgress
-from paytally.operators.joins import filter_by_key
 from paytally.session import settings
 from paytally.sources.books import Books, Publication
-from paytally.sources.schemas import Table, conform
+from paytally.sources.schemas import Table
+from paytally.streaming.keyed import KeyedTable
 
 # State never expires, so it is kept on disk rather than on the executors' heaps. Only each batch's
 # changes are saved, and no write pays for a read just to keep a row count. Where the session has
@@ -66,6 +66,8 @@ class Stream:
     def catch_up(self, books: Books) -> DataFrame:
         """Take in everything that has arrived, and return the table as it then stands."""
         self.start(books).awaitTermination()
+        if isinstance(self.table, KeyedTable):
+            return self.table.current(books)
         return books.read(self.table)
 
     def _publish(self, books: Books, batch: DataFrame, number: int) -> None:
@@ -98,24 +100,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values of a column that has few by nature, such as a date."""
     return [value for (value,) in rows.select(column).distinct().collect()]
-
-
-def upsert(
-    publication: Publication,
-    table: Table,
-    changes: DataFrame,
-    key: Sequence[str],
-    changed_keys: DataFrame,
-) -> None:
-    """Put rows in place of those with the same key, rewriting only the partitions they fall in.
-
-    ``changed_keys`` has the key and the partition of every change, and should be cheap to read, so
-    that the changes themselves are computed only once. Null equals null in a key.
-    """
-    touched = distinct_values(changed_keys, table.partition)
-    rows = conform(changes, table.columns)
-    if publication.has_rows(table, touched):
-        earlier = publication.read(table, touched)
-        rows = rows.unionByName(filter_by_key(earlier, changed_keys, key, "left_anti"))
-    publication.clear(table, touched)
-    publication.add(table, rows)

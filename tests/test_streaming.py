@@ -2,18 +2,20 @@
 
 import time
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from paytally.catalog import QUERIES
 from paytally.sources.files import Files
 from paytally.sources.inputs import read_stream
-from paytally.streaming import commissions, queries
+from paytally.streaming import commissions, keyed, queries
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, deliver, inputs_of, values
+from tests.support import assert_matches_sql, data_folder, deliver, frame, inputs_of, values
 from tests.test_queries_match_sql import SQL
-from tests.worked_example import hold, item
+from tests.worked_example import ACCOUNT, CUTOFF, GL_MAPPING, hold, item
 
 STREAMED_TABLES = {
     "stream_commission_totals": ["commissions"],
@@ -111,3 +113,41 @@ def test_a_stream_that_has_lost_its_checkpoint_does_not_start_over(spark, tmp_pa
         publication.bookmarks[stream.table.name] = 5
     with pytest.raises(StreamingQueryException, match="does not belong"):
         stream.catch_up(books)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [
+        ("stream_commission_totals", "commissions", item(5)),
+        (
+            "stream_partner_balances",
+            "ledger_lines",
+            {**ACCOUNT, "pay_date": CUTOFF, "type_code": "BON", "amount": 5},
+        ),
+    ],
+)
+def test_one_late_row_writes_only_a_few_rows(spark, tmp_path, books, name, table, row):
+    def rows_written():
+        result = QUERIES[name](spark, data_dir, books.root)
+        assert_matches_sql(result, data_dir, SQL[name])
+        return sum(pq.read_metadata(file).num_rows for file in Path(books.root).rglob("*.parquet"))
+
+    many = [{**row, "partner_code": f"P{number}"} for number in range(2000)]
+    data_dir = data_folder(tmp_path / "data", gl_mapping=GL_MAPPING, **{table: many})
+    at_first = rows_written()
+    deliver(tmp_path / "data", **{table: [row]})
+    assert at_first < rows_written() <= at_first + 2
+
+
+def test_changes_are_merged_and_folded_without_changing_the_table(spark, books, monkeypatch):
+    monkeypatch.setattr(keyed, "_MERGED_BATCHES", 2)
+    columns = {"name": "int", "value": "int", "shard": "int"}
+    table, expected, pending = keyed.KeyedTable("values", columns, "shard", key=("name",)), {}, []
+    for value, names in enumerate([range(40), [None, 1], [1, 2], [2, None], range(30, 50)]):
+        with books.publication() as publication:
+            table.upsert(publication, frame(spark, columns, *((name, value, 0) for name in names)))
+        expected |= dict.fromkeys(names, value)
+        rows = values(table.current(books), "name", "value")
+        assert dict(rows) == expected and len(rows) == len(expected)
+        pending.append(books.read(table.changes).count())
+    assert pending == [0, 2, 4, 5, 0]
