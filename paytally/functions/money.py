@@ -62,5 +62,5 @@ def percent_of(amount: Column, percent: Column) -> Column:
 
 
 def fraction(percent: str) -> Column:
-    """A percentage column as a fraction; null for a value too large to be a rate."""
-    return F.expr(f"try_cast({percent} / 100 AS {FRACTION})")
+    """A percentage column as a fraction. A value too large to be a rate stops the run."""
+    return F.expr(f"CAST({percent} / 100 AS {FRACTION})")

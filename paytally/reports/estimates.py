@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from paytally.functions.columns import present
 from paytally.functions.money import MONEY
 from paytally.operators.earnings import classify_commissions
+from paytally.operators.joins import skew_join
+from paytally.sources.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
@@ -16,6 +18,8 @@ _MERGE_LANES = 64
 # A quantile is off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# Below this, the double that a sketch holds gives back the exact cents.
+_EXACT_AS_DOUBLE = 1e13
 
 DOMINANT_SHARE = 0.01
 
@@ -63,24 +67,38 @@ def distinct_counts(commissions: DataFrame) -> DataFrame:
 
 def item_quantiles(commissions: DataFrame) -> DataFrame:
     """The exact extremes and the estimated quantiles of the items of each channel and class."""
-    amount = F.col("com_amount")
-    sketch = F.percentile_approx(amount.cast("double"), [*_QUANTILES.values()], _QUANTILE_ACCURACY)
-
-    def quantile(position: int) -> Column:
-        # A double gives back the exact cents up to 15 digits; beyond, it may overshoot an extreme.
-        estimate = sketch[position].cast("decimal(20,2)")
-        return F.greatest(F.min(amount), F.least(F.max(amount), estimate)).cast(MONEY)
-
-    return (
-        classify_commissions(commissions.filter(present("com_amount")))
-        .groupBy("channel", "type_code")
-        .agg(
+    amount, rough = F.col("com_amount"), F.col("com_amount").cast("double")
+    sketch = F.percentile_approx(rough, [*_QUANTILES.values()], _QUANTILE_ACCURACY)
+    group = F.struct("channel", "type_code").alias("group")
+    items = classify_commissions(commissions.filter(present("com_amount")))
+    summaries = materialize(
+        items.groupBy(group).agg(
             F.count("*").alias("item_count"),
             F.min(amount).alias("lowest"),
-            *(quantile(position).alias(name) for position, name in enumerate(_QUANTILES)),
+            sketch.alias("estimates"),
             F.max(amount).alias("highest"),
         )
     )
+    estimates = {name: F.col("estimates")[position] for position, name in enumerate(_QUANTILES)}
+    # A larger estimate is traced back to an amount that gave it. File statistics skip all others.
+    limit = F.lit(_EXACT_AS_DOUBLE).cast(MONEY)
+    huge = items.filter((amount >= limit) | (amount <= -limit)).select(group, amount)
+    traced = (
+        skew_join(huge, summaries, ["group"])
+        .groupBy("group")
+        .agg(
+            *(
+                F.min(F.when(rough == value, amount)).alias(name)
+                for name, value in estimates.items()
+            )
+        )
+    )
+    quantiles = (
+        F.coalesce(name, value.cast(MONEY)).alias(name) for name, value in estimates.items()
+    )
+    return summaries.join(traced, "group", "left").select(
+        "group.*", "item_count", "lowest", *quantiles, "highest"
+    )
 
 
 def dominant_partners(commissions: DataFrame, share: float = DOMINANT_SHARE) -> DataFrame:

@@ -69,6 +69,13 @@ def test_quantiles_of_the_largest_amount_do_not_overflow(spark):
     assert row.lowest == row.p50 == row.p99 == row.highest
 
 
+def test_a_quantile_beyond_the_digits_of_a_double_is_an_amount_that_occurs(spark):
+    amounts = ["-5.01", "1234567890123456.78", "7654321098765432.19"]
+    items = inputs_of(spark, commissions=[item(amount, channel=None) for amount in amounts])
+    (row,) = estimates.item_quantiles(items.commissions).collect()
+    assert [str(amount) for amount in (row.lowest, row.p50, row.p90)] == amounts
+
+
 def test_a_partner_with_exactly_the_share_is_found_among_many_small_ones(spark):
     code = "CASE WHEN id % 100 = 0 THEN 'at' WHEN id % 103 = 1 THEN 'under' ELSE string(id) END"
     items = spark.range(0, 50_000, numPartitions=9).selectExpr(f"{code} AS partner_code")
