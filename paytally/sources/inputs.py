@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache, cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,23 +36,66 @@ def clean(rows: DataFrame, name: str) -> DataFrame:
     return rows.selectExpr(*values)
 
 
-def require_schema(spark: SparkSession, folder: str, name: str) -> None:
-    """Stop unless the files hold the table's columns. A missing one would be read as all null."""
-    found = dict(spark.read.parquet(table_path(spark, folder, name), mergeSchema=True).dtypes)
-    problems = [
-        f"{column} should be {dtype} but is {found.get(column, 'missing')}"
-        for column, dtype in INPUTS[name].items()
+class Difference(NamedTuple):
+    """A column that is ``missing`` from a delivered table, or ``retyped`` or ``extra`` in it."""
+
+    table_name: str
+    column_name: str
+    problem: str
+    found: str
+
+    @property
+    def blocking(self) -> bool:
+        """Whether money could be lost by it. An extra column is simply not read."""
+        return self.problem != "extra"
+
+
+def schema_differences(rows: DataFrame, name: str) -> list[Difference]:
+    """How the columns of the rows differ from those of the input table ``name``, in any order."""
+    found, expected = dict(rows.dtypes), INPUTS[name]
+    changed = [
+        Difference(name, column, "retyped", found[column])
+        if column in found
+        else Difference(name, column, "missing", "missing")
+        for column, dtype in expected.items()
         # Writers differ in whether they mark a timestamp as zoneless, and both kinds read alike.
         if found.get(column) not in (dtype, dtype.removesuffix("_ntz"))
     ]
+    return changed + [Difference(name, c, "extra", found[c]) for c in found if c not in expected]
+
+
+def refuse_blocking(differences: Iterable[Difference]) -> None:
+    """Stop if any of the differences is blocking, naming all that are."""
+    problems = [
+        f"{table}.{column} should be {INPUTS[table][column]} but is {found}"
+        for table, column, _, found in dict.fromkeys(d for d in differences if d.blocking)
+    ]
     if problems:
-        raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+        raise SchemaMismatch("; ".join(problems))
+
+
+def require_schema(spark: SparkSession, folder: str, name: str) -> None:
+    """Stop unless the files hold the table's columns. A missing one would be read as all null.
+
+    Of a folder, the oldest and the newest file are checked. That catches a source system that has
+    changed its export, without opening every file for a run that reads one date.
+    """
+    path = table_path(spark, folder, name)
+    if Files(spark, path).is_file(path):
+        samples = [spark.read.parquet(path)]
+    else:
+        written = F.struct("modificationTime", "path")
+        listing = spark.read.format("binaryFile").load(path)
+        ends = {end.path for end in listing.agg(F.min(written), F.max(written)).first() if end}
+        samples = [spark.read.option("basePath", path).parquet(file) for file in ends]
+    refuse_blocking(found for rows in samples for found in schema_differences(rows, name))
 
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, batch_bytes: int = 256 * 2**30
 ) -> DataFrame:
     """An input table as a stream of its files, taking up to ``batch_bytes`` of them at a time."""
+    require_schema(spark, folder, name)
     reader = spark.readStream.schema(ddl(INPUTS[name])).option("maxBytesPerTrigger", batch_bytes)
     path = table_path(spark, folder, name)
     if Files(spark, path).is_file(path):
@@ -81,17 +125,24 @@ class Inputs:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
-        """Tables stored as ``<folder>/<name>.parquet``."""
+        """Tables stored as ``<folder>/<name>.parquet``. Each has its columns checked on opening."""
 
         def open_table(name: str) -> DataFrame:
+            require_schema(spark, folder, name)
             return spark.read.schema(ddl(INPUTS[name])).parquet(table_path(spark, folder, name))
 
         return cls(open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Inputs:
-        """Tables that the session knows as ``<database>.<name>``."""
-        return cls(lambda name: spark.table(f"{database}.{name}"))
+        """Tables that the session knows as ``<database>.<name>``, checked likewise."""
+
+        def open_table(name: str) -> DataFrame:
+            rows = spark.table(f"{database}.{name}")
+            refuse_blocking(schema_differences(rows, name))
+            return rows
+
+        return cls(open_table)
 
     def replace(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables swapped for the given DataFrames."""

@@ -37,7 +37,9 @@ def test_only_known_inputs_can_be_replaced(spark):
 
 def test_a_schema_mismatch_names_every_bad_column(spark, tmp_path):
     spark.sql("SELECT 1 AS partner_code").write.parquet(str(tmp_path / "partners.parquet"))
-    with pytest.raises(SchemaMismatch, match="partner_code .* is int; partner_name .* is missing"):
+    with pytest.raises(
+        SchemaMismatch, match="partner_code .* is int; .*partner_name .* is missing"
+    ):
         require_schema(spark, str(tmp_path), "partners")
 
 
