@@ -10,6 +10,7 @@ from paytally.functions.columns import list_items, present
 from paytally.functions.money import or_zero, total
 from paytally.operators.joins import skew_join
 from paytally.operators.ordering import lower_median
+from paytally.sources.scratch import materialize
 
 # An entry is oversized beyond this multiple of the median of its type.
 OVERSIZE_FACTOR = 20
@@ -20,50 +21,64 @@ _SAME_ENTRY = ("partner_code", "agent_code", "cutoff_date", "type_code", "amount
 
 
 def oversized(entries: DataFrame) -> DataFrame:
-    """The entries that are far larger than is usual for their type, as after a slipped comma."""
+    """Mark as ``oversized`` what is far larger than usual for its type, as by a slipped comma."""
     sized = entries.withColumn("size", F.abs("amount"))
-    compared = skew_join(sized, lower_median(sized, "type_code", "size"), ["type_code"])
-    return compared.filter(F.col("size") > F.col("median") * OVERSIZE_FACTOR)
+    medians = materialize(lower_median(sized, "type_code", "size"))
+    compared = skew_join(sized, medians, ["type_code"])
+    marked = compared.withColumn("oversized", F.col("size") > F.col("median") * OVERSIZE_FACTOR)
+    return marked.drop("size", "median")
 
 
 def wrongly_signed(entries: DataFrame, gl_mapping: DataFrame) -> DataFrame:
-    """The deductions with a positive amount, which would be paid instead of deducted."""
+    """Mark with ``wrong_sign`` the positive deductions, which would be paid instead of deducted."""
     groups = gl_mapping.selectExpr("type_code", "channel", "type_group AS mapped_group")
-    positive = skew_join(entries.filter("amount > 0"), groups, ["type_code", "channel"], "left")
-    group = F.upper(F.coalesce("type_group", "mapped_group"))
-    return positive.filter(group == codes.OTHER_DEDUCTION)
+    deduction = F.upper(F.coalesce("type_group", "mapped_group")) == codes.OTHER_DEDUCTION
+    grouped = skew_join(entries, groups, ["type_code", "channel"], "left")
+    return grouped.withColumn("wrong_sign", deduction & (F.col("amount") > 0)).drop("mapped_group")
 
 
-def keyed_twice(entries: DataFrame) -> DataFrame:
-    """The entries that repeat one made at most ``REKEY_DAYS`` before.
+def _entry_slot() -> Column:
+    """What equal entries that were made within one slot of ``REKEY_DAYS`` have in common."""
+    slot = F.floor(F.unix_date(F.col("created_date").cast("date")) / REKEY_DAYS)
+    return F.struct(*_SAME_ENTRY, slot.alias("slot"))
+
+
+def _slots_with_repeats(entries: DataFrame) -> DataFrame:
+    """Each ``entry_slot`` that holds a repeated entry, with the id of its ``original``, if any.
 
-    Time is cut into slots of that length. Within a slot, all equal entries but the first are
-    repeats; the first is one if the slot before ends close enough. That takes only the first and
-    last entry of each slot, so a flood of equal entries is never sorted or paired.
+    Within a slot, all equal entries but the first are repeats; the first is one if the slot before
+    ends close enough. That takes only the first and last entry of each slot, so a flood of equal
+    entries is never sorted or paired.
     """
     timed = entries.filter(present("created_date"))
-    slot = F.floor(F.unix_date(F.col("created_date").cast("date")) / REKEY_DAYS)
-    slots = timed.groupBy(*_SAME_ENTRY, slot.alias("slot")).agg(
-        F.min(F.struct("created_date", "id")).alias("first"), F.max("created_date").alias("last")
+    slots = timed.groupBy(*_SAME_ENTRY, _entry_slot()["slot"].alias("slot")).agg(
+        F.min(F.struct("created_date", "id")).alias("first"),
+        F.max("created_date").alias("last"),
+        F.count("*").alias("entries"),
     )
     previous = F.lag("last").over(Window.partitionBy(*_SAME_ENTRY).orderBy("slot"))
     gap = F.col("first.created_date") > previous + F.expr(f"INTERVAL {REKEY_DAYS} DAYS")
-    originals = slots.withColumn("original", previous.isNull() | gap).filter("original")
-    return timed.join(originals.select("first.id"), "id", "left_anti")
+    return (
+        slots.withColumn("original", F.when(previous.isNull() | gap, F.col("first.id")))
+        .filter("entries > 1 OR original IS NULL")
+        .select(F.struct(*_SAME_ENTRY, "slot").alias("entry_slot"), "entries", "original")
+    )
 
 
 def suspect_entries(adjustments: DataFrame, gl_mapping: DataFrame) -> DataFrame:
-    """One row for each typed entry with an amount, and each ``flag`` that it raises."""
-    entries = adjustments.filter(present("type_code", "amount"))
-
-    def flagged(rows: DataFrame, flag: str) -> DataFrame:
-        return rows.select("id", F.lit(flag).alias("flag"), "partner_code", "type_code", "amount")
+    """One row for each typed entry with an amount, and each ``flag`` that it raises.
 
-    return (
-        flagged(oversized(entries), "oversized")
-        .union(flagged(wrongly_signed(entries, gl_mapping), "wrong_sign"))
-        .union(flagged(keyed_twice(entries), "keyed_twice"))
-    )
+    The entries are read once. Their medians and their few repeats are then joined to one pass.
+    """
+    signed = wrongly_signed(adjustments.filter(present("type_code", "amount")), gl_mapping)
+    entries = materialize(signed.select("id", *_SAME_ENTRY, "created_date", "wrong_sign"))
+    slotted = oversized(entries).withColumn("entry_slot", _entry_slot())
+    marked = skew_join(slotted, materialize(_slots_with_repeats(entries)), ["entry_slot"], "left")
+    raised = (F.when(F.col(flag), flag) for flag in ("oversized", "wrong_sign", "keyed_twice"))
+    flag = F.explode(F.array_compact(F.array(*raised))).alias("flag")
+    repeated = present("entries") & ~F.equal_null("id", "original")
+    flagged = marked.withColumn("keyed_twice", repeated)
+    return flagged.select("id", flag, "partner_code", "type_code", "amount")
 
 
 def agent_entries(adjustments: DataFrame) -> DataFrame:

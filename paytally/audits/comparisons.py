@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytally.functions.classes import PAYING_BUCKETS, statement_bucket
 from paytally.functions.columns import present
-from paytally.functions.money import MONEY, total
+from paytally.functions.money import MONEY, add_up, total
 from paytally.functions.windows import by_date, so_far
+from paytally.operators.statements import movement, times_counted
+from paytally.plans.settlement import Settlement
+from paytally.rules import Rules
 
 
 def _stack_sides(columns: Sequence[str], **sides: DataFrame) -> DataFrame:
-    """Stack two tables, marking each row's ``side``. Unlike a join, grouping matches null keys."""
+    """Stack tables, marking each row's ``side``. Unlike a join, grouping matches null keys."""
     marked = (rows.select(*columns, F.lit(side).alias("side")) for side, rows in sides.items())
-    return DataFrame.union(*marked)
+    return reduce(DataFrame.union, marked)
 
 
 def _on(side: str) -> Column:
@@ -62,6 +67,66 @@ def statement_differences(current: DataFrame, corrected: DataFrame) -> DataFrame
     )
 
 
+def stepwise_differences(current: DataFrame, after: Mapping[str, DataFrame]) -> DataFrame:
+    """What each correction changes for each partner, from the statements ``after`` each in turn."""
+    figures = {
+        "income_change": "taxable_income_m",
+        "income_y_change": "taxable_income_y",
+        "transfer_change": "payment_bank_transfer",
+        "debt_change": "debt_m",
+    }
+
+    def step(number: int, before: str, correction: str) -> Column:
+        changes = (
+            (total(column, _on(correction)) - total(column, _on(before))).cast(MONEY).alias(name)
+            for name, column in figures.items()
+        )
+        return F.struct(
+            F.lit(number).alias("step"), F.lit(correction).alias("correction"), *changes
+        )
+
+    neighbours = zip(["current", *after], after)
+    steps = F.array(*(step(number, *sides) for number, sides in enumerate(neighbours, 1)))
+    return (
+        _stack_sides(["partner_code", *figures.values()], current=current, **after)
+        .groupBy("partner_code")
+        .agg(steps.alias("steps"))
+        .select("partner_code", F.inline("steps"))
+    )
+
+
+def money_bridge(settlement: Settlement, rules: Rules) -> DataFrame:
+    """Where each pay date's and channel's money came from, and where it went.
+
+    Brought forward + ledger - unpaid + multiplied = transfer + kept back + debt. No figure is taken
+    as the remainder of the others, so the equation is a real check on the run.
+    """
+    key = ["pay_date", "channel"]
+    pays = F.coalesce(present("type_code") & statement_bucket().isin(*PAYING_BUCKETS), F.lit(False))
+    parts = (
+        settlement.ledger.select(*key, "amount", F.when(~pays, F.col("amount")).alias("unpaid")),
+        settlement.opened.select(
+            *key, (movement() * (times_counted(rules) - 1)).alias("multiplied")
+        ),
+        settlement.statements.select(
+            *key, "balance_forward", "paid", "ending_balance", "payment_bank_transfer", "debt_m"
+        ),
+    )
+    return (
+        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+        .groupBy(key)
+        .agg(
+            total(add_up("balance_forward", "paid")).alias("brought_forward"),
+            total("amount").alias("ledger_amount"),
+            total("unpaid").alias("unpaid_amount"),
+            total("multiplied").alias("multiplied_amount"),
+            total("payment_bank_transfer").alias("transfer"),
+            total(F.expr("ending_balance - payment_bank_transfer - debt_m")).alias("kept_back"),
+            total("debt_m").alias("debt"),
+        )
+    )
+
+
 def owed_after_restatement(restated: DataFrame, history: DataFrame, start: date) -> DataFrame:
     """Restated against stored transfers from ``start`` on. A negative amount owed was overpaid."""
     period = ["partner_code", "pay_date"]

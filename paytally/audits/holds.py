@@ -13,6 +13,12 @@ from paytally.functions.money import MONEY, total
 from paytally.functions.windows import by_date, so_far
 from paytally.operators.holds import hold_activity, holds_of_kind, is_active, last_active_day
 from paytally.operators.joins import skew_join
+from paytally.session import shuffle_partitions
+from paytally.sources.scratch import materialize
+
+# Under one join key, about this many holds that start on a day meet this many that are in force.
+_STARTING_TOGETHER = 128
+_RUNNING_TOGETHER = 100_000
 
 
 def excess_releases(holds: DataFrame, releases: DataFrame, ledger_lines: DataFrame) -> DataFrame:
@@ -65,7 +71,8 @@ def competing_holds(holds: DataFrame) -> DataFrame:
 
     Two holds overlap exactly if one starts while the other is in force. So each hold is listed
     under the start days of its group that it covers, and joined to the holds starting on those.
-    Holds that don't overlap are never paired, and a large group is spread over its start days.
+    Holds that don't overlap are never paired. A large group is spread over its start days, a day
+    on which many start over salts, and the holds in force over lanes.
     """
     group = ["partner_code", "holding_type", "target"]
     on_component = F.col("holding_type") == codes.ONE_COMPONENT
@@ -75,19 +82,36 @@ def competing_holds(holds: DataFrame) -> DataFrame:
         .withColumn("last_day", last_active_day())
         .filter(present(*group) & is_active(F.col("start_date")))
     )
+    salts = F.ceil(F.col("count") / _STARTING_TOGETHER).alias("salts")
     start_days = (
-        spans.groupBy(group)
-        .agg(F.collect_set("start_date").alias("start_days"), F.count("*").alias("hold_count"))
-        .filter("hold_count > 1")
-    )
-    running = skew_join(spans, start_days, group).withColumn(
-        "overlap_start", F.explode(F.filter("start_days", is_active))
+        spans.groupBy(*group, F.col("start_date").alias("overlap_start"))
+        .count()
+        .groupBy(group)
+        .agg(
+            F.collect_list(F.struct("overlap_start", salts)).alias("days"),
+            F.sum("count").alias("size"),
+        )
+        .filter("size > 1")
     )
-    starting = spans.selectExpr(
-        *group, "start_date AS overlap_start", "id AS new_id", "last_day AS new_last_day"
+    covered = F.inline(F.filter("days", lambda day: is_active(day["overlap_start"])))
+    lanes = F.ceil(F.col("size") / _RUNNING_TOGETHER).alias("lanes")
+    listed = materialize(
+        skew_join(spans, start_days, group).select(
+            *group, "id", "start_date", "last_day", lanes, covered
+        )
     )
+    key = [*group, "overlap_start", "salt", "lane"]
+
+    def deal(rows: DataFrame, one: str, every: str) -> DataFrame:
+        dealt = rows.withColumn(one, F.expr(f"pmod(xxhash64(id), {one}s)"))
+        repeated = dealt.withColumn(every, F.expr(f"explode(sequence(0, {every}s - 1))"))
+        # Adaptive execution would size the tasks by the holds, not by the pairs made of them.
+        return repeated.repartition(shuffle_partitions(holds.sparkSession), *key).hint("merge")
+
+    starting = deal(listed.filter("start_date = overlap_start"), "salt", "lane")
     return (
-        skew_join(running, starting, [*group, "overlap_start"])
+        deal(listed, "lane", "salt")
+        .join(starting.selectExpr(*key, "id AS new_id", "last_day AS new_last_day"), key)
         # Holds that start together find each other twice.
         .filter("start_date < overlap_start OR id < new_id")
         .select(

@@ -13,9 +13,10 @@ from paytally.functions.classes import KNOWN_GROUPS, statement_bucket
 from paytally.functions.columns import present
 from paytally.functions.money import MONEY, total
 from paytally.operators.holds import releases_of
-from paytally.operators.joins import skew_join
+from paytally.operators.joins import broadcast_if_few, skew_join
 from paytally.operators.ledger import origin, without_agents
 from paytally.sources.schemas import FEED_DATES
+from paytally.sources.scratch import materialize
 
 _LATE_COUNTS = {
     "bonus_results": "late_bonuses",
@@ -111,7 +112,7 @@ def posting_errors(
 def stale_periods(ledger_lines: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The partners and pay dates for which feed rows arrived after the last posting."""
     period = ["partner_code", "pay_date"]
-    posted = (
+    posted = materialize(
         without_agents(ledger_lines)
         .filter(present(*period, "created_date"))
         .groupBy(period)
@@ -127,11 +128,11 @@ def stale_periods(ledger_lines: DataFrame, feeds: Mapping[str, DataFrame]) -> Da
         ),
     )
     # Nearly all rows arrive before any partner's period is posted. That moment takes one row per
-    # day, so it is safe to broadcast, and those rows are dropped before the shuffle.
-    first_posted = posted.groupBy("pay_date").agg(F.min("posted_at").alias("first_posted"))
-    doubtful = arrivals.join(F.broadcast(first_posted), "pay_date").filter(
-        "created_date > first_posted"
-    )
+    # day, so those rows can be dropped before the shuffle.
+    earliest = F.min("posted_at").alias("first_posted")
+    first_posted = materialize(posted.groupBy("pay_date").agg(earliest))
+    dated = arrivals.join(broadcast_if_few(first_posted, first_posted.count()), "pay_date")
+    doubtful = dated.filter("created_date > first_posted")
     counts = (F.count_if(F.col("feed") == feed).alias(name) for feed, name in _LATE_COUNTS.items())
     return (
         skew_join(doubtful, posted, period)

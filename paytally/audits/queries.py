@@ -21,10 +21,11 @@ from paytally.functions import codes
 from paytally.functions.columns import on_dates
 from paytally.operators.ledger import partner_ledger
 from paytally.plans.run import Run
-from paytally.plans.settlement import preview_lines, preview_statements
-from paytally.rules import CORRECTED_RULES, Rules
+from paytally.plans.settlement import preview_alternatives, preview_lines, settle_range
+from paytally.rules import ADOPTION_ORDER, CORRECTED_RULES, CURRENT_RULES, Rules
 from paytally.sources.inputs import Inputs
 from paytally.sources.schemas import FEED_DATES
+from paytally.sources.scratch import materialize
 
 
 def rule_impact(
@@ -35,10 +36,30 @@ def rule_impact(
 ) -> DataFrame:
     """How the corrected rules would change each partner's income, transfer and debt at a cutoff."""
     inputs = Inputs.from_folder(spark, data_dir)
-    return comparisons.statement_differences(
-        preview_statements(inputs, Run((cutoff,))),
-        preview_statements(inputs, Run((cutoff,), rules=rules)),
-    )
+    both = preview_alternatives(inputs, Run((cutoff,)), [CURRENT_RULES, rules])
+    return comparisons.statement_differences(*both)
+
+
+def correction_impact(
+    spark: SparkSession, data_dir: str, cutoff: date = defaults.CUTOFF
+) -> DataFrame:
+    """What each single correction changes for each partner, when they are adopted one by one."""
+    stages = (ADOPTION_ORDER[:count] for count in range(len(ADOPTION_ORDER) + 1))
+    alternatives = (Rules(**dict.fromkeys(adopted, True)) for adopted in stages)
+    inputs = Inputs.from_folder(spark, data_dir)
+    current, *after = preview_alternatives(inputs, Run((cutoff,)), alternatives)
+    return comparisons.stepwise_differences(current, dict(zip(ADOPTION_ORDER, after)))
+
+
+def settlement_money_bridge(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = defaults.BACKFILL_START,
+    rules: Rules = CURRENT_RULES,
+) -> DataFrame:
+    """Every period's money from ledger to bank transfer: unpaid, multiplied, kept back and owed."""
+    settlement = settle_range(Inputs.from_folder(spark, data_dir), start, rules, materialize)
+    return comparisons.money_bridge(settlement, rules)
 
 
 def rerun_differences(

@@ -1,7 +1,12 @@
 """What the controls return with their default arguments, in DuckDB SQL."""
 
 from paytally import defaults
-from paytally.jobs.sql import CORRECTED_PERIOD_STATEMENTS, PERIOD_LEDGER, PERIOD_STATEMENTS
+from paytally.jobs.sql import (
+    CORRECTED_PERIOD_STATEMENTS,
+    PERIOD_LEDGER,
+    PERIOD_STATEMENTS,
+    RANGE_STATEMENTS,
+)
 from paytally.operators.sql import (
     BONUS_LINES,
     CLASSIFIED_COMMISSIONS,
@@ -10,7 +15,10 @@ from paytally.operators.sql import (
     CORRECTED_COMMISSION_LINES,
     PARTNER_LEDGER,
     money_sum,
+    previous_cutoffs,
 )
+from paytally.plans.sql import dates_from, ledger, one_date, statements, statements_by_channel
+from paytally.rules import ADOPTION_ORDER, Rules
 from paytally.sources.sql import (
     ADJUSTMENTS,
     BONUS_RESULTS,
@@ -20,7 +28,6 @@ from paytally.sources.sql import (
     HISTORY,
     HOLDS,
     LEDGER_LINES,
-    RELEASES,
     SCHEME_CALENDAR,
     SCHEMES,
 )
@@ -42,6 +49,31 @@ FROM (
 GROUP BY partner_code
 """
 
+
+def _after_corrections(count: int) -> str:
+    rules = Rules(**dict.fromkeys(ADOPTION_ORDER[:count], True))
+    lines = ledger(one_date(defaults.CUTOFF), rules=rules)
+    made = statements_by_channel(lines, rules) if rules.carry_by_channel else statements(lines)
+    if rules.partner_holds:
+        made = CORRECTED_PERIOD_STATEMENTS
+    return f"SELECT *, {count} AS adopted FROM ({made})"
+
+
+def _step_change(figure: str) -> str:
+    return money_sum(f"if(adopted = step, {figure}, -{figure})", "adopted IN (step, step - 1)")
+
+
+CORRECTION_IMPACT = f"""
+SELECT partner_code, step, correction,
+       {_step_change("taxable_income_m")} AS income_change,
+       {_step_change("taxable_income_y")} AS income_y_change,
+       {_step_change("payment_bank_transfer")} AS transfer_change,
+       {_step_change("debt_m")} AS debt_change
+FROM ({" UNION ALL BY NAME ".join(map(_after_corrections, range(len(ADOPTION_ORDER) + 1)))}),
+     (VALUES {", ".join(map(str, enumerate(ADOPTION_ORDER, 1)))}) AS steps (step, correction)
+GROUP BY ALL
+"""
+
 RERUN_DIFFERENCES = f"""
 SELECT partner_code, channel, type_code, data_type,
        CASE WHEN bool_and(fresh) THEN 'added' WHEN bool_or(fresh) THEN 'changed'
@@ -59,27 +91,6 @@ GROUP BY partner_code, channel, type_code, data_type
 HAVING stored_count <> fresh_count OR stored_amount <> fresh_amount
 """
 
-PERIODS_TO_RERUN = f"""
-WITH posted AS (
-    SELECT partner_code, pay_date, max(created_date) AS posted_at
-    FROM {LEDGER_LINES} WHERE agent_code IS NULL GROUP BY ALL
-), arrivals (feed, partner_code, pay_date, created_date) AS (
-    SELECT 'bonus', partner_code, calculate_date, created_date FROM {BONUS_RESULTS}
-    UNION ALL SELECT 'commission', partner_code, pay_date, created_date FROM {COMMISSIONS}
-    UNION ALL SELECT 'adjustment', partner_code, cutoff_date, created_date FROM {ADJUSTMENTS}
-    UNION ALL SELECT 'release', partner_code, cutoff_date, created_date FROM {RELEASES}
-)
-SELECT partner_code, pay_date, posted_at,
-       count(*) FILTER (feed = 'bonus') AS late_bonuses,
-       count(*) FILTER (feed = 'commission') AS late_commissions,
-       count(*) FILTER (feed = 'adjustment') AS late_adjustments,
-       count(*) FILTER (feed = 'release') AS late_releases,
-       max(created_date) AS last_arrival
-FROM posted JOIN arrivals USING (partner_code, pay_date)
-WHERE created_date > posted_at
-GROUP BY ALL
-"""
-
 POSTING_RECONCILIATION = """
 WITH expected AS (
     SELECT 'ADHOC' AS data_type, id AS ref_id, amount, cutoff_date FROM adjustments
@@ -225,8 +236,7 @@ FROM pieces p WHERE piece <> ''
 GROUP BY id, partner_code, piece
 """
 
-UNPAID_LEDGER_LINES = f"""
-SELECT id, pay_date, partner_code, type_code, amount, CASE
+_UNPAID_REASON = """CASE
     WHEN pay_date IS NULL THEN 'no_pay_date'
     WHEN type_code IS NULL THEN 'no_type'
     WHEN type_group IS NULL OR tax_nontax IS NULL THEN 'unclassified'
@@ -237,10 +247,35 @@ SELECT id, pay_date, partner_code, type_code, amount, CASE
     WHEN tax_nontax = 'NonTaxable' AND upper(type_group) IN (
         'OTHER_INCOME', 'OTHER_DEDUCTION', 'DEBT_CLEARANCE', 'WOFF', 'WON') THEN NULL
     ELSE 'no_bucket'
-END AS reason
+END"""
+
+UNPAID_LEDGER_LINES = f"""
+SELECT id, pay_date, partner_code, type_code, amount, {_UNPAID_REASON} AS reason
 FROM ({PARTNER_LEDGER}) WHERE reason IS NOT NULL
 """
 
+_BACKFILL_DATES = dates_from(defaults.BACKFILL_START)
+MONEY_BRIDGE = f"""
+WITH made AS MATERIALIZED ({RANGE_STATEMENTS}), prior AS (
+    SELECT partner_code, pay_date AS previous_cutoff, count(*) AS prior_rows
+    FROM (FROM made UNION ALL BY NAME FROM {HISTORY} WHERE pay_date < '{defaults.BACKFILL_START}')
+    GROUP BY ALL
+), lines AS (
+    SELECT pay_date, channel, amount, prior_rows, {_UNPAID_REASON} AS reason
+    FROM ({ledger(_BACKFILL_DATES)})
+    LEFT JOIN ({previous_cutoffs(_BACKFILL_DATES)}) USING (pay_date, partner_code)
+    LEFT JOIN prior USING (partner_code, previous_cutoff)
+)
+SELECT pay_date, channel, {money_sum("balance_forward + paid")} AS brought_forward,
+       {money_sum("amount")} AS ledger_amount,
+       {money_sum("amount", "reason IS NOT NULL")} AS unpaid_amount,
+       {money_sum("amount * (prior_rows - 1)", "reason IS NULL")} AS multiplied_amount,
+       {money_sum("payment_bank_transfer")} AS transfer,
+       {money_sum("ending_balance - payment_bank_transfer - debt_m")} AS kept_back,
+       {money_sum("debt_m")} AS debt
+FROM (FROM lines UNION ALL BY NAME FROM made) GROUP BY ALL
+"""
+
 GL_MAPPING_GAPS = f"""
 SELECT l.type_code, l.channel, CASE
            WHEN g.type_code IS NULL THEN 'missing'

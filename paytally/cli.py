@@ -19,9 +19,11 @@ from paytally.errors import MissingData, PaytallyError
 from paytally.functions.money import total
 from paytally.functions.stamps import BATCH_USER
 from paytally.jobs.feeds import with_loaded_feeds
+from paytally.jobs.late_data import post_late_data
 from paytally.jobs.payments import PAYMENT_CONTROLS, post_payments
+from paytally.jobs.repairs import with_repaired_feeds
 from paytally.jobs.settle import post_settlement, post_settlement_in_steps
-from paytally.jobs.upkeep import export, take_over
+from paytally.jobs.upkeep import export, take_over, with_published_history
 from paytally.jobs.validation import require_unique_keys
 from paytally.operators.cutoffs import due_partners, run_dates
 from paytally.operators.scope import Scope, partner_list, partner_scope
@@ -84,6 +86,12 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     _show_totals(books, run)
 
 
+def _catch_up(spark: SparkSession, options: Namespace) -> None:
+    """Settle the partners with late feed rows again, each from its first stale period on."""
+    inputs, books = _open(spark, options)
+    _show_totals(books, post_late_data(inputs, books, options.since, options.user))
+
+
 def _pay(spark: SparkSession, options: Namespace) -> None:
     """Make the batch of bank transfers for a cutoff that has been settled."""
     inputs, books = _open(spark, options)
@@ -125,8 +133,9 @@ def _open_for_settlement(spark: SparkSession, options: Namespace) -> tuple[Input
     inputs, books = _open(spark, options)
     if options.loaded_feeds:
         inputs = with_loaded_feeds(inputs, books)
-    take_over(inputs, books, STATEMENTS)
-    return inputs.replace(statement_history=books.read(STATEMENTS)), books
+    if options.repaired_feeds:
+        inputs = with_repaired_feeds(inputs, books)
+    return with_published_history(inputs, books), books
 
 
 def _scope(spark: SparkSession, options: Namespace) -> Scope:
@@ -196,6 +205,10 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--job", help="publish period by period, and resume under this name")
     _add_run_options(backfill, offer_due=False)
 
+    catch_up = on_books(command("catch-up", _catch_up))
+    catch_up.add_argument("--since", required=True, type=_day, help="first day of the arrivals")
+    catch_up.add_argument("--user", default=BATCH_USER, help="recorded on every row written")
+
     on_books(command("pay", _pay)).add_argument("--cutoff", required=True, type=_day)
 
     copy = command("export", _export)
@@ -215,12 +228,14 @@ def _add_run_options(parser: ArgumentParser, offer_due: bool) -> None:
         whom.add_argument("--due", action="store_true", help="partners that close on the cutoff")
     parser.add_argument("--user", default=BATCH_USER, help="recorded on every row written")
     parser.add_argument("--rules", default=CURRENT_RULES, type=_rules, help=_RULES_HELP)
-    parser.add_argument("--loaded-feeds", action="store_true", help="read the feeds from the books")
+    feeds = parser.add_mutually_exclusive_group()
+    feeds.add_argument("--loaded-feeds", action="store_true", help="read what load_feeds wrote")
+    feeds.add_argument("--repaired-feeds", action="store_true", help="or repair_feed_codes")
 
 
 def _add_queries(parser: ArgumentParser) -> None:
     """One subcommand for each named query, with an option for each of its parameters."""
-    parsers = {date: _day, int: int, float: float, Rules: _rules}
+    parsers = {date: _day, date | None: _day, int: int, float: float, Rules: _rules}
     names = parser.add_subparsers(required=True, dest="name", metavar="NAME")
     for name, query in QUERIES.items():
         own = names.add_parser(name, help=purpose(query), description=inspect.getdoc(query))

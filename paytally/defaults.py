@@ -13,3 +13,10 @@ MID_MONTH_CUTOFF = date(2025, 1, 15)
 REOPENED_CUTOFF = date(2025, 1, 31)
 # A list as an operator might type it: padded, with a gap, a repeat and an unknown code.
 PARTNER_LIST = " P0000000,P0000003 ,,P0000007,P0000003,NOPE"
+
+# Feed rows that arrived from this day on have not been looked at yet.
+FIRST_ARRIVAL = date(2025, 4, 1)
+# Two months of work: a cutoff, its correction for three partners, and the next two cutoffs.
+SUCCESSIVE_RUNS = "2025-03-31; 2025-03-31 P0000007, P0000000,P0000003; 2025-04-15; 2025-04-30"
+CUTOFFS_TO_EXPORT = "2025-02-28; 2025-03-31"
+PRINTED_PAGE_LENGTH = 20

@@ -1,7 +1,7 @@
 """The documents that tell each partner which lines make up a payment.
 
 One partner may own a third of the ledger, far more than fits in a row. Documents are therefore
-built and stored as pages of bounded length, which a mailer can stream in order of ``first_id``.
+built and stored as pages of bounded length, which a mailer can stream in order of ``page_no``.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from paytally.functions.columns import present
 from paytally.functions.money import MONEY, total
-from paytally.operators.joins import skew_join
 from paytally.operators.ledger import name_partners, without_agents
+from paytally.operators.ordering import paginate
 from paytally.sources.books import Books
 from paytally.sources.schemas import Table, typed
-from paytally.sources.scratch import materialize
 
 PAGE_LENGTH = 50_000
 
@@ -28,8 +27,9 @@ DOCUMENT_PAGES = Table(
     {
         "partner_code": "string",
         "pay_date": "date",
+        **typed("bigint", "page_no", "page_count"),
         "partner_name": "string",
-        **typed("bigint", "first_id", "line_count"),
+        "line_count": "bigint",
         **typed(MONEY, "credits", "debits"),
         "lines": f"array<struct<{_LINE_TYPE}>>",
     },
@@ -40,42 +40,43 @@ DOCUMENT_PAGES = Table(
 def document_pages(
     ledger_lines: DataFrame, partners: DataFrame, page_length: int = PAGE_LENGTH
 ) -> DataFrame:
-    """Each partner's typed lines of each pay date in order of id, at most ``page_length`` a row.
+    """Each partner's typed lines of each pay date in order of id, on pages of ``page_length``.
 
-    Nearly all documents fit on one page. A longer one gets a page for every block of
-    ``page_length`` ids, which needs no sort and cannot overflow, because ids are unique.
+    Pages are numbered from 1, and all but a document's last are full, whatever gaps the ids have.
     """
     lines = without_agents(ledger_lines).filter(present(*_DOCUMENT, "type_code"))
-    long_ones = materialize(lines.groupBy(*_DOCUMENT).count().filter(F.col("count") > page_length))
-    block = F.when(present("count"), F.floor(F.col("id").cast("decimal(20,0)") / page_length))
+    narrow = lines.select(*_DOCUMENT, *_LINE)
+    paged = DataFrame.union(*paginate(narrow, _DOCUMENT, ["id"], page_length))
     amount = F.col("amount")
-    pages = (
-        skew_join(lines, long_ones, _DOCUMENT, "left")
-        .groupBy(*_DOCUMENT, block.alias("block"))
-        .agg(
-            F.min("id").alias("first_id"),
-            F.count("*").alias("line_count"),
-            total(amount, amount > 0).alias("credits"),
-            total(amount, amount < 0).alias("debits"),
-            F.sort_array(F.collect_list(F.struct(*_LINE))).alias("lines"),
-        )
+    pages = paged.groupBy(*_DOCUMENT, "page_no", "page_count").agg(
+        F.count("*").alias("line_count"),
+        total(amount, amount > 0).alias("credits"),
+        total(amount, amount < 0).alias("debits"),
+        F.sort_array(F.collect_list(F.struct(*_LINE))).alias("lines"),
     )
-    return name_partners(pages.drop("block"), partners)
+    return name_partners(pages, partners)
 
 
-def post_documents(ledger_lines: DataFrame, partners: DataFrame, books: Books) -> DataFrame:
+def post_documents(
+    ledger_lines: DataFrame, partners: DataFrame, books: Books, page_length: int = PAGE_LENGTH
+) -> DataFrame:
     """Replace the documents in the books, one folder for each pay date, and return the pages."""
     with books.publication() as publication:
         publication.clear(DOCUMENT_PAGES)
-        return publication.add(DOCUMENT_PAGES, document_pages(ledger_lines, partners))
+        return publication.add(DOCUMENT_PAGES, document_pages(ledger_lines, partners, page_length))
 
 
 def bind_pages(pages: DataFrame) -> DataFrame:
-    """One row for each whole document, for readers that can hold their longest one in memory."""
-    in_order = F.sort_array(F.collect_list(F.struct("first_id", "lines")))
-    return pages.groupBy(*_DOCUMENT, "partner_name").agg(
+    """One row for each whole document, for readers that can hold their longest one in memory.
+
+    Documents of one page, which nearly all are, are whole already and are not shuffled.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "lines")))
+    long = pages.filter("page_count > 1").groupBy(*_DOCUMENT, "partner_name")
+    bound = long.agg(
         F.sum("line_count").alias("line_count"),
         total("credits").alias("credits"),
         total("debits").alias("debits"),
         F.flatten(in_order["lines"]).alias("lines"),
     )
+    return pages.filter("page_count = 1").select(bound.columns).union(bound)

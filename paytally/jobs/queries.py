@@ -6,15 +6,18 @@ Each writes to the books under ``books_dir`` and returns a result read back from
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally import defaults
 from paytally.audits.comparisons import owed_after_restatement, run_control_totals
 from paytally.functions.stamps import BATCH_USER
-from paytally.jobs import documents, feeds, payments, upkeep, validation
+from paytally.jobs import documents, feeds, payments, repairs, upkeep, validation
+from paytally.jobs.late_data import post_late_data
 from paytally.jobs.settle import post_ledger, post_settlement, post_settlement_in_steps
 from paytally.operators.cutoffs import due_partners, run_dates
 from paytally.operators.scope import partner_list
@@ -23,8 +26,8 @@ from paytally.plans.run import Run
 from paytally.plans.settlement import preview_statements
 from paytally.rules import CORRECTED_RULES, CURRENT_RULES, Rules
 from paytally.sources.books import Books
-from paytally.sources.inputs import Inputs, require_schema
-from paytally.sources.schemas import FEED_DATES, INPUTS, LEDGER, STATEMENTS
+from paytally.sources.inputs import Inputs
+from paytally.sources.schemas import INPUTS, LEDGER, STATEMENTS
 from paytally.sources.scratch import output_folder
 
 # What stored and newly made ledger lines have in common.
@@ -43,6 +46,8 @@ _POSTED_COLUMNS = (
     "ref_id",
     "created_by",
 )
+# Ledger columns that no settlement fills, and the time of the run.
+_UNREPORTED_COLUMNS = ("id", "agent_code", "contract_type", "policy_no", "created_date")
 
 
 class RehearsedStop(Exception):
@@ -53,6 +58,19 @@ def _open(spark: SparkSession, data_dir: str, books_dir: str | None) -> tuple[In
     return Inputs.from_folder(spark, data_dir), Books(spark, output_folder(spark, books_dir))
 
 
+def _settled(inputs: Inputs, run: Run, books: Books) -> DataFrame:
+    """Post the run, and return just the statements that it made, whatever later runs do to them."""
+    post_settlement(inputs, run, books)
+    return statement_figures(books.read(STATEMENTS, run.dates).filter(run.made()), run.rules)
+
+
+def _runs(text: str, user: str) -> Iterator[Run]:
+    """Read runs such as ``"2025-03-31; 2025-04-30 P1,P2"``: a cutoff, then any list of partners."""
+    for request in text.split(";"):
+        cutoff, _, partners = request.strip().partition(" ")
+        yield Run((date.fromisoformat(cutoff),), partner_list(partners), user)
+
+
 def settle_period(
     spark: SparkSession,
     data_dir: str,
@@ -64,8 +82,27 @@ def settle_period(
 ) -> DataFrame:
     """Settle one cutoff, write its ledger and statements, and return the statements."""
     inputs, books = _open(spark, data_dir, books_dir)
-    post_settlement(inputs, Run((cutoff,), partner_list(partners), user, rules), books)
-    return statement_figures(books.read(STATEMENTS, [cutoff]), rules)
+    return _settled(inputs, Run((cutoff,), partner_list(partners), user, rules), books)
+
+
+def settle_from_books(
+    spark: SparkSession,
+    data_dir: str,
+    runs: str = defaults.SUCCESSIVE_RUNS,
+    user: str = BATCH_USER,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """Settle one cutoff or several in turn, each opening from what the books hold by then.
+
+    ``runs`` are separated by semicolons; each is a cutoff, which a list of partners may follow.
+    Returns the statements of each run under its ``run_no``, even if a later one replaced them.
+    """
+    inputs, books = _open(spark, data_dir, books_dir)
+    results = []
+    for number, run in enumerate(_runs(runs, user), start=1):
+        statements = _settled(upkeep.with_published_history(inputs, books), run, books)
+        results.append(statements.selectExpr(f"{number} AS run_no", "*"))
+    return reduce(DataFrame.union, results)
 
 
 def settle_period_corrected(
@@ -102,8 +139,22 @@ def settle_period_ledger(
     """Write and return one cutoff's classified, taxed ledger lines, without its statements."""
     inputs, books = _open(spark, data_dir, books_dir)
     post_ledger(inputs, Run((cutoff,), user=user), books)
-    never_set = ("id", "agent_code", "contract_type", "percentage", "policy_no")
-    return books.read(LEDGER, [cutoff]).drop(*never_set, "created_date")
+    return books.read(LEDGER, [cutoff]).drop(*_UNREPORTED_COLUMNS, "percentage")
+
+
+def settle_period_corrected_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = defaults.CUTOFF,
+    user: str = BATCH_USER,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """Write and return one cutoff's ledger by the corrected rules, with whole-payment holds."""
+    inputs, books = _open(spark, data_dir, books_dir)
+    post_ledger(inputs, Run((cutoff,), user=user, rules=CORRECTED_RULES), books)
+    shown = [name for name in LEDGER.columns if name not in (*_UNREPORTED_COLUMNS, "percentage")]
+    shown.insert(shown.index("amount"), "percentage")
+    return books.read(LEDGER, [cutoff]).select(shown)
 
 
 def settle_due_partners(
@@ -138,6 +189,39 @@ def rerun_period(
     return books.read(LEDGER).select(*_POSTED_COLUMNS)
 
 
+def catch_up_late_data(
+    spark: SparkSession,
+    data_dir: str,
+    since: date = defaults.FIRST_ARRIVAL,
+    user: str = BATCH_USER,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """Settle the partners with late feed rows again, each from its first stale period on."""
+    inputs, books = _open(spark, data_dir, books_dir)
+    run = post_late_data(inputs, books, since, user)
+    made = statement_figures(books.read(STATEMENTS, run.dates).filter(run.made()))
+    return made.join(run.partners, "partner_code").selectExpr(*made.columns, "since AS stale_from")
+
+
+def export_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    runs: str = defaults.CUTOFFS_TO_EXPORT,
+    user: str = BATCH_USER,
+    books_dir: str | None = None,
+    export_dir: str | None = None,
+) -> DataFrame:
+    """Settle some cutoffs again, and export the whole ledger with a stable id on every line."""
+    inputs, books = _open(spark, data_dir, books_dir)
+    upkeep.take_over(inputs, books, LEDGER, STATEMENTS)
+    for run in _runs(runs, user):
+        post_settlement(inputs, run, books)
+    folder = output_folder(spark, export_dir)
+    upkeep.export(books, folder)
+    exported = spark.read.parquet(f"{folder}/ledger_lines.parquet")
+    return exported.select("id", "stored_id", *_POSTED_COLUMNS)
+
+
 def replace_period(
     spark: SparkSession,
     data_dir: str,
@@ -223,12 +307,19 @@ def restate_transfers(
 def load_feeds(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """Load the money feeds by settlement date, quarantine the rest, and give control totals."""
     inputs, books = _open(spark, data_dir, books_dir)
-    for feed in FEED_DATES:
-        require_schema(spark, data_dir, feed)
     feeds.store_feeds(inputs, books)
     return feeds.control_totals(books)
 
 
+def repair_feed_codes(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
+    """Repair mistyped partner and channel codes in the feeds, and set aside rows beyond repair."""
+    inputs, books = _open(spark, data_dir, books_dir)
+    repairs.store_repaired_feeds(inputs, books)
+    return repairs.repair_totals(books)
+
+
 def validate_inputs(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """Count repeated keys and unknown references in the inputs, and write the offending rows."""
     return validation.check_inputs(*_open(spark, data_dir, books_dir))
@@ -278,3 +369,14 @@ def statement_documents(
     inputs, books = _open(spark, data_dir, books_dir)
     pages = documents.post_documents(inputs.ledger_lines, inputs.partners, books)
     return documents.bind_pages(pages)
+
+
+def statement_document_pages(
+    spark: SparkSession,
+    data_dir: str,
+    page_length: int = defaults.PRINTED_PAGE_LENGTH,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """Write every partner's documents as numbered pages of bounded length, and return the pages."""
+    inputs, books = _open(spark, data_dir, books_dir)
+    return documents.post_documents(inputs.ledger_lines, inputs.partners, books, page_length)

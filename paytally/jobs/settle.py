@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from paytally.errors import ForeignProgress
 from paytally.jobs.validation import require_unique_keys
-from paytally.operators.scope import outside_scope
+from paytally.operators.scope import is_staggered, outside_scope
 from paytally.plans.run import Run
-from paytally.plans.settlement import Keep, component_ledger, narrow, settle
+from paytally.plans.settlement import Keep, settle, settle_ledger
 from paytally.sources.books import Books, Publication
 from paytally.sources.inputs import Inputs
 from paytally.sources.schemas import LEDGER, STATEMENTS, Table
@@ -46,6 +46,8 @@ def post_settlement_in_steps(
     first unfinished one. ``after_ledger`` is called between a period's ledger and its statements;
     by raising an error it stops the job before anything of that period is published.
     """
+    if is_staggered(run.partners):
+        raise ValueError("partners with first days of their own are settled in one step")
     require_unique_keys(inputs)
     run = _with_fixed_scope(run)
     recorded = books.edition().bookmarks.get(job, _progress(run, 0))
@@ -68,11 +70,11 @@ def post_settlement_in_steps(
 
 
 def post_ledger(inputs: Inputs, run: Run, books: Books) -> None:
-    """Replace the run's ledger lines, stopping short of statements and whole-payment holds."""
+    """Replace the run's ledger lines, stopping short of its statements."""
     require_unique_keys(inputs)
     run = _with_fixed_scope(run)
     with books.publication() as publication:
-        component_ledger(narrow(inputs, run), run, _ledger_writer(publication, run))
+        settle_ledger(inputs, run, _ledger_writer(publication, run))
 
 
 def replace_period(publication: Publication, table: Table, rows: DataFrame, run: Run) -> None:

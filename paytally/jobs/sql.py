@@ -1,18 +1,30 @@
 """What the batch jobs return with their default arguments, in DuckDB SQL."""
 
 from datetime import date
+from string import ascii_lowercase, ascii_uppercase
 
 from paytally import defaults
-from paytally.operators.sql import PARTNER_LEDGER, RUN_DATES, due_partners, enriched, money_sum
+from paytally.operators.sql import (
+    PARTNER_LEDGER,
+    PERIODS_TO_RERUN,
+    RUN_DATES,
+    due_partners,
+    enriched,
+    money_sum,
+    partner_hold_lines,
+    period_totals,
+)
 from paytally.plans.sql import (
     chained_statements,
     corrected_statements,
     dates_from,
     ledger,
     one_date,
+    statement_chains,
     statements,
 )
-from paytally.sources.sql import HISTORY, LEDGER_LINES, PARTNERS
+from paytally.rules import CORRECTED_RULES
+from paytally.sources.sql import HISTORY, HOLDS, LEDGER_LINES, PARTNERS, RELEASES
 
 PERIOD_LEDGER = f"""
 SELECT pay_date, cutoff_date, calculate_date, partner_code, channel, channel_name, partner_name,
@@ -170,3 +182,110 @@ WHERE partner_code IS NOT NULL AND pay_date IS NOT NULL AND type_code IS NOT NUL
   AND agent_code IS NULL
 GROUP BY ALL
 """
+
+DOCUMENT_PAGES = f"""
+SELECT partner_code, pay_date, page_no, max(page_no) OVER document AS page_count, partner_name,
+       count(*) AS line_count, {money_sum("line.amount", "line.amount > 0")} AS credits,
+       {money_sum("line.amount", "line.amount < 0")} AS debits, list(line ORDER BY place) AS lines
+FROM (
+    SELECT *, (place - 1) // {defaults.PRINTED_PAGE_LENGTH} + 1 AS page_no
+    FROM (
+        SELECT partner_code, pay_date, partner_name, unnest(lines) AS line,
+               generate_subscripts(lines, 1) AS place
+        FROM ({STATEMENT_DOCUMENTS})
+    )
+)
+GROUP BY partner_code, pay_date, page_no, partner_name
+WINDOW document AS (PARTITION BY partner_code, pay_date)
+"""
+
+CORRECTED_PERIOD_LEDGER = f"""
+WITH typed AS MATERIALIZED (
+    {ledger(one_date(defaults.CUTOFF), rules=CORRECTED_RULES)}
+), untyped AS (
+    SELECT l.* EXCLUDE (income), h.channel_name
+    FROM ({partner_hold_lines(period_totals("FROM typed"))}) l JOIN {HOLDS} h ON h.id = l.ref_id
+    UNION ALL BY NAME
+    SELECT r.id AS ref_id, r.cutoff_date AS pay_date, r.partner_code, r.channel, r.channel_name,
+           r.amount, r.amount * 0 AS tax_amount, 'RELEASE_PARTNER' AS data_type
+    FROM {RELEASES} r JOIN {HOLDS} h ON h.id = r.hold_ref_id
+    WHERE h.holding_type = '01' AND h.agent_code IS NULL AND r.cutoff_date = '{defaults.CUTOFF}'
+)
+SELECT pay_date, cutoff_date, calculate_date, partner_code, channel, channel_name, partner_name,
+       type_code, type_name, type_desc, type_group, type_group_name, kpi_type, bonus_code,
+       tax_nontax, percentage, amount, tax_rate, tax_amount::DECIMAL(18, 2) AS tax_amount,
+       l1, l2, l3, l4, l5, l6, l7, l8, l9, l10, rfa_no, memo_no, memo_name, scheme_no, epayment_no,
+       note, data_type, ref_id, 'batch' AS created_by
+FROM (
+    FROM typed UNION ALL BY NAME
+    SELECT *, pay_date AS cutoff_date, pay_date AS calculate_date
+    FROM untyped LEFT JOIN {PARTNERS} USING (partner_code)
+)
+"""
+
+_CORRECTED_PARTNERS = "VALUES ('P0000007'), ('P0000000'), ('P0000003')"
+SUCCESSIVE_STATEMENTS = f"""
+WITH march AS MATERIALIZED ({PERIOD_STATEMENTS}), march_again AS MATERIALIZED (
+    {statements(ledger(one_date(defaults.CUTOFF), _CORRECTED_PARTNERS))}
+), after_march AS (
+    FROM {HISTORY} WHERE pay_date <> '{defaults.CUTOFF}'
+    UNION ALL BY NAME FROM march WHERE partner_code NOT IN ({_CORRECTED_PARTNERS})
+    UNION ALL BY NAME FROM march_again
+), mid_april AS MATERIALIZED (
+    {statements(ledger(one_date(date(2025, 4, 15))), "after_march")}
+), after_mid_april AS (
+    FROM after_march WHERE pay_date <> '2025-04-15' UNION ALL BY NAME FROM mid_april
+)
+SELECT 1 AS run_no, * FROM march
+UNION ALL SELECT 2, * FROM march_again
+UNION ALL SELECT 3, * FROM mid_april
+UNION ALL SELECT 4, * FROM ({statements(ledger(one_date(date(2025, 4, 30))), "after_mid_april")})
+"""
+
+_STILL_STORED = "EXISTS (FROM stale WHERE code = o.partner_code AND o.pay_date < stale_from)"
+CAUGHT_UP_STATEMENTS = f"""
+WITH stale AS MATERIALIZED (
+    SELECT partner_code AS code, min(pay_date) AS stale_from
+    FROM ({PERIODS_TO_RERUN}) WHERE last_arrival >= DATE '{defaults.FIRST_ARRIVAL}' GROUP BY ALL
+)
+SELECT * EXCLUDE (code)
+FROM ({statement_chains(ledger(RUN_DATES, "FROM stale", since="stale_from"), _STILL_STORED)})
+JOIN stale ON code = partner_code
+"""
+
+
+def _resolved(column: str, table: str) -> str:
+    def plain(text: str) -> str:
+        return f"translate(trim({text}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+    return f"""(
+        SELECT CASE WHEN bool_or(k.{column} = f.{column}) THEN f.{column}
+                    WHEN count(DISTINCT k.{column}) = 1 THEN min(k.{column}) END
+        FROM {table} k
+        WHERE k.{column} <> '' AND f.{column} <> ''
+          AND {plain(f"k.{column}")} = {plain(f"f.{column}")}
+    )"""
+
+
+REPAIR_TOTALS = f"""
+WITH feeds (feed, partner_code, channel, amount) AS (
+    SELECT 'bonus_results', partner_code, channel, result_value FROM bonus_results
+    UNION ALL SELECT 'commissions', partner_code, channel, com_amount FROM commissions
+    UNION ALL SELECT 'adjustments', partner_code, channel, amount FROM adjustments
+    UNION ALL SELECT 'holds', partner_code, channel, NULL FROM holds
+    UNION ALL SELECT 'releases', partner_code, channel, amount FROM releases
+), judged AS (
+    SELECT *, CASE WHEN new_code IS NULL OR new_channel IS NULL THEN 'rejected'
+                   WHEN new_code = partner_code AND new_channel = channel THEN 'clean'
+                   ELSE 'repaired' END AS status
+    FROM (
+        SELECT *, {_resolved("partner_code", "partners")} AS new_code,
+               {_resolved("channel", "gl_mapping")} AS new_channel
+        FROM feeds f
+    )
+)
+SELECT feed, status, if(status = 'rejected', nullif(partner_code, ''), new_code) AS partner_code,
+       if(status = 'rejected', nullif(channel, ''), new_channel) AS channel,
+       count(*) AS row_count, coalesce(sum(amount), 0)::DECIMAL(30, 4) AS total
+FROM judged GROUP BY ALL
+"""

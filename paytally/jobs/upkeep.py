@@ -9,12 +9,19 @@ from paytally.functions.stamps import BATCH_USER, audit_columns, utc_now
 from paytally.jobs.validation import require_unique_keys
 from paytally.operators.ledger import enrich_lines, from_stored_lines, line_tax, partner_ledger
 from paytally.operators.opening import opening_state
+from paytally.operators.ordering import paginate
 from paytally.operators.statements import bucket_lines, period_totals
 from paytally.plans.settlement import close_statements
 from paytally.sources.books import Books
 from paytally.sources.inputs import Inputs
 from paytally.sources.schemas import INPUTS, LEDGER, STATEMENTS, Table, conform
 
+# The bookmark with the lowest and the highest id of the lines that were taken over.
+_STORED_IDS = "stored ledger ids"
+# New lines are numbered within their pay date. The days of 10,000 years take 2**22 such blocks.
+_IDS_PER_DAY = 2**38
+_NEW_IDS = 2**22 * _IDS_PER_DAY
+
 
 def take_over(inputs: Inputs, books: Books, *tables: Table) -> None:
     """Copy the stored ledger or statements into the books, unless they already have the table."""
@@ -26,27 +33,47 @@ def take_over(inputs: Inputs, books: Books, *tables: Table) -> None:
     if missing:
         with books.publication() as publication:
             publication.add_all({table: stored[table]() for table in missing})
+            if LEDGER in missing:
+                publication.bookmarks[_STORED_IDS] = _id_range(publication.read(LEDGER))
+
+
+def with_published_history(inputs: Inputs, books: Books) -> Inputs:
+    """The inputs, with the statements in the books as history. New books take the stored ones."""
+    take_over(inputs, books, STATEMENTS)
+    return inputs.replace(statement_history=books.read(STATEMENTS))
 
 
 def export(books: Books, folder: str) -> None:
     """Write the latest ledger and statements as plain ``ledger_lines`` and ``statement_history``.
 
-    That is the form in which controls, reports and other tools read them. Lines without an id get
-    one that is unique within this export. Existing tables in the folder are never replaced.
+    That is the form in which controls, reports and other tools read them. A line that was taken
+    over keeps its id, which is also its ``stored_id``. The id of any other follows from the lines
+    of its pay date alone, so exports repeat until that date is settled with another result.
+    Existing tables in the folder are never replaced.
     """
     edition = books.edition()
-    ledger = books.read(LEDGER, edition=edition)
-    last_id = ledger.agg(F.max("id")).first()[0] or 0
-    as_stored = {
-        "id": F.coalesce("id", F.monotonically_increasing_id() + (last_id + 1)),
-        "tax_rate": F.col("tax_rate") * 100,
-    }
-    tables = {
-        "ledger_lines": ledger.withColumns(as_stored),
-        "statement_history": books.read(STATEMENTS, edition=edition),
-    }
-    for name, rows in tables.items():
-        conform(rows, INPUTS[name]).write.parquet(f"{folder}/{name}.parquet")
+    ledger = books.read(LEDGER, edition=edition).withColumn("tax_rate", F.col("tax_rate") * 100)
+    lines = conform(ledger, INPUTS["ledger_lines"]).withColumn("stored_id", F.col("id"))
+    lowest, highest = edition.bookmarks.get(_STORED_IDS) or _id_range(lines)
+    first_id = highest + 1 if highest < 2**63 - _NEW_IDS else lowest - _NEW_IDS
+    kept, new = lines.filter("id IS NOT NULL"), lines.filter("id IS NULL")
+    numbered = kept.union(_number_lines(new, first_id))
+    numbered.write.parquet(f"{folder}/ledger_lines.parquet")
+    statements = conform(books.read(STATEMENTS, edition=edition), INPUTS["statement_history"])
+    statements.write.parquet(f"{folder}/statement_history.parquet")
+
+
+def _id_range(lines: DataFrame) -> list[int]:
+    return [end or 0 for end in lines.agg(F.min("id"), F.max("id")).first()]
+
+
+def _number_lines(lines: DataFrame, first_id: int) -> DataFrame:
+    content = [name for name in lines.columns if name not in ("created_by", "created_date")]
+    day = F.coalesce(F.datediff("pay_date", F.expr("DATE '0000-12-31'")), F.lit(0))
+    ranked = DataFrame.union(*paginate(lines.withColumn("day", day), ["day"], content, 1))
+    number = F.col("day").cast("bigint") * _IDS_PER_DAY + F.col("page_no")
+    new_id = (F.expr(str(first_id)) + number).cast("bigint")
+    return ranked.withColumn("id", new_id).select(lines.columns)
 
 
 def complete_ledger(inputs: Inputs, books: Books) -> DataFrame:

@@ -34,7 +34,8 @@ def is_active(day: Column) -> Column:
 def active_holds(holds: DataFrame, kinds: Sequence[str], dates: Sequence[date]) -> DataFrame:
     """Each hold of the given kinds, once for every date (``pay_date``) on which it is in force."""
     active_dates = F.explode(F.filter(constant_array(dates, "date"), is_active))
-    return holds_of_kind(holds, *kinds).withColumn("pay_date", active_dates)
+    begun = holds.filter(F.col("start_date") <= max(dates, default=None))
+    return holds_of_kind(begun, *kinds).withColumn("pay_date", active_dates)
 
 
 def _held_amount(base: str) -> Column:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
@@ -45,3 +47,8 @@ def never_broadcast(calendar_rows: DataFrame) -> DataFrame:
     would pass for small with many millions of rows.
     """
     return calendar_rows.hint("merge")
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcast if they are few. If not, a join shuffles them."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.functions.columns import present
+from paytally.functions.columns import on_dates, present
 from paytally.functions.money import or_zero
 from paytally.operators.cutoffs import previous_cutoff
+from paytally.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few
 from paytally.rules import CURRENT_RULES, Rules
+from paytally.sources.scratch import materialize
 
 OPENING_FIGURES = ("balance_forward", "paid", "hold_payment_y", "prior_income_y")
+# Nearly every account in use has a statement within this time before a run.
+_RECENT = timedelta(days=31)
 
 
 def closing_figures(history: DataFrame, account: Sequence[str]) -> DataFrame:
@@ -57,17 +63,55 @@ def opening_state(
     ``periods`` has an account and a ``pay_date`` in each row. With ``carry_idle_periods`` the
     calendar plays no part and may be None.
     """
+    dated = periods if rules.carry_idle_periods else previous_cutoff(periods, calendar)
+    return open_from(dated, history, rules)
+
+
+def open_from(periods: DataFrame, history: DataFrame, rules: Rules) -> DataFrame:
+    """:func:`opening_state` for periods that have their previous cutoff, if the rules need it."""
     closed = closing_figures(history, rules.account).withColumnRenamed("pay_date", "prior_date")
     if rules.carry_idle_periods:
         opened = _join_latest_earlier(periods, closed, rules.account)
     else:
-        dated = previous_cutoff(periods, calendar)
-        opened = dated.join(closed, [*rules.account, "prior_date"], "left")
+        opened = periods.join(closed, [*rules.account, "prior_date"], "left")
     figures = {name: or_zero(name) for name in ("prior_rows", *OPENING_FIGURES)}
     income = F.when(starts_new_year(rules), 0).otherwise(figures["prior_income_y"])
     return opened.withColumns({**figures, "prior_income_y": income})
 
 
+def history_on_prior_dates(history: DataFrame, periods: DataFrame) -> DataFrame:
+    """The part of the history that stored periods with a ``prior_date`` can open from.
+
+    Only those dates are scanned. Most of them matter to just a few partners that were away for a
+    while; as many of those as may be broadcast pick out their rows before anything is shuffled.
+    """
+    dated = periods.filter(present("prior_date"))
+    wanted = dated.selectExpr("partner_code", "prior_date AS pay_date")
+    days = sorted((count, day) for day, count in wanted.groupBy("pay_date").count().collect())
+    rare = sum(keys <= MAX_BROADCAST_KEYS for keys in accumulate(count for count, _ in days[:-1]))
+    on_rare = on_dates("pay_date", [day for _, day in days[:rare]])
+    on_common = on_dates("pay_date", [day for _, day in days[rare:]])
+    few = F.broadcast(wanted.filter(on_rare))
+    picked = history.filter(on_rare).join(few, wanted.columns, "left_semi")
+    return history.filter(on_common).unionByName(picked)
+
+
+def latest_history(
+    history: DataFrame, periods: DataFrame, account: list[str], start: date
+) -> DataFrame:
+    """The :func:`latest_statements` that stored periods from ``start`` on can open from.
+
+    Statements of more than a month before are shuffled only for accounts that have no later one.
+    """
+    is_recent = F.col("pay_date") >= start - _RECENT
+    recent, accounts = history.filter(is_recent), periods.select(account).filter(present(*account))
+    idle = materialize(accounts.join(recent, account, "left_anti").distinct())
+    older = history.filter(~is_recent).join(
+        broadcast_if_few(idle, idle.count()), account, "left_semi"
+    )
+    return latest_statements(recent.unionByName(older), account)
+
+
 def _join_latest_earlier(periods: DataFrame, closed: DataFrame, account: list[str]) -> DataFrame:
     """An as-of join. An account has at most one closing a day, so all of them fit in one array."""
     closing = F.struct("prior_date", "prior_rows", *OPENING_FIGURES)

@@ -58,9 +58,9 @@ def paginate(
 ) -> tuple[DataFrame, DataFrame]:
     """Cut each group, in the given order, into pages that are all full except for the last.
 
-    Adds ``page_no``, from 1, and the group's ``page_count``. Returns the rows of the groups that fit
-    on one page, which need no sort, and the rows of the others. Those are numbered by ranges, so
-    that no task sorts a whole group. The columns of ``group`` must not be null.
+    Adds ``page_no``, from 1, and the group's ``page_count``. Returns the rows of the groups that
+    fit on one page, which need no sort, and the rows of the others. Those are numbered by ranges,
+    so that no task sorts a whole group. The columns of ``group`` must not be null.
     """
     if page_length < 1:
         raise ValueError("a page holds at least one row")
@@ -69,9 +69,12 @@ def paginate(
     short = skew_join(rows, long_groups, group, "left_anti")
 
     # Ordering by origin last lets even identical rows fall into different ranges.
-    long = skew_join(rows.withColumn("origin", F.spark_partition_id()), long_groups, group, "left_semi")
+    marked = rows.withColumn("origin", F.spark_partition_id())
+    long = skew_join(marked, long_groups, group, "left_semi")
     numbered = number_rows(long, "number", *group, *order, "origin")
-    extents = numbered.groupBy(*group).agg(F.min("number").alias("low"), F.max("number").alias("high"))
+    extents = numbered.groupBy(*group).agg(
+        F.min("number").alias("low"), F.max("number").alias("high")
+    )
     pages = {
         name: F.expr(f"({number} - low) div {page_length} + 1")
         for name, number in (("page_no", "number"), ("page_count", "high"))

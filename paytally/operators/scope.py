@@ -9,6 +9,7 @@ from paytally.functions.columns import list_items
 from paytally.operators.joins import skew_join
 
 # The partners of a run: a few codes, a ``partner_code`` table of any size, or None for everyone.
+# A table may also say from which day on each partner is in scope, in a column ``since``.
 Scope = frozenset[str] | DataFrame | None
 
 
@@ -24,18 +25,34 @@ def partner_scope(requests: DataFrame, column: str) -> DataFrame:
     return requests.select(F.explode(list_items(column)).alias("partner_code")).distinct()
 
 
-def apply_scope(rows: DataFrame, scope: Scope) -> DataFrame:
-    """The rows of the partners in scope. A row without a partner is on no list."""
+def is_staggered(scope: Scope) -> bool:
+    """Whether each partner of the scope has a first day of its own."""
+    return isinstance(scope, DataFrame) and "since" in scope.columns
+
+
+def apply_scope(rows: DataFrame, scope: Scope, day: str | None = None) -> DataFrame:
+    """The rows of the partners in scope, on the date in the column ``day`` if one is named.
+
+    A row without a partner is on no list.
+    """
     if scope is None:
         return rows
+    if day and is_staggered(scope):
+        return _by_first_day(rows, scope, f"{day} >= since")
     if isinstance(scope, DataFrame):
-        return skew_join(rows, scope, ["partner_code"], "left_semi")
+        return skew_join(rows, scope, ["partner_code"], "left_semi").select(rows.columns)
     return rows.filter(F.col("partner_code").isin(sorted(scope)))
 
 
 def outside_scope(rows: DataFrame, scope: frozenset[str] | DataFrame) -> DataFrame:
-    """The rows that :func:`apply_scope` leaves out."""
+    """The rows that :func:`apply_scope` leaves out, going by their ``pay_date``."""
+    if is_staggered(scope):
+        return _by_first_day(rows, scope, "(pay_date >= since) IS NOT TRUE")
     if isinstance(scope, DataFrame):
         return skew_join(rows, scope, ["partner_code"], "left_anti")
     partner = F.col("partner_code")
     return rows.filter(partner.isNull() | ~partner.isin(sorted(scope)))
+
+
+def _by_first_day(rows: DataFrame, scope: DataFrame, condition: str) -> DataFrame:
+    return skew_join(rows, scope, ["partner_code"], "left").filter(condition).select(rows.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.stamps import BATCH_USER, audit_columns, utc_now
-from paytally.operators.scope import Scope
+from paytally.operators.scope import Scope, is_staggered, outside_scope
 from paytally.rules import CURRENT_RULES, Rules
 
 
@@ -40,6 +40,8 @@ class Run:
 
     def history_before(self, history: DataFrame) -> DataFrame:
         """The stored statements that the run may open from."""
+        if is_staggered(self.partners):
+            return outside_scope(history, self.partners)
         bounds = [day for day in (self.start, *self.dates) if day]
         return history.filter(F.col("pay_date") < min(bounds)) if bounds else history
 

@@ -1,4 +1,4 @@
-"""The whole calculation, from the feeds to the ledger and the statements. Nothing is written.
+"""The whole calculation, from the feeds to the ledger and the statements. Nothing is published.
 
 The ledger grows in stages, because later lines depend on earlier ones:
 
@@ -9,16 +9,18 @@ The ledger grows in stages, because later lines depend on earlier ones:
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
+from paytally.functions import codes
 from paytally.functions.columns import on_dates
 from paytally.operators import earnings, holds, ledger, statements
-from paytally.operators.cutoffs import run_dates
-from paytally.operators.opening import latest_statements, opening_state
+from paytally.operators.cutoffs import previous_cutoff, run_dates
+from paytally.operators.opening import history_on_prior_dates, latest_history, open_from
 from paytally.operators.replay import replay_openings
 from paytally.operators.scope import apply_scope
 from paytally.plans.run import Run
@@ -27,8 +29,9 @@ from paytally.sources.inputs import Inputs
 from paytally.sources.schemas import ACCOUNT, FEED_DATES
 from paytally.sources.scratch import materialize
 
+Step = Callable[[DataFrame], DataFrame]
 # Receives the finished lines of each stage, and returns them as the later stages shall read them.
-Keep = Callable[[DataFrame], DataFrame]
+Keep = Step
 
 _SETTLEMENT_DATES = {**FEED_DATES, "scheme_calendar": "cutoff_date"}
 # The mapping is not about partners, and a partner's release may name another partner's hold.
@@ -37,10 +40,11 @@ _SHARED_TABLES = ("gl_mapping", "holds")
 
 @dataclass(frozen=True)
 class Settlement:
-    """The ledger lines and the statements of one run."""
+    """The ledger lines and the statements of one run, and the opened period totals between them."""
 
     ledger: DataFrame
     statements: DataFrame
+    opened: DataFrame
 
 
 def _unchanged(lines: DataFrame) -> DataFrame:
@@ -50,8 +54,9 @@ def _unchanged(lines: DataFrame) -> DataFrame:
 def settle(inputs: Inputs, run: Run, keep: Keep = _unchanged) -> Settlement:
     """Settle the run's dates, each opening from the one before.
 
-    By default the result is one lazy plan. Each stage of the ledger is read more than once, so for
-    a large run pass a ``keep`` that stores it, such as ``materialize``.
+    The period totals are computed at once, since they decide which part of the history is read.
+    Each stage of the ledger is read more than once, so for a large run pass a ``keep`` that stores
+    it, such as ``materialize``.
     """
     inputs = narrow(inputs, run)
     return _settle_lines(inputs, run, component_ledger(inputs, run, keep), keep)
@@ -68,30 +73,57 @@ def settle_range(
 def preview_lines(inputs: Inputs, run: Run) -> DataFrame:
     """The run's earnings, component holds and releases, before they are classified and taxed."""
     inputs = narrow(inputs, run)
-    earned = _earning_lines(inputs, run)
+    earned = materialize(_earning_lines(inputs, run))
     return earned.union(_withholding_lines(inputs, run, earned))
 
 
 def preview_statements(inputs: Inputs, run: Run) -> DataFrame:
     """The statements of :func:`settle`, without the work that only the ledger needs."""
+    return preview_alternatives(inputs, run, [run.rules])[0]
+
+
+def preview_alternatives(
+    inputs: Inputs, run: Run, alternatives: Iterable[Rules]
+) -> list[DataFrame]:
+    """The run's statements under each set of rules. Those with the same earnings share them."""
     inputs = narrow(inputs, run)
     needed = ("pay_date", *ACCOUNT, "channel_name", "type_code", "type_group", "amount")
-    earned = materialize(_earning_lines(inputs, run).select(*needed))
-    lines = ledger.assemble_ledger(earned).union(_withholding_lines(inputs, run, earned))
-    classified = ledger.classify_lines(lines, inputs.gl_mapping)
-    return _settle_lines(inputs, run, classified, _unchanged).statements
+
+    @cache
+    def classified(rules: Rules) -> DataFrame:
+        earned = materialize(_earning_lines(inputs, replace(run, rules=rules)).select(*needed))
+        lines = ledger.assemble_ledger(earned).union(_withholding_lines(inputs, run, earned))
+        return ledger.classify_lines(lines, inputs.gl_mapping)
+
+    return [
+        _settle_lines(inputs, replace(run, rules=rules), classified(rules.for_earnings)).statements
+        for rules in alternatives
+    ]
+
+
+def settle_ledger(inputs: Inputs, run: Run, keep: Keep = _unchanged) -> DataFrame:
+    """The ledger of :func:`settle`, which needs neither the history nor the closing calendar."""
+    inputs = narrow(inputs, run)
+    lines = component_ledger(inputs, run, keep)
+    if not run.rules.partner_holds:
+        return lines
+    totals = statements.period_totals(statements.bucket_lines(lines), run.rules)
+    return lines.unionByName(keep(_whole_payment_lines(inputs, run, totals)))
 
 
 def narrow(inputs: Inputs, run: Run) -> Inputs:
     """The part of the inputs that the run may see. The filters go straight to the file scans."""
 
     def open_table(name: str) -> DataFrame:
-        rows = inputs.raw(name)
-        if name in _SETTLEMENT_DATES:
-            rows = rows.filter(on_dates(_SETTLEMENT_DATES[name], run.dates))
+        rows, day = inputs.raw(name), _SETTLEMENT_DATES.get(name)
+        if day:
+            rows = rows.filter(on_dates(day, run.dates))
         if name == "statement_history":
             rows = run.history_before(rows)
-        return rows if name in _SHARED_TABLES else apply_scope(rows, run.partners)
+        if name == "cutoff_calendar":
+            earlier = rows.cutoff_date < max(run.dates, default=None)
+            rows = rows.filter(earlier & (rows.cutoff_type == codes.CLOSING_CUTOFF))
+        return rows if name in _SHARED_TABLES else apply_scope(rows, run.partners, day)
 
     return Inputs(open_table)
 
@@ -100,11 +132,12 @@ def component_ledger(inputs: Inputs, run: Run, keep: Keep = _unchanged) -> DataF
     """The first two stages, from narrowed inputs. A hold or release is taxed like its component."""
 
     def finish(lines: DataFrame) -> DataFrame:
-        taxed = ledger.line_tax(ledger.enrich_lines(lines, inputs.partners, inputs.gl_mapping))
-        return keep(run.stamp(taxed))
+        return keep(run.stamp(ledger.line_tax(ledger.classify_lines(lines, inputs.gl_mapping))))
 
-    earned = finish(_earning_lines(inputs, run))
-    return earned.unionByName(finish(_withholding_lines(inputs, run, earned)))
+    # Lines get their partner's name while they still have only the few columns of their own feed.
+    name = partial(ledger.name_partners, partners=inputs.partners)
+    earned = finish(_earning_lines(inputs, run, name))
+    return earned.unionByName(finish(_withholding_lines(inputs, run, earned, name)))
 
 
 def close_statements(
@@ -121,49 +154,58 @@ def close_statements(
     )
 
 
-def _earning_lines(inputs: Inputs, run: Run) -> DataFrame:
+def _earning_lines(inputs: Inputs, run: Run, name: Step = _unchanged) -> DataFrame:
     eligibility = earnings.commission_eligibility(
         inputs.schemes, inputs.scheme_calendar, inputs.gl_mapping, run.rules
     )
     entries = inputs.adjustments
     if run.rules.exclude_agent_adjustments or run.partners is not None:
         entries = ledger.without_agents(entries)
-    return ledger.assemble_ledger(
-        earnings.bonus_lines(inputs.bonus_results, inputs.schemes),
+    calculated = earnings.bonus_lines(inputs.bonus_results, inputs.schemes).unionByName(
         earnings.commission_lines(inputs.commissions, eligibility, run.rules),
-        earnings.adjustment_lines(entries),
+        allowMissingColumns=True,
     )
+    return ledger.assemble_ledger(name(calculated), name(earnings.adjustment_lines(entries)))
 
 
-def _withholding_lines(inputs: Inputs, run: Run, earned: DataFrame) -> DataFrame:
+def _withholding_lines(
+    inputs: Inputs, run: Run, earned: DataFrame, name: Step = _unchanged
+) -> DataFrame:
     """Component holds and releases. Only earnings are held, so released money is not held again."""
-    own_holds = apply_scope(inputs.holds, run.partners)
-    return ledger.assemble_ledger(
-        holds.component_hold_lines(own_holds, holds.hold_base(earned), run.dates),
-        holds.release_lines(inputs.releases, inputs.holds),
+    orders = inputs.matching("holds", "holding_type", codes.ONE_COMPONENT)
+    held = holds.component_hold_lines(orders, holds.hold_base(earned), run.dates)
+    lines = apply_scope(held, run.partners, "pay_date").unionByName(
+        holds.release_lines(inputs.releases, orders), allowMissingColumns=True
     )
+    return ledger.assemble_ledger(name(lines))
 
 
-def _whole_payment_lines(inputs: Inputs, totals: DataFrame) -> DataFrame:
-    return ledger.assemble_ledger(
-        holds.partner_hold_lines(inputs.holds, totals, inputs.partners),
-        holds.partner_release_lines(inputs.releases, inputs.holds),
-    )
+def _whole_payment_lines(inputs: Inputs, run: Run, totals: DataFrame) -> DataFrame:
+    orders = inputs.matching("holds", "holding_type", codes.WHOLE_PAYMENT)
+    held = holds.partner_hold_lines(orders, totals, inputs.partners)
+    released = holds.partner_release_lines(inputs.releases, orders)
+    named = ledger.assemble_ledger(ledger.name_partners(released, inputs.partners))
+    return run.stamp(ledger.assemble_ledger(held, ledger.line_tax(named)))
 
 
-def _settle_lines(inputs: Inputs, run: Run, lines: DataFrame, keep: Keep) -> Settlement:
+def _settle_lines(
+    inputs: Inputs, run: Run, lines: DataFrame, keep: Keep = _unchanged
+) -> Settlement:
     """Go on from the classified lines of the first two stages."""
-    totals = statements.period_totals(statements.bucket_lines(lines), run.rules)
-    if run.rules.partner_holds:
-        held = keep(run.stamp(_whole_payment_lines(inputs, totals)))
+    rules, history = run.rules, inputs.statement_history
+    totals = statements.period_totals(statements.bucket_lines(lines), rules)
+    if rules.carry_idle_periods:
+        totals = materialize(totals)
+        history = latest_history(history, totals, rules.account, min(run.dates, default=date.max))
+    else:
+        totals = materialize(previous_cutoff(totals, inputs.cutoff_calendar))
+        history = history_on_prior_dates(history, totals)
+
+    if rules.partner_holds:
+        held = keep(_whole_payment_lines(inputs, run, totals))
         lines = lines.unionByName(held)
         totals = totals.join(holds.hold_movements(held), ["pay_date", *ACCOUNT], "left")
-
-    if run.rules.carry_idle_periods:
-        history, calendar = latest_statements(inputs.statement_history, run.rules.account), None
-    else:
-        history, calendar = inputs.statement_history, inputs.cutoff_calendar
-    opened = opening_state(totals, history, calendar, run.rules)
+    opened = open_from(totals, history, rules)
     if len(run.dates) > 1:
-        opened = replay_openings(opened, run.rules)
-    return Settlement(lines, run.stamp(close_statements(opened, inputs.partners, run.rules)))
+        opened = replay_openings(opened, rules)
+    return Settlement(lines, run.stamp(close_statements(opened, inputs.partners, rules)), opened)

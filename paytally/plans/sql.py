@@ -6,6 +6,7 @@ from datetime import date
 from paytally import defaults
 from paytally.functions.classes import BUCKETS
 from paytally.operators import sql as steps
+from paytally.rules import CORRECTED_RULES, CURRENT_RULES, Rules
 from paytally.sources.sql import HISTORY, PARTNERS
 
 _SUMS = (*BUCKETS, "taxable_income_m")
@@ -25,14 +26,28 @@ def _stacked(parts: Iterable[str]) -> str:
     return " UNION ALL BY NAME ".join(f"SELECT * FROM ({part})" for part in parts)
 
 
-def ledger(dates: str, partners: str | None = None, corrected: bool = False) -> str:
-    """The classified lines of the dates, for the partners that a subquery lists or for all."""
-    listed, matches = "true", steps.COMMISSION_MATCHES
-    if partners:
-        listed = f"partner_code IN ({partners})"
-        matches = f"SELECT * FROM ({matches}) WHERE calendar_partner IN ({partners})"
-    commission = steps.CORRECTED_COMMISSION_LINES if corrected else steps.commission_lines(matches)
-    entries = steps.adjustment_lines("agent_code IS NULL" if corrected or partners else "true")
+def ledger(
+    dates: str,
+    partners: str | None = None,
+    rules: Rules = CURRENT_RULES,
+    since: str = "'-infinity'",
+) -> str:
+    """The classified lines of the dates, for the partners that a subquery lists or for all.
+
+    ``since`` may name a column of that subquery with the first day of each partner.
+    """
+
+    def is_listed(partner: str) -> str:
+        terms = f"code = {partner} AND pay_date >= {since}"
+        return f"EXISTS (FROM ({partners}) AS listed (code) WHERE {terms})" if partners else "true"
+
+    listed = is_listed("partner_code")
+    matches = f"SELECT * FROM ({steps.COMMISSION_MATCHES}) WHERE {is_listed('calendar_partner')}"
+    commission = steps.commission_lines(matches)
+    if rules.dedupe_eligibility:
+        commission = steps.CORRECTED_COMMISSION_LINES
+    own_only = rules.exclude_agent_adjustments or partners
+    entries = steps.adjustment_lines("agent_code IS NULL" if own_only else "true")
     held = steps.component_hold_lines(steps.hold_base("FROM earned"), dates)
     return steps.enriched(f"""
         WITH earned AS ({_stacked([steps.BONUS_LINES, commission, entries])})
@@ -84,9 +99,9 @@ _CURRENT = _statement("coalesce(o.copies, 1)", "month(t.pay_date) = 1", with_hol
 _CORRECTED = _statement("1", "year(t.pay_date) <> year(o.pay_date)", with_holds=True)
 
 
-def _dated_totals(lines: str) -> str:
+def _dated_totals(lines: str, channel_name: str = "channel_name") -> str:
     return f"""
-    WITH sums AS ({steps.period_totals(lines)})
+    WITH sums AS ({steps.period_totals(lines, channel_name)})
     SELECT * FROM sums
     LEFT JOIN {PARTNERS} USING (partner_code)
     LEFT JOIN ({steps.previous_cutoffs("SELECT DISTINCT pay_date FROM sums")})
@@ -94,25 +109,45 @@ def _dated_totals(lines: str) -> str:
     """
 
 
-def statements(lines: str) -> str:
+def statements(lines: str, history: str = HISTORY) -> str:
     """The statements of classified lines by the current rules, all opening from the history."""
     return f"""
     SELECT {_CURRENT}
     FROM ({_dated_totals(lines)}) t
-    LEFT JOIN ({_handed_on(HISTORY, "partner_code")}) o
+    LEFT JOIN ({_handed_on(history, "partner_code")}) o
       ON o.partner_code = t.partner_code AND o.pay_date = t.previous_cutoff
     """
 
 
+def statements_by_channel(lines: str, rules: Rules) -> str:
+    """The statements of classified lines, with balances by channel and no whole-payment holds."""
+    new_year = "month(t.pay_date) = 1"
+    if rules.reset_on_year_change:
+        new_year = "year(t.pay_date) <> year(o.pay_date)"
+    join, prior = "", "= t.previous_cutoff"
+    if rules.carry_idle_periods:
+        join, prior = "ASOF", "< t.pay_date"
+    return f"""
+    SELECT {_statement("1", new_year, with_holds=False)}
+    FROM ({_dated_totals(lines, "max(channel_name)")}) t
+    {join} LEFT JOIN ({_handed_on(HISTORY, "partner_code, channel")}) o
+      ON o.partner_code = t.partner_code AND o.channel = t.channel AND o.pay_date {prior}
+    """
+
+
 def chained_statements(start: date) -> str:
     """The statements from a day on by the current rules, each opening from the previous cutoff."""
+    return statement_chains(ledger(dates_from(start)), f"o.pay_date < DATE '{start}'")
+
+
+def statement_chains(lines: str, still_stored: str) -> str:
+    """The statements of classified lines, opening from one another or from stored ones ``o``."""
     return f"""
-    WITH RECURSIVE totals AS MATERIALIZED ({_dated_totals(ledger(dates_from(start)))}), chain AS (
+    WITH RECURSIVE totals AS MATERIALIZED ({_dated_totals(lines)}), chain AS (
         SELECT {_CURRENT}
         FROM totals t
-        LEFT JOIN ({_handed_on(HISTORY, "partner_code")}) o
+        LEFT JOIN (FROM ({_handed_on(HISTORY, "partner_code")}) o WHERE {still_stored}) o
           ON o.partner_code = t.partner_code AND o.pay_date = t.previous_cutoff
-         AND o.pay_date < DATE '{start}'
         ANTI JOIN totals e ON e.partner_code = t.partner_code AND e.pay_date = t.previous_cutoff
         UNION ALL
         SELECT {_CURRENT}
@@ -128,7 +163,7 @@ def corrected_statements(dates: str, start: date) -> str:
     """The statements of the dates by the corrected rules, each opening from the account's last."""
     return f"""
     WITH RECURSIVE sums AS MATERIALIZED (
-        {steps.period_totals(ledger(dates, corrected=True), "max(channel_name)")}
+        {steps.period_totals(ledger(dates, rules=CORRECTED_RULES), "max(channel_name)")}
     ), totals AS MATERIALIZED (
         SELECT *, CASE WHEN partner_code IS NOT NULL AND channel IS NOT NULL
             THEN lag(pay_date) OVER (PARTITION BY partner_code, channel ORDER BY pay_date)

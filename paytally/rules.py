@@ -48,6 +48,23 @@ class Rules:
         """The columns by which balances are carried from one period to the next."""
         return ["partner_code", "channel"] if self.carry_by_channel else ["partner_code"]
 
+    @property
+    def for_earnings(self) -> Rules:
+        """Just the switches that change which earnings go into the ledger."""
+        return Rules(
+            exclude_agent_adjustments=self.exclude_agent_adjustments,
+            dedupe_eligibility=self.dedupe_eligibility,
+        )
+
 
+# An order in which the corrections can be adopted: earnings first, then what builds on them.
+ADOPTION_ORDER = (
+    "exclude_agent_adjustments",
+    "dedupe_eligibility",
+    "carry_by_channel",
+    "carry_idle_periods",
+    "reset_on_year_change",
+    "partner_holds",
+)
 CURRENT_RULES = Rules()
 CORRECTED_RULES = Rules(**dict.fromkeys(Rules.switches(), True))

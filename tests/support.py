@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,7 +14,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from paytally import Inputs
 from paytally.sources.schemas import INPUTS, Columns, ddl
@@ -134,3 +136,40 @@ def assert_distributed(result: DataFrame) -> None:
     plan = plan_of(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
     assert not re.search(r"(Window|Sort) .*\n.*Exchange SinglePartition", plan)
+
+
+@contextmanager
+def before_each_write(inspect: Callable[[DataFrame], object]) -> Iterator[None]:
+    """See every DataFrame that a job or a stream writes, which is where its real work lies."""
+    write = DataFrameWriter.parquet
+
+    def inspected(writer: DataFrameWriter, *arguments: object) -> None:
+        inspect(writer._df)
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspected)
+        yield
+
+
+def all_scans(query: Callable[[], DataFrame], table: str) -> list[str]:
+    """The scans of an input table in all plans that a query writes or returns."""
+    plans = []
+    with before_each_write(lambda rows: plans.append(plan_of(rows))):
+        plans.append(plan_of(query()))
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", "\n".join(plans))
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """Run the query, and return how many rows its exchanges wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = 0
+        if node.nodeName() == "Exchange":
+            own = node.metrics().apply("shuffleRecordsWritten").value()
+        return own + sum(written(node.children().apply(n)) for n in range(node.children().size()))
+
+    result.toArrow()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())

@@ -36,7 +36,7 @@ def test_each_month_opens_from_the_one_before_in_the_books(run, books, capsys):
 
 
 def test_a_backfill_with_chosen_corrections_for_partners_in_a_file(run, books, tmp_path):
-    (tmp_path / "partners.txt").write_text("P9\n P1 ,P8\n")
+    (tmp_path / "partners.txt").write_text("P9\nP7, P1 ,P8\n")
     whom = f"--partners-file {tmp_path / 'partners.txt'}"
     how = "--rules partner_holds,carry_by_channel --job march --loaded-feeds"
     assert run("query load_feeds") == 0

@@ -50,7 +50,8 @@ def test_an_entry_is_keyed_twice_up_to_exactly_72_hours_later(spark):
 
 def test_oversized_means_beyond_twenty_times_the_lower_median(spark):
     entries = numbered(entry("BON", amount) for amount in (1, 1, -2, 9, 40, -41))
-    assert values(oversized(inputs_of(spark, adjustments=entries).adjustments), "amount") == [-41]
+    marked = oversized(inputs_of(spark, adjustments=entries).adjustments)
+    assert values(marked.filter("oversized"), "amount") == [-41]
 
 
 def test_policy_lists_are_matched_piece_by_piece(spark):

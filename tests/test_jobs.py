@@ -8,7 +8,7 @@ from paytally import Inputs, Run
 from paytally.errors import MissingData, SchemaMismatch
 from paytally.jobs import documents, feeds, payments, queries, validation
 from paytally.plans.settlement import preview_lines
-from tests.support import bag, inputs_of, values
+from tests.support import deliver, bag, inputs_of, values
 from tests.worked_example import CUTOFF, PREVIOUS_CUTOFF, TABLES, closing, item, numbered
 
 
@@ -35,6 +35,7 @@ def test_quarantined_rows_carry_their_status(spark, books):
 def test_a_feed_of_another_schema_is_not_loaded(spark, books, tmp_path):
     results = inputs_of(spark, **TABLES).bonus_results.drop("result_value")
     results.write.parquet(str(tmp_path / "bonus_results.parquet"))
+    deliver(tmp_path, cutoff_calendar=[])
     with pytest.raises(SchemaMismatch, match="result_value"):
         queries.load_feeds(spark, str(tmp_path), books.root)
     assert books.edition().number == 0
@@ -84,13 +85,16 @@ def test_a_payment_batch_has_a_control_record_and_sets_unknown_payees_aside(spar
 
 def test_a_long_document_is_cut_into_pages_that_bind_to_the_whole(spark):
     line = {"pay_date": CUTOFF, "type_code": "BON", "amount": 1}
-    long_ids = [-(2**63), *range(-15, 40), 2**63 - 1]
+    long_ids = [-(2**63), *range(-15_000, 40_000, 1000), 2**63 - 1]
     lines = [{**line, "id": number, "partner_code": "long"} for number in reversed(long_ids)]
     lines += [{**line, "id": number, "partner_code": "short"} for number in (9000, 100)]
     inputs = inputs_of(spark, ledger_lines=lines)
     pages = documents.document_pages(inputs.ledger_lines, inputs.partners, page_length=10)
-    assert max(values(pages, "line_count")) == 10
-    assert values(pages, "partner_code").count("short") == 1
+    assert values(pages, "partner_code", "page_no", "page_count", "line_count") == [
+        *(("long", number, 6, 10) for number in range(1, 6)),
+        ("long", 6, 6, 7),
+        ("short", 1, 1, 2),
+    ]
     assert values(documents.bind_pages(pages), "partner_code", "credits", "lines.id") == [
         ("long", len(long_ids), tuple(long_ids)),
         ("short", 2, (100, 9000)),

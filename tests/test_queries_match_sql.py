@@ -11,7 +11,7 @@ from paytally.operators import sql as steps
 from paytally.plans import sql as plans
 from paytally.reports import sql as reports
 from paytally.streaming import sql as streams
-from tests.support import assert_distributed, assert_matches_sql, run_sql
+from tests.support import assert_distributed, assert_matches_sql, before_each_write, run_sql
 
 SQL = {
     "settle_period": jobs.PERIOD_STATEMENTS,
@@ -31,6 +31,11 @@ SQL = {
     "statement_balances": jobs.STORED_LEDGER_STATEMENTS,
     "bank_transfer_batch": jobs.BANK_TRANSFERS,
     "statement_documents": jobs.STATEMENT_DOCUMENTS,
+    "settle_period_corrected_ledger": jobs.CORRECTED_PERIOD_LEDGER,
+    "settle_from_books": jobs.SUCCESSIVE_STATEMENTS,
+    "catch_up_late_data": jobs.CAUGHT_UP_STATEMENTS,
+    "repair_feed_codes": jobs.REPAIR_TOTALS,
+    "statement_document_pages": jobs.DOCUMENT_PAGES,
     "settle": plans.PERIOD_STATEMENTS,
     "assemble_ledger": plans.ASSEMBLED_LEDGER,
     "apply_scope": steps.DUE_PARTNER_HISTORY,
@@ -61,8 +66,10 @@ SQL = {
     "payout_chain": steps.PAYOUT_CHAIN,
     "year_to_date_income": steps.YEAR_TO_DATE_INCOME,
     "rule_impact": audits.RULE_IMPACT,
+    "correction_impact": audits.CORRECTION_IMPACT,
+    "settlement_money_bridge": audits.MONEY_BRIDGE,
     "rerun_differences": audits.RERUN_DIFFERENCES,
-    "periods_to_rerun": audits.PERIODS_TO_RERUN,
+    "periods_to_rerun": steps.PERIODS_TO_RERUN,
     "posting_reconciliation": audits.POSTING_RECONCILIATION,
     "commission_overpayment": audits.COMMISSION_OVERPAYMENT,
     "unpaid_commissions": audits.UNPAID_COMMISSIONS,
@@ -117,8 +124,9 @@ def checks(request, spark, data_dir):
     tests = [test for test in request.session.items if "checks" in test.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(check, spark, data_dir, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with before_each_write(assert_distributed):
+        yield {name: pool.submit(check, spark, data_dir, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -130,6 +138,6 @@ def test_the_messy_tables_give_every_query_something_to_find(messy_dir):
     assert [name for name, query in SQL.items() if not run_sql(messy_dir, query)[1]] == []
 
 
-def test_only_estimates_and_models_lack_sql():
-    for name in set(QUERIES) - set(SQL):
+def test_only_estimates_models_and_the_ids_of_an_export_lack_sql():
+    for name in set(QUERIES) - set(SQL) - {"export_ledger"}:
         assert name.startswith("approx_") or ".models." in QUERIES[name].__module__

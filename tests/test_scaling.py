@@ -1,26 +1,39 @@
 """What the physical plans must look like to hold up on a large cluster."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from paytally import CORRECTED_RULES, CURRENT_RULES, Inputs, Run, partner_list, settle
-from paytally.audits.adjustments import keyed_twice
+from paytally.audits.adjustments import suspect_entries
 from paytally.audits.holds import competing_holds
+from paytally.catalog import QUERIES
+from paytally.jobs.documents import bind_pages, post_documents
 from paytally.jobs.feeds import store_feeds, with_loaded_feeds
 from paytally.operators import earnings, holds, ledger
 from paytally.operators.joins import filter_by_key, flag_matches, skew_join
 from paytally.session import settings
 from paytally.sources.inputs import MAX_BROADCAST_MAPPINGS
 from paytally.sources.schemas import INPUTS, conform
-from tests.support import assert_distributed, final_plan, inputs_of, plan_of, values
-from tests.worked_example import CUTOFF, PREVIOUS_CUTOFF
+from tests.support import (
+    all_scans,
+    assert_distributed,
+    before_each_write,
+    final_plan,
+    inputs_of,
+    plan_of,
+    rows_shuffled,
+    values,
+)
+from tests.worked_example import CUTOFF, GL_MAPPING, PREVIOUS_CUTOFF, closing, entry, numbered
 
 ROWS = 60_000
 HOT_PARTNER = "if(id % 3 = 0, 'hot', string(id))"
 MAPPED = {"type_code": "string(id)", "channel": "string(id % 6)"}
 MAPPING_KEY = "key_hash, (type_code, channel|bonus_type, channel|bonus_type)"
+IDLE_ACCOUNT_KEY = "partner_code, (pay_date|channel)"
 
 
 def generated(spark, table, size=ROWS, **columns):
@@ -90,8 +103,9 @@ def test_a_code_that_everyone_shares_is_counted_instead_of_paired(spark):
 
 
 def test_a_flood_of_equal_entries_is_not_paired(spark):
-    flood = generated(spark, "adjustments", amount="5", created_date="'2025-03-01 10:00:00'")
-    assert keyed_twice(flood).count() == ROWS - 1
+    alike = {"type_code": "'BON'", "amount": "5", "created_date": "'2025-03-01 10:00:00'"}
+    flood = generated(spark, "adjustments", **alike)
+    assert suspect_entries(flood, inputs_of(spark).gl_mapping).count() == ROWS - 1
 
 
 def test_one_partners_holds_are_paired_only_where_they_overlap(spark):
@@ -110,16 +124,78 @@ def test_one_partners_holds_are_paired_only_where_they_overlap(spark):
 
 
 @pytest.mark.parametrize("rules", [CURRENT_RULES, CORRECTED_RULES])
-def test_a_backfill_has_no_single_task_and_broadcasts_only_the_mapping(spark, small_dir, rules):
+def test_a_backfill_has_no_single_task_and_broadcasts_only_counted_rows(spark, small_dir, rules):
+    def inspect(output):
+        assert_distributed(output)
+        plan = plan_of(output)
+        assert "SinglePartition" not in plan
+        for keys in re.findall(r"BroadcastHashJoin \[(.*?)]", plan):
+            plain = re.sub(r"#\w+|if \(.*?\) null else ", "", keys)
+            assert re.fullmatch(f"{MAPPING_KEY}|{IDLE_ACCOUNT_KEY}", plain)
+
     run = Run((PREVIOUS_CUTOFF, CUTOFF), rules=rules)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), before_each_write(inspect):
         result = settle(Inputs.from_folder(spark, small_dir), run)
-        for output in (result.ledger, result.statements):
-            assert_distributed(output)
-            plan = plan_of(output)
-            assert "SinglePartition" not in plan
-            for keys in re.findall(r"BroadcastHashJoin \[(.*?)]", plan):
-                assert re.fullmatch(MAPPING_KEY, re.sub(r"#\w+", "", keys))
+        inspect(result.ledger)
+        inspect(result.statements)
+
+
+@pytest.mark.parametrize("rules", [CURRENT_RULES, CORRECTED_RULES])
+def test_years_of_old_statements_add_nothing_to_the_shuffles(spark, rules):
+    def shuffled(months):
+        """Partner 0 has been away for two years, and each has statements up to its last cutoff."""
+        last = {str(n): PREVIOUS_CUTOFF - timedelta(0 if n else 730) for n in range(30)}
+        inputs = inputs_of(
+            spark,
+            gl_mapping=GL_MAPPING,
+            cutoff_calendar=[closing(day, code) for code, day in last.items()],
+            adjustments=numbered(entry("BON", 1, partner_code=code) for code in last),
+            statement_history=[
+                {"partner_code": code, "channel": "BANK"}
+                | {"pay_date": day - timedelta(30 * age), "ending_balance": 7 + age}
+                for code, day in last.items()
+                for age in range(months)
+            ],
+        )
+        statements = settle(inputs, Run((CUTOFF,), rules=rules)).statements
+        assert values(statements, "balance_forward") == [7] * 30
+        return rows_shuffled(statements)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffled(months=120) <= shuffled(months=1) + 8, "at most one more for each task"
+
+
+def test_holds_that_start_on_one_day_are_paired_by_many_tasks(spark):
+    terms = {"partner_code": "'hot'", "channel": "'BANK'", "holding_type": "'01'"}
+    together = generated(spark, "holds", 3000, **terms, start_date=f"'{CUTOFF}'")
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        by_task = values(competing_holds(together).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(by_task) == 3000 * 2999 // 2
+    assert max(by_task) < sum(by_task) / 5
+
+
+def test_documents_of_one_page_are_not_shuffled_to_be_bound(spark, books):
+    terms = {"partner_code": "string(id % 50)", "pay_date": f"'{CUTOFF}'", "type_code": "'BON'"}
+    pages = post_documents(
+        generated(spark, "ledger_lines", 500, **terms), inputs_of(spark).partners, books
+    )
+    assert rows_shuffled(bind_pages(pages)) == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("assemble_ledger", "commissions"), ("suspect_adjustments", "adjustments")]
+)
+def test_a_feed_is_scanned_once(spark, small_dir, name, table):
+    assert len(all_scans(lambda: QUERIES[name](spark, small_dir), table)) == 1
+
+
+def test_the_kinds_and_dates_of_holds_and_cutoffs_reach_the_scans(spark, small_dir):
+    found = all_scans(lambda: QUERIES["settle"](spark, small_dir), "(?:holds|cutoff_calendar)")
+    assert all(
+        re.search(r"EqualTo\((holding_type,02|cutoff_type,CNB_CUTOFF)", scan) for scan in found
+    )
+    for pushed in ("LessThanOrEqual(start_date,2025-03-31)", "LessThan(cutoff_date,2025-03-31)"):
+        assert any(pushed in scan for scan in found)
 
 
 def test_the_mapping_is_broadcast_only_up_to_its_bound(spark, small_executors):

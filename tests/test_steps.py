@@ -28,10 +28,12 @@ def test_partner_lists(text, scope):
     assert partner_list(text) == scope
 
 
-@pytest.mark.parametrize("text", [" A,,B ,A", " , "])
+@pytest.mark.parametrize("text", [" A,,B ,A, C", " , "])
 def test_a_table_of_lists_selects_the_same_rows_as_a_list(spark, text):
-    rows = frame(spark, {"partner_code": "string"}, ("A",), ("A",), ("a",), ("B ",), (None,))
-    listed = ["A", "A"] if "A" in text else []
+    rows = frame(
+        spark, {"partner_code": "string"}, *zip(["A", "A", "a", "B ", "B", "C", "D", None])
+    )
+    listed = ["A", "A", "B", "C"] if "A" in text else []
     table = partner_scope(frame(spark, {"request": "string"}, (text,), (None,)), "request")
     for scope in (partner_list(text), table):
         assert values(apply_scope(rows, scope), "partner_code") == listed
