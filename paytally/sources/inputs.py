@@ -135,14 +135,8 @@ class Inputs:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Inputs:
-        """Tables that the session knows as ``<database>.<name>``, checked likewise."""
-
-        def open_table(name: str) -> DataFrame:
-            rows = spark.table(f"{database}.{name}")
-            refuse_blocking(schema_differences(rows, name))
-            return rows
-
-        return cls(open_table)
+        """Tables that the session knows as ``<database>.<name>``. Their columns are cast."""
+        return cls(lambda name: spark.table(f"{database}.{name}"))
 
     def replace(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables swapped for the given DataFrames."""
