@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,12 +52,14 @@ class Network:
     weights: np.ndarray
     bias: np.ndarray
 
-    @cached_property
-    def _rows(self) -> np.ndarray:
+    def row_table(self) -> np.ndarray:
+        """The embedding row of every bucket. Each task builds its own, as it is mostly zeros."""
         rows = np.zeros(2**self.design.hash_bits, np.int32)
         rows[self.buckets] = np.arange(1, len(self.buckets) + 1)
         return rows
 
+    _rows = cached_property(row_table)
+
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The column of probabilities for a column of texts. A text without words gets 0."""
         hashed = _hash_words(texts, self.design)
@@ -94,8 +97,9 @@ def train(negative: Sequence[bytes], positive: Sequence[bytes], design: Design)
         network.bias[:] = np.log((len(positive) + 1) / (len(negative) + 1))
         return network
 
-    classes = [[network._rows[buckets] for buckets in texts] for texts in classes]
-    del network._rows
+    row_of_bucket = network.row_table()
+    for buckets in chain(*classes):
+        buckets[:] = row_of_bucket[buckets]
     half = design.batch_size // 2
     targets = np.repeat(np.float32([0, 1]), half)
     inside = network.filters != 0

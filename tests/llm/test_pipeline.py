@@ -11,7 +11,7 @@ EXTRA = ("score", "n_removed", "component_id", "spans")
 
 
 def data_folder(spark, folder, texts, labels, items):
-    rows = [(id_, text, None, "site", text and len(text)) for id_, text in texts.items()]
+    rows = [(id_, text, None, "site", len(text or "")) for id_, text in texts.items()]
     tables = {
         "documents": table(spark, COLUMNS, rows).selectExpr(
             "*", *(f"7 AS {name}" for name in EXTRA)
