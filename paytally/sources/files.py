@@ -36,6 +36,10 @@ class Files:
         """Whether the path names a plain file."""
         return self._system.isFile(self._path(path))
 
+    def modified(self, file: str) -> int:
+        """When a file was last written, in milliseconds."""
+        return self._system.getFileStatus(self._path(file)).getModificationTime()
+
     def read_text(self, file: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._path(file))

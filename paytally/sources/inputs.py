@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache, cached_property
+from functools import cache, cached_property, lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,14 +81,23 @@ def require_schema(spark: SparkSession, folder: str, name: str) -> None:
     changed its export, without opening every file for a run that reads one date.
     """
     path = table_path(spark, folder, name)
-    if Files(spark, path).is_file(path):
-        samples = [spark.read.parquet(path)]
+    files = Files(spark, path)
+    if files.is_file(path):
+        ends = [(files.modified(path), path)]
     else:
         written = F.struct("modificationTime", "path")
         listing = spark.read.format("binaryFile").load(path)
-        ends = {end.path for end in listing.agg(F.min(written), F.max(written)).first() if end}
-        samples = [spark.read.option("basePath", path).parquet(file) for file in ends]
-    refuse_blocking(found for rows in samples for found in schema_differences(rows, name))
+        ends = filter(None, listing.agg(F.min(written), F.max(written)).first())
+    refuse_blocking(found for end in ends for found in _file_differences(spark, name, path, *end))
+
+
+@lru_cache(maxsize=256)
+def _file_differences(
+    spark: SparkSession, name: str, table: str, modified: object, file: str
+) -> list[Difference]:
+    """A file is opened again only if it has been ``modified`` since."""
+    reader = spark.read if file == table else spark.read.option("basePath", table)
+    return schema_differences(reader.parquet(file), name)
 
 
 def read_stream(
