@@ -46,7 +46,10 @@ class KeyedTable(Table):
 
     def upsert(self, publication: Publication, rows: DataFrame) -> None:
         """Put the rows in place of those with the same key."""
-        sizes = publication.bookmarks.setdefault(self.changes.name, {"rows": 0, "batches": []})
+        notes = publication.bookmarks
+        if self.changes.name not in notes:
+            notes[self.changes.name] = {"rows": publication.read(self).count(), "batches": []}
+        sizes = notes[self.changes.name]
         if sizes["rows"]:
             self._append(publication, rows, sizes["batches"])
             if sum(sizes["batches"]) < _FOLD_SHARE * sizes["rows"]:

@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -145,7 +146,9 @@ def test_changes_are_merged_and_folded_without_changing_the_table(spark, books,
     table, expected, pending = keyed.KeyedTable("values", columns, "shard", key=("name",)), {}, []
     for value, names in enumerate([range(40), [None, 1], [1, 2], [2, None], range(30, 50)]):
         with books.publication() as publication:
-            table.upsert(publication, frame(spark, columns, *((name, value, 0) for name in names)))
+            # The table starts out as a plain one, without any record of changes.
+            write = partial(table.upsert, publication) if value else partial(publication.add, table)
+            write(frame(spark, columns, *((name, value, 0) for name in names)))
         expected |= dict.fromkeys(names, value)
         rows = values(table.current(books), "name", "value")
         assert dict(rows) == expected and len(rows) == len(expected)
