@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.columns import constant_array
@@ -53,6 +53,15 @@ def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     return stored.withColumn(name, number).drop("part", "position")
 
 
+def first_rows(rows: DataFrame, count: int, *order: Column | str) -> list[Row]:
+    """Collect the first rows in the given order.
+
+    Taken directly, each task's own first rows would be collected too, and those grow with the
+    table.
+    """
+    return materialize(rows.sort(*order).limit(count)).sort(*order).take(count)
+
+
 def paginate(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], page_length: int
 ) -> tuple[DataFrame, DataFrame]:
