@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytally.operators.ordering import first_rows
 from paytally.sources.scratch import materialize
 
 
@@ -49,7 +50,7 @@ def labelled_sample(
 
     def draw(label: int) -> list[int]:
         lots, room = [], bound.total_bytes
-        for row in labelled.filter(F.col("label") == label).orderBy("lot").take(bound.texts):
+        for row in first_rows(labelled.filter(F.col("label") == label), bound.texts, "lot"):
             if row.size <= room:
                 lots.append(row.lot)
                 room -= row.size
