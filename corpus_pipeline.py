@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data
-folder. All but the last return the columns that they were given.
+folder. All but the last return the columns that they were given, also further ones that are named
+like a stage's own. Texts of any length are processed whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,14 +21,19 @@ from paytally.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted to the folder's labels rejects, which includes empty texts."""
+    """Drop what a classifier fitted to the folder's labels rejects.
+
+    That includes null, empty and blank texts. Nulls elsewhere don't matter, a score just at the
+    threshold passes, and repeated rows share one fate.
+    """
     return keep_good(docs, fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and drop the documents that had nothing else.
 
-    Copies of a document count once, so that the next stage can keep one of them whole.
+    Copies of a document count once, so that the next stage can keep one of them whole. Rows without
+    a source form one site, and null or blank texts stay. ``n_chars`` is set to the new length.
     """
     removed = unused_name(docs, "n_removed")
     cleaned = remove_boilerplate(docs, count_copies_once=True, count_column=removed)
@@ -36,17 +42,27 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share four fifths of their five-word shingles."""
+    """Keep one of each group of documents that share four fifths of their five-word shingles.
+
+    The smallest id stays, once even if its row is repeated. Rows without an id or words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words in a row of an item of the folder's benchmark."""
+    """Drop the documents that repeat ten words in a row of an item of the folder's benchmark.
+
+    A shorter item must occur in full. Null and empty texts match nothing, on either side, and
+    repeated rows share one fate.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and say whether they decode to it exactly."""
+    """Replace each text by its SentencePiece ids, and say whether they decode to it exactly.
+
+    Every row stays. A null text has null ids, and an empty one has none.
+    """
     return encode(docs, load_model(), verify=True).drop("text")
 
 
