@@ -66,18 +66,21 @@ class Shingling:
     def tally(self, block: pa.Table, ranges: int) -> pa.Table:
         """How many of a block's documents have each n-gram, in one row for each range of the order.
 
-        Within a range, 32 bits name an n-gram. A clash can only make it seem more common than it
-        is, which costs a little work but no link.
+        Ranges in which the block has nothing cost nothing, so its work doesn't grow with the
+        corpus. Within a range, 32 bits name an n-gram. A clash can only make it seem more common
+        than it is, which costs a little work but no link.
         """
         ngrams, counts = np.unique(np.concatenate(self.sets(block)[1]), return_counts=True)
-        bounds = _cut(ngrams, ranges)
+        numbers = np.minimum(ngrams // _width(ranges), ranges - 1).astype(np.int64)
+        starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+        bounds = np.append(starts, len(ngrams))
         tallies = {
-            "range": np.arange(ranges),
-            "block": pa.repeat(block["block"][0], ranges),
+            "range": numbers[starts],
+            "block": pa.repeat(block["block"][0], len(starts)),
             "keys": packed(ngrams.astype(np.uint32), bounds),
             "counts": packed(np.minimum(counts, 2**16 - 1).astype(np.uint16), bounds),
         }
-        return pa.table(tallies).filter(np.diff(bounds) > 0)
+        return pa.table(tallies)
 
     def profiles(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The :data:`PROFILE` of each document of a block, given the answers to its tallies."""
@@ -157,9 +160,14 @@ def answer(tallies: pa.Table) -> pa.Table:
     return tallies.select(["range", "block"]).append_column("levels", by_block)
 
 
+def _width(parts: int) -> int:
+    """How many hashes each of so many equal ranges spans. The last one also takes what is left."""
+    return (2**64 - 1) // parts
+
+
 def _cut(ngrams: np.ndarray, parts: int) -> np.ndarray:
     """The bounds of sorted hashes within equal ranges of all hashes."""
-    pivots = np.arange(1, parts, dtype=np.uint64) * ((2**64 - 1) // parts)
+    pivots = np.arange(1, parts, dtype=np.uint64) * _width(parts)
     return np.concatenate([[0], np.searchsorted(ngrams, pivots), [len(ngrams)]])
 
 

@@ -2,10 +2,12 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from paytally.llm.components import connect
 from paytally.llm.jaccard import JaccardJoin, drop_near_duplicates
+from paytally.llm.shingles import Shingling
 from tests.llm.corpus import column, documents, prose, table, words
 
 
@@ -74,6 +76,16 @@ def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, mon
     assert sum(compared) < 2000
 
 
+@pytest.mark.parametrize("ranges", [1, 7, 10**12])
+def test_a_block_tallies_only_the_ranges_that_it_has_n_grams_in(ranges):
+    texts = [prose(0), prose(0, 90), None]
+    block = pa.table({"id": [0, 1, 2], "text": texts, "block": [5] * 3})
+    rows = Shingling(3, Fraction(9, 10), fragments=2).tally(block, ranges).to_pydict()
+    assert rows["range"] == sorted(set(rows["range"])) and rows["range"][-1] < ranges
+    assert all(rows["keys"]) and set(rows["block"]) == {5}
+    assert sum(map(len, rows["keys"])) == 4 * len(shingles(texts[1], 3))
+
+
 @pytest.mark.parametrize("max_task_links", [60, 1000])
 def test_components_do_not_depend_on_how_many_links_a_task_may_hold(spark, max_task_links):
     dice = random.Random(0)
