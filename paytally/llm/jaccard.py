@@ -88,6 +88,20 @@ class JaccardJoin:
         pairs = self._leader_pairs().union(self._open_pairs(apart, None).drop("more"))
         return self._links(pairs.distinct())
 
+    def link_counts(self) -> DataFrame:
+        """:meth:`members` with ``n_links``: how many other documents each one is linked with.
+
+        Every copy counts, but only as a weight on the :meth:`pairs` of its representative.
+        """
+        copies = materialize(self._members.groupBy("representative").count())
+        both_ways = "stack(2, left_id, right_id, right_id, left_id) AS (own, representative)"
+        others = skew_join(self.pairs().selectExpr(both_ways), copies, ["representative"])
+        weights = copies.union(others.select("own", "count"))
+        totals = weights.groupBy("representative").agg((F.sum("count") - 1).alias("n_links"))
+        counted = skew_join(self._members, totals, ["representative"])
+        result = counted.select("id", "size", "n_links", "representative")
+        return result.toDF(self._id_column, "n_shingles", "n_links", "representative_id")
+
     def components(self) -> DataFrame:
         """:meth:`members` with ``component_id``: the smallest id that links lead to, or its own."""
         components = connect(self._links(self._leader_pairs()))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -63,6 +64,14 @@ def test_links_and_components_are_those_of_brute_force(spark, n, threshold):
     assert sorted(row[:3] for row in join.pairs().collect()) == between_firsts
 
 
+def test_links_are_counted_with_every_copy(spark):
+    texts = families(seed=1)
+    links = links_of([shingles(text, 5) for text in texts], 0.8)
+    expected = Counter(end for ends in links for end in ends)
+    counts = column(JaccardJoin(documents(spark, texts)).link_counts(), "n_links")
+    assert counts == [expected[number] for number in range(len(texts))]
+
+
 def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, monkeypatch):
     compared, links = [], JaccardJoin._links
 
