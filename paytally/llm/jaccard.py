@@ -22,11 +22,11 @@ import math
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from paytally.llm.batches import annotate, sql_type
+from paytally.llm.batches import annotate, sql_type, unused_name
 from paytally.llm.components import connect
 from paytally.llm.shingles import PROFILE, Shingling, answer
 from paytally.operators.joins import skew_join
@@ -231,13 +231,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of the :class:`JaccardJoin`, keep the row with the smallest id, unchanged.
 
-    Documents without words and rows without an id all stay. Of rows with one id, one stays.
+    Documents without words and rows without an id all stay. Of rows with one id, the one with the
+    text that was compared stays, which is the greatest. If several have it, a hash of the whole row
+    decides, so a task that is run again keeps the same row.
     """
     join = JaccardJoin(docs.select(id_column, text_column).toDF("doc_id", "text"), n, threshold)
     later_ones = join.components().filter("doc_id <> component_id")
     surplus = later_ones.select(F.col("doc_id").alias(id_column))
     named = docs.filter(F.isnotnull(id_column)).join(materialize(surplus), id_column, "left_anti")
-    return docs.filter(F.isnull(id_column)).unionByName(named.dropDuplicates([id_column]))
+    lot, rank = unused_name(docs, "lot"), unused_name(docs, "rank")
+    order = Window.partitionBy(id_column).orderBy(F.col(text_column).cast("string").desc(), lot)
+    drawn = named.withColumn(lot, F.xxhash64(F.struct("*").cast("string")))
+    first = drawn.withColumn(rank, F.row_number().over(order)).filter(F.col(rank) == 1)
+    return docs.filter(F.isnull(id_column)).unionByName(first.drop(lot, rank))
 
 
 def _profile(texts: DataFrame, shingling: Shingling, block_bytes: int) -> DataFrame:

@@ -119,6 +119,21 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(row.doc_id or "?" for row in kept.collect()) == list("?acdfghijk")
 
 
+def test_the_row_kept_for_a_repeated_id_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(1, None, "a"), (1, "alpha", "b"), (1, "omega", "c"), (1, "omega", "d")]
+    rows += [(2, "alpha", "e"), (3, "omega", "f")]
+
+    def kept(rows):
+        docs = table(spark, "doc_id long, text string, lot string", rows)
+        wider = docs.selectExpr("*", "map(1, 2) AS rank", "3 AS `a.b`")
+        return sorted(drop_near_duplicates(wider).collect())
+
+    forwards = kept(rows)
+    assert [row[:2] for row in forwards] == [(1, "omega"), (2, "alpha")]
+    assert all(row[:3] in rows and row[3:] == ({1: 2}, 3) for row in forwards)
+    assert kept(rows[::-1]) == forwards
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, texts):
     expected = [(number, 0, number, number) for number in range(len(texts))]
