@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions import codes
 from paytally.functions.columns import present
 from paytally.functions.money import MONEY, total
-from paytally.functions.windows import by_date, so_far
+from paytally.functions.windows import before, by_date, so_far
 from paytally.operators.holds import hold_activity, holds_of_kind, is_active, last_active_day
 from paytally.operators.joins import skew_join
 from paytally.session import shuffle_partitions
@@ -19,6 +19,8 @@ from paytally.sources.scratch import materialize
 # Under one join key, about this many holds that start on a day meet this many that are in force.
 _STARTING_TOGETHER = 128
 _RUNNING_TOGETHER = 100_000
+# Holds bite on the same money if they agree in these. The target is a component or a channel.
+_SAME_MONEY = ("partner_code", "holding_type", "target")
 
 
 def excess_releases(holds: DataFrame, releases: DataFrame, ledger_lines: DataFrame) -> DataFrame:
@@ -74,14 +76,7 @@ def competing_holds(holds: DataFrame) -> DataFrame:
     Holds that don't overlap are never paired. A large group is spread over its start days, a day
     on which many start over salts, and the holds in force over lanes.
     """
-    group = ["partner_code", "holding_type", "target"]
-    on_component = F.col("holding_type") == codes.ONE_COMPONENT
-    spans = (
-        holds_of_kind(holds, codes.WHOLE_PAYMENT, codes.ONE_COMPONENT)
-        .withColumn("target", F.when(on_component, F.col("type_code")).otherwise(F.col("channel")))
-        .withColumn("last_day", last_active_day())
-        .filter(present(*group) & is_active(F.col("start_date")))
-    )
+    group, spans = list(_SAME_MONEY), _spans(holds)
     salts = F.ceil(F.col("count") / _STARTING_TOGETHER).alias("salts")
     start_days = (
         spans.groupBy(*group, F.col("start_date").alias("overlap_start"))
@@ -123,3 +118,43 @@ def competing_holds(holds: DataFrame) -> DataFrame:
             F.least("last_day", "new_last_day").alias("overlap_end"),
         )
     )
+
+
+def count_competitors(holds: DataFrame) -> DataFrame:
+    """Each hold that has :func:`competing_holds`, with their number. No pair is ever formed.
+
+    A hold competes with all that have started by its last day, less those that ended before its
+    first. Both are running counts over a group's days, however many holds there are on each.
+    """
+    spans = materialize(_spans(holds).select(*_SAME_MONEY, "id", "start_date", "last_day"))
+    first, last = F.col("start_date"), F.coalesce("last_day", F.expr(f"DATE '{date.max}'"))
+    order = Window.partitionBy(*_SAME_MONEY).orderBy("day")
+    days = materialize(
+        spans.select(*_SAME_MONEY, F.posexplode(F.array(first, last)).alias("end", "day"))
+        .groupBy(*_SAME_MONEY, "day")
+        .agg(F.sum(1 - F.col("end")).alias("starting"), F.sum("end").alias("ending"))
+        .withColumn("started", F.sum("starting").over(so_far(order)))
+        .withColumn("ended", F.coalesce(F.sum("ending").over(before(order)), F.lit(0)))
+    )
+    key = [*_SAME_MONEY, "day"]
+    for day, count in ((first, "ended"), (last, "started")):
+        spans = skew_join(spans.withColumn("day", day), days.select(*key, count), key)
+    return spans.selectExpr(
+        "id AS hold_id",
+        "partner_code",
+        "holding_type",
+        "start_date",
+        "last_day",
+        "started - ended - 1 AS competitor_count",
+    ).filter("competitor_count > 0")
+
+
+def _spans(holds: DataFrame) -> DataFrame:
+    """The holds that are ever in force on a partner, with their ``target`` and ``last_day``."""
+    on_component = F.col("holding_type") == codes.ONE_COMPONENT
+    return (
+        holds_of_kind(holds, codes.WHOLE_PAYMENT, codes.ONE_COMPONENT)
+        .withColumn("target", F.when(on_component, F.col("type_code")).otherwise(F.col("channel")))
+        .withColumn("last_day", last_active_day())
+        .filter(present(*_SAME_MONEY) & is_active(F.col("start_date")))
+    )

@@ -19,9 +19,15 @@ from paytally.audits import (
 )
 from paytally.functions import codes
 from paytally.functions.columns import on_dates
+from paytally.jobs.repairs import preview_repaired_feeds
 from paytally.operators.ledger import partner_ledger
 from paytally.plans.run import Run
-from paytally.plans.settlement import preview_alternatives, preview_lines, settle_range
+from paytally.plans.settlement import (
+    preview_alternatives,
+    preview_lines,
+    preview_statements,
+    settle_range,
+)
 from paytally.rules import ADOPTION_ORDER, CORRECTED_RULES, CURRENT_RULES, Rules
 from paytally.sources.inputs import Inputs
 from paytally.sources.schemas import FEED_DATES
@@ -51,6 +57,19 @@ def correction_impact(
     return comparisons.stepwise_differences(current, dict(zip(ADOPTION_ORDER, after)))
 
 
+def repair_impact(
+    spark: SparkSession, data_dir: str, cutoff: date = defaults.CUTOFF, rules: Rules = CURRENT_RULES
+) -> DataFrame:
+    """How repairing the feeds' codes would change each partner's income, transfer and debt.
+
+    The ``corrected`` figures are those of the cutoff after ``repair_feed_codes``: mistyped codes
+    lose their money to the right partner, and rows beyond repair are not paid.
+    """
+    inputs, run = Inputs.from_folder(spark, data_dir), Run((cutoff,), rules=rules)
+    both = (preview_statements(feeds, run) for feeds in (inputs, preview_repaired_feeds(inputs)))
+    return comparisons.statement_differences(*both)
+
+
 def settlement_money_bridge(
     spark: SparkSession,
     data_dir: str,
@@ -182,6 +201,11 @@ def overlapping_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     return holds.competing_holds(Inputs.from_folder(spark, data_dir).holds)
 
 
+def hold_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hold that shares its money with others, and with how many, without listing pairs."""
+    return holds.count_competitors(Inputs.from_folder(spark, data_dir).holds)
+
+
 def calendar_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a partner's closing calendar and its commission schemes disagree."""
     inputs = Inputs.from_folder(spark, data_dir)

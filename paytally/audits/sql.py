@@ -6,6 +6,7 @@ from paytally.jobs.sql import (
     PERIOD_LEDGER,
     PERIOD_STATEMENTS,
     RANGE_STATEMENTS,
+    REPAIRED_PERIOD_STATEMENTS,
 )
 from paytally.operators.sql import (
     BONUS_LINES,
@@ -32,7 +33,9 @@ from paytally.sources.sql import (
     SCHEMES,
 )
 
-RULE_IMPACT = f"""
+
+def _impact(corrected_statements: str) -> str:
+    return f"""
 SELECT partner_code,
        {money_sum("taxable_income_m", "NOT corrected")} AS current_income,
        {money_sum("payment_bank_transfer", "NOT corrected")} AS current_transfer,
@@ -44,12 +47,16 @@ SELECT partner_code,
 FROM (
     SELECT *, false AS corrected FROM ({PERIOD_STATEMENTS})
     UNION ALL BY NAME
-    SELECT *, true AS corrected FROM ({CORRECTED_PERIOD_STATEMENTS})
+    SELECT *, true AS corrected FROM ({corrected_statements})
 )
 GROUP BY partner_code
 """
 
 
+RULE_IMPACT = _impact(CORRECTED_PERIOD_STATEMENTS)
+REPAIR_IMPACT = _impact(REPAIRED_PERIOD_STATEMENTS)
+
+
 def _after_corrections(count: int) -> str:
     rules = Rules(**dict.fromkeys(ADOPTION_ORDER[:count], True))
     lines = ledger(one_date(defaults.CUTOFF), rules=rules)
@@ -383,6 +390,14 @@ WHERE a.id < b.id AND (overlap_end IS NULL OR overlap_start <= overlap_end)
        OR holding_type = '01' AND a.channel = b.channel)
 """
 
+HOLD_COMPETITION = f"""
+SELECT id AS hold_id, partner_code, holding_type, start_date,
+       coalesce(release_date - 1, end_date) AS last_day, count(*) AS competitor_count
+FROM (SELECT unnest([hold_id, other_hold_id]) AS id FROM ({OVERLAPPING_HOLDS}))
+JOIN {HOLDS} USING (id)
+GROUP BY ALL
+"""
+
 CALENDAR_MISMATCHES = f"""
 WITH due AS (SELECT DISTINCT partner_code, pay_date AS cutoff_date FROM ({COMMISSION_MATCHES}))
 SELECT *, 'closes_not_due' AS problem FROM ({CLOSINGS} EXCEPT FROM due)

@@ -64,12 +64,16 @@ def repair_codes(rows: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
     return rows.withColumns({**kept, "status": status})
 
 
+def preview_repaired_feeds(inputs: Inputs) -> Inputs:
+    """The inputs, with the five feeds as a repair would leave them. Nothing is published."""
+    known = _known_codes(inputs)
+    judged = {feed: repair_codes(inputs.raw(feed), known) for feed in FEEDS}
+    return inputs.replace(**{feed: judged[feed].filter("status <> 'rejected'") for feed in FEEDS})
+
+
 def store_repaired_feeds(inputs: Inputs, books: Books) -> None:
     """Replace the feeds that are ready to be settled, the rejected rows and the log of repairs."""
-    known = {
-        "partner_code": known_spellings(inputs.partners, "partner_code"),
-        "channel": known_spellings(inputs["gl_mapping"], "channel"),
-    }
+    known = _known_codes(inputs)
     tables, entries = {}, []
     for feed in FEEDS:
         judged = repair_codes(inputs[feed], known)
@@ -111,5 +115,12 @@ def repair_totals(books: Books) -> DataFrame:
     )
 
 
+def _known_codes(inputs: Inputs) -> dict[str, DataFrame]:
+    return {
+        "partner_code": known_spellings(inputs.partners, "partner_code"),
+        "channel": known_spellings(inputs["gl_mapping"], "channel"),
+    }
+
+
 def _plain(column: str) -> Column:
     return F.translate(F.trim(column), ascii_lowercase, ascii_uppercase)

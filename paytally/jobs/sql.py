@@ -4,6 +4,7 @@ from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
 from paytally import defaults
+from paytally.jobs.repairs import FEEDS
 from paytally.operators.sql import (
     PARTNER_LEDGER,
     PERIODS_TO_RERUN,
@@ -267,6 +268,19 @@ def _resolved(column: str, table: str) -> str:
     )"""
 
 
+def _repaired(feed: str) -> str:
+    return f"""{feed} AS MATERIALIZED (
+        FROM (
+            SELECT * REPLACE ({_resolved("partner_code", "partners")} AS partner_code,
+                              {_resolved("channel", "gl_mapping")} AS channel)
+            FROM main.{feed} f
+        ) WHERE partner_code IS NOT NULL AND channel IS NOT NULL
+    )"""
+
+
+# The repaired feeds take the names of the delivered ones.
+REPAIRED_PERIOD_STATEMENTS = f"WITH {', '.join(map(_repaired, FEEDS))} FROM ({PERIOD_STATEMENTS})"
+
 REPAIR_TOTALS = f"""
 WITH feeds (feed, partner_code, channel, amount) AS (
     SELECT 'bonus_results', partner_code, channel, result_value FROM bonus_results

@@ -302,3 +302,34 @@ def test_partner_hold_balances(query):
         (FEBRUARY, 11, 5, 26),
         (MARCH, 0, 40, -14),
     ]
+
+
+def test_repair_impact(query):
+    # The codes are mistyped on purpose.
+    typed = [(100, "P1", "BANK"), (20, " p1", "BANK"), (3, "P1", "bank"), (4000, "P404", "BANK")]
+    terms = {"cutoff_date": CUTOFF, "type_code": "BON"}
+    entries = [terms | dict(zip(("amount", "partner_code", "channel"), row)) for row in typed]
+    empty = ("bonus_results", "commissions", "holds", "releases", "statement_history")
+    tables = dict.fromkeys(empty, ()) | {"adjustments": numbered(entries)}
+    shown = ("partner_code", "current_transfer", "corrected_transfer", "transfer_change")
+    assert query("repair_impact", *shown, **tables) == [
+        (" p1", 20, 0, -20),
+        ("P1", 100, 123, 23),
+        ("P404", 4000, 0, -4000),
+    ]
+
+
+def test_hold_competition(query):
+    def on(component, start, **end):
+        return hold("02", component, "02", 5, start_date=start, **end)
+
+    orders = [
+        on("BON", "2025-01-01", end_date="2025-01-10"),
+        on("BON", "2025-01-10", release_date="2025-02-01"),
+        on("BON", "2025-02-01"),
+        on("BON", "2024-12-01"),
+        on("BON", "2025-01-05", end_date="2025-01-04"),
+        on("UPF", "2025-01-01"),
+    ]
+    found = query("hold_competition", "hold_id", "competitor_count", holds=numbered(orders))
+    assert found == [(1, 2), (2, 2), (3, 1), (4, 3)]

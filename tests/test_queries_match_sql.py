@@ -67,6 +67,7 @@ SQL = {
     "year_to_date_income": steps.YEAR_TO_DATE_INCOME,
     "rule_impact": audits.RULE_IMPACT,
     "correction_impact": audits.CORRECTION_IMPACT,
+    "repair_impact": audits.REPAIR_IMPACT,
     "settlement_money_bridge": audits.MONEY_BRIDGE,
     "rerun_differences": audits.RERUN_DIFFERENCES,
     "periods_to_rerun": steps.PERIODS_TO_RERUN,
@@ -87,6 +88,7 @@ SQL = {
     "over_released_holds": audits.OVER_RELEASED_HOLDS,
     "forgotten_holds": audits.FORGOTTEN_HOLDS,
     "overlapping_holds": audits.OVERLAPPING_HOLDS,
+    "hold_competition": audits.HOLD_COMPETITION,
     "calendar_mismatches": audits.CALENDAR_MISMATCHES,
     "shared_scheme_groups": audits.SHARED_SCHEME_GROUPS,
     "gl_posting_totals": reports.GL_POSTING_TOTALS,

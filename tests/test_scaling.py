@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paytally import CORRECTED_RULES, CURRENT_RULES, Inputs, Run, partner_list, settle
 from paytally.audits.adjustments import suspect_entries
-from paytally.audits.holds import competing_holds
+from paytally.audits.holds import competing_holds, count_competitors
 from paytally.catalog import QUERIES
 from paytally.jobs.documents import bind_pages, post_documents
 from paytally.jobs.feeds import store_feeds, with_loaded_feeds
@@ -174,6 +174,18 @@ def test_holds_that_start_on_one_day_are_paired_by_many_tasks(spark):
     assert max(by_task) < sum(by_task) / 5
 
 
+def test_competing_holds_are_counted_without_being_paired(spark):
+    terms = {"partner_code": "'hot'", "channel": "'BANK'", "holding_type": "'01'"}
+    together = generated(spark, "holds", **terms, start_date=f"'{CUTOFF}'")
+    counted = count_competitors(together).groupBy("competitor_count").count()
+    assert values(counted) == [(ROWS - 1, ROWS)]
+
+
+def test_the_cutoff_reaches_the_scan_of_a_feed_that_is_being_repaired(spark, small_dir):
+    found = all_scans(lambda: QUERIES["repair_impact"](spark, small_dir), "commissions")
+    assert len(found) == 2 and all("(pay_date,2025-03-31)" in scan for scan in found)
+
+
 def test_documents_of_one_page_are_not_shuffled_to_be_bound(spark, books):
     terms = {"partner_code": "string(id % 50)", "pay_date": f"'{CUTOFF}'", "type_code": "'BON'"}
     pages = post_documents(
