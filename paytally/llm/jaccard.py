@@ -30,13 +30,15 @@ from paytally.llm.batches import annotate, sql_type, unused_name
 from paytally.llm.components import connect
 from paytally.llm.shingles import PROFILE, Shingling, answer
 from paytally.operators.joins import skew_join
-from paytally.session import settings
+from paytally.session import settings, shuffle_partitions
 from paytally.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 FRAGMENTS = 8
 BLOCK_BYTES = 8 * 2**20
+# Beyond this many blocks, a task takes several in turn, unless the session asks for more tasks.
+MAX_TASKS = 100_000
 TILE_DOCUMENTS = 1024
 # A set first tries this many of its likeliest partners in a tile, and the rest only if still apart.
 FIRST_PARTNERS = 4
@@ -254,13 +256,15 @@ def _profile(texts: DataFrame, shingling: Shingling, block_bytes: int) -> DataFr
     """
     size = texts.agg(F.sum(F.octet_length("text")) + F.count("*")).first()[0] or 1
     count = math.ceil(size / block_bytes)
+    tasks = min(count, max(MAX_TASKS, shuffle_partitions(texts.sparkSession)))
     number = F.pmod(F.xxhash64("id"), F.lit(count))
-    dealt = texts.withColumn("block", number).repartition(count, "block")
+    dealt = texts.withColumn("block", number).repartition(tasks, "block")
     tallies = dealt.groupBy("block").applyInArrow(
         lambda block: shingling.tally(block, count),
         "range long, block long, keys binary, counts binary",
     )
-    answers = tallies.groupBy("range").applyInArrow(answer, "range long, block long, levels binary")
+    by_range = tallies.repartition(tasks, "range").groupBy("range")
+    answers = by_range.applyInArrow(answer, "range long, block long, levels binary")
     profiles = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, own: shingling.profiles(block, own),
         from_arrow_schema(PROFILE).add("id", texts.schema["id"].dataType),
