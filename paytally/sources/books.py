@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from copy import deepcopy
@@ -162,6 +162,19 @@ class Publication:
         for value in partitions or ():
             index.pop(_partition_folder(table, value), None)
 
+    def writes(self, table: Table) -> set[str]:
+        """The writes that hold a table's rows."""
+        return set().union(*self._draft.tables.get(table.name, {}).values())
+
+    def take(self, table: Table, writes: Collection[str]) -> DataFrame:
+        """Take some writes out of a table, and return the rows it had in them. Their files stay."""
+        taken, left = {}, {}
+        for folder, own in self._draft.tables.get(table.name, {}).items():
+            for write in own:
+                (taken if write in writes else left).setdefault(folder, []).append(write)
+        self._draft.tables[table.name] = left
+        return self._books.read(table, edition=Edition(tables={table.name: taken}))
+
     def add(self, table: Table, rows: DataFrame, regroup: bool = True) -> DataFrame:
         """Write rows to a table, and return them as read back from there.
 

@@ -10,6 +10,7 @@ from paytally.functions.money import MONEY, total
 from paytally.operators.earnings import classify_commissions, commission_due_dates
 from paytally.sources.books import Publication
 from paytally.sources.schemas import ACCOUNT, COMMISSION_ITEM, INPUTS, Table, typed
+from paytally.streaming.appending import append
 from paytally.streaming.keyed import KeyedTable
 from paytally.streaming.runner import Stream, cached, distinct_values
 
@@ -88,7 +89,7 @@ def first_deliveries(commissions: DataFrame) -> Stream:
 
     def apply(publication: Publication, items: DataFrame) -> None:
         by_month = items.withColumn("month", F.trunc("pay_date", "month"))
-        publication.add(DISTINCT_COMMISSIONS, by_month)
+        append(publication, DISTINCT_COMMISSIONS, by_month)
 
     return Stream(DISTINCT_COMMISSIONS, passed, "update", apply)
 

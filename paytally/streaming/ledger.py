@@ -21,6 +21,7 @@ from paytally.operators.scope import apply_scope
 from paytally.operators.statements import bucket_lines
 from paytally.sources.books import Publication
 from paytally.sources.schemas import ACCOUNT, LEDGER, Table, typed
+from paytally.streaming.appending import append
 from paytally.streaming.keyed import KeyedTable
 from paytally.streaming.runner import Stream, cached
 
@@ -57,7 +58,7 @@ def adjustment_postings(
 
     def apply(publication: Publication, lines: DataFrame) -> None:
         taxed = line_tax(enrich_lines(assemble_ledger(lines), partners, gl_mapping))
-        publication.add(ADJUSTMENT_LEDGER, taxed.withColumns(audit_columns(user, utc_now())))
+        append(publication, ADJUSTMENT_LEDGER, taxed.withColumns(audit_columns(user, utc_now())))
 
     return Stream(ADJUSTMENT_LEDGER, adjustment_lines(without_agents(adjustments)), "append", apply)
 

@@ -16,6 +16,7 @@ from paytally.functions.money import MONEY
 from paytally.operators.joins import skew_join
 from paytally.sources.books import Publication
 from paytally.sources.schemas import Table, typed
+from paytally.streaming.appending import append
 from paytally.streaming.runner import Stream, cached
 
 UNMATCHED = "unmatched"
@@ -68,4 +69,4 @@ def _match(publication: Publication, batch: DataFrame) -> None:
             F.coalesce(same_partner, F.lit(False)).alias("same_partner"),
         )
         publication.clear(RELEASE_MATCHES, [UNMATCHED])
-        publication.add(RELEASE_MATCHES, matches)
+        append(publication, RELEASE_MATCHES, matches)

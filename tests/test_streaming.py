@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from paytally.catalog import QUERIES
 from paytally.sources.files import Files
 from paytally.sources.inputs import read_stream
-from paytally.streaming import commissions, keyed, queries
+from paytally.sources.schemas import Table
+from paytally.streaming import appending, commissions, keyed, queries
 from tests.messy import messy_tables
 from tests.support import assert_matches_sql, data_folder, deliver, frame, inputs_of, values
 from tests.test_queries_match_sql import SQL
@@ -44,7 +45,9 @@ def crash_while_publishing(run, after_publishing):
 
 
 @pytest.mark.parametrize(("name", "streamed"), STREAMED_TABLES.items())
-def test_three_deliveries_and_two_crashes(spark, tmp_path, books, name, streamed):
+def test_three_deliveries_and_two_crashes(spark, tmp_path, books, monkeypatch, name, streamed):
+    # The second crash then comes in a batch that also merges writes.
+    monkeypatch.setattr(appending, "_MERGED_WRITES", 2)
     tables, folder = messy_tables(seed=11), tmp_path / "data"
     data_dir = deliver(folder, **{t: rows for t, rows in tables.items() if t not in streamed})
 
@@ -154,3 +157,22 @@ def test_changes_are_merged_and_folded_without_changing_the_table(spark, books,
         assert dict(rows) == expected and len(rows) == len(expected)
         pending.append(books.read(table.changes).count())
     assert pending == [0, 2, 4, 5, 0]
+
+
+def test_appended_batches_are_merged_with_their_like(spark, books, monkeypatch):
+    monkeypatch.setattr(appending, "_MERGED_WRITES", 2)
+    table, expected, writes = Table("log", {"value": "int", "shard": "int"}, "shard"), [(0, 1)], []
+    with books.publication() as publication:
+        stored = publication.add(table, frame(spark, table.columns, *expected))
+    for value, shard in enumerate([1, None, 2, 1, 2], start=1):
+        with books.publication() as publication:
+            # Rows that were cleared must not come back with the rest of their write.
+            publication.clear(table, [9])
+            rows = frame(spark, table.columns, (value, shard), (-value, 9))
+            appending.append(publication, table, rows)
+            writes.append(len(publication.writes(table)))
+        expected.append((value, shard))
+        assert sorted(books.read(table).collect()) == [(-value, 9), *expected]
+    assert writes == [2, 2, 3, 2, 3]
+    assert set(stored.inputFiles()) <= set(books.read(table).inputFiles())
+    assert sorted(books.read(table, edition=books.edition(2)).collect()) == [(-1, 9), *expected[:2]]
