@@ -95,7 +95,7 @@ def test_fixed_formats_are_those_of_their_plain_patterns(spark, tmp_path):
     rows = sorted(document_secrets(spark, str(tmp_path)).collect())
     for row, text in zip(rows, texts, strict=True):
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, pattern, least in formats
             for match in re.finditer(pattern, text or "")
             if len(match[1]) >= least
@@ -106,6 +106,18 @@ def test_fixed_formats_are_those_of_their_plain_patterns(spark, tmp_path):
         assert [span for span in row.spans.split(",") if span[:1] in ("a", "h")] == listed
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_priced_and_masked(spark, tmp_path):
+    value = "0123456789abcdef"
+    docs = documents(spark, [f'😀 Token = "{value}" pwd: T7#kq!9z'])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    row = document_secrets(spark, str(tmp_path)).first()
+    assert row.spans == "assign:2:27,hex:11:27,password:34:42"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+    assert [secret.value_start for secret in row.secrets] == [11, 11, 34]
+    assert row.secrets[0].bits == row.secrets[1].bits
+    assert column(redact_secrets(docs, mask="*"), "text") == ['😀 Token = "*" pwd: *']
+
+
 def test_secrets_are_masked_wherever_they_stand(spark):
     long = prose(0, 200_000)
     texts = [
