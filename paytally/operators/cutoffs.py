@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions import codes
 from paytally.functions.columns import constant_array, present
+from paytally.operators.joins import never_broadcast
 from paytally.session import shuffle_partitions
 
 
@@ -60,5 +61,5 @@ def closing_days(calendar: DataFrame) -> DataFrame:
 def previous_cutoff(periods: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add ``prior_date``: the partner's last closing date before the period's ``pay_date``."""
     earlier = F.filter("closing_days", lambda day: day < F.col("pay_date"))
-    joined = periods.join(closing_days(calendar), "partner_code", "left")
+    joined = periods.join(never_broadcast(closing_days(calendar)), "partner_code", "left")
     return joined.withColumn("prior_date", F.array_max(earlier)).drop("closing_days")

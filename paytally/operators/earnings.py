@@ -32,7 +32,7 @@ def bonus_lines(bonus_results: DataFrame, schemes: DataFrame) -> DataFrame:
     """One line for each result and partner scheme that match, payable on the day of calculation."""
     results = bonus_results.filter(present("calculate_date"))
     signed = partner_schemes(schemes).withColumnRenamed("code", "result_code")
-    return skew_join(results, signed, RESULT_KEY).select(
+    return skew_join(results, never_broadcast(signed), RESULT_KEY).select(
         F.col("calculate_date").alias("pay_date"),
         "cutoff_date",
         "calculate_date",
@@ -139,7 +139,7 @@ def commission_lines(
         .agg(F.sum("com_amount").alias("earned"))
     )
     payee = ACCOUNT if rules.dedupe_eligibility else ["partner_code"]
-    return sums.join(eligibility, ["pay_date", *payee]).select(
+    return sums.join(never_broadcast(eligibility), ["pay_date", *payee]).select(
         "pay_date",
         "cutoff_date",
         F.col("cutoff_date").alias("calculate_date"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paytally.functions import codes
 from paytally.functions.columns import constant_array, present
 from paytally.functions.money import MONEY, cents, fraction, or_zero, percent_of, total
-from paytally.operators.joins import skew_join
+from paytally.operators.joins import never_broadcast, skew_join
 from paytally.operators.ledger import dated_on, origin, without_agents
 from paytally.sources.schemas import ACCOUNT
 
@@ -53,7 +53,8 @@ def hold_base(earnings: DataFrame) -> DataFrame:
 def component_hold_lines(holds: DataFrame, base: DataFrame, dates: Sequence[date]) -> DataFrame:
     """One negative line of the held component for each date and component hold in force."""
     active = active_holds(holds, [codes.ONE_COMPONENT], dates)
-    return skew_join(active, base, ["pay_date", "partner_code", "type_code"], "left").select(
+    key = ["pay_date", "partner_code", "type_code"]
+    return skew_join(active, never_broadcast(base), key, "left").select(
         F.col("id").alias("ref_id"),
         *dated_on("pay_date"),
         *ACCOUNT,
@@ -66,7 +67,8 @@ def component_hold_lines(holds: DataFrame, base: DataFrame, dates: Sequence[date
 
 def releases_of(releases: DataFrame, holds: DataFrame) -> DataFrame:
     """The releases that name one of the holds, with the ``type_code`` of the hold."""
-    return skew_join(releases, holds.selectExpr("id AS hold_ref_id", "type_code"), ["hold_ref_id"])
+    types = holds.selectExpr("id AS hold_ref_id", "type_code")
+    return skew_join(releases, never_broadcast(types), ["hold_ref_id"])
 
 
 def _release_lines(releases: DataFrame, holds: DataFrame, data_type: str) -> DataFrame:

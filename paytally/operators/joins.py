@@ -40,13 +40,14 @@ def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], name: str
     return skew_join(rows, keys, on, "left").withColumn(name, F.isnotnull(name))
 
 
-def never_broadcast(calendar_rows: DataFrame) -> DataFrame:
-    """Have the next join shuffle these rows.
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle both its sides, for rows that grow with the number of partners.
 
-    Spark judges a table by the size of its files. A calendar takes about a byte a row there, so it
-    would pass for small with many millions of rows.
+    Spark judges a table by the size of its files. Calendars and codes take a few bytes a row there,
+    so they would pass for small with millions of rows. Nor is a broadcast shared between writes: a
+    job would collect the same table again for every stage, period and set of rules.
     """
-    return calendar_rows.hint("merge")
+    return rows.hint("merge")
 
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paytally.functions.columns import on_dates, present
 from paytally.functions.money import or_zero
 from paytally.operators.cutoffs import previous_cutoff
-from paytally.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few
+from paytally.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few, never_broadcast
 from paytally.rules import CURRENT_RULES, Rules
 from paytally.sources.scratch import materialize
 
@@ -73,7 +73,7 @@ def open_from(periods: DataFrame, history: DataFrame, rules: Rules) -> DataFrame
     if rules.carry_idle_periods:
         opened = _join_latest_earlier(periods, closed, rules.account)
     else:
-        opened = periods.join(closed, [*rules.account, "prior_date"], "left")
+        opened = periods.join(never_broadcast(closed), [*rules.account, "prior_date"], "left")
     figures = {name: or_zero(name) for name in ("prior_rows", *OPENING_FIGURES)}
     income = F.when(starts_new_year(rules), 0).otherwise(figures["prior_income_y"])
     return opened.withColumns({**figures, "prior_income_y": income})

@@ -20,6 +20,7 @@ from paytally.functions import codes
 from paytally.functions.columns import on_dates
 from paytally.operators import earnings, holds, ledger, statements
 from paytally.operators.cutoffs import previous_cutoff, run_dates
+from paytally.operators.joins import never_broadcast
 from paytally.operators.opening import history_on_prior_dates, latest_history, open_from
 from paytally.operators.replay import replay_openings
 from paytally.operators.scope import apply_scope
@@ -135,7 +136,7 @@ def component_ledger(inputs: Inputs, run: Run, keep: Keep = _unchanged) -> DataF
         return keep(run.stamp(ledger.line_tax(ledger.classify_lines(lines, inputs.gl_mapping))))
 
     # Lines get their partner's name while they still have only the few columns of their own feed.
-    name = partial(ledger.name_partners, partners=inputs.partners)
+    name = partial(ledger.name_partners, partners=never_broadcast(inputs.partners))
     earned = finish(_earning_lines(inputs, run, name))
     return earned.unionByName(finish(_withholding_lines(inputs, run, earned, name)))
 
@@ -145,7 +146,7 @@ def close_statements(
 ) -> DataFrame:
     """Finish period totals that have their opening figures, down to the transfer and the debt."""
     return (
-        opened.join(partners, "partner_code", "left")
+        opened.join(never_broadcast(partners), "partner_code", "left")
         .transform(statements.carry_forward, rules)
         .transform(statements.net_income)
         .transform(statements.ending_balance)

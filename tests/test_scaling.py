@@ -62,6 +62,18 @@ def scans(result, column):
     return found
 
 
+def assert_only_counted_broadcasts(query):
+    """However small the tables look, nothing but the mapping and counted keys is broadcast."""
+
+    def inspect(output):
+        for keys, how in re.findall(r"BroadcastHashJoin \[(.*?)], \[.*?], (\w+)", plan_of(output)):
+            plain = re.sub(r"#\w+|if \(.*?\) null else ", "", keys)
+            assert re.fullmatch(IDLE_ACCOUNT_KEY if how == "LeftSemi" else MAPPING_KEY, plain)
+
+    with before_each_write(inspect):
+        inspect(query())
+
+
 @pytest.mark.parametrize(
     "join",
     [
@@ -140,6 +152,10 @@ def test_a_backfill_has_no_single_task_and_broadcasts_only_counted_rows(spark, s
         inspect(result.statements)
 
 
+def test_a_resumed_backfill_collects_no_table_that_grows_with_the_partners(spark, messy_dir):
+    assert_only_counted_broadcasts(lambda: QUERIES["resume_settlement"](spark, messy_dir))
+
+
 @pytest.mark.parametrize("rules", [CURRENT_RULES, CORRECTED_RULES])
 def test_years_of_old_statements_add_nothing_to_the_shuffles(spark, rules):
     def shuffled(months):
