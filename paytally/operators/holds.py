@@ -101,9 +101,10 @@ def partner_hold_lines(holds: DataFrame, totals: DataFrame, partners: DataFrame)
     """
     incomes = totals.groupBy("pay_date", *ACCOUNT).agg(total("taxable_income_m").alias("income"))
     whole = holds_of_kind(holds, codes.WHOLE_PAYMENT)
+    registered = skew_join(whole, never_broadcast(partners), ["partner_code"])
     percentage = F.when(F.col("value_type") == codes.PERCENTAGE, fraction("hold_value"))
     return (
-        skew_join(skew_join(whole, partners, ["partner_code"]), incomes, ACCOUNT)
+        skew_join(registered, never_broadcast(incomes), ACCOUNT)
         .filter(is_active(F.col("pay_date")))
         .select(
             F.col("id").alias("ref_id"),

@@ -52,4 +52,4 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Mark ``count`` narrow rows for broadcast if they are few. If not, a join shuffles them."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else never_broadcast(keys)

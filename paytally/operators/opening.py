@@ -105,7 +105,7 @@ def latest_history(
     """
     is_recent = F.col("pay_date") >= start - _RECENT
     recent, accounts = history.filter(is_recent), periods.select(account).filter(present(*account))
-    idle = materialize(accounts.join(recent, account, "left_anti").distinct())
+    idle = materialize(accounts.join(never_broadcast(recent), account, "left_anti").distinct())
     older = history.filter(~is_recent).join(
         broadcast_if_few(idle, idle.count()), account, "left_semi"
     )
@@ -118,7 +118,7 @@ def _join_latest_earlier(periods: DataFrame, closed: DataFrame, account: list[st
     closings = closed.groupBy(account).agg(F.collect_list(closing).alias("closings"))
     earlier = F.filter("closings", lambda one: one["prior_date"] < F.col("pay_date"))
     return (
-        periods.join(closings, account, "left")
+        periods.join(never_broadcast(closings), account, "left")
         .withColumn("latest", F.array_max(earlier))
         .selectExpr(*periods.columns, "latest.*")
     )

@@ -185,7 +185,7 @@ def _whole_payment_lines(inputs: Inputs, run: Run, totals: DataFrame) -> DataFra
     orders = inputs.matching("holds", "holding_type", codes.WHOLE_PAYMENT)
     held = holds.partner_hold_lines(orders, totals, inputs.partners)
     released = holds.partner_release_lines(inputs.releases, orders)
-    named = ledger.assemble_ledger(ledger.name_partners(released, inputs.partners))
+    named = ledger.assemble_ledger(ledger.name_partners(released, never_broadcast(inputs.partners)))
     return run.stamp(ledger.assemble_ledger(held, ledger.line_tax(named)))
 
 
@@ -205,7 +205,8 @@ def _settle_lines(
     if rules.partner_holds:
         held = keep(_whole_payment_lines(inputs, run, totals))
         lines = lines.unionByName(held)
-        totals = totals.join(holds.hold_movements(held), ["pay_date", *ACCOUNT], "left")
+        movements = never_broadcast(holds.hold_movements(held))
+        totals = totals.join(movements, ["pay_date", *ACCOUNT], "left")
     opened = open_from(totals, history, rules)
     if len(run.dates) > 1:
         opened = replay_openings(opened, rules)

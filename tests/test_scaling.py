@@ -13,7 +13,13 @@ from paytally.catalog import QUERIES
 from paytally.jobs.documents import bind_pages, post_documents
 from paytally.jobs.feeds import store_feeds, with_loaded_feeds
 from paytally.operators import earnings, holds, ledger
-from paytally.operators.joins import filter_by_key, flag_matches, skew_join
+from paytally.operators.joins import (
+    MAX_BROADCAST_KEYS,
+    broadcast_if_few,
+    filter_by_key,
+    flag_matches,
+    skew_join,
+)
 from paytally.session import settings
 from paytally.sources.inputs import MAX_BROADCAST_MAPPINGS
 from paytally.sources.schemas import INPUTS, conform
@@ -156,6 +162,17 @@ def test_a_resumed_backfill_collects_no_table_that_grows_with_the_partners(spark
     assert_only_counted_broadcasts(lambda: QUERIES["resume_settlement"](spark, messy_dir))
 
 
+def test_no_correction_collects_a_table_that_grows_with_the_partners(spark, messy_dir):
+    assert_only_counted_broadcasts(lambda: QUERIES["correction_impact"](spark, messy_dir))
+
+
+def test_many_keys_are_not_broadcast_for_their_few_bytes(spark):
+    for extra, join in [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")]:
+        count = MAX_BROADCAST_KEYS + extra
+        keys = broadcast_if_few(spark.range(count), count)
+        assert join in plan_of(spark.range(ROWS).join(keys, "id", "left_semi"))
+
+
 @pytest.mark.parametrize("rules", [CURRENT_RULES, CORRECTED_RULES])
 def test_years_of_old_statements_add_nothing_to_the_shuffles(spark, rules):
     def shuffled(months):
