@@ -162,6 +162,10 @@ def test_a_resumed_backfill_collects_no_table_that_grows_with_the_partners(spark
     assert_only_counted_broadcasts(lambda: QUERIES["resume_settlement"](spark, messy_dir))
 
 
+def test_runs_on_the_same_books_collect_no_table_that_grows_with_the_partners(spark, messy_dir):
+    assert_only_counted_broadcasts(lambda: QUERIES["settle_from_books"](spark, messy_dir))
+
+
 def test_no_correction_collects_a_table_that_grows_with_the_partners(spark, messy_dir):
     assert_only_counted_broadcasts(lambda: QUERIES["correction_impact"](spark, messy_dir))
 
